@@ -108,6 +108,16 @@ def is_known_vehicle(vehicle_type: Column | str) -> Column:
     return as_column(vehicle_type) != UNKNOWN_VEHICLE
 
 
+def is_reported_borough() -> Column:
+    """Whether ``borough`` holds a name and not a placeholder; null for null."""
+    return ~F.col("borough").isin(MISPLACED_BOROUGH, UNKNOWN_BOROUGH)
+
+
+def is_postal_area() -> Column:
+    """Whether ``zip_code`` is exactly five digits; null for null."""
+    return F.col("zip_code").rlike(r"^[0-9]{5}\z")
+
+
 def borough_or_unknown() -> Column:
     """The ``borough`` column with a label in place of null."""
     return F.coalesce("borough", F.lit(UNKNOWN_BOROUGH)).alias("borough")

@@ -22,24 +22,26 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def parse_count(text: Column | str) -> Column:
+def parse_count(column: str) -> Column:
     """A 32-bit integer: optional sign and digits, outer spaces allowed."""
-    text = as_column(text)
-    # Nine counts in ten are zero, and need no pattern match.
-    return F.when(text == "0", 0).when(text.rlike(_INTEGER), text.try_cast("int"))
+    return _number(column, _INTEGER, "INT")
 
 
-def parse_id(text: Column | str) -> Column:
+def parse_id(column: str) -> Column:
     """A 64-bit integer: optional sign and digits, outer spaces allowed."""
-    text = as_column(text)
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    return _number(column, _INTEGER, "BIGINT")
 
 
-def parse_coordinate(text: Column | str) -> Column:
+def parse_coordinate(column: str) -> Column:
     """A finite decimal number with optional sign, dot, exponent and outer spaces."""
-    text = as_column(text)
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
+    number = _number(column, _DECIMAL, "DOUBLE")
+    return F.when(F.abs(number) < float("inf"), number)
+
+
+def _number(column: str, form: str, sql_type: str) -> Column:
+    # Nearly all counts are one character long, and for those the cast is strict enough.
+    readable = f"octet_length(`{column}`) = 1 OR `{column}` RLIKE r'{form}'"
+    return F.expr(f"CASE WHEN {readable} THEN try_cast(`{column}` AS {sql_type}) END")
 
 
 def date_prefix(text: Column | str) -> Column:

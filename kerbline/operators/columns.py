@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,15 @@ def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     )
 
 
+def computed_once(rows: DataFrame, name: str, value: Column | None = None) -> DataFrame:
+    """Set the column ``name``, by default to itself, so that a later filter reuses its value.
+
+    Catalyst pushes a filter below the projection that feeds it by copying the expression, which
+    doubles the cost of a parse. It cannot push a filter below a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(name if value is None else value)))
+
+
 def conform(rows: DataFrame, schema: StructType, fill_missing: bool = True) -> DataFrame:
     """Keep the columns of ``schema``, in its order. Absent ones become null, or are left out."""
     present = set(rows.columns)

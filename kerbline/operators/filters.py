@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from kerbline.functions import labels
 from kerbline.functions.geo import is_located
 from kerbline.functions.parsing import date_literal, parse_feed_date
+from kerbline.operators.columns import computed_once
 from kerbline.schema import PERSONS_KILLED, POINT
 
 
@@ -24,6 +25,16 @@ def identified(rows: DataFrame) -> DataFrame:
     return require_present(rows, "collision_id")
 
 
+def dated(collisions: DataFrame) -> DataFrame:
+    """Collisions with a readable date."""
+    return require_present(computed_once(collisions, "crash_date"), "crash_date")
+
+
+def timed(collisions: DataFrame) -> DataFrame:
+    """Collisions with a readable date and time."""
+    return require_present(computed_once(collisions, "crash_timestamp"), "crash_timestamp")
+
+
 def exclude_values(rows: DataFrame, column: str, placeholders: Sequence[str]) -> DataFrame:
     """Rows in which the column is neither null nor exactly one of the placeholders."""
     return rows.where(F.isnotnull(column) & ~F.col(column).isin(*placeholders))
@@ -51,7 +62,7 @@ def in_cohort(collisions: DataFrame, cohort: str) -> DataFrame:
 
 def severe(collisions: DataFrame) -> DataFrame:
     """Collisions that injured or killed someone, with their ``outcome``."""
-    labelled = collisions.withColumn("outcome", labels.outcome())
+    labelled = computed_once(collisions, "outcome", labels.outcome())
     return labelled.where(F.col("outcome") != labels.MINOR_DAMAGE)
 
 

@@ -94,73 +94,74 @@ def _earlier(window: WindowSpec) -> WindowSpec:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys`` and sorted by ``order``. Make one with ``ordered_groups``."""
+    """Rows grouped by ``keys`` and sorted by ``order``. Make one with ``ordered_groups``.
+
+    ``whole`` holds the groups that fit a task, and ``cut`` any others, with their slice numbers.
+    """
 
-    sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    whole: DataFrame
+    cut: DataFrame | None = None
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all measures added so far."""
-        return self.sliced.drop(_SLICE)
-
-    def distinct(self) -> OrderedGroups:
-        """The same groups without repeated rows."""
-        return replace(self, sliced=self.sliced.distinct())
+        return self.whole if self.cut is None else self.whole.unionByName(self.cut.drop(_SLICE))
 
     def scan(self, **measures: Measure) -> OrderedGroups:
         """Add one column per measure. A later scan can use them, and needs no new shuffle."""
-        is_cut = _SLICE in self.sliced.columns
-        rows = self._with_carries(measures) if is_cut else self.sliced
-        partition = [*self.keys, _SLICE] if is_cut else self.keys
+        whole = self.whole.withColumns(self._columns(measures, self.keys, lambda _: F.lit(None)))
+        if self.cut is None:
+            return replace(self, whole=whole)
+        columns = self._columns(measures, [*self.keys, _SLICE], F.col("_carried").getField)
+        cut = self._with_carries(measures).withColumns(columns).drop("_carried")
+        return replace(self, whole=whole, cut=cut)
+
+    def _columns(
+        self,
+        measures: dict[str, Measure],
+        partition: Sequence[str],
+        carried: Callable[[str], Column],
+    ) -> dict[str, Column]:
         window = Window.partitionBy(*partition).orderBy(*self.order)
-        columns = {
-            name: measure.combine(
-                measure.over(measure.value, window),
-                F.col("_carried")[name] if is_cut else F.lit(None),
-            )
-            for name, measure in measures.items()
-        }
-        return replace(self, sliced=rows.withColumns(columns).drop("_carried"))
+        return {n: m.combine(m.over(m.value, window), carried(n)) for n, m in measures.items()}
 
     def _with_carries(self, measures: dict[str, Measure]) -> DataFrame:
         position = F.struct(*self.order)
-        summaries = (
-            self.sliced.where(F.isnotnull(_SLICE))
-            .groupBy(*self.keys, _SLICE)
-            .agg(*(m.summarize(m.value, position).alias(name) for name, m in measures.items()))
+        summaries = self.cut.groupBy(*self.keys, _SLICE).agg(
+            *(m.summarize(m.value, position).alias(name) for name, m in measures.items())
         )
         across = Window.partitionBy(*self.keys).orderBy(_SLICE)
         carried = F.struct(*(m.over(F.col(n), across).alias(n) for n, m in measures.items()))
         slice_key = F.struct(*self.keys, _SLICE)
         # One row per slice, and the number of slices is set by the session, not by the data.
         carries = checkpointed(summaries.select(slice_key.alias("_key"), carried.alias("_carried")))
-        joined = self.sliced.join(F.broadcast(carries), slice_key == F.col("_key"), "left")
-        return joined.drop("_key")
+        return self.cut.join(F.broadcast(carries), slice_key == F.col("_key"), "left").drop("_key")
 
 
 def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
     """Prepare ``rows`` for scans, sampling them to find where hot groups should be cut.
 
-    The ``order`` columns sort ascending and must leave no ties within a group when it is scanned.
+    The ``order`` columns sort ascending and must leave no ties within a group. The rows are read
+    more than once, so checkpoint them first if they come from a shuffle.
     """
-    cut_points = _sample_cut_points(rows, keys, order)
-    if cut_points:
-        position = F.struct(key_hash(keys).alias("key_hash"), *order)
-        points = [point for key in sorted(cut_points) for point in cut_points[key]]
-        point_type = rows.select(position).schema[0].dataType
-        cuts = F.from_json(F.lit(f"[{','.join(points)}]"), ArrayType(point_type))
-        is_hot = key_hash(keys).isin(*cut_points)
-        rows = rows.withColumn(_SLICE, F.when(is_hot, _bisect(cuts, len(points), position)))
-    return OrderedGroups(rows, keys, order)
+    position = F.struct(key_hash(keys).alias("key_hash"), *order)
+    cut_points = _sample_cut_points(rows, keys, position)
+    if not cut_points:
+        return OrderedGroups(keys, order, rows)
+    points = [point for key in sorted(cut_points) for point in cut_points[key]]
+    point_type = rows.select(position).schema[0].dataType
+    cuts = F.from_json(F.lit(f"[{','.join(points)}]"), ArrayType(point_type))
+    is_hot = key_hash(keys).isin(*cut_points)
+    cut = rows.where(is_hot).withColumn(_SLICE, _bisect(cuts, len(points), position))
+    return OrderedGroups(keys, order, rows.where(~is_hot), checkpointed(cut))
 
 
 def _sample_cut_points(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], position: Column
 ) -> dict[int, list[str]]:
     """Per hot key's hash, the ascending positions at which its slices start, as JSON objects."""
-    position = F.struct(key_hash(keys).alias("key_hash"), *order)
     hot = hot_keys(rows, keys, F.sort_array(F.collect_list(position)).alias("sample"))
     if hot is None:
         return {}

@@ -11,6 +11,16 @@ def count_by(rows: DataFrame, *keys: Column | str, name: str = "collisions") ->
     return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
 
+def commonest(rows: DataFrame, group: Sequence[str], column: str) -> DataFrame:
+    """Per group, the column's most frequent value as ``winner``, and its ``share`` of ``votes``."""
+    tallies = count_by(rows, *group, column, name="tally")
+    return tallies.groupBy(*group).agg(
+        F.min_by(column, F.struct(-F.col("tally"), column)).alias("winner"),
+        (F.max("tally") / F.sum("tally")).alias("share"),
+        F.sum("tally").alias("votes"),
+    )
+
+
 def ranked(totals: DataFrame, measure: str, keys: Sequence[str]) -> DataFrame:
     """Add ``rank`` 1, 2, 3 by the measure, descending.
 

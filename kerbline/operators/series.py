@@ -3,28 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.operators.filters import in_named_borough, require_present
+from kerbline.operators.filters import dated, in_named_borough
 from kerbline.operators.ranking import count_by
 from kerbline.workspace import checkpointed
 
 
 def daily_by_borough(collisions: DataFrame) -> DataFrame:
     """``collisions`` per named ``borough`` and ``crash_date``, with zeros on empty days."""
-    counts = count_by(_dated(collisions), "borough", "crash_date")
+    counts = count_by(dated(in_named_borough(collisions)), "borough", "crash_date")
     return _fill_gaps(counts, "crash_date", "INTERVAL 1 DAY")
 
 
 def monthly_by_borough(collisions: DataFrame) -> DataFrame:
     """``collisions`` per named ``borough`` and ``month_start``, with zeros in empty months."""
     month_start = F.trunc("crash_date", "month").alias("month_start")
-    counts = count_by(_dated(collisions), "borough", month_start)
+    counts = count_by(dated(in_named_borough(collisions)), "borough", month_start)
     return _fill_gaps(counts, "month_start", "INTERVAL 1 MONTH")
 
 
-def _dated(collisions: DataFrame) -> DataFrame:
-    return require_present(in_named_borough(collisions), "crash_date")
-
-
 def _fill_gaps(counts: DataFrame, period: str, step: str) -> DataFrame:
     """Give every borough a row for each period from the first to the last of any borough.
 

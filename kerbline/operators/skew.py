@@ -76,10 +76,10 @@ def salted_join(
     Only the table's rows for those keys are copied, once per salt value.
     """
     hot = hot_keys(rows, keys)
-    if hot is None:
-        return rows.join(table, list(keys), how)
     # Fixed before use, because both sides have to see the same sample.
-    hot = F.broadcast(checkpointed(hot).toDF("_key_hash", "_salts"))
+    if hot is None or (hot := checkpointed(hot)).isEmpty():
+        return rows.join(table, list(keys), how)
+    hot = F.broadcast(hot.toDF("_key_hash", "_salts"))
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

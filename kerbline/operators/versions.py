@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.parsing import parse_id
+from kerbline.operators.columns import computed_once
 from kerbline.operators.filters import identified
 from kerbline.schema import DELIVERY_ORDER
 
@@ -36,7 +37,7 @@ def _pick(
 
 def with_usable_id(feed: DataFrame) -> DataFrame:
     """Raw feed records whose id is integer text, with that id as a number."""
-    return identified(feed.withColumn("collision_id", parse_id("collision_id")))
+    return identified(computed_once(feed, "collision_id", parse_id("collision_id")))
 
 
 def without_usable_id(feed: DataFrame) -> DataFrame:

@@ -39,7 +39,8 @@ PERSONS_INJURED, PERSONS_KILLED = COUNTS[:2]
 VULNERABLE_COUNTS = COUNTS[2:6]
 
 POINT = ("latitude", "longitude")
-STREETS = ("on_street_name", "cross_street_name", "off_street_name")
+CORNER = ("on_street_name", "cross_street_name")
+STREETS = (*CORNER, "off_street_name")
 PLACE = ("borough", "zip_code", *POINT, "location", *STREETS)
 
 FACTOR_SLOTS = tuple(f"contributing_factor_vehicle_{slot}" for slot in SLOTS)

@@ -24,6 +24,15 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def move_into(spark: SparkSession, path: str, folder: str) -> None:
+    """Move a file or folder, under its own name, into a folder on the same file system."""
+    file_system, source = _locate(spark, path)
+    _, target = _locate(spark, f"{folder}/{source.getName()}")
+    file_system.mkdirs(target.getParent())
+    if not file_system.rename(source, target):
+        raise OSError(f"Could not move {path} into {folder}.")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file; empty if it does not exist."""
     file_system, location = _locate(spark, path)

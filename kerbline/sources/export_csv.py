@@ -6,7 +6,7 @@ turn the postal code ``00447`` into a number and the time ``4:05`` into a timest
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,11 +16,14 @@ from kerbline.schema import EXPORT_FIELDS, struct_of
 # Quotes are escaped by doubling, backslashes are plain text, and spaces belong to the value.
 CSV_DIALECT = {
     "escape": '"',
+    # Left unset, this makes the parser swallow a NUL character next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+[^,]*+'
+_ENDS_IN_OPENING_QUOTE = rf'^((?:{_FIELD},)*+)"\z'
 
 
 def read_export(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
@@ -78,17 +81,13 @@ def repair_records(lines: DataFrame) -> DataFrame:
 
 
 def _split_fields(records: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
-    # ``from_csv`` misreads a line that breaks off just after an opening quote.
-    fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"))
-    # Through a generator, so that later filters use the split fields and do not split again.
-    split = records.select(*keep, F.explode(F.array(fields)).alias("fields"))
-    return split.select(
-        *keep,
-        *(_unquote(F.get("fields", index)).alias(name) for index, name in enumerate(EXPORT_FIELDS)),
-        (F.size("fields") != len(EXPORT_FIELDS)).alias("malformed"),
+    line = F.col(text)
+    # The parser would take a quote that opens the last field, and ends the line, for its text.
+    mended = F.when(line.endswith('"'), F.regexp_replace(line, _ENDS_IN_OPENING_QUOTE, "$1"))
+    fields = F.from_csv(
+        mended.otherwise(line),
+        struct_of((*EXPORT_FIELDS, "bad_line")).toDDL(),
+        {**CSV_DIALECT, "columnNameOfCorruptRecord": "bad_line"},
     )
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field, r'^"|"(")?', "$1")
-    return F.when(field.startswith('"'), F.nullif(inner, F.lit(""))).when(field != "", field)
+    split = records.select(*keep, F.inline(F.array(fields)))
+    return split.withColumn("malformed", F.isnotnull("bad_line")).drop("bad_line")

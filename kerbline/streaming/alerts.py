@@ -10,8 +10,8 @@ from kerbline.functions.labels import any_positive, or_zero
 from kerbline.functions.parsing import parse_count
 from kerbline.operators.filters import identified
 from kerbline.operators.versions import with_usable_id
-from kerbline.reports.hotspots import CORNER, top_corners
-from kerbline.schema import DELIVERY_ORDER, FEED_TABLE, PERSONS_INJURED, PERSONS_KILLED
+from kerbline.reports.hotspots import top_corners
+from kerbline.schema import CORNER, DELIVERY_ORDER, FEED_TABLE, PERSONS_INJURED, PERSONS_KILLED
 from kerbline.sinks.keyed_table import KeyedTable
 from kerbline.sinks.parquet_table import empty_frame
 from kerbline.streaming.runner import FeedStream

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.operators.skew import task_count
-from kerbline.schema import FEED_TABLE
+from kerbline.sinks import storage
+from kerbline.sinks.files import write_parquet
 from kerbline.streaming.runner import FeedStream
 from kerbline.workspace import new_folder
 
@@ -18,16 +19,13 @@ def replay(job: FeedStream, feed: DataFrame, batches: int = 3) -> DataFrame:
     landed, and picks that up from its checkpoint.
     """
     spark = feed.sparkSession
-    landing = new_folder(spark, "landing")
-    state_partitions = min(task_count(spark), spark.sparkContext.defaultParallelism)
+    outbox, landing = new_folder(spark, "outbox"), new_folder(spark, "landing")
     dealt = feed.withColumn("batch", F.pmod(F.xxhash64("delivery_id"), F.lit(batches)))
-    is_last = F.col("batch") == batches - 1
-
-    dealt.where(~is_last).write.parquet(landing, partitionBy="batch")
-    files = len(spark.read.schema(FEED_TABLE).parquet(landing).inputFiles())
-    files_per_batch = max(math.ceil(files / (batches - 1)), 1)
-    job.run(landing, files_per_batch, state_partitions)
-
-    dealt.where(is_last).write.parquet(landing, mode="append", partitionBy="batch")
-    job.run(landing, files_per_batch, state_partitions)
+    files = write_parquet(dealt, outbox, partition_by=["batch"]).inputFiles()
+    names = [name for name in storage.child_names(spark, outbox) if name.startswith("batch=")]
+    state_partitions = min(task_count(spark), spark.sparkContext.defaultParallelism)
+    for arrivals in filter(None, (names[:-1], names[-1:])):
+        for name in arrivals:
+            storage.move_into(spark, f"{outbox}/{name}", landing)
+        job.run(landing, math.ceil(len(files) / batches), state_partitions)
     return job.read()
