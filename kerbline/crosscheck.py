@@ -1,27 +1,27 @@
 """Plain SQL statements of what the queries compute, for checking them in DuckDB.
 
 Each package keeps its statements in ``sql/<query>.sql``. They read the landed tables as views of
-the same names, and favour clarity over speed. A line ``-- uses: name, ...`` brings in shared
-subqueries from ``sources/sql``.
+the same names, and favour clarity over speed. A line ``-- uses: a, b`` brings in other statements
+as subqueries. Each is written ``[package/]name[ as alias]``; the package defaults to ``sources``.
 """
 
 import re
 from importlib import resources
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_USED = re.compile(r"(?:(\w+)/)?(\w+)(?: as (\w+))?")
 
 
 def statement(package: str, name: str) -> str:
     """The self-contained SQL for the query ``name`` of a package such as ``reports``."""
     text = resources.files(f"kerbline.{package}").joinpath(f"sql/{name}.sql").read_text("utf-8")
-    used = [shared for line in _USES.findall(text) for shared in line.split(", ")]
-    if not used:
-        return text
-    subqueries = ",\n".join(f"{shared} AS (\n{statement('sources', shared)})" for shared in used)
-    return f"WITH {subqueries}\nSELECT * FROM (\n{text})\n"
+    subqueries = [
+        f"{alias or used} AS (\n{statement(home or 'sources', used)})"
+        for home, used, alias in _USED.findall(", ".join(_USES.findall(text)))
+    ]
+    return f"WITH {', '.join(subqueries)}\nSELECT * FROM (\n{text})\n" if subqueries else text
 
 
-def stated_names(package: str) -> list[str]:
-    """The names of all SQL files of a package."""
-    files = resources.files(f"kerbline.{package}").joinpath("sql").iterdir()
-    return sorted(file.name.removesuffix(".sql") for file in files)
+def has_statement(package: str, name: str) -> bool:
+    """Whether SQL states the query's result. Estimates and models have no single right one."""
+    return resources.files(f"kerbline.{package}").joinpath(f"sql/{name}.sql").is_file()

@@ -16,6 +16,7 @@ from kerbline.models.features import (
 from kerbline.operators.filters import require_present
 from kerbline.operators.ranking import count_by
 from kerbline.schema import PERSONS_INJURED
+from kerbline.workspace import checkpointed
 
 _FEATURES = {**CIRCUMSTANCES, **OTHER_VEHICLES, **LEADING_FACTOR}
 
@@ -41,7 +42,7 @@ def fit(collisions: DataFrame) -> PipelineModel:
     regression = LogisticRegression(
         labelCol="injured", weightCol="weight", regParam=0.01, maxIter=50, tol=1e-4
     )
-    fitted = regression.fit(encode.transform(examples.union(prior)))
+    fitted = regression.fit(encode.transform(checkpointed(examples.union(prior))))
     return PipelineModel([describe, encode, fitted])
 
 

@@ -1,10 +1,17 @@
-"""The models, fitted to and tested on the export rows of a data folder that have an id."""
+"""The models, fitted to the tables of a data folder. Export rows need an id to be used."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.models import factor_inference, forecast, injury_risk, speeding_odds, zip_clusters
-from kerbline.sources.tables import identified_collisions
+from kerbline.models import (
+    factor_inference,
+    forecast,
+    injury_risk,
+    nowcast,
+    speeding_odds,
+    zip_clusters,
+)
+from kerbline.sources.tables import identified_collisions, read_table
 from kerbline.workspace import new_folder
 
 _HELD_OUT_FROM = "2022-01-01"
@@ -45,6 +52,11 @@ def zip_time_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return zip_clusters.zip_time_profile_clusters(identified_collisions(spark, data_dir))
 
 
+def reporting_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collisions to expect for each of the feed's last 60 days, once late reports are in."""
+    return nowcast.reporting_nowcast(read_table(spark, data_dir, "crash_feed"))
+
+
 def _split_by_date(collisions: DataFrame, day: str) -> tuple[DataFrame, DataFrame]:
     is_earlier = F.col("crash_date") < F.lit(day).cast("date")
     return collisions.where(is_earlier), collisions.where(~is_earlier)

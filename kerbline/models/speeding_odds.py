@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions import labels
-from kerbline.operators.filters import require_present
+from kerbline.operators.filters import require_present, timed
 from kerbline.schema import PERSONS_KILLED, VEHICLE_SLOTS
 
 _RESULT = "term string, collisions bigint, fatal bigint, odds_ratio double"
@@ -31,7 +31,7 @@ def speeding_adjusted_odds(collisions: DataFrame) -> DataFrame:
         "pile_up": sum(F.isnotnull(slot).cast("int") for slot in VEHICLE_SLOTS) >= 3,
     }
     kinds = (
-        require_present(collisions, "crash_timestamp", PERSONS_KILLED)
+        timed(require_present(collisions, PERSONS_KILLED))
         .withColumns(terms)
         .groupBy(*terms)
         .agg(F.count("*"), F.count_if(F.col(PERSONS_KILLED) > 0))

@@ -13,8 +13,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.labels import or_zero, sums
-from kerbline.operators.filters import require_present
+from kerbline.functions.labels import is_postal_area, or_zero, sums
+from kerbline.operators.filters import timed
 from kerbline.operators.ranking import count_by
 from kerbline.workspace import checkpointed
 
@@ -50,8 +50,7 @@ def zip_time_profile_clusters(
 
 def hourly_profiles(collisions: DataFrame, min_collisions: int) -> DataFrame:
     """Per area, its ``collisions`` and as ``profile`` the fraction of them in each hour."""
-    timed = require_present(collisions, "crash_timestamp")
-    in_area = timed.where(F.col("zip_code").rlike(r"^[0-9]{5}\z"))
+    in_area = timed(collisions).where(is_postal_area())
     by_hour = F.map_from_entries(F.collect_list(F.struct("hour", "collisions")))
     profile = F.transform(
         F.sequence(F.lit(0), F.lit(_HOURS - 1)),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.geo import is_valid_point
 from kerbline.functions.labels import count_sum, or_zero
 from kerbline.operators.columns import text_columns
-from kerbline.operators.filters import require_present
+from kerbline.operators.filters import identified, timed
 from kerbline.operators.ordered import ordered_groups
 from kerbline.operators.ranking import count_by
 from kerbline.operators.sessions import label_sessions
@@ -91,14 +91,14 @@ def duplicate_report_groups(collisions: DataFrame, gap_minutes: int = 15) -> Dat
     Reports at exactly the same point form a group while each follows the last within the gap. Each
     report in a group of several ids comes with its ``group_start``, least id and number of ids.
     """
-    reports = require_present(collisions, "collision_id", "crash_timestamp").where(is_valid_point())
+    reports = timed(identified(collisions)).where(is_valid_point())
     by_point = ordered_groups(
-        reports.select("collision_id", *POINT, "crash_timestamp"),
+        checkpointed(reports.select("collision_id", *POINT, "crash_timestamp").distinct()),
         keys=POINT,
         order=["crash_timestamp", "collision_id"],
     )
     # Nearly all reports stand alone, and only the rest go on to the joins.
-    in_company = label_sessions(by_point.distinct(), gap_minutes).where(~F.col("alone"))
+    in_company = label_sessions(by_point, gap_minutes).where(~F.col("alone"))
     members = checkpointed(in_company.withColumnRenamed("session_start", "group_start"))
     group = [*POINT, "group_start"]
     groups = members.groupBy(group).agg(

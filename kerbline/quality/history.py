@@ -20,6 +20,7 @@ from kerbline.schema import (
     PERSONS_KILLED,
 )
 
+_SECONDS_PER_DAY = 24 * 60 * 60
 # Everything that a feed record says about its collision.
 CONTENT_FIELDS = (
     *(name for name in FEED_TEXT_FIELDS if name != "collision_id"),
@@ -64,6 +65,35 @@ def version_history(feed: DataFrame) -> DataFrame:
     )
 
 
+def amended_fields(feed: DataFrame) -> DataFrame:
+    """Per ``field``, how often a delivery differs in it from the collision's delivery before.
+
+    The ``amendments`` split into those that ``filled`` a null, ``cleared`` a value or ``altered``
+    one. ``mean_days`` is the wait since that delivery: how long the field takes to settle.
+    """
+    deliveries = with_usable_id(feed).select(
+        "collision_id", *DELIVERY_ORDER, F.array(*CONTENT_FIELDS).alias("new")
+    )
+    paired = ordered_groups(deliveries, ["collision_id"], DELIVERY_ORDER).scan(
+        old=previous("new"), old_at=previous("delivered_at")
+    )
+    seconds = (F.col("delivered_at") - F.col("old_at")).cast("bigint")
+    fields = F.arrays_zip(F.lit(list(CONTENT_FIELDS)).alias("field"), "old", "new")
+    return (
+        paired.rows.where(F.isnotnull("old"))
+        .select(seconds.alias("seconds"), F.inline(fields))
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+        .groupBy("field")
+        .agg(
+            F.count("*").alias("amendments"),
+            F.count_if(F.isnull("old")).alias("filled"),
+            F.count_if(F.isnull("new")).alias("cleared"),
+            F.count_if(F.col("old") != F.col("new")).alias("altered"),
+            (F.avg("seconds") / _SECONDS_PER_DAY).alias("mean_days"),
+        )
+    )
+
+
 def reconcile(export: DataFrame, feed: DataFrame) -> DataFrame:
     """Per id in either raw table, its rows in each and a ``status``.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.labels import or_zero
 from kerbline.functions.parsing import event_timestamp, parse_feed_date
 from kerbline.operators.filters import require_present
+from kerbline.operators.ranking import count_by
 from kerbline.operators.skew import lookup_join
 from kerbline.operators.versions import oldest, with_usable_id
 from kerbline.schema import DELIVERY_ORDER
@@ -52,19 +53,35 @@ def missed_collisions(feed: DataFrame) -> DataFrame:
 
     Each is shown by its first such delivery, with the ``lookback_days`` that would have fetched it.
     """
-    dated = require_present(_with_dates(feed), "crash_date")
-    marks = _nightly_marks(dated).select("delivery_day", F.col("mark_before").alias("mark"))
-    late = F.coalesce(F.col("crash_date") <= F.col("mark"), F.lit(False))
     return (
-        lookup_join(with_usable_id(dated), marks, ["delivery_day"])
+        _against_marks(feed)
         .groupBy("collision_id")
         .agg(
-            F.bool_and(late).alias("missed"),
-            F.min(F.struct(*DELIVERY_ORDER, "crash_date", "mark")).alias("first"),
+            F.min("lookback_days").alias("shortest"),
+            F.min(F.struct(*DELIVERY_ORDER, "crash_date", "mark", "lookback_days")).alias("first"),
+        )
+        .where(F.col("shortest") > 0)
+        .select("collision_id", "first.*")
+        .drop("delivered_at")
+    )
+
+
+def lookback_tradeoff(
+    feed: DataFrame, lookbacks: Sequence[int] = (0, 1, 3, 7, 14, 30, 60, 90, 180, 365)
+) -> DataFrame:
+    """For each look-back in days, the dated collisions that nightly loads would fetch and miss."""
+    needs = _against_marks(feed).groupBy("collision_id").agg(F.min("lookback_days").alias("need"))
+    reached = F.when(F.col("need") <= F.col("lookback_days"), F.col("collisions"))
+    fetched, total = or_zero(F.sum(reached)), F.sum("collisions")
+    return (
+        count_by(needs, "need")
+        .withColumn("lookback_days", F.explode(F.lit(list(lookbacks))))
+        .groupBy("lookback_days")
+        .agg(
+            fetched.alias("fetched"),
+            (total - fetched).alias("missed"),
+            (fetched / total).alias("coverage"),
         )
-        .where("missed")
-        .select("collision_id", "first.delivery_id", "first.crash_date", "first.mark")
-        .withColumn("lookback_days", F.datediff("mark", "crash_date") + 1)
     )
 
 
@@ -100,6 +117,15 @@ def _with_dates(feed: DataFrame) -> DataFrame:
     )
 
 
+def _against_marks(feed: DataFrame) -> DataFrame:
+    """Dated records with an id, their night's ``mark`` and the ``lookback_days`` they need."""
+    dated = require_present(_with_dates(feed), "crash_date")
+    marks = _nightly_marks(dated).select("delivery_day", F.col("mark_before").alias("mark"))
+    marked = lookup_join(with_usable_id(dated), marks, ["delivery_day"])
+    needed = F.greatest(F.datediff("mark", "crash_date") + 1, F.lit(0))
+    return marked.withColumn("lookback_days", needed)
+
+
 def _nightly_marks(dated: DataFrame) -> DataFrame:
     """The mark before and after each day. The window runs over one row per calendar day."""
     days = dated.groupBy("delivery_day").agg(F.max("crash_date").alias("newest"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.operators import duplicates
-from kerbline.quality import export_audits, history, lateness, pulls
+from kerbline.quality import export_audits, history, lateness, pulls, repairs
 from kerbline.sinks.files import write_parquet
 from kerbline.sources.feed_pages import index_pulls
 from kerbline.sources.tables import identified_collisions, read_table
@@ -80,3 +80,28 @@ def export_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which collisions the export or the feed lacks, and which have changed since the export."""
     export, feed = (read_table(spark, data_dir, name) for name in ("crash_export", "crash_feed"))
     return history.reconcile(export, feed)
+
+
+def amended_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields amendments change, how often and how long after."""
+    return history.amended_fields(read_table(spark, data_dir, "crash_feed"))
+
+
+def lookback_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many collisions nightly loads would fetch with each length of look-back."""
+    return lateness.lookback_tradeoff(read_table(spark, data_dir, "crash_feed"))
+
+
+def broken_record_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids, counts, factors and vehicles of export records that a line break split."""
+    return repairs.recover_broken_records(read_table(spark, data_dir, "crash_export"))
+
+
+def coordinate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each collision's point, swapped back or taken from its corner where that is needed."""
+    return repairs.repair_coordinates(identified_collisions(spark, data_dir))
+
+
+def borough_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collisions whose borough contradicts their postal area."""
+    return repairs.borough_mismatches(identified_collisions(spark, data_dir))

@@ -12,5 +12,6 @@ SELECT column_name,
        max(strlen(value))::INT AS max_bytes,
        first(value ORDER BY n DESC, value) FILTER (value IS NOT NULL) AS top_value,
        coalesce(max(n) FILTER (value IS NOT NULL), 0) AS top_count
-FROM counted
+FROM (DESCRIBE crash_export) LEFT JOIN counted USING (column_name)
+WHERE column_type = 'VARCHAR'
 GROUP BY ALL

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions import labels
 from kerbline.functions.geo import is_located
-from kerbline.operators.filters import exclude_values, fatal_with_point, require_present
+from kerbline.operators.filters import dated, exclude_values, fatal_with_point
 from kerbline.operators.ranking import count_by, ranked
 from kerbline.schema import INJURED, KILLED, PERSONS_INJURED, PERSONS_KILLED
 
@@ -83,7 +83,7 @@ def road_user_casualty_trend(collisions: DataFrame) -> DataFrame:
 
     all_killed = F.aggregate("users.killed", F.lit(0).cast("bigint"), lambda a, b: a + b)
     return (
-        require_present(collisions, "crash_date")
+        dated(collisions)
         .groupBy(F.year("crash_date").alias("year"), labels.borough_or_unknown())
         .agg(F.array(*map(totals, ROAD_USERS)).alias("users"))
         .select("*", F.inline("users"))

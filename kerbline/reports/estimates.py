@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.geo import is_located
 from kerbline.functions.labels import borough_or_unknown, sums
-from kerbline.operators.filters import require_present
+from kerbline.operators.filters import dated, require_present
 from kerbline.schema import POINT
 
 # 2**14 buckets give a standard error of 0.8%.
@@ -21,7 +21,7 @@ def site_sketches(collisions: DataFrame) -> DataFrame:
     # Adding zero makes -0.0 and 0.0 one coordinate.
     point = F.when(is_located(), F.xxhash64(*(F.col(name) + 0.0 for name in POINT)))
     return (
-        require_present(collisions, "crash_date")
+        dated(collisions)
         .groupBy(borough_or_unknown(), F.year("crash_date").alias("year"))
         .agg(
             F.count("*").alias("records"),
@@ -61,7 +61,7 @@ def heavy_streets(collisions: DataFrame, one_in: int = 200) -> DataFrame:
         F.lit(_COUNTERS_PER_STREET * one_in),
     )
     return (
-        require_present(collisions, "on_street_name", "crash_date")
+        dated(require_present(collisions, "on_street_name"))
         .groupBy(F.year("crash_date").alias("year"))
         .agg(frequent.alias("streets"), F.count("*").alias("year_collisions"))
         .select("year", F.inline("streets").alias("street", "collisions"), "year_collisions")

@@ -3,16 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.labels import casualty_totals, sums
+from kerbline.functions.labels import any_positive, casualty_totals, sums
 from kerbline.functions.text import tidy
-from kerbline.operators.columns import union_batches
-from kerbline.operators.filters import in_named_borough, located, require_present
+from kerbline.operators.columns import computed_once, union_batches
+from kerbline.operators.filters import dated, in_named_borough, located, require_present
 from kerbline.operators.ordered import group_sum, ordered_groups, sum_before
 from kerbline.operators.ranking import count_by, ranked, top_k, top_k_per_group
-from kerbline.schema import PERSONS_INJURED, PERSONS_KILLED, POINT
+from kerbline.schema import CORNER, PERSONS_INJURED, PERSONS_KILLED, POINT
 from kerbline.workspace import checkpointed
 
-CORNER = ("on_street_name", "cross_street_name")
 _INTERSECTION = ("street_a", "street_b")
 
 
@@ -78,10 +77,35 @@ def intersection_ranking(collisions: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
+def intersection_excess_harm(
+    collisions: DataFrame, k: int = 100, prior_collisions: int = 25
+) -> DataFrame:
+    """The ``k`` intersections with the most collisions with casualties beyond the usual share.
+
+    Rankings by volume find busy corners; this finds those where a collision ends badly. Each one's
+    ``harm_rate`` is pulled towards the rate of all intersections as if it had ``prior_collisions``
+    more, so that a little bad luck at a quiet corner does not put it on the list.
+    """
+    is_harmful = any_positive([PERSONS_INJURED, PERSONS_KILLED])
+    written = require_present(collisions, *CORNER).groupBy(*CORNER)
+    counted = written.agg(F.count("*").alias("collisions"), F.count_if(is_harmful).alias("harmful"))
+    totals = checkpointed(
+        _as_intersections(counted).groupBy(*_INTERSECTION).agg(*sums("collisions", "harmful"))
+    )
+    usual = F.col("usual")
+    rate = (F.col("harmful") + prior_collisions * usual) / (F.col("collisions") + prior_collisions)
+    rated = (
+        totals.withColumn("usual", totals.agg(F.sum("harmful") / F.sum("collisions")).scalar())
+        .withColumns({"harm_rate": rate, "excess": (rate - usual) * F.col("collisions")})
+        .drop("usual")
+    )
+    return top_k(rated.where(F.col("excess") > 0), "excess", _INTERSECTION, k)
+
+
 def persistent_hotspots(collisions: DataFrame, k: int = 10) -> DataFrame:
     """Intersections that were among a year's ``k`` worst, with how often and for how long."""
-    dated = require_present(collisions, *CORNER, "crash_date")
-    written = count_by(dated, F.year("crash_date").alias("year"), *CORNER)
+    at_corners = dated(require_present(collisions, *CORNER))
+    written = count_by(at_corners, F.year("crash_date").alias("year"), *CORNER)
     yearly = _as_intersections(written).groupBy("year", *_INTERSECTION).agg(*sums("collisions"))
     listed = top_k_per_group(yearly, ["year"], "collisions", _INTERSECTION, k)
     # Consecutive years keep the same distance from their row number.
@@ -135,6 +159,5 @@ def _as_intersections(corners: DataFrame) -> DataFrame:
     """Add the tidied names in order. Run on counted corners, it tidies each spelling only once."""
     on, cross = map(tidy, CORNER)
     names = F.struct(F.least(on, cross).alias("street_a"), F.greatest(on, cross).alias("street_b"))
-    # Through a generator, or the filter would be pushed below the count and tidy every row.
-    named = corners.select("*", F.inline(F.array(names)))
+    named = computed_once(corners, "names", names).select("*", "names.*")
     return named.where((F.col("street_a") != "") & (F.col("street_a") != F.col("street_b")))

@@ -177,3 +177,13 @@ def approx_distinct_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct ids and points by borough and year, estimated from stored sketches."""
     sketches = estimates.site_sketches(identified_collisions(spark, data_dir))
     return estimates.distinct_sites(write_parquet(sketches, new_folder(spark, "site-sketches")))
+
+
+def resolved_street_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 worst streets, with all their spellings and addresses counted together."""
+    return street_names.resolved_street_ranking(identified_collisions(spark, data_dir))
+
+
+def intersection_excess_harm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 intersections at which collisions end in casualties most beyond the usual."""
+    return hotspots.intersection_excess_harm(identified_collisions(spark, data_dir))

@@ -9,7 +9,7 @@ from kerbline.functions import labels
 from kerbline.functions.geo import CELL, grid_cell, is_valid_point
 from kerbline.operators.components import with_component
 from kerbline.operators.radius import totals_within
-from kerbline.operators.ranking import count_by
+from kerbline.operators.ranking import commonest, count_by
 from kerbline.operators.skew import lookup_join
 from kerbline.schema import PERSONS_KILLED, POINT
 from kerbline.workspace import checkpointed
@@ -43,12 +43,8 @@ def borough_backfill(collisions: DataFrame, cells_per_degree: int = 200) -> Data
     """
     placed = collisions.withColumns(grid_cell(cells_per_degree))
     placed = placed.select("collision_id", "borough", *CELL)
-    reported = ~F.col("borough").isin(labels.MISPLACED_BOROUGH, labels.UNKNOWN_BOROUGH)
-    votes = count_by(placed.where(reported), *CELL, "borough", name="votes")
-    winners = votes.groupBy(*CELL).agg(
-        F.min_by("borough", F.struct(-F.col("votes"), "borough")).alias("winner"),
-        (F.max("votes") / F.sum("votes")).alias("share"),
-    )
+    reported = labels.is_reported_borough()
+    winners = commonest(placed.where(reported), CELL, "borough")
     basis = F.when(reported, "reported").when(F.isnotnull("winner"), "inferred").otherwise("none")
     borough = F.when(reported, F.col("borough")).otherwise(F.col("winner"))
     return lookup_join(placed, winners, CELL, "left").select(

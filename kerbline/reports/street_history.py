@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.labels import or_zero
-from kerbline.operators.filters import require_present
+from kerbline.operators.filters import require_present, timed
 from kerbline.operators.ordered import max_before, ordered_groups, sum_before
 from kerbline.schema import PERSONS_INJURED, PERSONS_KILLED
 from kerbline.workspace import checkpointed
@@ -42,13 +42,13 @@ def fatal_crash_street_history(collisions: DataFrame, days: int = 365) -> DataFr
 
 def _timeline(collisions: DataFrame, days: int) -> DataFrame:
     """Per street, one row for each minute with collisions and two probes per fatal collision."""
-    timed = require_present(collisions, "on_street_name", "crash_timestamp")
+    on_a_street = timed(require_present(collisions, "on_street_name"))
     kinds = F.when(F.col(PERSONS_KILLED) > 0, F.lit([_COLLISIONS, _PERIOD_START, _PERIOD_END]))
     time, is_event = F.col("crash_timestamp"), F.col("kind") == _COLLISIONS
     at = F.when(F.col("kind") == _PERIOD_START, time - _period(days)).otherwise(time)
     injured = F.when(is_event, F.col(PERSONS_INJURED))
     return (
-        timed.withColumn("kind", F.explode(kinds.otherwise(F.lit([_COLLISIONS]))))
+        on_a_street.withColumn("kind", F.explode(kinds.otherwise(F.lit([_COLLISIONS]))))
         .groupBy(
             F.col("on_street_name").alias("street"),
             at.alias("at"),

@@ -4,8 +4,9 @@ Three steps run over the distinct spellings, each more cautious than the one bef
 
 1. *Standardise* by rule: tidy the text, drop an address's house number, spell out the street type.
 2. *Complete* a name that has no street type if it is the start of a single name that has one.
-3. *Correct* a name that is one edit from a far commoner one and is reported in the same places.
-   Many real streets are one letter apart, so similar spelling alone is not enough.
+3. *Correct* a name that is one edit from a far commoner one, is reported in the same places and
+   is never named as crossing it. Many real streets are one letter apart, so similar spelling alone
+   is not enough.
 
 Text that no step recognises, such as a remark, stays a name of its own.
 """
@@ -14,12 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.geo import CELL, grid_cell
-from kerbline.functions.labels import sums
+from kerbline.functions.labels import casualty_totals, sums
 from kerbline.functions.text import one_edit_patterns, tidy
-from kerbline.operators.columns import melt_slots
-from kerbline.operators.ranking import count_by
+from kerbline.operators.filters import require_present
+from kerbline.operators.ranking import count_by, top_k
 from kerbline.operators.skew import lookup_join
-from kerbline.schema import STREETS
+from kerbline.schema import CORNER, STREETS
 from kerbline.workspace import checkpointed
 
 # Common street types with their postal abbreviations.
@@ -73,10 +74,13 @@ def resolve_street_names(collisions: DataFrame) -> DataFrame:
         )
     )
     names = checkpointed(sightings.groupBy("name").agg(*sums("mentions")))
+    corrections = _corrections(names, sightings).join(
+        _crossings(collisions), ["name", "meant"], "left_anti"
+    )
     streets = checkpointed(
         names.join(_completions(names), "name", "left")
         .withColumn("whole", F.coalesce("completed", "name"))
-        .join(_corrections(names, sightings).toDF("whole", "corrected"), "whole", "left")
+        .join(corrections.toDF("whole", "corrected"), "whole", "left")
         .withColumn("street", F.coalesce("corrected", "whole"))
     )
     totals = streets.groupBy("street").agg(F.sum("mentions").alias("street_mentions"))
@@ -93,6 +97,24 @@ def resolve_street_names(collisions: DataFrame) -> DataFrame:
     )
 
 
+def resolved_street_ranking(collisions: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` streets with the most collisions, once their spellings and addresses are merged.
+
+    A collision counts for its on-street or, without one, for the street of its address.
+    """
+    has_street = F.trim("on_street_name") != ""
+    field = F.when(has_street, "on_street_name").otherwise("off_street_name")
+    written = F.when(has_street, F.col("on_street_name")).otherwise(F.col("off_street_name"))
+    texts = collisions.groupBy(field.alias("field"), written.alias("written"))
+    totals = (
+        texts.agg(*casualty_totals())
+        .join(resolve_street_names(collisions), ["field", "written"])
+        .groupBy("street")
+        .agg(*sums("collisions", "injured", "killed"), F.count("*").alias("spellings"))
+    )
+    return top_k(totals, "collisions", ["street"], k)
+
+
 def standard_name(written: Column | str, is_address: Column) -> Column:
     """The tidied name with its street type in full, and without an address's house number.
 
@@ -172,3 +194,11 @@ def _corrections(names: DataFrame, sightings: DataFrame) -> DataFrame:
         .where("same_places")
         .select("name", "meant")
     )
+
+
+def _crossings(collisions: DataFrame) -> DataFrame:
+    """The standard names that meet at a corner, and so are different streets, in both orders."""
+    corners = require_present(collisions, *CORNER).select(*CORNER).distinct()
+    on, cross = (standard_name(street, is_address=F.lit(False)) for street in CORNER)
+    named = corners.select(on.alias("a"), cross.alias("b"))
+    return named.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("name", "meant"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions import labels
-from kerbline.operators.filters import require_present
+from kerbline.operators.filters import timed
 from kerbline.operators.ranking import count_by
 from kerbline.operators.series import daily_by_borough, monthly_by_borough
 
@@ -43,7 +43,7 @@ def weekday_hour_rates(collisions: DataFrame) -> DataFrame:
     """
     week_hour = (F.dayofweek("crash_timestamp") - 1) * _HOURS + F.hour("crash_timestamp")
     observed = (
-        require_present(collisions, "crash_timestamp")
+        timed(collisions)
         .groupBy(week_hour.alias("id"))
         .agg(
             *labels.casualty_totals(),
