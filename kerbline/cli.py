@@ -11,14 +11,16 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from pathlib import Path
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.models import injury_risk
 from kerbline.models import queries as models
 from kerbline.plans import dashboard, export_jobs, incremental, paged_load, upsert, validated_load
 from kerbline.plans import queries as plans
 from kerbline.quality import queries as quality
 from kerbline.reports import queries as reports
-from kerbline.schema import EXPORT_LINES, EXPORT_TABLE, FEED_PAGES, FEED_TABLE
+from kerbline.schema import EXPORT_LINES, EXPORT_TABLE, FEED_PAGES, FEED_TABLE, WAREHOUSE
 from kerbline.sinks.database import DatabaseTable
 from kerbline.sinks.files import write_parquet
 from kerbline.sinks.load_state import LoadState
@@ -57,6 +59,7 @@ _LOCATIONS = {
     "rejects": "folder for the records that cannot be loaded",
     "ledger": "folder that lists the loaded and the incomplete downloads",
     "history": "Parquet collisions from which the worst corners are ranked",
+    "model": "folder of the saved model",
     "output": "folder for the results",
 }
 
@@ -76,7 +79,7 @@ def daily_load(spark: SparkSession, args: argparse.Namespace) -> None:
 def lookback_load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the collisions not stored yet, looking behind the mark for late ones."""
     load = incremental.NewCollisionLoad(
-        warehouse_table(spark, args.target, **incremental.LINEAGE),
+        warehouse_table(spark, args.target, traced=True),
         ParquetTable(spark, args.rejects, FEED_TABLE),
         LoadState(spark, args.state),
         args.days,
@@ -94,7 +97,7 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge new and amended feed records into the warehouse."""
     years = upsert.merge_feed(
         _deliveries(spark, args),
-        warehouse_table(spark, args.target, **incremental.LINEAGE),
+        warehouse_table(spark, args.target, traced=True),
         ParquetTable(spark, args.rejects, FEED_TABLE),
     )
     log.info("Rewrote the years %s.", years)
@@ -103,7 +106,7 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> None:
 def load_pages(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the complete downloads among stored feed responses."""
     responses = spark.read.schema(FEED_PAGES).parquet(args.source)
-    target = warehouse_table(spark, args.target, **paged_load.PAGE_LINEAGE)
+    target = warehouse_table(spark, args.target, traced=True)
     incomplete = paged_load.load_pulls(responses, target, args.ledger)
     log.info("%d downloads are incomplete.", incomplete.count())
 
@@ -140,6 +143,17 @@ def alert(spark: SparkSession, args: argparse.Namespace) -> None:
     alerts.HotspotAlerts(spark, args.output, spark.read.parquet(args.history)).run(args.source)
 
 
+def fit_risk(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit the injury risk model to warehouse rows, and save it."""
+    injury_risk.fit(_warehouse_rows(spark, args)).save(args.model)
+
+
+def score_risk(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store warehouse rows with their risk of an injury, from a saved model."""
+    scored = injury_risk.score(_warehouse_rows(spark, args), PipelineModel.load(args.model))
+    write_parquet(scored, args.output)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the result of a named query over a folder of landed tables."""
     write_parquet(QUERIES[args.name](spark, args.source), args.output)
@@ -149,6 +163,10 @@ def _deliveries(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.schema(FEED_TABLE).parquet(args.source)
 
 
+def _warehouse_rows(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return spark.read.schema(WAREHOUSE).parquet(args.source)
+
+
 def _feed_source(spark: SparkSession, args: argparse.Namespace) -> incremental.FeedSource:
     if args.source.startswith(("http://", "https://")):
         return partial(fetch_feed, spark, PagedFeed(HttpFeed(args.source)))
@@ -201,6 +219,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(refresh_summary, "output")
     add(stream, "output").add_argument("name", choices=STREAMS)
     add(alert, "history", "output")
+    add(fit_risk, "model")
+    add(score_risk, "model", "output")
     add(query, "output").add_argument("name", choices=QUERIES, metavar="name", help="%(choices)s")
     return parser
 

@@ -121,22 +121,3 @@ def is_postal_area() -> Column:
 def borough_or_unknown() -> Column:
     """The ``borough`` column with a label in place of null."""
     return F.coalesce("borough", F.lit(UNKNOWN_BOROUGH)).alias("borough")
-
-
-def or_zero(number: Column | str) -> Column:
-    """The number, or 0 where it is unknown."""
-    return F.coalesce(number, F.lit(0))
-
-
-def casualty_totals(rows_as: str = "collisions") -> list[Column]:
-    """The aggregates most reports share: rows, persons ``injured`` and persons ``killed``."""
-    return [
-        F.count("*").alias(rows_as),
-        F.sum(or_zero(PERSONS_INJURED)).alias("injured"),
-        F.sum(or_zero(PERSONS_KILLED)).alias("killed"),
-    ]
-
-
-def sums(*names: str) -> list[Column]:
-    """Aggregates that add up already aggregated columns under the same names."""
-    return [F.sum(name).alias(name) for name in names]

@@ -4,7 +4,8 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.labels import is_stated_factor, sums
+from kerbline.functions.aggregates import sums
+from kerbline.functions.labels import is_stated_factor
 from kerbline.models.features import CIRCUMSTANCES, HARM, describer, encoder
 from kerbline.operators.filters import require_present
 from kerbline.operators.ranking import count_by, top_k

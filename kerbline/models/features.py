@@ -1,4 +1,4 @@
-"""Categorical features of a typed collision, as SQL so that a saved pipeline carries them."""
+"""Categorical features of a typed collision, as SQL so that a saved model carries them."""
 
 from collections.abc import Mapping
 

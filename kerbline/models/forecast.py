@@ -7,7 +7,7 @@ Both effects are estimated over all boroughs, which keeps them steady where coun
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.labels import or_zero, sums
+from kerbline.functions.aggregates import or_zero, sums
 from kerbline.operators.series import daily_by_borough
 from kerbline.operators.skew import lookup_join
 from kerbline.workspace import checkpointed
@@ -23,7 +23,7 @@ def backtest(collisions: DataFrame, test_days: int = 56, half_life_days: int = 1
     Only earlier days inform the forecast. A borough's level weighs them by recency, halving every
     ``half_life_days``; a borough without any is forecast at 0.
     """
-    series = checkpointed(daily_by_borough(collisions))
+    series = checkpointed(daily_by_borough(collisions, min_days=test_days))
     days = _calendar_effects(series, test_days)
     is_past = F.col("age") >= 0
     weight = F.when(is_past, F.pow(0.5, F.col("age") / half_life_days))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.labels import or_zero
+from kerbline.functions.aggregates import or_zero
 from kerbline.functions.parsing import date_literal, parse_feed_date
 from kerbline.operators.ranking import count_by
 from kerbline.operators.versions import oldest, with_usable_id

@@ -5,6 +5,7 @@ those counts determine the logistic regression exactly, so the fit needs no furt
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +13,9 @@ from kerbline.functions import labels
 from kerbline.operators.filters import require_present, timed
 from kerbline.schema import PERSONS_KILLED, VEHICLE_SLOTS
 
-_RESULT = "term string, collisions bigint, fatal bigint, odds_ratio double"
+_RESULT = pa.schema(
+    {"term": pa.string(), "collisions": pa.int64(), "fatal": pa.int64(), "odds_ratio": pa.float64()}
+)
 _MAX_NEWTON_STEPS = 200
 _STEP_TOLERANCE = 1e-12
 
@@ -38,12 +41,15 @@ def speeding_adjusted_odds(collisions: DataFrame) -> DataFrame:
     )
     counts = np.array(sorted(kinds.collect()), dtype=np.int64).reshape(-1, len(terms) + 2)
     design, total, fatal = counts[:, :-2], counts[:, -2], counts[:, -1]
-    rows = []
+    result = {name: [] for name in _RESULT.names}
     if 0 < fatal.sum() < total.sum():
-        odds_ratios = np.exp(_fit(design, total, fatal))
-        columns = (total @ design, fatal @ design, odds_ratios)
-        rows = list(zip(terms, *(column.tolist() for column in columns)))
-    return collisions.sparkSession.createDataFrame(rows, _RESULT)
+        result = {
+            "term": list(terms),
+            "collisions": total @ design,
+            "fatal": fatal @ design,
+            "odds_ratio": np.exp(_fit(design, total, fatal)),
+        }
+    return collisions.sparkSession.createDataFrame(pa.table(result, schema=_RESULT))
 
 
 def _fit(design: np.ndarray, total: np.ndarray, fatal: np.ndarray) -> np.ndarray:

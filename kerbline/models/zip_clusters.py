@@ -13,7 +13,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.labels import is_postal_area, or_zero, sums
+from kerbline.functions.aggregates import or_zero, sums
+from kerbline.functions.labels import is_postal_area
 from kerbline.operators.filters import timed
 from kerbline.operators.ranking import count_by
 from kerbline.workspace import checkpointed

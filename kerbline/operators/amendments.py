@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, TimestampNTZType
 
-from kerbline.functions.labels import borough_or_unknown, or_zero
+from kerbline.functions.aggregates import or_zero
+from kerbline.functions.labels import borough_or_unknown
 from kerbline.functions.parsing import parse_count, parse_feed_date
 from kerbline.operators.versions import with_usable_id
 from kerbline.schema import DELIVERY_ORDER, PERSONS_INJURED, PERSONS_KILLED, struct_of

@@ -1,6 +1,6 @@
 """Connected components of a graph given as a table of edges.
 
-Each task first contracts the edges it holds. What remains is joined up by alternating large-star
+Each task first collapses the edges it holds. What remains is joined up by alternating large-star
 and small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014), whose
 number grows with the logarithm of the longest chain. No step gathers a component in one place.
 """
@@ -30,16 +30,16 @@ def with_component(nodes: DataFrame, key: str, edges: DataFrame) -> DataFrame:
     links = edges.where(F.col(a) != F.col(b)).select(
         F.greatest(a, b).alias("high"), F.least(a, b).alias("low")
     )
-    # Nodes that sort together tend to be neighbours, so ranges contract far better than hashes.
+    # Nodes that sort together tend to be neighbours, so ranges collapse far better than hashes.
     nearby = links.repartitionByRange("low", "high")
-    links = staged(nearby.mapInArrow(_contract_partition, links.schema))
+    links = staged(nearby.mapInArrow(_collapse_partition, links.schema))
     while not _is_star_forest(links):
         links = staged(_small_star(staged(_large_star(links))))
     labelled = nodes.join(links.toDF(key, "component"), key, "left")
     return labelled.withColumn("component", F.coalesce("component", key))
 
 
-def _contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a task's links with links from each node to the least node that it reaches."""
     batches = list(batches)
     if not batches:

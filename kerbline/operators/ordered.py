@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from kerbline.functions.labels import or_zero
+from kerbline.functions.aggregates import or_zero
 from kerbline.functions.parsing import as_column
 from kerbline.operators.skew import hot_keys, key_hash
 from kerbline.workspace import checkpointed

@@ -14,8 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.functions.aggregates import sums
 from kerbline.functions.geo import AXES, chord_metres, earth_position
-from kerbline.functions.labels import sums
 from kerbline.operators.columns import union_batches
 from kerbline.operators.ranking import count_by
 from kerbline.operators.skew import lookup_join, task_count

@@ -8,10 +8,13 @@ from kerbline.operators.ranking import count_by
 from kerbline.workspace import checkpointed
 
 
-def daily_by_borough(collisions: DataFrame) -> DataFrame:
-    """``collisions`` per named ``borough`` and ``crash_date``, with zeros on empty days."""
+def daily_by_borough(collisions: DataFrame, min_days: int = 1) -> DataFrame:
+    """``collisions`` per named ``borough`` and ``crash_date``, with zeros on empty days.
+
+    A series shorter than ``min_days`` is extended backwards to that length.
+    """
     counts = count_by(dated(in_named_borough(collisions)), "borough", "crash_date")
-    return _fill_gaps(counts, "crash_date", "INTERVAL 1 DAY")
+    return _fill_gaps(counts, "crash_date", "INTERVAL 1 DAY", min_days)
 
 
 def monthly_by_borough(collisions: DataFrame) -> DataFrame:
@@ -21,13 +24,15 @@ def monthly_by_borough(collisions: DataFrame) -> DataFrame:
     return _fill_gaps(counts, "month_start", "INTERVAL 1 MONTH")
 
 
-def _fill_gaps(counts: DataFrame, period: str, step: str) -> DataFrame:
+def _fill_gaps(counts: DataFrame, period: str, step: str, min_periods: int = 1) -> DataFrame:
     """Give every borough a row for each period from the first to the last of any borough.
 
     The result is partitioned by borough, ready for windows. The calendar bounds a borough's rows.
     """
     counts = checkpointed(counts)
-    calendar = counts.agg(F.sequence(F.min(period), F.max(period), F.expr(step))).scalar()
+    last = F.max(period)
+    first = F.least(F.min(period), (last - F.expr(step) * (min_periods - 1)).cast("date"))
+    calendar = counts.agg(F.sequence(first, last, F.expr(step))).scalar()
     zeros = (
         counts.select("borough")
         .distinct()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType
 
 from kerbline.functions import labels
+from kerbline.functions.aggregates import TOTALS, casualty_totals, or_zero, sums
 from kerbline.operators.amendments import CONTRIBUTION, before_and_after, contributions, corrections
 from kerbline.operators.filters import require_present
 from kerbline.operators.skew import task_count
@@ -16,11 +17,10 @@ from kerbline.sinks.parquet_table import ParquetTable
 from kerbline.workspace import checkpointed
 
 _GROUP = ["month_start", "borough"]
-_MEASURES = ("collisions", "injured", "killed")
 _SUMMARY = struct_of(
-    (*_GROUP, *_MEASURES, "previous_collisions"),
+    (*_GROUP, *TOTALS, "previous_collisions"),
     month_start=DateType(),
-    **dict.fromkeys((*_MEASURES, "previous_collisions"), LongType()),
+    **dict.fromkeys((*TOTALS, "previous_collisions"), LongType()),
 )
 
 
@@ -36,11 +36,11 @@ def dashboard_cube(collisions: DataFrame) -> DataFrame:
         "time_of_day": labels.time_of_day(F.hour("crash_timestamp")),
         "severity_category": labels.severity_category(labels.count_sum(COUNTS)),
     }
-    finest = collisions.withColumns(dimensions).groupBy(*dimensions).agg(*labels.casualty_totals())
+    finest = collisions.withColumns(dimensions).groupBy(*dimensions).agg(*casualty_totals())
     return (
         finest.cube(*dimensions)
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), *labels.sums(*_MEASURES))
-        .select("rolled_up", *dimensions, *_MEASURES)
+        .agg(F.grouping_id().cast("int").alias("rolled_up"), *sums(*TOTALS))
+        .select("rolled_up", *dimensions, *TOTALS)
     )
 
 
@@ -58,8 +58,8 @@ class MonthlySummary:
             spark, f"{folder}/collisions", CONTRIBUTION, ["collision_id"], version=DELIVERY_ORDER
         )
 
-    def refresh(self, feed: DataFrame) -> list[datetime.date] | None:
-        """Take in raw feed records, and return the months replaced, or None on the first call.
+    def refresh(self, feed: DataFrame) -> None:
+        """Take in raw feed records. After the first call, only the months they touch are replaced.
 
         The contributions are stored last, so a refresh that stops midway is redone in full.
         """
@@ -68,7 +68,6 @@ class MonthlySummary:
         versions = checkpointed(before_and_after(self._current.read(), contributions(feed)))
         totals = _monthly_totals(versions.select("after.*"))
         if batch_id == 0:
-            months = None
             first = totals.withColumn("previous_collisions", F.col("collisions"))
             self.summary.overwrite(_one_file_per_month(first))
         else:
@@ -76,12 +75,11 @@ class MonthlySummary:
             months = [month for (month,) in touched.collect()]
             self._replace(totals.where(self.summary.in_partitions(months)), months)
         self._current.merge(versions.where("changed").select("after.*"), batch_id)
-        return months
 
     def _replace(self, totals: DataFrame, months: list[datetime.date]) -> None:
         before = self.summary.read().select(*_GROUP, F.col("collisions").alias("before"))
         compared = totals.join(before, _GROUP, "left")
-        rows = compared.withColumn("previous_collisions", labels.or_zero("before"))
+        rows = compared.withColumn("previous_collisions", or_zero("before"))
         self.summary.replace_partitions(_one_file_per_month(rows), months)
 
 
@@ -92,7 +90,7 @@ def _with_month(rows: DataFrame) -> DataFrame:
 
 def _monthly_totals(current: DataFrame) -> DataFrame:
     groups = _with_month(current).groupBy(_GROUP)
-    return groups.agg(F.count("*").alias("collisions"), *labels.sums("injured", "killed"))
+    return groups.agg(F.count("*").alias("collisions"), *sums("injured", "killed"))
 
 
 def _one_file_per_month(totals: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.labels import or_zero
+from kerbline.functions.aggregates import or_zero
 from kerbline.operators.columns import sanitize_names, union_batches
 from kerbline.operators.curation import type_export
 from kerbline.operators.duplicates import duplicate_keys, surplus_duplicates

@@ -8,11 +8,9 @@ import datetime
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, TimestampNTZType
 
 from kerbline.functions.parsing import date_literal, parse_feed_date
 from kerbline.operators.curation import curate_export, curate_feed
@@ -22,27 +20,16 @@ from kerbline.operators.versions import latest_deliveries, without_usable_id
 from kerbline.schema import DELIVERY_ORDER
 from kerbline.sinks.database import DatabaseTable
 from kerbline.sinks.files import write_parquet
-from kerbline.sinks.load_state import LoadState, Position
+from kerbline.sinks.load_state import Batch, LoadState, Position
 from kerbline.sinks.parquet_table import ParquetTable
 from kerbline.workspace import concurrently
 
 log = logging.getLogger(__name__)
 
-# Warehouse columns that trace a row to its delivery and to the run that loaded it.
-LINEAGE = {"delivery_id": LongType(), "delivered_at": TimestampNTZType(), "run_no": IntegerType()}
-
 # Takes the mark and gives raw feed records that include all those dated after it.
 FeedSource = Callable[[datetime.date | None], DataFrame]
 
 
-class Batch(NamedTuple):
-    """What one run fetched: from which position, how many records, and their greatest date."""
-
-    start: Position
-    records: int
-    high_water_mark: datetime.date | None
-
-
 def measure_batch(fetched: DataFrame, start: Position) -> Batch:
     """Count raw records and find their greatest date in one pass, before any is dropped."""
     totals = fetched.agg(F.count("*"), F.max(parse_feed_date("crash_date"))).first()
@@ -66,7 +53,7 @@ def load_daily(
         curated = write_parquet(curate_feed(fetched), staging)
         target.recover()
         target.append(_not_yet_stored(curated, target.read(), start.mark))
-        log.info("The mark is now %s.", state.commit(start, batch.high_water_mark).mark)
+        log.info("The mark is now %s.", state.commit(batch).mark)
     return batch
 
 
@@ -80,7 +67,7 @@ def _not_yet_stored(curated: DataFrame, stored: DataFrame, mark: datetime.date |
 
 @dataclass(frozen=True)
 class NewCollisionLoad:
-    """Appends the latest delivery of each collision that the target does not hold yet.
+    """Appends the latest delivery of each collision that the traced target does not hold yet.
 
     Since stored ids are skipped, fetching again is harmless, and ``lookback_days`` can reach behind
     the mark for collisions reported late. Records without a usable id go to ``rejects``, once each.
@@ -94,7 +81,7 @@ class NewCollisionLoad:
     def run(self, feed: DataFrame) -> Batch:
         """Load from landed deliveries and commit the mark."""
         batch = self.append(feed)
-        self.state.commit(batch.start, batch.high_water_mark)
+        self.state.commit(batch)
         return batch
 
     def append(self, feed: DataFrame) -> Batch:
@@ -124,5 +111,5 @@ def backfill(export: DataFrame, target: ParquetTable, state: LoadState) -> Posit
     loaded after that date is gone and has to be fetched again.
     """
     target.overwrite(curate_export(export))
-    (greatest_date,) = target.read().agg(F.max("crash_date")).first()
-    return state.commit(state.read()._replace(mark=None), greatest_date)
+    loaded = target.read().agg(F.count("*"), F.max("crash_date")).first()
+    return state.commit(Batch(Position(state.read().version, mark=None), *loaded))

@@ -2,20 +2,16 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType
 
 from kerbline.operators.curation import curate_feed
 from kerbline.operators.skew import lookup_join
 from kerbline.quality.pulls import summarize_pulls
-from kerbline.schema import FEED_TEXT_FIELDS, LOCATION
+from kerbline.schema import FEED_TEXT_FIELDS, LOCATION, PAGE_PLACE
 from kerbline.sinks.files import write_parquet
 from kerbline.sinks.parquet_table import ParquetTable
 from kerbline.sources.feed_pages import COMPLETE, bad_responses, index_pulls, page_records
 from kerbline.workspace import checkpointed, concurrently
 
-# Warehouse columns that trace a row to its place in a download.
-PAGE_LINEAGE = {"pull_id": LongType(), "page_offset": LongType(), "record_no": IntegerType()}
-
 
 def land_records(responses: DataFrame, landing: str, rejects: str) -> DataFrame:
     """Write the raw records of all good responses to ``landing``, flat, and return them.
@@ -41,9 +37,9 @@ def land_records(responses: DataFrame, landing: str, rejects: str) -> DataFrame:
 def load_pulls(responses: DataFrame, target: ParquetTable, ledger: str) -> DataFrame:
     """Append the curated records of each complete pull once, and return the incomplete pulls.
 
-    ``target`` is a warehouse table with ``PAGE_LINEAGE``. The ``ledger`` folder holds the pulls
-    that are ``loaded``, noted after their append, and the report of those still ``incomplete``. If
-    a run stops before the note, the next one adds only the records that are missing.
+    ``target`` is a traced warehouse table. The ``ledger`` folder holds the pulls that are
+    ``loaded``, noted after their append, and the report of those still ``incomplete``. If a run
+    stops before the note, the next one adds only the records that are missing.
     """
     index = checkpointed(index_pulls(responses))
     pulls, is_complete = summarize_pulls(index), F.col("status") == COMPLETE
@@ -54,7 +50,7 @@ def load_pulls(responses: DataFrame, target: ParquetTable, ledger: str) -> DataF
     pages = lookup_join(taken, loaded_ids, ["pull_id"], "left_anti")
     chosen = lookup_join(responses, pages.select("response_id"), ["response_id"], "left_semi")
     records = page_records(chosen, keep=["pull_id", "page_offset"])
-    target.append_absent(curate_feed(records, keep=list(PAGE_LINEAGE)), list(PAGE_LINEAGE))
+    target.append_absent(curate_feed(records, keep=PAGE_PLACE), PAGE_PLACE)
 
     loaded.append_absent(pulls.where(is_complete), ["pull_id"])
     return write_parquet(pulls.where(~is_complete), f"{ledger}/incomplete")

@@ -6,12 +6,19 @@ Each run gets new output locations in the shared folder, and returns what it sto
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions.labels import casualty_totals, sums
+from kerbline.functions.aggregates import casualty_totals, sums
 from kerbline.functions.parsing import date_literal
 from kerbline.operators import curation
 from kerbline.plans import dashboard, export_jobs, incremental, paged_load, upsert, validated_load
 from kerbline.reports.vehicles import vehicle_slots
-from kerbline.schema import EXPORT_TABLE, FEED_TABLE, PERSONS_INJURED, PERSONS_KILLED, WAREHOUSE
+from kerbline.schema import (
+    EXPORT_TABLE,
+    FEED_TABLE,
+    PAGE_PLACE,
+    PERSONS_INJURED,
+    PERSONS_KILLED,
+    WAREHOUSE,
+)
 from kerbline.sinks.database import DatabaseTable, embedded_table
 from kerbline.sinks.files import write_csv, write_parquet
 from kerbline.sinks.load_state import LoadState
@@ -82,7 +89,7 @@ def export_backfill_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's history with the feed merged in, and the ``origin`` of each row."""
     folder = new_folder(spark, "upsert")
-    target = warehouse_table(spark, f"{folder}/table", **incremental.LINEAGE)
+    target = warehouse_table(spark, f"{folder}/table", traced=True)
     target.overwrite(curation.curate_export(read_table(spark, data_dir, "crash_export")))
     rejects = ParquetTable(spark, f"{folder}/rejects", FEED_TABLE)
     upsert.merge_feed(read_table(spark, data_dir, "crash_feed"), target, rejects)
@@ -137,9 +144,9 @@ def warehouse_database_append(
 def paged_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse rows of all complete downloads, each with its place in its download."""
     folder = new_folder(spark, "paged-load")
-    target = warehouse_table(spark, f"{folder}/table", **paged_load.PAGE_LINEAGE)
+    target = warehouse_table(spark, f"{folder}/table", traced=True)
     paged_load.load_pulls(read_table(spark, data_dir, "feed_pages"), target, f"{folder}/ledger")
-    return target.read().select(*paged_load.PAGE_LINEAGE, *WAREHOUSE.names)
+    return target.read().select(*PAGE_PLACE, *WAREHOUSE.names)
 
 
 def feed_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,7 +210,7 @@ def _new_collision_load(
     spark: SparkSession, folder: str, lookback_days: int = 0
 ) -> incremental.NewCollisionLoad:
     return incremental.NewCollisionLoad(
-        warehouse_table(spark, f"{folder}/table", **incremental.LINEAGE),
+        warehouse_table(spark, f"{folder}/table", traced=True),
         ParquetTable(spark, f"{folder}/rejects", FEED_TABLE),
         LoadState(spark, f"{folder}/state"),
         lookback_days,

@@ -9,20 +9,25 @@ from kerbline.operators.skew import lookup_join
 from kerbline.operators.versions import latest_deliveries, without_usable_id
 from kerbline.schema import DELIVERY_ORDER
 from kerbline.sinks.parquet_table import ParquetTable
-from kerbline.workspace import staged
+from kerbline.workspace import concurrently, staged
 
 
 def merge_feed(feed: DataFrame, target: ParquetTable, rejects: ParquetTable) -> list[int | None]:
     """Let each collision's latest delivery replace all stored rows of its id, or insert it.
 
-    ``target`` is a warehouse table with lineage columns. A delivery that is no newer than the
-    stored one is ignored, so merging again rewrites nothing. Only the years that gain or lose a
-    row are rewritten, and they are returned. Records without a usable id go to ``rejects``.
+    ``target`` is a traced warehouse table. A delivery that is no newer than the stored one is
+    ignored, so merging again rewrites nothing. Only the years that gain or lose a row are
+    rewritten, and they are returned. Records without a usable id go to ``rejects``.
     """
     target.recover()
-    rejects.append_absent(without_usable_id(feed), ["delivery_id"])
     stored = target.read()
-    changes = staged(_newer_than_stored(latest_deliveries(feed), stored))
+    changes, _ = concurrently(
+        feed.sparkSession,
+        [
+            lambda: staged(_newer_than_stored(latest_deliveries(feed), stored)),
+            lambda: rejects.append_absent(without_usable_id(feed), ["delivery_id"]),
+        ],
+    )
     touched = changes.select(F.explode("years")).distinct()
     years = [year for (year,) in touched.collect()]
     kept = lookup_join(
@@ -31,7 +36,9 @@ def merge_feed(feed: DataFrame, target: ParquetTable, rejects: ParquetTable) ->
         ["collision_id"],
         "left_anti",
     )
-    target.replace_partitions(kept.unionByName(conform(changes, target.schema)), years)
+    # Amendments reach into every year, and each task would otherwise start a file for each.
+    incoming = conform(changes, target.schema).repartitionByRange("year", "collision_id")
+    target.replace_partitions(kept.unionByName(incoming), years)
     return years
 
 

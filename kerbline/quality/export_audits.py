@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.functions.aggregates import or_zero
 from kerbline.functions.geo import is_valid_point
-from kerbline.functions.labels import count_sum, or_zero
+from kerbline.functions.labels import count_sum
 from kerbline.operators.columns import text_columns
 from kerbline.operators.filters import identified, timed
 from kerbline.operators.ordered import ordered_groups

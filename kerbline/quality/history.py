@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.labels import sums
+from kerbline.functions.aggregates import sums
 from kerbline.functions.parsing import parse_count, parse_minute_of_day
 from kerbline.functions.text import fingerprint
 from kerbline.operators.curation import type_export, type_feed

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.labels import or_zero
+from kerbline.functions.aggregates import or_zero
 from kerbline.functions.parsing import event_timestamp, parse_feed_date
 from kerbline.operators.filters import require_present
 from kerbline.operators.ranking import count_by

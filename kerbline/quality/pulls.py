@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
-from kerbline.functions.labels import or_zero, sums
+from kerbline.functions.aggregates import or_zero, sums
 from kerbline.operators.ranking import count_by
 from kerbline.operators.skew import lookup_join
 from kerbline.schema import FEED_RECORD

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions import labels
+from kerbline.functions.aggregates import sums
 from kerbline.functions.geo import is_located
 from kerbline.operators.filters import dated, exclude_values, fatal_with_point
 from kerbline.operators.ranking import count_by, ranked
@@ -34,7 +35,7 @@ def outcome_counts(collisions: DataFrame) -> DataFrame:
         count_by(collisions, *(labels.outcome(rule).alias(rule) for rule in rules))
         .unpivot("collisions", rules, "rule", "outcome")
         .groupBy("rule", "outcome")
-        .agg(*labels.sums("collisions"))
+        .agg(*sums("collisions"))
     )
 
 

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.functions.aggregates import sums
 from kerbline.functions.geo import is_located
-from kerbline.functions.labels import borough_or_unknown, sums
+from kerbline.functions.labels import borough_or_unknown
 from kerbline.operators.filters import dated, require_present
 from kerbline.schema import POINT
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions import labels
+from kerbline.functions.aggregates import or_zero
 from kerbline.operators.columns import melt_slots, union_batches
 from kerbline.operators.filters import exclude_values, identified
 from kerbline.operators.ranking import count_by, top_k, top_k_per_group
@@ -57,7 +58,7 @@ def factor_fatality_rates(collisions: DataFrame) -> DataFrame:
     """Per stated factor, deaths per collision with it and without it, and the ratio of the two."""
     measures = [
         F.count("*").alias("accidents"),
-        F.sum(labels.or_zero(PERSONS_KILLED)).alias("fatalities"),
+        F.sum(or_zero(PERSONS_KILLED)).alias("fatalities"),
     ]
     named = F.explode(F.array_distinct(F.array(*FACTOR_SLOTS))).alias("factor")
     stated = collisions.select(PERSONS_KILLED, named).where(labels.is_stated_factor("factor"))

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.labels import any_positive, casualty_totals, sums
+from kerbline.functions.aggregates import TOTALS, casualty_totals, sums
+from kerbline.functions.labels import any_positive
 from kerbline.functions.text import tidy
 from kerbline.operators.columns import computed_once, union_batches
 from kerbline.operators.filters import dated, in_named_borough, located, require_present
@@ -70,7 +71,7 @@ def intersection_ranking(collisions: DataFrame, k: int = 100) -> DataFrame:
     totals = (
         _as_intersections(written)
         .groupBy(*_INTERSECTION)
-        .agg(*sums("collisions", "injured", "killed"), F.count("*").alias("spellings"))
+        .agg(*sums(*TOTALS), F.count("*").alias("spellings"))
     )
     return top_k(totals, "collisions", _INTERSECTION, k).select(
         *_INTERSECTION, "rank", "collisions", "injured", "killed", "spellings"

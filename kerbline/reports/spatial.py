@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions import labels
+from kerbline.functions.aggregates import TOTALS, casualty_totals, or_zero
 from kerbline.functions.geo import CELL, grid_cell, is_valid_point
 from kerbline.operators.components import with_component
 from kerbline.operators.radius import totals_within
@@ -14,14 +15,13 @@ from kerbline.operators.skew import lookup_join
 from kerbline.schema import PERSONS_KILLED, POINT
 from kerbline.workspace import checkpointed
 
-_MEASURES = ("collisions", "injured", "killed")
 # Cells are numbered row by row, with room for any 32-bit ``cell_x`` in a row.
 _ROW_STRIDE = 2**32
 
 
 def grid_density(collisions: DataFrame, cells_per_degree: int = 200) -> DataFrame:
     """Totals per occupied map cell, and ``nearby_collisions`` over it and its eight neighbours."""
-    cells = _in_cells(collisions, cells_per_degree).groupBy(*CELL).agg(*labels.casualty_totals())
+    cells = _in_cells(collisions, cells_per_degree).groupBy(*CELL).agg(*casualty_totals())
     steps = F.lit([list(step) for step in itertools.product((-1, 0, 1), repeat=2)])
     up, right = F.col("step")[0], F.col("step")[1]
     is_own = (up == 0) & (right == 0)
@@ -29,7 +29,7 @@ def grid_density(collisions: DataFrame, cells_per_degree: int = 200) -> DataFram
         cells.withColumn("step", F.explode(steps))
         .groupBy((F.col("cell_y") + up).alias("cell_y"), (F.col("cell_x") + right).alias("cell_x"))
         .agg(
-            *(F.sum(F.when(is_own, F.col(name))).alias(name) for name in _MEASURES),
+            *(F.sum(F.when(is_own, F.col(name))).alias(name) for name in TOTALS),
             F.sum("collisions").alias("nearby_collisions"),
         )
         .where(F.isnotnull("collisions"))
@@ -59,10 +59,10 @@ def fatal_site_surroundings(collisions: DataFrame, metres: float = 100.0) -> Dat
     """For each point at which someone was killed, the collisions and casualties around it."""
     fatal = F.count_if(F.col(PERSONS_KILLED) > 0).alias("fatal_collisions")
     by_point = collisions.where(is_valid_point()).groupBy(*POINT)
-    points = checkpointed(by_point.agg(fatal, *labels.casualty_totals()))
+    points = checkpointed(by_point.agg(fatal, *casualty_totals()))
     sites = points.where(F.col("fatal_collisions") > 0).select(*POINT, "fatal_collisions")
-    nearby = totals_within(sites, points, _MEASURES, metres)
-    return sites.join(nearby.toDF(*POINT, *(f"nearby_{name}" for name in _MEASURES)), list(POINT))
+    nearby = totals_within(sites, points, TOTALS, metres)
+    return sites.join(nearby.toDF(*POINT, *(f"nearby_{name}" for name in TOTALS)), list(POINT))
 
 
 def hotspot_zones(
@@ -74,7 +74,7 @@ def hotspot_zones(
     by its least cell, as ``zone_y`` and ``zone_x``.
     """
     cells = checkpointed(count_by(_in_cells(collisions, cells_per_degree), *CELL))
-    occupied, total = cells.agg(F.count("*"), labels.or_zero(F.sum("collisions"))).first()
+    occupied, total = cells.agg(F.count("*"), or_zero(F.sum("collisions"))).first()
     least_dense = -(-times_the_mean * total // max(occupied, 1))
     dense = cells.where(F.col("collisions") >= least_dense).withColumn("node", _cell_number())
 

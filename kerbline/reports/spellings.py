@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.labels import sums
+from kerbline.functions.aggregates import sums
 from kerbline.functions.text import one_edit_patterns, tidy
 from kerbline.operators.columns import melt_slots
 from kerbline.operators.components import with_component

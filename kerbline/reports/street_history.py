@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.labels import or_zero
+from kerbline.functions.aggregates import or_zero
 from kerbline.operators.filters import require_present, timed
 from kerbline.operators.ordered import max_before, ordered_groups, sum_before
 from kerbline.schema import PERSONS_INJURED, PERSONS_KILLED

@@ -14,8 +14,8 @@ Text that no step recognises, such as a remark, stays a name of its own.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbline.functions.aggregates import TOTALS, casualty_totals, sums
 from kerbline.functions.geo import CELL, grid_cell
-from kerbline.functions.labels import casualty_totals, sums
 from kerbline.functions.text import one_edit_patterns, tidy
 from kerbline.operators.filters import require_present
 from kerbline.operators.ranking import count_by, top_k
@@ -54,8 +54,8 @@ _WHOLE_WORDS = frozenset({"CAUSE", "EXPRESS", "HIGH", "PARK", "SKY", "TURN"})
 _HOUSE_NUMBER = r"^[0-9]+(?:-[0-9]+)?[A-Z]? "
 _LONGEST_NAME = 60
 _SHORTEST_TO_CORRECT = 8
-_TIMES_COMMONER = 20
-_CELLS_PER_DEGREE = 1000
+_TIMES_COMMONER = 5
+_CELLS_PER_DEGREE = 200
 
 
 def resolve_street_names(collisions: DataFrame) -> DataFrame:
@@ -74,13 +74,15 @@ def resolve_street_names(collisions: DataFrame) -> DataFrame:
         )
     )
     names = checkpointed(sightings.groupBy("name").agg(*sums("mentions")))
-    corrections = _corrections(names, sightings).join(
-        _crossings(collisions), ["name", "meant"], "left_anti"
+    misspelt = checkpointed(
+        _misspellings(names, sightings).join(_crossings(collisions), ["name", "meant"], "left_anti")
     )
+    # No name is corrected to one that is a misspelling itself.
+    corrections = misspelt.join(misspelt.select(F.col("name").alias("meant")), "meant", "left_anti")
     streets = checkpointed(
         names.join(_completions(names), "name", "left")
         .withColumn("whole", F.coalesce("completed", "name"))
-        .join(corrections.toDF("whole", "corrected"), "whole", "left")
+        .join(corrections.select("name", "meant").toDF("whole", "corrected"), "whole", "left")
         .withColumn("street", F.coalesce("corrected", "whole"))
     )
     totals = streets.groupBy("street").agg(F.sum("mentions").alias("street_mentions"))
@@ -110,7 +112,7 @@ def resolved_street_ranking(collisions: DataFrame, k: int = 100) -> DataFrame:
         texts.agg(*casualty_totals())
         .join(resolve_street_names(collisions), ["field", "written"])
         .groupBy("street")
-        .agg(*sums("collisions", "injured", "killed"), F.count("*").alias("spellings"))
+        .agg(*sums(*TOTALS), F.count("*").alias("spellings"))
     )
     return top_k(totals, "collisions", ["street"], k)
 
@@ -166,7 +168,7 @@ def _completions(names: DataFrame) -> DataFrame:
     return unambiguous.where(~_has_street_type("name"))
 
 
-def _corrections(names: DataFrame, sightings: DataFrame) -> DataFrame:
+def _misspellings(names: DataFrame, sightings: DataFrame) -> DataFrame:
     """Each misspelt ``name`` with the name ``meant``.
 
     The candidate is the commonest name one edit away with the same digits. It is accepted if it has

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions import labels
+from kerbline.functions.aggregates import TOTALS, casualty_totals, or_zero, sums
 from kerbline.operators.filters import timed
 from kerbline.operators.ranking import count_by
 from kerbline.operators.series import daily_by_borough, monthly_by_borough
@@ -31,7 +32,7 @@ def time_profiles(collisions: DataFrame) -> DataFrame:
         count_by(collisions.withColumns(buckets), *buckets)
         .unpivot("collisions", list(buckets), "profile", "bucket")
         .groupBy("profile", "bucket")
-        .agg(*labels.sums("collisions"))
+        .agg(*sums("collisions"))
         .withColumn("sort_order", F.row_number().over(display))
     )
 
@@ -46,7 +47,7 @@ def weekday_hour_rates(collisions: DataFrame) -> DataFrame:
         timed(collisions)
         .groupBy(week_hour.alias("id"))
         .agg(
-            *labels.casualty_totals(),
+            *casualty_totals(),
             F.min("crash_timestamp").cast("date").alias("first"),
             F.max("crash_timestamp").cast("date").alias("last"),
         )
@@ -63,8 +64,8 @@ def weekday_hour_rates(collisions: DataFrame) -> DataFrame:
             day_of_week.alias("day_of_week"),
             (F.col("id") % _HOURS).cast("int").alias("hour"),
             labels.is_weekend(day_of_week).alias("is_weekend"),
-            *(labels.or_zero(name).alias(name) for name in ("collisions", "injured", "killed")),
-            labels.or_zero(days).cast("int").alias("days"),
+            *(or_zero(name).alias(name) for name in TOTALS),
+            or_zero(days).cast("int").alias("days"),
         )
         .withColumn("per_day", F.try_divide("collisions", "days"))
     )

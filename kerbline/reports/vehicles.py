@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions import labels
+from kerbline.functions.aggregates import or_zero, sums
 from kerbline.operators.columns import melt_slots, union_batches
 from kerbline.operators.filters import severe
 from kerbline.operators.ranking import count_by, top_k, top_k_per_group
@@ -73,7 +74,7 @@ def vehicle_pair_severity(collisions: DataFrame) -> DataFrame:
     ]
 
     def ending_in(outcome: str) -> Column:
-        return labels.or_zero(F.sum(F.when(F.col("outcome") == outcome, F.col("collisions"))))
+        return or_zero(F.sum(F.when(F.col("outcome") == outcome, F.col("collisions"))))
 
     return (
         alike.withColumn("types", types)
@@ -81,7 +82,7 @@ def vehicle_pair_severity(collisions: DataFrame) -> DataFrame:
         .where(F.isnotnull("type_b"))
         .groupBy("type_a", "type_b")
         .agg(
-            *labels.sums("collisions"),
+            *sums("collisions"),
             ending_in(labels.FATALITY).alias("fatal"),
             ending_in(labels.SERIOUS_INJURY).alias("injury"),
         )
@@ -97,12 +98,12 @@ def harmful_combinations(collisions: DataFrame, one_in: int = 200) -> DataFrame:
     """
     harmful = collisions.where(labels.any_positive([PERSONS_INJURED, PERSONS_KILLED]))
     baskets = checkpointed(count_by(harmful, _items().alias("members")))
-    (total,) = baskets.agg(labels.or_zero(F.sum("collisions"))).first()
+    (total,) = baskets.agg(or_zero(F.sum("collisions"))).first()
     is_frequent = F.col("collisions") * one_in >= total
 
     def merged(rows: DataFrame, members: Column) -> DataFrame:
         regrouped = rows.withColumn("members", members).groupBy("members")
-        return regrouped.agg(*labels.sums("collisions"))
+        return regrouped.agg(*sums("collisions"))
 
     # No more than ten times ``one_in`` items can be frequent, whatever the size of the data.
     items = merged(baskets, F.explode("members")).where(is_frequent)

@@ -116,6 +116,19 @@ WAREHOUSE = struct_of(
     **dict.fromkeys((*_CALENDAR, *_TOTALS, *COUNTS), IntegerType()),
 )
 
+# A record's place in a paged download.
+PAGE_PLACE = ("pull_id", "page_offset", "record_no")
+# The warehouse row with columns that trace it to its delivery and run, or to its download.
+TRACED_WAREHOUSE = extended(
+    WAREHOUSE,
+    delivery_id=LongType(),
+    delivered_at=TimestampNTZType(),
+    run_no=IntegerType(),
+    pull_id=LongType(),
+    page_offset=LongType(),
+    record_no=IntegerType(),
+)
+
 # Widths, in UTF-8 bytes, of the warehouse columns that take text straight from the source.
 WAREHOUSE_WIDTHS = {
     "crash_time": 10,

@@ -23,6 +23,14 @@ class Position(NamedTuple):
     mark: datetime.date | None
 
 
+class Batch(NamedTuple):
+    """What one run fetched: from which position, how many records, and their greatest date."""
+
+    start: Position
+    records: int
+    high_water_mark: datetime.date | None
+
+
 @dataclass(frozen=True)
 class LoadState:
     """An append-only table of versions of the object ``{"last_collision_date": "yyyy-MM-dd"}``.
@@ -48,13 +56,15 @@ class LoadState:
         version, mark = marks.agg(F.max("version_id"), F.max_by("mark", readable_version)).first()
         return Position(version or 0, mark)
 
-    def commit(self, start: Position, batch_mark: datetime.date | None) -> Position:
-        """Save the version after ``start``. The mark moves up to ``batch_mark``, and never back."""
-        mark = max(filter(None, (start.mark, batch_mark)), default=None)
+    def commit(self, batch: Batch) -> Position:
+        """Save the next version, with the batch's size. The mark moves up, and never back."""
+        start = batch.start
+        mark = max(filter(None, (start.mark, batch.high_water_mark)), default=None)
+        body = {_MARK_KEY: mark and mark.isoformat(), "batch_records": batch.records}
         version = self.spark.range(1, numPartitions=1).select(
             F.lit(start.version + 1).cast("bigint").alias("version_id"),
             F.localtimestamp().alias("saved_at"),
-            F.lit(json.dumps({_MARK_KEY: mark and mark.isoformat()})).alias("body"),
+            F.lit(json.dumps(body)).alias("body"),
         )
         self.versions.append(version)
         return Position(start.version + 1, mark)

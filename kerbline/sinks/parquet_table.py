@@ -6,10 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
 from kerbline.operators.columns import conform
-from kerbline.schema import WAREHOUSE, extended
+from kerbline.schema import TRACED_WAREHOUSE, WAREHOUSE
 from kerbline.sinks import storage
 from kerbline.sinks.files import write_parquet
 
@@ -68,7 +68,8 @@ class ParquetTable:
 
         Spark swaps partitions one by one, and a stop in between would lose rows. So the new rows
         are first saved beside the table with a note of their partitions. From then on the
-        replacement counts as done, and ``recover`` completes it if this call could not.
+        replacement counts as done, and ``recover`` completes it if this call could not. The saved
+        rows stay in ``_redo``, which readers skip, until the next replacement.
         """
         if not values:
             return
@@ -113,10 +114,10 @@ class ParquetTable:
         return self.spark.read.schema(self.schema).parquet(path).select(self.schema.names)
 
 
-def warehouse_table(spark: SparkSession, path: str, **lineage: DataType) -> ParquetTable:
+def warehouse_table(spark: SparkSession, path: str, traced: bool = False) -> ParquetTable:
     """The 38-column collision table, partitioned by year.
 
-    ``lineage`` adds columns that tell where a row came from. They read as null in rows written
+    ``traced`` adds the columns that tell where a row came from. They read as null in rows written
     without them, so all loads can share one table.
     """
-    return ParquetTable(spark, path, extended(WAREHOUSE, **lineage), partition="year")
+    return ParquetTable(spark, path, TRACED_WAREHOUSE if traced else WAREHOUSE, partition="year")

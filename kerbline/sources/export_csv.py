@@ -46,7 +46,7 @@ def scan_lines(lines: DataFrame) -> DataFrame:
     """The 29 fields of each non-empty line after a header, each line read on its own.
 
     Empty and missing fields are null and extra ones are ignored. ``malformed`` marks the lines
-    that do not have exactly 29.
+    that do not have exactly 29. A field with text after its closing quote keeps both quotes.
     """
     data_lines = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
     return _split_fields(data_lines, "line_text", keep=["file_id", "line_no"])

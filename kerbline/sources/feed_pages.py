@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from kerbline.functions.labels import or_zero
+from kerbline.functions.aggregates import or_zero
 from kerbline.functions.strict_json import parse_object_array, quote_numbers
 from kerbline.operators.ordered import group_sum, ordered_groups, previous, sum_before
 from kerbline.schema import FEED_RECORD, struct_of

@@ -1,7 +1,7 @@
 -- The fields of each export line, read alone.
 WITH split AS (
     SELECT file_id, line_no,
-           [nullif(CASE WHEN field LIKE '"%'
+           [nullif(CASE WHEN regexp_full_match(field, '"([^"]|"")*"?')
                         THEN replace(regexp_extract(field, '^"((?:[^"]|"")*)', 1), '""', '"')
                         ELSE field END, '')
             FOR field IN regexp_extract_all(',' || line_text, ',((?:"(?:[^"]|"")*"?)?[^,]*)', 1)] AS fields

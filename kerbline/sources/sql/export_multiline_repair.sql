@@ -17,7 +17,7 @@ WITH counted AS (
     GROUP BY ALL
 ), split AS (
     SELECT *,
-           [nullif(CASE WHEN field LIKE '"%'
+           [nullif(CASE WHEN regexp_full_match(field, '"([^"]|"")*"?')
                         THEN replace(regexp_extract(field, '^"((?:[^"]|"")*)', 1), '""', '"')
                         ELSE field END, '')
             FOR field IN regexp_extract_all(',' || text, ',((?:"(?:[^"]|"")*"?)?[^,]*)', 1)] AS fields

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from kerbline.functions.labels import any_positive, or_zero
+from kerbline.functions.aggregates import or_zero
+from kerbline.functions.labels import any_positive
 from kerbline.functions.parsing import parse_count
 from kerbline.operators.filters import identified
 from kerbline.operators.versions import with_usable_id

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, TimestampNTZType
 
-from kerbline.functions.labels import sums
+from kerbline.functions.aggregates import sums
 from kerbline.operators.columns import union_batches
 from kerbline.operators.curation import type_feed
 from kerbline.operators.filters import require_present
@@ -27,7 +27,8 @@ from kerbline.schema import extended, struct_of
 from kerbline.sinks.files import write_parquet
 from kerbline.sinks.keyed_table import KeyedTable
 from kerbline.sinks.parquet_table import ParquetTable
-from kerbline.streaming.runner import FeedStream, cached
+from kerbline.streaming.runner import FeedStream
+from kerbline.workspace import checkpointed
 
 _BURST = struct_of(
     ("street", "started_at", "ended_at", "collisions", "reports"),
@@ -66,11 +67,11 @@ class StreetBursts(FeedStream):
 
         known = self._covered_slots(self.bursts.read(before_batch=batch_id), margin=1)
         bordering = known.join(self._in_slots(arrived).select(_SLOT).distinct(), _SLOT, "left_semi")
-        with cached(bordering.drop("slot").distinct()) as reopened:
-            their_slots = self._covered_slots(reopened, margin=0).select(_SLOT)
-            their_reports = lookup_join(earlier, their_slots, _SLOT, "left_semi")
-            with cached(arrived.union(their_reports.select(arrived.columns))) as affected:
-                self.bursts.merge(self._regroup(affected, reopened), batch_id)
+        reopened = checkpointed(bordering.drop("slot").distinct())
+        their_slots = self._covered_slots(reopened, margin=0).select(_SLOT)
+        their_reports = lookup_join(earlier, their_slots, _SLOT, "left_semi")
+        affected = checkpointed(arrived.union(their_reports.select(arrived.columns)))
+        self.bursts.merge(self._regroup(affected, reopened), batch_id)
 
     def read(self) -> DataFrame:
         return self.bursts.read().where(F.col("collisions") > 1)

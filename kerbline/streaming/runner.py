@@ -1,5 +1,6 @@
 """What all streaming jobs share: the source, the sinks and running until the input is used up."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -19,6 +20,8 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Keeps jobs that start at once from taking each other's settings for the session's own.
+_STARTING = threading.Lock()
 
 
 class FeedStream(ABC):
@@ -54,7 +57,7 @@ class FeedStream(ABC):
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         queries = []
         try:
-            with _session_settings(self.spark, settings):
+            with _STARTING, _session_settings(self.spark, settings):
                 for writer in self.writers(source.parquet(landing)):
                     queries.append(writer.trigger(availableNow=True).start())
             for query in queries:
@@ -81,15 +84,6 @@ class FeedStream(ABC):
         return rows.writeStream.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that one batch uses several times. Their lineage stays, should an executor fail."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they can be put back at once."""

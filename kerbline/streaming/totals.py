@@ -8,13 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType, LongType, StructType
 
 from kerbline.functions import labels
+from kerbline.functions.aggregates import TOTALS, casualty_totals, sums
 from kerbline.functions.parsing import event_timestamp, parse_feed_date
 from kerbline.operators.amendments import CONTRIBUTION, before_and_after, contributions, corrections
 from kerbline.operators.curation import type_feed
 from kerbline.schema import DELIVERY_ORDER, FEED_TABLE, struct_of
 from kerbline.sinks.keyed_table import KeyedTable
-from kerbline.streaming.runner import FeedStream, cached
-from kerbline.workspace import concurrently
+from kerbline.streaming.runner import FeedStream
+from kerbline.workspace import checkpointed, concurrently
 
 
 class CorrectedDailyTotals(FeedStream):
@@ -25,14 +26,13 @@ class CorrectedDailyTotals(FeedStream):
     """
 
     _GROUP = ("crash_date", "borough")
-    _MEASURES = ("collisions", "injured", "killed")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.current = KeyedTable(
             spark, f"{folder}/collisions", CONTRIBUTION, ["collision_id"], version=DELIVERY_ORDER
         )
-        schema = _totals_schema("crash_date", self._MEASURES)
+        schema = _totals_schema("crash_date", TOTALS)
         self.totals = KeyedTable(spark, f"{folder}/totals", schema, self._GROUP)
 
     def writers(self, deliveries: DataFrame) -> Sequence[DataStreamWriter]:
@@ -41,17 +41,16 @@ class CorrectedDailyTotals(FeedStream):
     def apply_batch(self, arrived: DataFrame, batch_id: int) -> None:
         """Correct the totals for one batch of contributions."""
         stored = self.current.read(before_batch=batch_id, only=arrived)
-        with cached(before_and_after(stored, arrived).where("changed")) as versions:
-            signed = corrections(versions)
-            earlier = self.totals.read(before_batch=batch_id, only=signed)
-            totals = signed.unionByName(earlier).groupBy(*self._GROUP)
-            concurrently(
-                self.spark,
-                [
-                    lambda: self.totals.merge(totals.agg(*labels.sums(*self._MEASURES)), batch_id),
-                    lambda: self.current.merge(versions.select("after.*"), batch_id),
-                ],
-            )
+        versions = checkpointed(before_and_after(stored, arrived).where("changed"))
+        earlier = self.totals.read(before_batch=batch_id)
+        groups = earlier.unionByName(corrections(versions)).groupBy(*self._GROUP)
+        concurrently(
+            self.spark,
+            [
+                lambda: self.totals.merge(groups.agg(*sums(*TOTALS)), batch_id),
+                lambda: self.current.merge(versions.select("after.*"), batch_id),
+            ],
+        )
 
     def read(self) -> DataFrame:
         return self.totals.read().where(F.col("collisions") > 0)
@@ -82,7 +81,7 @@ class SlidingBoroughCounts(FeedStream):
         totals = (
             type_feed(deliveries.where(counts))
             .groupBy(window, labels.borough_or_unknown())
-            .agg(*labels.casualty_totals("reports"))
+            .agg(*casualty_totals("reports"))
             .withColumn("window_start", F.col("window.start").cast("date"))
         )
         return [

@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from kerbline import cli
 from kerbline.schema import EXPORT_HEADER
 from kerbline.sinks.database import embedded_table
+from kerbline.sinks.parquet_table import warehouse_table
 from tests.helpers import values
 
 
@@ -30,6 +31,16 @@ def test_all_loads_can_share_one_table(spark, run, tmp_path):
         stored = spark.read.parquet(str(tmp_path / "table"))
         sizes.append(len(set(values(stored, "collision_id"))))
     assert sizes[0] < sizes[1] < sizes[2] < sizes[3] <= sizes[4]
+    traced = warehouse_table(spark, str(tmp_path / "table"), traced=True).read()
+    assert not traced.where("pull_id IS NOT NULL").isEmpty()
+
+
+def test_fitted_model_scores_a_later_batch(spark, run, tmp_path):
+    run("query curate_feed --source {data} --output {out}/rows")
+    run("fit-risk --source {out}/rows --model {out}/model")
+    run("score-risk --source {out}/rows --model {out}/model --output {out}/scored")
+    risks = values(spark.read.parquet(str(tmp_path / "scored")), "risk")
+    assert 0 < risks[0] < risks[-1] < 1
 
 
 def test_daily_load_from_json_into_a_database(spark, run, tmp_path):

@@ -133,6 +133,11 @@ def test_forecast_ignores_the_test_period(spark):
     assert quiet == busy == [("NEW", 0)] * 7 + [("OLD", 1)] * 7
 
 
+def test_short_history_still_gets_every_test_day(spark):
+    found = values(forecast.backtest(collisions(spark, {"borough": "NORTH"})), "actual", "forecast")
+    assert found == [(0, 0)] * 55 + [(1, 0)]
+
+
 def test_clusters_are_stable_and_beat_grouping_by_busiest_hour(spark, folder, known):
     rows = known[known.crash_timestamp.notna() & known.zip_code.str.fullmatch("[0-9]{5}", na=False)]
     counts = pd.crosstab(rows.zip_code, rows.crash_timestamp.dt.hour)

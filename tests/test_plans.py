@@ -5,8 +5,10 @@ import re
 import pytest
 
 from kerbline.cli import QUERIES
+from kerbline.operators.curation import curate_feed
 from kerbline.operators.filters import newer_than
 from kerbline.sinks.parquet_table import warehouse_table
+from kerbline.sources.feed_pages import page_records
 from kerbline.sources.tables import read_table
 from tests.helpers import day, physical_plan
 
@@ -72,3 +74,15 @@ def test_selected_years_prune_partitions(spark, data_root, tmp_path):
     table.overwrite(QUERIES["curate_feed"](spark, str(data_root / "sf0.001")))
     plan = physical_plan(table.read().where(table.in_partitions([2023, None])))
     assert re.search(r"PartitionFilters: \[[^\]]*year", plan)
+
+
+def test_each_page_body_is_parsed_once(spark, data_root):
+    responses = read_table(spark, str(data_root / "sf0.001"), "feed_pages")
+    assert physical_plan(curate_feed(page_records(responses, []))).count("from_json(") == 1
+
+
+@pytest.mark.parametrize("name", ["curate_feed", "export_csv_scan"])
+def test_wide_projections_stay_small_enough_for_the_jit_compiler(spark, data_root, capsys, name):
+    QUERIES[name](spark, str(data_root / "sf0.001")).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:([0-9]+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < 8000

@@ -1,5 +1,7 @@
 """Every query against its SQL statement: on the supplied, on awkward and on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from kerbline.cli import QUERIES
@@ -46,10 +48,21 @@ def check(spark, name, folder):
         assert_same_rows(result, run_sql(folder, statement(package, name)))
 
 
-@pytest.mark.parametrize("tables", ["supplied", "awkward", "empty"])
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_and_matches_its_statement(spark, folders, name, tables):
-    check(spark, name, folders[tables])
+@pytest.fixture(scope="class")
+def checks(request, spark, folders):
+    """The selected checks, run a few at a time because each leaves most cores idle."""
+    selected = (item.callspec.params for item in request.session.items if item.cls is request.cls)
+    cases = [(params["name"], params["tables"]) for params in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(name, kind): pool.submit(check, spark, name, folders[kind]) for name, kind in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+class TestEveryQuery:
+    @pytest.mark.parametrize("name", QUERIES)
+    @pytest.mark.parametrize("tables", ["supplied", "awkward", "empty"])
+    def test_runs_and_matches_its_statement(self, checks, name, tables):
+        checks[name, tables].result()
 
 
 @pytest.mark.usefixtures("as_if_huge")

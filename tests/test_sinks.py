@@ -1,3 +1,4 @@
+import json
 import shutil
 from dataclasses import replace
 
@@ -12,7 +13,7 @@ from kerbline.schema import struct_of
 from kerbline.sinks.database import AppendFailed, DatabaseTable, embedded_table
 from kerbline.sinks.files import write_catalog_table
 from kerbline.sinks.keyed_table import KeyedTable
-from kerbline.sinks.load_state import LoadState, Position
+from kerbline.sinks.load_state import Batch, LoadState, Position
 from kerbline.sinks.parquet_table import ParquetTable
 from tests.helpers import columns_frame, day, feed, frame, stop, values
 
@@ -89,8 +90,11 @@ def test_keyed_table_ignores_a_batch_that_did_not_finish(spark, tmp_path):
 def test_mark_starts_empty_and_never_moves_back(spark, tmp_path):
     state = LoadState(spark, str(tmp_path / "state"))
     assert state.read() == Position(0, None)
-    state.commit(state.commit(state.read(), day("2023-05-02")), day("2023-05-01"))
+    for records, date in [(7, "2023-05-02"), (3, "2023-05-01")]:
+        state.commit(Batch(state.read(), records, day(date)))
     assert state.read() == Position(2, day("2023-05-02"))
+    _, newest = values(state.versions.read(), "version_id", "body")[-1]
+    assert json.loads(newest) == {"last_collision_date": "2023-05-02", "batch_records": 3}
 
 
 def test_catalog_table_is_created_with_its_database_and_replaced(spark):

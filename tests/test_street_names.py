@@ -64,3 +64,17 @@ def test_every_mention_is_kept_and_nearly_all_end_in_a_street_type(spark, data_r
     typed = sum(n for street, n in resolved if street.split()[-1] in street_names.STREET_TYPES)
     assert sum(n for _, n in resolved) == mentions
     assert typed / mentions > 0.99
+
+
+def test_most_planted_typing_errors_are_undone_and_no_streets_are_merged(spark, data_root):
+    clean = identified_collisions(spark, str(data_root / "sf0.1"))
+    # One row in a hundred is added again with a letter of its street deliberately overwritten.
+    mistyped = clean.sample(0.01, seed=1).withColumns(
+        {"meant": F.col("on_street_name"), "on_street_name": F.overlay(STREETS[0], F.lit("#"), 3)}
+    )
+    resolved = street_names.resolve_street_names(clean.union(mistyped.drop("meant")))
+    street_of = dict(values(resolved.where(F.col("field") == STREETS[0]), "written", "street"))
+    planted = values(mistyped.where(F.isnotnull("meant")), "on_street_name", "meant")
+    undone = sum(street_of[written] == street_of[meant] for written, meant in planted)
+    assert undone / len(planted) > 0.8
+    assert all("#" in name for name in values(resolved.where("method = 'corrected'"), "written"))
