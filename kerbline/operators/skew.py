@@ -1,7 +1,7 @@
 """Finding hot keys, and joins that neither broadcast blindly nor send a hot key to one task.
 
 Work is measured in *slices*: a quarter of one task's fair share of the rows. A key is hot if a
-sample shows that it fills more than two. The number of slices follows from
+sample shows that it fills more than five. The number of slices follows from
 ``spark.sql.shuffle.partitions``, so the sample and the list of hot keys do not grow with the data.
 """
 
@@ -14,11 +14,11 @@ from kerbline.workspace import checkpointed
 
 # Session settings with their defaults.
 BROADCAST_BYTES = ("spark.kerbline.broadcastBytes", str(32 * 1024 * 1024))
-MIN_SLICE_ROWS = ("spark.kerbline.minSliceRows", "10000")
+MIN_SLICE_ROWS = ("spark.kerbline.minSliceRows", "2000")
 
-SAMPLES_PER_SLICE = 32
+_SAMPLES_PER_SLICE = 32
 _SLICES_PER_TASK = 4
-_HOT_SLICES = 2
+_HOT_SLICES = 5
 _FIXED_FIELD_BYTES = 16
 
 
@@ -44,7 +44,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], *describe: Column) -> DataFra
     )
     if total <= _HOT_SLICES * slice_rows:
         return None
-    fraction = min(1.0, SAMPLES_PER_SLICE / slice_rows)
+    fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
     slices = F.ceil(F.count("*") / (fraction * slice_rows)).cast("int")
     return (
         rows.sample(fraction, seed=0)

@@ -12,13 +12,13 @@ _CSV_ROWS_PER_FILE = 500_000
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Overwrite a folder with Parquet, and return the rows as stored."""
-    _overwriting(rows, partition_by).parquet(path)
+    overwriting(rows, partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Overwrite a folder with headered CSV that keeps spaces, quotes and line breaks."""
-    _overwriting(rows).options(
+    overwriting(rows).options(
         **CSV_DIALECT, header=True, lineSep="\n", maxRecordsPerFile=_CSV_ROWS_PER_FILE
     ).csv(path)
 
@@ -37,10 +37,11 @@ def write_catalog_table(
         create = "CREATE DATABASE IF NOT EXISTS IDENTIFIER({database})" + location
         spark.sql(create, database=database, folder=folder)
     options = {} if folder is None else {"path": f"{folder}/{table}"}
-    _overwriting(rows, partition_by).format("parquet").options(**options).saveAsTable(name)
+    overwriting(rows, partition_by).format("parquet").options(**options).saveAsTable(name)
     return spark.table(name)
 
 
-def _overwriting(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+def overwriting(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer that replaces its whole target, whatever the session's partition overwrite mode."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     return writer.partitionBy(*partition_by) if partition_by else writer

@@ -1,8 +1,10 @@
 """A Parquet folder that jobs append to or rewrite in part, and that any tool can read."""
 
 import json
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +13,21 @@ from pyspark.sql.types import StructType
 from kerbline.operators.columns import conform
 from kerbline.schema import TRACED_WAREHOUSE, WAREHOUSE
 from kerbline.sinks import storage
-from kerbline.sinks.files import write_parquet
+from kerbline.sinks.files import overwriting
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins and unions they take part in."""
-    return conform(spark.range(1).limit(0).select(), schema)
+    return spark.range(1).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+
+
+class _Replacement(NamedTuple):
+    """A replacement under way: its folder, and the values of the old partitions still in place."""
+
+    folder: str
+    outgoing: list
 
 
 @dataclass(frozen=True)
@@ -37,26 +46,25 @@ class ParquetTable:
         """The current rows. An interrupted ``replace_partitions`` is seen as if it had finished."""
         if not storage.exists(self.spark, self.path):
             return empty_frame(self.spark, self.schema)
-        stored, pending = self._read_folder(self.path), self._pending_partitions()
-        if not pending:
+        stored, pending = self._read_folder(self.path), self._pending()
+        if pending is None:
             return stored
-        return stored.where(~self.in_partitions(pending)).union(self._read_folder(self._redo_rows))
+        incoming = self._read_folder(f"{pending.folder}/new")
+        return stored.where(~self.in_partitions(pending.outgoing)).union(incoming)
 
     def in_partitions(self, values: Sequence) -> Column:
         """The condition that selects the partitions with these values, which may include None."""
-        names = [str(value) for value in values if value is not None]
-        return F.coalesce(F.col(self.partition).cast("string").isin(names), F.lit(None in values))
+        name = F.coalesce(F.col(self.partition).cast("string"), F.lit(_NULL_PARTITION))
+        return name.isin([_NULL_PARTITION if value is None else str(value) for value in values])
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self.recover()
-        write_parquet(conform(rows, self.schema), self.path, self._partition_by)
+        self._write_folder(rows, self.path)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Columns that they lack are null."""
         self.recover()
-        writer = conform(rows, self.schema).write
-        writer.parquet(self.path, mode="append", partitionBy=self.partition)
+        conform(rows, self.schema).write.parquet(self.path, "append", self.partition)
 
     def append_absent(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key, unique to each row, is not stored yet. Safe to repeat."""
@@ -66,49 +74,58 @@ class ParquetTable:
     def replace_partitions(self, rows: DataFrame, values: Sequence) -> None:
         """Make ``rows``, which may be read from this table, the content of some partitions.
 
-        Spark swaps partitions one by one, and a stop in between would lose rows. So the new rows
-        are first saved beside the table with a note of their partitions. From then on the
-        replacement counts as done, and ``recover`` completes it if this call could not. The saved
-        rows stay in ``_redo``, which readers skip, until the next replacement.
+        Spark's dynamic overwrite cannot empty a partition, and deletes each one before it moves the
+        new one in, so a stop in between loses rows. Here the new partitions are written in full and
+        noted first. From then on the replacement counts as done, and ``recover`` completes it if
+        this call could not. The old partitions are kept below ``_history``, which readers skip.
         """
         if not values:
             return
-        if self._pending_partitions():
+        if self._pending() is not None:
             raise RuntimeError("Call recover() before reading the rows to replace partitions with.")
-        write_parquet(conform(rows, self.schema), self._redo_rows, self._partition_by)
-        storage.write_text(self.spark, self._redo_note, json.dumps(list(values), default=str))
+        name = uuid.uuid4().hex
+        self._write_folder(rows, f"{self._history}/{name}/new")
+        stored = storage.child_names(self.spark, self.path)
+        note = {"name": name, "outgoing": [v for v in values if self._folder_of(v) in stored]}
+        storage.write_text(self.spark, self._note, json.dumps(note, default=str))
         self.recover()
 
     def recover(self) -> None:
         """Complete an interrupted replacement. Jobs that read in order to write call it first."""
-        pending = self._pending_partitions()
-        if not pending:
+        pending = self._pending()
+        if pending is None:
             return
-        rows = self._read_folder(self._redo_rows)
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=self.partition)
-        # A dynamic overwrite leaves a partition as it was if there are no new rows for it.
-        folders = {f"{self.partition}={_NULL_PARTITION if v is None else v}" for v in pending}
-        for emptied in folders - set(storage.child_names(self.spark, self._redo_rows)):
-            write_parquet(rows.drop(self.partition).limit(0), f"{self.path}/{emptied}")
-        storage.write_text(self.spark, self._redo_note, "")
+        for name in map(self._folder_of, pending.outgoing):
+            storage.move_into(self.spark, f"{self.path}/{name}", f"{pending.folder}/old")
+        for name in storage.child_names(self.spark, f"{pending.folder}/new"):
+            if name.startswith(f"{self.partition}="):
+                storage.move_into(self.spark, f"{pending.folder}/new/{name}", self.path)
+        storage.write_text(self.spark, self._note, "")
 
     @property
-    def _partition_by(self) -> list[str]:
-        return [self.partition] if self.partition else []
+    def _history(self) -> str:
+        return f"{self.path}/_history"
 
     @property
-    def _redo_rows(self) -> str:
-        return f"{self.path}/_redo/rows"
+    def _note(self) -> str:
+        return f"{self._history}/pending.json"
 
-    @property
-    def _redo_note(self) -> str:
-        return f"{self.path}/_redo/partitions.json"
+    def _folder_of(self, value: object) -> str:
+        return f"{self.partition}={_NULL_PARTITION if value is None else value}"
 
-    def _pending_partitions(self) -> list:
-        note = storage.read_text(self.spark, self._redo_note)
+    def _pending(self) -> _Replacement | None:
+        text = storage.read_text(self.spark, self._note)
         # A note that breaks off was being written when the job stopped, with the table untouched.
-        return json.loads(note) if note.endswith("]") else []
+        if not text.endswith("}"):
+            return None
+        note = json.loads(text)
+        folder = f"{self._history}/{note['name']}"
+        moved = storage.child_names(self.spark, f"{folder}/old")
+        outgoing = [value for value in note["outgoing"] if self._folder_of(value) not in moved]
+        return _Replacement(folder, outgoing)
+
+    def _write_folder(self, rows: DataFrame, path: str) -> None:
+        overwriting(conform(rows, self.schema)).parquet(path, partitionBy=self.partition)
 
     def _read_folder(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path).select(self.schema.names)

@@ -80,15 +80,12 @@ class PagedFeed:
         self, after: datetime.date | None, page_numbers: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         """Within a task, turn page numbers into those pages' records."""
-        schema = to_arrow_schema(self.schema)
+        record_type = pa.struct(to_arrow_schema(self.schema))
         for batch in page_numbers:
             for page in batch["id"].to_pylist():
                 offset = page * self.page_size
-                records = self._request_records(after, offset)
-                columns = [_column([row.get(f.name) for row in records], f.type) for f in schema]
-                table = pa.table(columns, schema=schema)
-                offsets = pa.repeat(offset, len(records))
-                yield from table.append_column("page_offset", offsets).to_batches()
+                records = _to_arrow(self._request_records(after, offset), record_type)
+                yield records.append_column("page_offset", pa.repeat(offset, len(records)))
 
     def _request_records(self, after: datetime.date | None, offset: int) -> list[dict]:
         failure = None
@@ -131,12 +128,25 @@ def _parse_page(body: str | bytes) -> list[dict]:
     return records
 
 
-def _column(values: list, data_type: pa.DataType) -> pa.Array:
-    """JSON values as an Arrow column. Anything but text in a text field is kept as its JSON."""
+def _to_arrow(records: list[dict], record_type: pa.StructType) -> pa.RecordBatch:
+    as_sent = _all_text(record_type)
+    try:
+        rows = pa.array(records, as_sent)
+    except (pa.ArrowInvalid, pa.ArrowTypeError):
+        rows = pa.array([_coerced(record, as_sent) for record in records], as_sent)
+    return pa.RecordBatch.from_struct_array(rows.cast(record_type))
+
+
+def _all_text(data_type: pa.DataType) -> pa.DataType:
     if pa.types.is_struct(data_type):
-        objects = [value if isinstance(value, dict) else {} for value in values]
-        members = [_column([item.get(f.name) for item in objects], f.type) for f in data_type]
-        absent = pa.array([not isinstance(value, dict) for value in values], pa.bool_())
-        return pa.StructArray.from_arrays(members, fields=list(data_type), mask=absent)
-    texts = [item if item is None or isinstance(item, str) else json.dumps(item) for item in values]
-    return pa.array(texts, pa.string()).cast(data_type)
+        return pa.struct({member.name: _all_text(member.type) for member in data_type})
+    return pa.string()
+
+
+def _coerced(value: object, data_type: pa.DataType) -> dict | str | None:
+    """A value of the wrong kind becomes its JSON where text is due, and null where an object is."""
+    if not pa.types.is_struct(data_type):
+        return value if value is None or isinstance(value, str) else json.dumps(value)
+    if isinstance(value, dict):
+        return {member.name: _coerced(value.get(member.name), member.type) for member in data_type}
+    return None

@@ -1,6 +1,7 @@
 """Builders for small inputs, and ways to compare results."""
 
 import datetime
+import itertools
 import math
 from collections import Counter
 from contextlib import contextmanager
@@ -114,9 +115,15 @@ def physical_plan(rows):
 
 
 @contextmanager
-def stop(owner, method):
+def stop(owner, method, after_calls=0):
     """Expect the job in the block to be stopped, as by a crash, when it calls this method."""
-    crash = RuntimeError("stopped for the test")
-    with mock.patch.object(owner, method, side_effect=crash):
-        with pytest.raises(Exception, match=str(crash)):
+    real, calls = getattr(owner, method), itertools.count()
+
+    def crash(*args, **kwargs):
+        if next(calls) >= after_calls:
+            raise RuntimeError("stopped for the test")
+        return real(*args, **kwargs)
+
+    with mock.patch.object(owner, method, crash):
+        with pytest.raises(RuntimeError, match="stopped for the test"):
             yield

@@ -100,6 +100,13 @@ def test_every_record_is_fetched_once_despite_failures(spark, size):
     )
 
 
+def test_fetched_values_of_the_wrong_kind_cost_no_record(spark):
+    page = '[{"latitude": 1.50, "borough": true, "location": "x"}, {"location": ["x"], "new": 1}]'
+    feed = PagedFeed(lambda after, limit, offset: "[]" if offset else page)
+    fetched = values(fetch_feed(spark, feed, None), "latitude", "borough", "location")
+    assert fetched == [(None, None, None), ("1.50", "true", None)]
+
+
 def test_page_that_keeps_failing_fails_the_fetch(spark):
     with pytest.raises(PythonException, match="failed 2 times"):
         fetch_feed(spark, made_up_feed(25, [None, None], attempts=2), None)

@@ -98,7 +98,7 @@ def test_merge_rewrites_only_the_years_that_change(spark, tmp_path, target, reje
 def test_merge_that_stops_midway_can_be_rerun(spark, target, rejects):
     target.overwrite(curate_export(export(spark, {}, {"crash_date": "01/01/2019"})))
     records = feed(spark, {"collision_id": "2", "borough": "NEW"})
-    with stop(storage, "child_names"):
+    with stop(storage, "move_into", after_calls=1):
         upsert.merge_feed(records, target, rejects)
     assert values(target.read(), "collision_id", "borough") == [(1, None), (2, "NEW")]
     upsert.merge_feed(records, target, rejects)

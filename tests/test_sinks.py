@@ -1,5 +1,4 @@
 import json
-import shutil
 from dataclasses import replace
 
 import pytest
@@ -10,6 +9,7 @@ from pyspark.sql.types import IntegerType, LongType
 
 from kerbline.operators.curation import curate_feed
 from kerbline.schema import struct_of
+from kerbline.sinks import storage
 from kerbline.sinks.database import AppendFailed, DatabaseTable, embedded_table
 from kerbline.sinks.files import write_catalog_table
 from kerbline.sinks.keyed_table import KeyedTable
@@ -45,11 +45,15 @@ def test_replacing_partitions_can_empty_them_and_leaves_the_rest(spark, tmp_path
     assert set((tmp_path / "table/year=2022").iterdir()) == untouched
 
 
-def test_replacement_that_stops_between_partitions_loses_nothing(spark, tmp_path, table):
-    with stop(ParquetTable, "recover"):
-        table.replace_partitions(yearly(spark, (2020, "b"), (2020, "x")), [2020, 2021])
-    shutil.rmtree(tmp_path / "table/year=2020")
-    expected = [(None, "a"), (2020, "b"), (2020, "x"), (2022, "d")]
+def test_null_partition_can_be_selected_alone(table):
+    assert values(table.read().where(table.in_partitions([None])), "text") == ["a"]
+
+
+@pytest.mark.parametrize("moves_made", range(4))
+def test_replacement_that_stops_between_any_two_moves_loses_nothing(spark, table, moves_made):
+    with stop(storage, "move_into", after_calls=moves_made):
+        table.replace_partitions(yearly(spark, (2019, "x"), (2020, "y")), [2019, 2020, 2021])
+    expected = [(None, "a"), (2019, "x"), (2020, "y"), (2022, "d")]
     assert values(table.read()) == expected
     table.recover()
     assert values(spark.read.parquet(table.path), "year", "text") == expected
