@@ -52,7 +52,9 @@ STREET_TYPES = {
 _WHOLE_WORDS = frozenset({"CAUSE", "EXPRESS", "HIGH", "PARK", "SKY", "TURN"})
 
 _HOUSE_NUMBER = r"^[0-9]+(?:-[0-9]+)?[A-Z]? "
+# Longer text is a remark and not a name.
 _LONGEST_NAME = 60
+# What a correction takes: the name's length, how much commoner the other is, and the map's grain.
 _SHORTEST_TO_CORRECT = 8
 _TIMES_COMMONER = 5
 _CELLS_PER_DEGREE = 200
@@ -73,18 +75,7 @@ def resolve_street_names(collisions: DataFrame) -> DataFrame:
             "name", standard_name("written", is_address=F.col("field") == "off_street_name")
         )
     )
-    names = checkpointed(sightings.groupBy("name").agg(*sums("mentions")))
-    misspelt = checkpointed(
-        _misspellings(names, sightings).join(_crossings(collisions), ["name", "meant"], "left_anti")
-    )
-    # No name is corrected to one that is a misspelling itself.
-    corrections = misspelt.join(misspelt.select(F.col("name").alias("meant")), "meant", "left_anti")
-    streets = checkpointed(
-        names.join(_completions(names), "name", "left")
-        .withColumn("whole", F.coalesce("completed", "name"))
-        .join(corrections.select("name", "meant").toDF("whole", "corrected"), "whole", "left")
-        .withColumn("street", F.coalesce("corrected", "whole"))
-    )
+    streets = checkpointed(_match_names(sightings, _crossings(collisions)))
     totals = streets.groupBy("street").agg(F.sum("mentions").alias("street_mentions"))
     resolved = lookup_join(streets.drop("mentions"), totals, ["street"])
     texts = sightings.groupBy("field", "written", "name").agg(*sums("mentions"))
@@ -148,6 +139,21 @@ def _type_spellings() -> dict[str, str]:
     return spellings
 
 
+def _match_names(sightings: DataFrame, crossings: DataFrame) -> DataFrame:
+    """Each standard ``name`` with its ``street``, and its ``completed`` and ``corrected`` forms."""
+    names = checkpointed(sightings.groupBy("name").agg(*sums("mentions")))
+    lookalikes = _misspellings(names, sightings)
+    misspelt = checkpointed(lookalikes.join(crossings, ["name", "meant"], "left_anti"))
+    # No name is corrected to one that is a misspelling itself.
+    corrections = misspelt.join(misspelt.select(F.col("name").alias("meant")), "meant", "left_anti")
+    return (
+        names.join(_completions(names), "name", "left")
+        .withColumn("whole", F.coalesce("completed", "name"))
+        .join(corrections.select("name", "meant").toDF("whole", "corrected"), "whole", "left")
+        .withColumn("street", F.coalesce("corrected", "whole"))
+    )
+
+
 def _has_street_type(name: str) -> Column:
     ends_in_type = F.substring_index(name, " ", -1).isin(*STREET_TYPES)
     return ends_in_type & (F.length(name) <= _LONGEST_NAME)

@@ -6,7 +6,7 @@ turn the postal code ``00447`` into a number and the time ``4:05`` into a timest
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,8 +22,10 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+[^,]*+'
-_ENDS_IN_OPENING_QUOTE = rf'^((?:{_FIELD},)*+)"\z'
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_OPEN_FIELD}"?+)?+[^,]*+'
+_ENDS_IN_OPEN_FIELD = rf"^(?:{_FIELD},)*+{_OPEN_FIELD}\z"
+_PARSER_MAX_FIELDS = 20_000
 
 
 def read_export(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
@@ -55,24 +57,24 @@ def scan_lines(lines: DataFrame) -> DataFrame:
 def repair_records(lines: DataFrame) -> DataFrame:
     """The 29 fields of each record, joining the lines that a quoted line break has parted.
 
-    A record starts wherever the file's earlier lines hold an even number of quotes. A quote that
-    never closes makes one record of the rest of its file; those lines count towards ``line_count``,
-    but they are not a field's text and are not gathered into one.
+    A record starts wherever the file's earlier lines hold an even number of quotes. A stray quote,
+    or one that never closes, can thus make one record of the rest of a file. Those lines count
+    towards ``line_count``, but they are no field's text and are not gathered into one.
     """
-    line_no, before = F.col("line_no"), F.col("quotes_before")
-    unquoted = F.replace("line_text", F.lit('"'))
-    quotes = F.octet_length("line_text") - F.octet_length(unquoted)
+    line_no, line, before = F.col("line_no"), F.col("line_text"), F.col("odd_before")
+    is_odd = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2
     starts_record = before % 2 == 0
-    numbered = (
+    start = F.struct(line_no, ((is_odd == 1) & line.rlike(_ENDS_IN_OPEN_FIELD)).alias("runs_on"))
+    placed = (
         ordered_groups(lines.where(line_no > 1), ["file_id"], ["line_no"])
-        .scan(quotes_before=sum_before(quotes % 2), quotes_in_file=group_sum(quotes % 2))
-        .scan(last_start=max_before(F.when(starts_record, line_no)))
+        .scan(odd_before=sum_before(is_odd), odd_in_file=group_sum(is_odd))
+        .scan(start=max_before(F.when(starts_record, start)))
         .rows
     )
-    first_line_no = F.when(starts_record, line_no).otherwise(F.col("last_start"))
-    is_text = starts_record | (before < F.col("quotes_in_file"))
-    parts = F.sort_array(F.collect_list(F.when(is_text, F.struct("line_no", "line_text"))))
-    records = numbered.groupBy("file_id", first_line_no.alias("first_line_no")).agg(
+    first_line_no = F.when(starts_record, line_no).otherwise(F.col("start.line_no"))
+    is_text = starts_record | (F.col("start.runs_on") & (before < F.col("odd_in_file")))
+    parts = F.sort_array(F.collect_list(F.when(is_text, F.struct(line_no, line))))
+    records = placed.groupBy("file_id", first_line_no.alias("first_line_no")).agg(
         F.count("*").cast("int").alias("line_count"),
         F.array_join(parts["line_text"], "\n").alias("text"),
     )
@@ -81,13 +83,35 @@ def repair_records(lines: DataFrame) -> DataFrame:
 
 
 def _split_fields(records: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
-    line = F.col(text)
-    # The parser would take a quote that opens the last field, and ends the line, for its text.
-    mended = F.when(line.endswith('"'), F.regexp_replace(line, _ENDS_IN_OPENING_QUOTE, "$1"))
     fields = F.from_csv(
-        mended.otherwise(line),
+        _safe_to_parse(F.col(text)),
         struct_of((*EXPORT_FIELDS, "bad_line")).toDDL(),
         {**CSV_DIALECT, "columnNameOfCorruptRecord": "bad_line"},
     )
     split = records.select(*keep, F.inline(F.array(fields)))
     return split.withColumn("malformed", F.isnotnull("bad_line")).drop("bad_line")
+
+
+def _safe_to_parse(line: Column) -> Column:
+    """The line itself or, if ``from_csv`` could misread it, the same fields all in quotes.
+
+    That parser fails on very many extra fields, takes a last, lone opening quote for text, drops a
+    leading U+FEFF and stops at U+FFFF. One extra field is kept to show that there were some.
+    """
+    at_risk = (
+        (F.octet_length(line) > _PARSER_MAX_FIELDS)
+        | line.endswith('"')
+        | line.startswith("\ufeff")
+        | line.contains("\uffff")
+    )
+
+    def quoted(field: Column) -> Column:
+        return (
+            F.when(field.rlike(rf"^{_OPEN_FIELD}\z"), F.concat(field, F.lit('"')))
+            .when(field.startswith('"'), field)
+            .otherwise(F.format_string('"%s"', F.regexp_replace(field, '"', '""')))
+        )
+
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
+    rebuilt = F.array_join(F.transform(F.slice(fields, 1, len(EXPORT_FIELDS) + 1), quoted), ",")
+    return F.when(at_risk, rebuilt).otherwise(line)

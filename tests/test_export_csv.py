@@ -46,7 +46,9 @@ def split_by_hand(line):
     return fields
 
 
-@pytest.mark.parametrize(("alphabet", "longest"), [('é," \\', 6), ('#,"\r\0', 5)])
+@pytest.mark.parametrize(
+    ("alphabet", "longest"), [('é," \\', 6), ('#,"\r\0', 5), ('\ufeff,"\uffff', 5)]
+)
 def test_every_short_line_splits_as_by_hand(spark, alphabet, longest):
     texts = all_texts(alphabet, longest)
     found = values(export_csv.scan_lines(lines(spark, *texts)), "line_no", *EXPORT_FIELDS[:7])
@@ -61,6 +63,17 @@ def test_only_lines_of_29_fields_are_well_formed(spark):
     assert scanned == [(2, True), (3, False), (5, True), (6, False), (7, False)]
 
 
+def test_very_long_lines_keep_their_29_fields_whole(spark):
+    remark = "a,\n" * 30_000
+    scanned = export_csv.scan_lines(lines(spark, "x," * 30_000, "," * 28 + f'"{remark}"'))
+    assert values(scanned, "malformed", EXPORT_FIELDS[-1]) == [(False, remark), (True, "x")]
+
+
+def test_lines_between_stray_quotes_stay_out_of_the_fields(spark):
+    records = export_csv.repair_records(lines(spark, 'a,12" pipe', "b", 'c,6" pipe', "d"))
+    assert values(records, "line_count", "crash_time") == [(1, None), (3, '12" pipe')]
+
+
 def test_repair_joins_lines_and_accounts_for_an_unclosed_quote(spark):
     texts = [BROKEN[0], "", BROKEN[1], "", "plain", 'open,"never closed', "x", "y"]
     records = export_csv.repair_records(lines(spark, *texts))
@@ -86,7 +99,7 @@ def test_files_are_read_as_text_with_or_without_line_breaks(spark, tmp_path):
 
 
 def test_published_csv_reads_back_without_loss(spark, tmp_path):
-    texts = [*all_texts('é," \\\n\r\t#\0', 4), "007", "null", "﻿x", "x" * 100_000]
+    texts = [*all_texts('é," \\\n\r\t#\0', 4), "007", "null", "\ufeffx", "x" * 100_000]
     rows = columns_frame(spark, a=[*texts, "", None], b=[*reversed(texts), None, None])
     for _ in range(2):
         write_csv(rows, str(tmp_path / "csv"))
