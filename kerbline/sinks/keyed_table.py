@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from kerbline.operators.skew import lookup_join
 from kerbline.operators.versions import newest
 from kerbline.schema import extended
 from kerbline.sinks import storage
@@ -41,15 +42,23 @@ class KeyedTable:
         folders = self._live_folders()
         return int(_BATCH_FOLDER.fullmatch(folders[-1])[1]) if folders else -1
 
-    def read(self, before_batch: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The rows, now or as they were before a batch; with ``only``, just for its keys."""
+    def read(self, before_batch: int | None = None) -> DataFrame:
+        """The rows, now or as they were before a batch."""
         folders = self._live_folders(before_batch)
         rows = self._read_folders(folders)
-        if only is not None:
-            wanted = only.select(F.struct(*self.keys).alias("_key")).distinct()
-            rows = rows.join(wanted, F.struct(*self.keys) == F.col("_key"), "left_semi")
         return (self._resolve(rows) if len(folders) > 1 else rows).select(self.schema.names)
 
+    def look_up(self, wanted: DataFrame, before_batch: int | None = None) -> DataFrame:
+        """``read`` for the keys in ``wanted``. If they are few, the table is not shuffled."""
+        key = F.struct(*self.keys).alias("_key")
+        stored = self.unresolved(before_batch).select("*", key)
+        found = lookup_join(stored, wanted.select(key).distinct(), ["_key"], "left_semi")
+        return self._resolve(found.drop("_key")).select(self.schema.names)
+
+    def unresolved(self, before_batch: int | None = None) -> DataFrame:
+        """A plain scan: the rows with their ``batch_id``, among some that they have replaced."""
+        return self._read_folders(self._live_folders(before_batch))
+
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Insert or replace rows, unless this batch was merged before."""
         if batch_id <= self.last_batch():

@@ -65,7 +65,8 @@ class StreetBursts(FeedStream):
         stored = ParquetTable(self.spark, folder, extended(arrived.schema, batch_id=LongType()))
         earlier = self._in_slots(stored.read().where(F.col("batch_id") < batch_id))
 
-        known = self._covered_slots(self.bursts.read(before_batch=batch_id), margin=1)
+        # Bursts only grow, so an outdated row lies within a current one and reopens nothing more.
+        known = self._covered_slots(self.bursts.unresolved(before_batch=batch_id), margin=1)
         bordering = known.join(self._in_slots(arrived).select(_SLOT).distinct(), _SLOT, "left_semi")
         reopened = checkpointed(bordering.drop("slot").distinct())
         their_slots = self._covered_slots(reopened, margin=0).select(_SLOT)

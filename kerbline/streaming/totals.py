@@ -40,7 +40,7 @@ class CorrectedDailyTotals(FeedStream):
 
     def apply_batch(self, arrived: DataFrame, batch_id: int) -> None:
         """Correct the totals for one batch of contributions."""
-        stored = self.current.read(before_batch=batch_id, only=arrived)
+        stored = self.current.look_up(arrived, before_batch=batch_id)
         versions = checkpointed(before_and_after(stored, arrived).where("changed"))
         earlier = self.totals.read(before_batch=batch_id)
         groups = earlier.unionByName(corrections(versions)).groupBy(*self._GROUP)

@@ -66,7 +66,7 @@ def test_keyed_table_keeps_the_greatest_version(spark, tmp_path, rewrite_below_b
     table.merge(keyed(spark, (1, 3, "late"), (None, 2, None), (2, 1, "c")), 1)
     table.merge(keyed(spark, (2, 9, "replayed")), 1)
     assert values(table.read()) == [(None, 2, None), (1, 5, "a"), (2, 1, "c")]
-    assert values(table.read(before_batch=1, only=keyed(spark, (None, 0, "")))) == [(None, 1, "b")]
+    assert values(table.look_up(keyed(spark, (None, 0, "")), before_batch=1)) == [(None, 1, "b")]
 
 
 def test_keyed_table_folds_changes_in_once_they_have_grown(spark, tmp_path):

@@ -2,11 +2,16 @@
 
 import pytest
 
+from kerbline.crosscheck import statement
+from kerbline.sinks.keyed_table import KeyedTable
+from kerbline.sources.tables import read_table
 from kerbline.streaming.alerts import CasualtyEscalations
 from kerbline.streaming.bursts import StreetBursts
 from kerbline.streaming.loads import CuratedLoad, DropRedeliveries, LatestUpsert
+from kerbline.streaming.replay import replay
 from kerbline.streaming.totals import CorrectedDailyTotals, SlidingBoroughCounts
-from tests.helpers import day, feed, moment, values
+from tests.awkward import write_awkward_tables
+from tests.helpers import assert_same_rows, day, feed, moment, run_sql, values
 
 
 @pytest.fixture
@@ -91,3 +96,19 @@ def test_running_a_stream_leaves_the_session_as_it_was(spark, deliver):
     deliver(DropRedeliveries, {}, first_delivery=1)
     assert spark.conf.getAll == before
     assert spark.streams.active == []
+
+
+@pytest.mark.parametrize(
+    ("job_type", "name"),
+    [
+        (StreetBursts, "stream_street_bursts"),
+        (CorrectedDailyTotals, "stream_corrected_daily_totals"),
+    ],
+)
+def test_batches_into_tables_too_large_to_rewrite(spark, tmp_path, monkeypatch, job_type, name):
+    monkeypatch.setattr(KeyedTable, "_should_rewrite", lambda self, folders: not folders)
+    write_awkward_tables(tmp_path, seed=1)
+    deliveries = read_table(spark, str(tmp_path), "crash_feed")
+    result = replay(job_type(spark, str(tmp_path / "job")), deliveries, batches=6)
+    assert len(list(tmp_path.glob("job/checkpoints/*/commits/[0-9]*"))) == 6
+    assert_same_rows(result.toArrow(), run_sql(tmp_path, statement("streaming", name)))
