@@ -34,8 +34,14 @@ SPEEDING = "Unsafe Speed"
 FATALITY, SERIOUS_INJURY, MINOR_DAMAGE = "Fatality", "Serious Injury", "Minor Damage"
 VULNERABLE_COHORT, VEHICLE_COHORT = "pedestrian_or_cyclist", "vehicle_only"
 
-# Each part of the day with the hour at which it ends. The remaining hours are "Night".
-DAY_PARTS = (("Late Night", 6), ("Morning", 12), ("Afternoon", 17), ("Evening", 21))
+# The parts of the day, in order, with their hours.
+DAY_PARTS = {
+    "Late Night": range(0, 6),
+    "Morning": range(6, 12),
+    "Afternoon": range(12, 17),
+    "Evening": range(17, 21),
+    "Night": range(21, 24),
+}
 
 # The injured and the killed counts that each outcome rule looks at.
 OUTCOME_RULES = {
@@ -52,7 +58,7 @@ def is_weekend(day_of_week: Column | str) -> Column:
 
 def time_of_day(hour: Column | str) -> Column:
     """The part of the day that the hour lies in; ``Night`` if it is unknown."""
-    by_hour = [next((part for part, end in DAY_PARTS if h < end), None) for h in range(24)]
+    by_hour = [part for part, hours in DAY_PARTS.items() for _ in hours]
     return F.coalesce(F.get(F.lit(by_hour), hour), F.lit("Night"))
 
 

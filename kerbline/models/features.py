@@ -7,7 +7,7 @@ from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from kerbline.schema import FACTOR_SLOTS, PERSONS_INJURED, STREETS, VEHICLE_SLOTS
 
 _STREETS_GIVEN = ", ".join(f"isnotnull({street})" for street in STREETS)
-_STREET_TYPE = "substring_index(upper(trim(on_street_name)), ' ', -1)"
+_STREET_TYPE = "upper(substring_index(trim(on_street_name), ' ', -1))"
 
 CIRCUMSTANCES = {
     "after_dark": "hour(crash_timestamp) NOT BETWEEN 6 AND 20",

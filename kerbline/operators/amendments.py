@@ -2,20 +2,20 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, TimestampNTZType
+from pyspark.sql.types import DateType, LongType, StringType, TimestampNTZType
 
 from kerbline.functions.aggregates import or_zero
 from kerbline.functions.labels import borough_or_unknown
 from kerbline.functions.parsing import parse_count, parse_feed_date
 from kerbline.operators.versions import with_usable_id
-from kerbline.schema import DELIVERY_ORDER, PERSONS_INJURED, PERSONS_KILLED, struct_of
+from kerbline.schema import DELIVERY_ORDER, PERSONS_INJURED, PERSONS_KILLED, typed_struct
 
-CONTRIBUTION = struct_of(
-    ("collision_id", *DELIVERY_ORDER, "crash_date", "borough", "injured", "killed"),
+CONTRIBUTION = typed_struct(
     collision_id=LongType(),
     delivered_at=TimestampNTZType(),
     delivery_id=LongType(),
     crash_date=DateType(),
+    borough=StringType(),
     injured=LongType(),
     killed=LongType(),
 )

@@ -4,23 +4,26 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType
+from pyspark.sql.types import DateType, LongType, StringType
 
 from kerbline.functions import labels
 from kerbline.functions.aggregates import TOTALS, casualty_totals, or_zero, sums
 from kerbline.operators.amendments import CONTRIBUTION, before_and_after, contributions, corrections
 from kerbline.operators.filters import require_present
 from kerbline.operators.skew import task_count
-from kerbline.schema import COUNTS, DELIVERY_ORDER, struct_of
+from kerbline.schema import COUNTS, DELIVERY_ORDER, typed_struct
 from kerbline.sinks.keyed_table import KeyedTable
 from kerbline.sinks.parquet_table import ParquetTable
 from kerbline.workspace import checkpointed
 
 _GROUP = ["month_start", "borough"]
-_SUMMARY = struct_of(
-    (*_GROUP, *TOTALS, "previous_collisions"),
+_SUMMARY = typed_struct(
     month_start=DateType(),
-    **dict.fromkeys((*TOTALS, "previous_collisions"), LongType()),
+    borough=StringType(),
+    collisions=LongType(),
+    injured=LongType(),
+    killed=LongType(),
+    previous_collisions=LongType(),
 )
 
 

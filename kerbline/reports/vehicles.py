@@ -11,7 +11,7 @@ from kerbline.operators.columns import melt_slots, union_batches
 from kerbline.operators.filters import severe
 from kerbline.operators.ranking import count_by, top_k, top_k_per_group
 from kerbline.operators.skew import lookup_join
-from kerbline.schema import FACTOR_SLOTS, PERSONS_INJURED, PERSONS_KILLED, VEHICLE_SLOTS
+from kerbline.schema import FACTOR_SLOTS, PERSONS_COUNTS, VEHICLE_SLOTS
 from kerbline.workspace import checkpointed
 
 
@@ -96,7 +96,7 @@ def harmful_combinations(collisions: DataFrame, one_in: int = 200) -> DataFrame:
     A collision has ten items at most, so its subsets can be listed outright, and their counts are
     combined before the shuffle. Equal item sets are merged and rare items removed first.
     """
-    harmful = collisions.where(labels.any_positive([PERSONS_INJURED, PERSONS_KILLED]))
+    harmful = collisions.where(labels.any_positive(PERSONS_COUNTS))
     baskets = checkpointed(count_by(harmful, _items().alias("members")))
     (total,) = baskets.agg(or_zero(F.sum("collisions"))).first()
     is_frequent = F.col("collisions") * one_in >= total

@@ -19,120 +19,165 @@ from pyspark.sql.types import (
 )
 
 
+def typed_struct(**types: DataType) -> StructType:
+    """A schema of nullable columns with the given types."""
+    return StructType([StructField(name, data_type) for name, data_type in types.items()])
+
+
 def struct_of(names: Iterable[str], **types: DataType) -> StructType:
     """A schema of nullable columns, which are text unless ``types`` says otherwise."""
-    return StructType([StructField(name, types.get(name, StringType())) for name in names])
+    return typed_struct(**dict.fromkeys(names, StringType()) | types)
 
 
 def extended(schema: StructType, **types: DataType) -> StructType:
     """``schema`` followed by further nullable columns."""
-    return StructType([*schema, *struct_of(types, **types)])
-
-
-SLOTS = range(1, 6)
-COUNTED = ("persons", "pedestrians", "cyclist", "motorist")
+    return StructType([*schema, *typed_struct(**types)])
+
+
+# The 29 fields of the CSV export, in the order of its columns.
+EXPORT_FIELDS = (
+    "crash_date",
+    "crash_time",
+    "borough",
+    "zip_code",
+    "latitude",
+    "longitude",
+    "location",
+    "on_street_name",
+    "cross_street_name",
+    "off_street_name",
+    "number_of_persons_injured",
+    "number_of_persons_killed",
+    "number_of_pedestrians_injured",
+    "number_of_pedestrians_killed",
+    "number_of_cyclist_injured",
+    "number_of_cyclist_killed",
+    "number_of_motorist_injured",
+    "number_of_motorist_killed",
+    "contributing_factor_vehicle_1",
+    "contributing_factor_vehicle_2",
+    "contributing_factor_vehicle_3",
+    "contributing_factor_vehicle_4",
+    "contributing_factor_vehicle_5",
+    "collision_id",
+    "vehicle_type_code_1",
+    "vehicle_type_code_2",
+    "vehicle_type_code_3",
+    "vehicle_type_code_4",
+    "vehicle_type_code_5",
+)
 
-INJURED = tuple(f"number_of_{who}_injured" for who in COUNTED)
-KILLED = tuple(f"number_of_{who}_killed" for who in COUNTED)
-COUNTS = tuple(name for pair in zip(INJURED, KILLED) for name in pair)
-PERSONS_INJURED, PERSONS_KILLED = COUNTS[:2]
-VULNERABLE_COUNTS = COUNTS[2:6]
+# The 38 columns of the warehouse table, in order.
+WAREHOUSE = typed_struct(
+    collision_id=LongType(),
+    crash_timestamp=TimestampNTZType(),
+    crash_date=DateType(),
+    crash_time=StringType(),
+    year=IntegerType(),
+    month=IntegerType(),
+    day_of_week=IntegerType(),
+    is_weekend=BooleanType(),
+    time_of_day=StringType(),
+    borough=StringType(),
+    zip_code=StringType(),
+    latitude=DoubleType(),
+    longitude=DoubleType(),
+    location=StringType(),
+    on_street_name=StringType(),
+    cross_street_name=StringType(),
+    off_street_name=StringType(),
+    total_injuries=IntegerType(),
+    total_fatalities=IntegerType(),
+    severity_category=StringType(),
+    number_of_persons_injured=IntegerType(),
+    number_of_persons_killed=IntegerType(),
+    number_of_pedestrians_injured=IntegerType(),
+    number_of_pedestrians_killed=IntegerType(),
+    number_of_cyclist_injured=IntegerType(),
+    number_of_cyclist_killed=IntegerType(),
+    number_of_motorist_injured=IntegerType(),
+    number_of_motorist_killed=IntegerType(),
+    contributing_factor_vehicle_1=StringType(),
+    contributing_factor_vehicle_2=StringType(),
+    contributing_factor_vehicle_3=StringType(),
+    contributing_factor_vehicle_4=StringType(),
+    contributing_factor_vehicle_5=StringType(),
+    vehicle_type_code1=StringType(),
+    vehicle_type_code2=StringType(),
+    vehicle_type_code_3=StringType(),
+    vehicle_type_code_4=StringType(),
+    vehicle_type_code_5=StringType(),
+)
 
 POINT = ("latitude", "longitude")
 CORNER = ("on_street_name", "cross_street_name")
 STREETS = (*CORNER, "off_street_name")
-PLACE = ("borough", "zip_code", *POINT, "location", *STREETS)
 
-FACTOR_SLOTS = tuple(f"contributing_factor_vehicle_{slot}" for slot in SLOTS)
-EXPORT_VEHICLE_SLOTS = tuple(f"vehicle_type_code_{slot}" for slot in SLOTS)
-# The feed spells its first two vehicle slots without the last underscore.
-VEHICLE_SLOTS = ("vehicle_type_code1", "vehicle_type_code2", *EXPORT_VEHICLE_SLOTS[2:])
+# Each group of counts starts with persons, followed by pedestrians, cyclists and motorists.
+COUNTS = tuple(name for name in WAREHOUSE.names if name.startswith("number_of_"))
+INJURED = tuple(name for name in COUNTS if name.endswith("_injured"))
+KILLED = tuple(name for name in COUNTS if name.endswith("_killed"))
+VULNERABLE_COUNTS = tuple(name for name in COUNTS if "pedestrians" in name or "cyclist" in name)
+PERSONS_COUNTS = PERSONS_INJURED, PERSONS_KILLED = INJURED[0], KILLED[0]
+
+FACTOR_SLOTS = tuple(name for name in WAREHOUSE.names if name.startswith("contributing_factor"))
+# The feed and the warehouse spell the first two vehicle slots without the last underscore.
+VEHICLE_SLOTS = tuple(name for name in WAREHOUSE.names if name.startswith("vehicle_type"))
+EXPORT_VEHICLE_SLOTS = tuple(name for name in EXPORT_FIELDS if name.startswith("vehicle_type"))
+
+# Widths, in UTF-8 bytes, of the warehouse columns that take text straight from the source.
+WAREHOUSE_WIDTHS = {
+    "crash_time": 10,
+    "borough": 50,
+    "zip_code": 10,
+    **dict.fromkeys((*STREETS, *FACTOR_SLOTS, *VEHICLE_SLOTS), 255),
+}
 
-_DESCRIPTION = ("crash_date", "crash_time", *PLACE, *COUNTS, *FACTOR_SLOTS)
-_POINT_TYPES = dict.fromkeys(POINT, DoubleType())
+# The warehouse row with columns that trace it to its delivery and run, or to its download.
+TRACED_WAREHOUSE = extended(
+    WAREHOUSE,
+    delivery_id=LongType(),
+    delivered_at=TimestampNTZType(),
+    run_no=IntegerType(),
+    pull_id=LongType(),
+    page_offset=LongType(),
+    record_no=IntegerType(),
+)
+# Of two deliveries of one collision, the one that is greater in these columns is the newer.
+DELIVERY_ORDER = ("delivered_at", "delivery_id")
+# A record's place in a paged download.
+PAGE_PLACE = ("pull_id", "page_offset", "record_no")
 
-EXPORT_FIELDS = (*_DESCRIPTION, "collision_id", *EXPORT_VEHICLE_SLOTS)
+# The export's header has spaces in all names but the id's.
 EXPORT_HEADER = tuple(
     name.upper() if name == "collision_id" else name.upper().replace("_", " ")
     for name in EXPORT_FIELDS
 )
 EXPORT_TABLE = struct_of(
-    ("collision_id", *_DESCRIPTION, *EXPORT_VEHICLE_SLOTS), collision_id=LongType(), **_POINT_TYPES
-)
-EXPORT_LINES = struct_of(
-    ("file_id", "line_no", "line_text"), file_id=LongType(), line_no=LongType()
+    ("collision_id", *EXPORT_FIELDS),
+    collision_id=LongType(),
+    latitude=DoubleType(),
+    longitude=DoubleType(),
 )
+EXPORT_LINES = typed_struct(file_id=LongType(), line_no=LongType(), line_text=StringType())
 
 LOCATION = struct_of((*POINT, "address"))
-FEED_RECORD = struct_of(("collision_id", *_DESCRIPTION, *VEHICLE_SLOTS), location=LOCATION)
+FEED_RECORD = struct_of(
+    (name for name in WAREHOUSE.names if name in (*EXPORT_FIELDS, *VEHICLE_SLOTS)),
+    location=LOCATION,
+)
 FEED_TEXT_FIELDS = tuple(name for name in FEED_RECORD.names if name != "location")
 FEED_TABLE = StructType(
-    [
-        StructField("delivery_id", LongType()),
-        StructField("delivered_at", TimestampNTZType()),
-        *FEED_RECORD,
-    ]
+    [*typed_struct(delivery_id=LongType(), delivered_at=TimestampNTZType()), *FEED_RECORD]
 )
-# Of two deliveries of one collision, the one that is greater in these columns is the newer.
-DELIVERY_ORDER = ("delivered_at", "delivery_id")
-
-FEED_PAGES = struct_of(
-    ("response_id", "pull_id", "page_offset", "page_limit", "fetched_at", "status_code", "body"),
+FEED_PAGES = typed_struct(
     response_id=LongType(),
     pull_id=LongType(),
     page_offset=LongType(),
     page_limit=IntegerType(),
     fetched_at=TimestampNTZType(),
     status_code=IntegerType(),
+    body=StringType(),
 )
 
-LOAD_STATE = struct_of(
-    ("version_id", "saved_at", "body"), version_id=LongType(), saved_at=TimestampNTZType()
-)
-
-_CALENDAR = ("year", "month", "day_of_week")
-_TOTALS = ("total_injuries", "total_fatalities")
-WAREHOUSE = struct_of(
-    (
-        "collision_id",
-        "crash_timestamp",
-        "crash_date",
-        "crash_time",
-        *_CALENDAR,
-        "is_weekend",
-        "time_of_day",
-        *PLACE,
-        *_TOTALS,
-        "severity_category",
-        *COUNTS,
-        *FACTOR_SLOTS,
-        *VEHICLE_SLOTS,
-    ),
-    collision_id=LongType(),
-    crash_timestamp=TimestampNTZType(),
-    crash_date=DateType(),
-    is_weekend=BooleanType(),
-    **_POINT_TYPES,
-    **dict.fromkeys((*_CALENDAR, *_TOTALS, *COUNTS), IntegerType()),
-)
-
-# A record's place in a paged download.
-PAGE_PLACE = ("pull_id", "page_offset", "record_no")
-# The warehouse row with columns that trace it to its delivery and run, or to its download.
-TRACED_WAREHOUSE = extended(
-    WAREHOUSE,
-    delivery_id=LongType(),
-    delivered_at=TimestampNTZType(),
-    run_no=IntegerType(),
-    pull_id=LongType(),
-    page_offset=LongType(),
-    record_no=IntegerType(),
-)
-
-# Widths, in UTF-8 bytes, of the warehouse columns that take text straight from the source.
-WAREHOUSE_WIDTHS = {
-    "crash_time": 10,
-    "borough": 50,
-    "zip_code": 10,
-    **dict.fromkeys((*STREETS, *FACTOR_SLOTS, *VEHICLE_SLOTS), 255),
-}
+LOAD_STATE = typed_struct(version_id=LongType(), saved_at=TimestampNTZType(), body=StringType())

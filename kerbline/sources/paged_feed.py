@@ -29,7 +29,6 @@ from kerbline.workspace import new_folder
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PAGE_SIZE = 50_000
-_FIRST_WAVE_PAGES = 4
 _MAX_PAGES_PER_TASK = 16
 
 # Takes a date, a limit and an offset, and gives that slice of the records dated after the date as
@@ -105,7 +104,7 @@ def fetch_feed(spark: SparkSession, feed: PagedFeed, after: datetime.date | None
     landing = new_folder(spark, "feed-pages")
     schema = extended(feed.schema, page_offset=LongType())
     reader = spark.read.schema(schema).option("recursiveFileLookup", True)
-    pages, sizes = range(_FIRST_WAVE_PAGES), []
+    pages, sizes = range(min(feed.max_connections, spark.sparkContext.defaultParallelism)), []
     while 0 not in sizes:
         folder = f"{landing}/from-page-{pages.start}"
         wave = spark.range(pages.start, pages.stop, 1, min(len(pages), feed.max_connections))

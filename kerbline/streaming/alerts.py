@@ -12,7 +12,14 @@ from kerbline.functions.parsing import parse_count
 from kerbline.operators.filters import identified
 from kerbline.operators.versions import with_usable_id
 from kerbline.reports.hotspots import top_corners
-from kerbline.schema import CORNER, DELIVERY_ORDER, FEED_TABLE, PERSONS_INJURED, PERSONS_KILLED
+from kerbline.schema import (
+    CORNER,
+    DELIVERY_ORDER,
+    FEED_TABLE,
+    PERSONS_COUNTS,
+    PERSONS_INJURED,
+    PERSONS_KILLED,
+)
 from kerbline.sinks.keyed_table import KeyedTable
 from kerbline.sinks.parquet_table import empty_frame
 from kerbline.streaming.runner import FeedStream
@@ -26,6 +33,8 @@ class CasualtyEscalations(FeedStream):
     collision, and only collisions reported more than once are written out.
     """
 
+    columns = ("collision_id", *DELIVERY_ORDER, *PERSONS_COUNTS)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = _first_and_latest(empty_frame(spark, FEED_TABLE)).schema
@@ -67,6 +76,8 @@ class HotspotAlerts(FeedStream):
     the stream needs no shuffle.
     """
 
+    columns = ("collision_id", "delivery_id", *CORNER, *PERSONS_COUNTS)
+
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame, k: int = 100):
         super().__init__(spark, folder)
         names = {"rank": "hotspot_rank", "collisions": "past_collisions"}

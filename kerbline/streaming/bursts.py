@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import LongType, TimestampNTZType
+from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
 from kerbline.functions.aggregates import sums
 from kerbline.operators.columns import union_batches
@@ -23,15 +23,15 @@ from kerbline.operators.ordered import ordered_groups
 from kerbline.operators.ranking import count_by
 from kerbline.operators.sessions import label_sessions
 from kerbline.operators.skew import lookup_join
-from kerbline.schema import extended, struct_of
+from kerbline.schema import extended, typed_struct
 from kerbline.sinks.files import write_parquet
 from kerbline.sinks.keyed_table import KeyedTable
 from kerbline.sinks.parquet_table import ParquetTable
 from kerbline.streaming.runner import FeedStream
 from kerbline.workspace import checkpointed
 
-_BURST = struct_of(
-    ("street", "started_at", "ended_at", "collisions", "reports"),
+_BURST = typed_struct(
+    street=StringType(),
     started_at=TimestampNTZType(),
     ended_at=TimestampNTZType(),
     collisions=LongType(),
@@ -46,6 +46,8 @@ class StreetBursts(FeedStream):
     A late report can extend a burst or join two. Bursts of at least two ids are the result.
     """
 
+    columns = ("collision_id", "crash_date", "crash_time", "on_street_name")
+
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 30):
         super().__init__(spark, folder)
         self.gap_minutes = gap_minutes

@@ -20,8 +20,8 @@ def replay(job: FeedStream, feed: DataFrame, batches: int = 3) -> DataFrame:
     """
     spark = feed.sparkSession
     outbox, landing = new_folder(spark, "outbox"), new_folder(spark, "landing")
-    dealt = feed.withColumn("batch", F.pmod(F.xxhash64("delivery_id"), F.lit(batches)))
-    files = write_parquet(dealt, outbox, partition_by=["batch"]).inputFiles()
+    batch = F.pmod(F.xxhash64("delivery_id"), F.lit(batches)).alias("batch")
+    files = write_parquet(feed.select(*job.columns, batch), outbox, ["batch"]).inputFiles()
     names = [name for name in storage.child_names(spark, outbox) if name.startswith("batch=")]
     state_partitions = min(task_count(spark), spark.sparkContext.defaultParallelism)
     for arrivals in filter(None, (names[:-1], names[-1:])):

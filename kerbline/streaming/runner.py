@@ -31,6 +31,9 @@ class FeedStream(ABC):
     it stopped if it is run again on the same folder.
     """
 
+    # The feed columns that the job reads.
+    columns: Sequence[str] = tuple(FEED_TABLE.names)
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -58,7 +61,7 @@ class FeedStream(ABC):
         queries = []
         try:
             with _STARTING, _session_settings(self.spark, settings):
-                for writer in self.writers(source.parquet(landing)):
+                for writer in self.writers(source.parquet(landing).select(*self.columns)):
                     queries.append(writer.trigger(availableNow=True).start())
             for query in queries:
                 query.awaitTermination()

@@ -12,7 +12,7 @@ from kerbline.functions.aggregates import TOTALS, casualty_totals, sums
 from kerbline.functions.parsing import event_timestamp, parse_feed_date
 from kerbline.operators.amendments import CONTRIBUTION, before_and_after, contributions, corrections
 from kerbline.operators.curation import type_feed
-from kerbline.schema import DELIVERY_ORDER, FEED_TABLE, struct_of
+from kerbline.schema import DELIVERY_ORDER, FEED_TABLE, PERSONS_COUNTS, struct_of
 from kerbline.sinks.keyed_table import KeyedTable
 from kerbline.streaming.runner import FeedStream
 from kerbline.workspace import checkpointed, concurrently
@@ -26,6 +26,7 @@ class CorrectedDailyTotals(FeedStream):
     """
 
     _GROUP = ("crash_date", "borough")
+    columns = ("collision_id", *DELIVERY_ORDER, *_GROUP, *PERSONS_COUNTS)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
