@@ -95,7 +95,7 @@ class PagedFeed:
                 return _parse_page(self.request(after, self.page_size, offset))
             except Exception as error:
                 failure = error
-        message = f"The page at offset {offset} failed {self.attempts} times."
+        message = f"The page at offset {offset} failed {self.attempts} times: {failure!r}"
         raise IncompleteFetch(message) from failure
 
 
