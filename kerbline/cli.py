@@ -144,7 +144,7 @@ def alert(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def fit_risk(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fit the injury risk model to warehouse rows, and save it."""
+    """Fit the injury risk model to warehouse rows, and save it in a new folder."""
     injury_risk.fit(_warehouse_rows(spark, args)).save(args.model)
 
 

@@ -47,16 +47,19 @@ def totals_within(
     points = points.withColumns(earth_position()).select(*AXES, *measures)
     visits = _first_visits(sites, side)
     taken = []
-    while points is not None:
+    while True:
         boxes, points = _list_cubes(points, measures, side, points_per_cube)
         spread = visits.repartition(task_count(sites.sparkSession), *POINT)
         met = lookup_join(spread, boxes, _CUBE).where(_least_distance() <= reach)
         within = _greatest_distance() <= reach + _SLACK_METRES
         taken.append(met.where(within).select(*POINT, *measures))
-        if points is not None:
-            opened = met.where(~within).select(*POINT, *AXES, *_SUB_CUBE)
-            visits = staged(opened.toDF(*POINT, *AXES, *_CUBE))
-            side /= _SPLIT
+        if points is None:
+            break
+        opened = met.where(~within).select(*POINT, *AXES, *_SUB_CUBE)
+        visits = staged(opened.toDF(*POINT, *AXES, *_CUBE))
+        if visits.isEmpty():
+            break
+        side /= _SPLIT
     return union_batches(taken).groupBy(*POINT).agg(*sums(*measures))
 
 

@@ -2,8 +2,9 @@
 -- uses: typed_feed
 WITH marked AS (
     SELECT *, delivered_at::DATE AS delivery_day,
-           max(crash_date) OVER (ORDER BY delivery_day
-                                 RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING) AS mark_before,
+           max(crash_date) OVER (
+               ORDER BY delivery_day RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING
+           ) AS mark_before,
            max(crash_date) OVER (ORDER BY delivery_day) AS mark_after
     FROM typed_feed
 )

@@ -14,6 +14,8 @@ WITH placed AS (
     QUALIFY row_number() OVER (PARTITION BY cell_y, cell_x ORDER BY count(*) DESC, reported) = 1
 )
 SELECT collision_id, coalesce(reported, winner, 'Unknown') AS borough,
-       CASE WHEN reported IS NOT NULL THEN 'reported' WHEN winner IS NOT NULL THEN 'inferred' ELSE 'none' END AS basis,
+       CASE WHEN reported IS NOT NULL THEN 'reported'
+            WHEN winner IS NOT NULL THEN 'inferred'
+            ELSE 'none' END AS basis,
        CASE WHEN reported IS NULL THEN share END AS vote_share
 FROM placed LEFT JOIN winners USING (cell_y, cell_x)

@@ -7,7 +7,9 @@ WITH members AS (
     FROM identified_export
 )
 SELECT profile, bucket, count(*) AS collisions,
-       (row_number() OVER (PARTITION BY profile
-                           ORDER BY CASE profile WHEN 'hour' THEN -count(*) END, bucket NULLS FIRST))::INT AS sort_order
+       (row_number() OVER (
+           PARTITION BY profile
+           ORDER BY CASE profile WHEN 'hour' THEN -count(*) END, bucket NULLS FIRST
+       ))::INT AS sort_order
 FROM members
 GROUP BY profile, bucket

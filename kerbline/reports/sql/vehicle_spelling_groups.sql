@@ -10,7 +10,8 @@ WITH RECURSIVE spellings AS (
     FROM (SELECT spelling, unnest(generate_series(1, length(spelling))) AS position FROM spellings)
     WHERE length(spelling) BETWEEN 5 AND 40
 ), links AS (
-    SELECT a.spelling AS here, b.spelling AS there FROM shortened AS a JOIN shortened AS b USING (position, rest)
+    SELECT a.spelling AS here, b.spelling AS there
+    FROM shortened AS a JOIN shortened AS b USING (position, rest)
     UNION
     SELECT unnest([a.spelling, b.spelling]), unnest([b.spelling, a.spelling])
     FROM shortened AS a JOIN shortened AS b ON a.rest = b.spelling

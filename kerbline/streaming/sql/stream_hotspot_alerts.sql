@@ -2,7 +2,9 @@
 -- uses: typed_feed
 WITH hotspots AS (
     SELECT on_street_name, cross_street_name, count(*) AS past_collisions,
-           (row_number() OVER (ORDER BY count(*) DESC, on_street_name, cross_street_name))::INT AS hotspot_rank
+           (row_number() OVER (
+               ORDER BY count(*) DESC, on_street_name, cross_street_name
+           ))::INT AS hotspot_rank
     FROM crash_export
     WHERE on_street_name IS NOT NULL AND cross_street_name IS NOT NULL
     GROUP BY on_street_name, cross_street_name

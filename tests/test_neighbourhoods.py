@@ -86,3 +86,9 @@ def test_totals_within_a_distance_anywhere_on_the_globe(spark, points_per_cube):
     assert values(found) == sorted(
         (*site, weights[haversine_metres(site, points) <= 100].sum()) for site in points[::5]
     )
+
+
+def test_descent_ends_at_coinciding_points(spark):
+    pole = columns_frame(spark, latitude=[90.0] * 4, longitude=[0.0, 0.0, 45.0, 90.0], n=[1] * 4)
+    site = columns_frame(spark, latitude=[89.9995], longitude=[10.0])
+    assert values(totals_within(site, pole, ["n"], 100, points_per_cube=1), "n") == [4]
