@@ -26,17 +26,29 @@ def with_component(nodes: DataFrame, key: str, edges: DataFrame) -> DataFrame:
 
     ``key`` is a unique column of numbers or text, and ``edges`` has two columns of such keys.
     """
+    labelled = nodes.join(component_members(edges).toDF(key, "component"), key, "left")
+    return labelled.withColumn("component", F.coalesce("component", key))
+
+
+def component_members(edges: DataFrame, collapse_in_tasks: bool = True) -> DataFrame:
+    """Each ``node`` that is linked to another, with the least key in its ``component``.
+
+    Without ``collapse_in_tasks`` it takes more steps, but runs no Python on the executors.
+    """
     a, b = edges.columns
     links = edges.where(F.col(a) != F.col(b)).select(
         F.greatest(a, b).alias("high"), F.least(a, b).alias("low")
     )
-    # Nodes that sort together tend to be neighbours, so ranges collapse far better than hashes.
-    nearby = links.repartitionByRange("low", "high")
-    links = staged(nearby.mapInArrow(_collapse_partition, links.schema))
+    if collapse_in_tasks:
+        # Nodes that sort together tend to be neighbours, so ranges collapse better than hashes.
+        nearby = links.repartitionByRange("low", "high")
+        links = staged(nearby.mapInArrow(_collapse_partition, links.schema))
+    else:
+        links = staged(links.distinct())
     while not _is_star_forest(links):
         links = staged(_small_star(staged(_large_star(links))))
-    labelled = nodes.join(links.toDF(key, "component"), key, "left")
-    return labelled.withColumn("component", F.coalesce("component", key))
+    centres = links.select("low", "low").toDF("node", "component").distinct()
+    return links.toDF("node", "component").union(centres)
 
 
 def _collapse_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -32,16 +32,18 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], *describe: Column) -> DataFrame | None:
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], *describe: Column, row_weight: int = 1
+) -> DataFrame | None:
     """One row per hot key: its ``key_hash``, the ``slices`` it fills and aggregates of its sample.
 
-    Gives None without sampling if there are too few rows for any key to be hot.
+    Gives None without sampling if there are too few rows for any key to be hot. Large rows count
+    as ``row_weight`` ordinary ones towards the smallest slice.
     """
     spark = rows.sparkSession
     total = rows.count()
-    slice_rows = max(
-        total / (_SLICES_PER_TASK * task_count(spark)), int(spark.conf.get(*MIN_SLICE_ROWS))
-    )
+    least_rows = max(1, int(spark.conf.get(*MIN_SLICE_ROWS)) // row_weight)
+    slice_rows = max(total / (_SLICES_PER_TASK * task_count(spark)), least_rows)
     if total <= _HOT_SLICES * slice_rows:
         return None
     fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
