@@ -30,6 +30,12 @@ def ascii_lower(text: Column) -> Column:
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(shielded)
 
 
+def excerpt(text: str, chars: int) -> Column:
+    """At most ``chars`` consecutive characters, from a place that a hash of the text picks."""
+    slack = F.greatest(F.length(text) - chars, F.lit(0))
+    return F.substring(text, F.pmod(F.hash(text), slack + 1) + 1, chars)
+
+
 def key_columns() -> list[Column]:
     """The ``KEY`` of a row of documents."""
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.arrays import equal_runs
-from kerbline.llm.corpus import training_sample
+from kerbline.llm.corpus import excerpt, training_sample
 
 UNDETERMINED = "und"
 
@@ -58,11 +58,9 @@ def train_language_model(
     The sample is bounded: ``rows_per_language`` documents, drawn by id, and an excerpt of
     ``excerpt_chars`` from anywhere in each. Without usable rows the model knows no language.
     """
-    slack = F.greatest(F.length("text") - excerpt_chars, F.lit(0))
-    excerpt = F.substring("text", F.pmod(F.hash("text"), slack + 1) + 1, excerpt_chars)
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     language = F.col("lang").cast("string")
-    columns = [excerpt.alias("text"), language.alias("lang")]
+    columns = [excerpt("text", excerpt_chars).alias("text"), language.alias("lang")]
     sample = training_sample(usable, "doc_id", columns, rows_per_language, per=language)
     return _fit([row.text for row in sample], [row.lang for row in sample])
 
