@@ -9,11 +9,14 @@ from kerbline.llm.decontamination import benchmark_overlap
 from kerbline.llm.exact_dedup import exact_duplicates
 from kerbline.llm.language_id import identify_languages, train_language_model
 from kerbline.llm.packing import pack_best_fit
+from kerbline.llm.pii.detection import bootstrap_tagger, find_personal_data
+from kerbline.llm.pii.patterns import KINDS
 from kerbline.llm.simhash import near_duplicates
 from kerbline.llm.substring_dedup import remove_repeated_windows
 from kerbline.llm.suffix_dedup import remove_repeated_bytes
 from kerbline.llm.tokens import token_pieces
 from kerbline.llm.url_filter import ALLOW, BLOCK, judge_urls
+from kerbline.llm.web.extraction import default_extractor, extract_main_text
 
 # The crawl's rules: action, host and path.
 URL_RULES = (
@@ -61,6 +64,26 @@ def repeated_word_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", _sha256("text").alias("kept_sha256"))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data. The counts and the digest cover the pattern matches."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    matched = F.filter("spans", lambda span: span.by_pattern)
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(matched, lambda span: span.kind == kind)).cast("long")
+
+    def listed(spans: Column | str) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    return find_personal_data(documents, bootstrap_tagger(documents)).select(
+        "doc_id",
+        *(count_of(kind).alias(f"n_{kind}") for kind in KINDS),
+        _sha256(listed(matched)).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     pieces = training_pieces(read_corpus_table(spark, data_dir, "documents"))
@@ -68,6 +91,12 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_best_fit(summaries, SEQUENCE_TOKENS)
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without the markup and furniture around it."""
+    pages = extract_main_text(read_corpus_table(spark, data_dir, "pages"), default_extractor())
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a 10-word window of the benchmark, and of which items."""
     documents = read_corpus_table(spark, data_dir, "documents")
