@@ -15,9 +15,8 @@ from kerbline.llm.corpus import ascii_lower, or_empty
 from kerbline.operators.skew import hot_keys, key_hash, lookup_join
 from kerbline.workspace import checkpointed
 
-# A splitter is a text's leading bytes, a checksum of all of them and a slice number. It stays small
-# however long the text is, and can cut between texts that start alike or within a huge group.
-_RANGE = ("head", "checksum", "slice")
+# A splitter is a text's leading bytes, a checksum of all of them and, if there are huge groups, a
+# slice number. It stays small however long the text is, and can cut between texts that start alike.
 _HEAD_BYTES = 64
 _ROWS_PER_DOCUMENT = 40
 
@@ -58,13 +57,14 @@ def _sorted_groups(
     rows = documents.select("doc_id", F.struct("*").alias("row")).withColumns(
         {"head": F.substring(content, 1, _HEAD_BYTES), "checksum": F.xxhash64(content)}
     )
-    rows, any_sliced = _slice_hot_groups(rows)
+    rows = _slice_hot_groups(rows)
+    splitter = rows.drop("doc_id", "row").columns
     # The ranges already satisfy this window, so it adds a sort but no second shuffle. The content
     # is worked out again after the shuffle, which would otherwise carry each text twice.
-    run = Window.partitionBy(*_RANGE, "content").orderBy(best_first("doc_id"))
+    run = Window.partitionBy(*splitter, "content").orderBy(best_first("doc_id"))
     whole_run = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     runs = (
-        rows.repartitionByRange(*_RANGE)
+        rows.repartitionByRange(*splitter)
         .withColumn("content", content)
         .withColumns(
             {
@@ -74,18 +74,18 @@ def _sorted_groups(
             }
         )
     )
-    return _join_slices(runs, best) if any_sliced else runs
+    return _join_slices(runs, best) if "slice" in splitter else runs
 
 
-def _slice_hot_groups(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """Number the slices of groups too large for one task from 1, and give other rows slice 0."""
+def _slice_hot_groups(rows: DataFrame) -> DataFrame:
+    """If groups are too large for one task, add ``slice``: from 1 in those, and 0 in all others."""
     hot = hot_keys(rows, ["checksum"], row_weight=_ROWS_PER_DOCUMENT)
     if hot is None or (hot := checkpointed(hot)).isEmpty():
-        return rows.withColumn("slice", F.lit(0)), False
+        return rows
     # There are fewer hot groups than tasks.
     marked = rows.join(F.broadcast(hot), key_hash(["checksum"]) == F.col("key_hash"), "left")
     number = F.coalesce(F.pmod(F.hash("doc_id"), F.col("slices")) + 1, F.lit(0))
-    return marked.select(*rows.columns, number.alias("slice")), True
+    return marked.select(*rows.columns, number.alias("slice"))
 
 
 def _join_slices(runs: DataFrame, best: Callable[[str], Column]) -> DataFrame:
