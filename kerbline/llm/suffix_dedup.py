@@ -75,10 +75,13 @@ def remove_repeated_bytes(
 
 
 class _Segments(NamedTuple):
+    """A segment is ``periodic`` if it holds its anchor twice, so that it may repeat within itself."""
+
     row: np.ndarray
     start: np.ndarray
     size: np.ndarray
     anchor: np.ndarray
+    periodic: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -97,9 +100,10 @@ class _Segmenter:
         """All segments of a chunk of documents."""
         data, bounds = concatenated_bytes(chunk["text"])
         anchors = np.empty(max(0, len(data) - self.length + 1), np.uint64)
+        leading = np.empty(len(anchors), bool)
         for at in range(0, len(anchors), _HASHED_AT_ONCE):
             stop = at + _HASHED_AT_ONCE
-            anchors[at:stop] = self._anchors(data[at : stop + self.length - 1])
+            anchors[at:stop], leading[at:stop] = self._anchors(data[at : stop + self.length - 1])
         edges = np.union1d(equal_runs(anchors)[0], bounds)
         row = owners(bounds, edges[:-1])
         stops = np.minimum(edges[1:], bounds[row + 1] - self.length + 1)
@@ -107,19 +111,20 @@ class _Segmenter:
         parts = np.maximum(0, -((edges[:-1] - stops) // self.length))
         starts = edges[:-1].repeat(parts) + ranges(np.zeros_like(parts), parts) * self.length
         sizes = np.minimum(stops.repeat(parts) - starts, self.length) + self.length - 1
-        row = row.repeat(parts)
-        return _Segments(row, starts - bounds[row], sizes, anchors[starts].view(np.int64))
+        row, leads = row.repeat(parts), np.flatnonzero(leading)
+        periodic = leads.searchsorted(starts) < leads.searchsorted(starts + sizes - self.length)
+        return _Segments(row, starts - bounds[row], sizes, anchors[starts].view(np.int64), periodic)
 
-    def _anchors(self, data: np.ndarray) -> np.ndarray:
-        anchors = _least_gram_hashes(data, self.grams[0], self.length)
+    def _anchors(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        anchors, leading = _least_hashes(data, self.grams[0], self.length)
         for crowded, gram in zip(self.crowded, self.grams[1:]):
             starts, stops = equal_runs(anchors)
             moved = np.isin(anchors[starts].view(np.int64), crowded)
             if not moved.any():
                 break
-            longer = _least_gram_hashes(data, gram, self.length)
-            anchors = np.where(moved.repeat(stops - starts), longer, anchors)
-        return anchors
+            for current, longer in zip((anchors, leading), _least_hashes(data, gram, self.length)):
+                np.copyto(current, longer, where=moved.repeat(stops - starts))
+        return anchors, leading
 
 
 def _spread_crowded_anchors(texts: DataFrame, segmenter: _Segmenter) -> _Segmenter:
@@ -152,8 +157,9 @@ def _segments_with_shared_anchors(texts: DataFrame, segmenter: _Segmenter) -> Da
 
 def _places(segmenter: _Segmenter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "text", _CHUNK_BYTES):
-        row, start, size, anchor = segmenter.segments(chunk)
+        row, start, size, anchor, periodic = segmenter.segments(chunk)
         columns = routed_places(chunk, row, start, anchor.view(np.uint64))
+        columns["shared"] |= periodic
         yield pa.record_batch({**columns, "size": size.astype(np.int32), "anchor": anchor})
 
 
@@ -162,7 +168,7 @@ def _contents(
 ) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "text", _CHUNK_BYTES):
         texts = chunk["text"].cast(pa.binary()).to_pylist()
-        row, start, size, anchor = segments_of(chunk)
+        row, start, size, anchor, *_ = segments_of(chunk)
         cuts = zip(row.tolist(), start.tolist(), (start + size).tolist())
         contents = [texts[text][low:high] for text, low, high in cuts]
         yield pa.record_batch(
@@ -176,19 +182,19 @@ def _contents(
         )
 
 
-def _least_gram_hashes(data: np.ndarray, gram: int, length: int) -> np.ndarray:
-    """For each window of ``length`` bytes, the least hash of the ``gram``-byte strings in it."""
+def _least_hashes(data: np.ndarray, gram: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per window, the least hash of its ``gram``-byte strings, and whether the first one has it."""
     width = min(8, 1 << (gram.bit_length() - 1))
     packed = np.ndarray(len(data) - width + 1, f"<u{width}", data, strides=(1,))
     values = packed.astype(np.uint64)
     while width < gram:
         step = min(width, gram - width)
         values, width = mix(mix(values[:-step])) + values[step:], width + step
-    values = mix(values)
+    values = hashes = mix(values)
     while width < length:
         step = min(width - gram + 1, length - width)
         values, width = np.minimum(values[:-step], values[step:]), width + step
-    return values
+    return values, values == hashes[: len(values)]
 
 
 def _search_shard(
