@@ -1,7 +1,7 @@
 """Operators that prepare text for training language models.
 
-*Documents* are rows with an integer ``doc_id`` and a ``text``; *pages* have a ``page_id``, a ``url``
-and ``html``. Nothing else in the library depends on this package.
+*Documents* are rows with an integer ``doc_id`` and a ``text``; *pages* have a ``page_id``, a
+``url`` and ``html``. Nothing else in the library depends on this package.
 """
 
 import sys

@@ -1,7 +1,7 @@
 """Linear-chain conditional random fields over batches of sequences.
 
-``scores`` has the axes position, tag and sequence, and ``transitions[a, b]`` scores tag b after tag a.
-Tag 0 is the background: it precedes every sequence, and shorter sequences are padded with it.
+``scores`` has the axes position, tag and sequence, and ``transitions[a, b]`` scores tag b after tag
+a. Tag 0 is the background: it precedes every sequence, and shorter sequences are padded with it.
 """
 
 from collections.abc import Sequence

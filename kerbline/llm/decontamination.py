@@ -1,9 +1,10 @@
 """Finding benchmark text in training documents by winnowing, with built-in functions only.
 
-Winnowing (Schleimer, Wilkerson and Aiken, 2003) hashes every k-gram of words and keeps the least hash
-of each stretch of consecutive ones as a *fingerprint*. The choice depends only on the words of the
-stretch, so every occurrence of a benchmark window has that window's fingerprint at the same offset.
-Only fingerprints are joined. Each hit is extended to a whole window, which is compared word for word.
+Winnowing (Schleimer, Wilkerson and Aiken, 2003) hashes every k-gram of words and keeps the least
+hash of each stretch of consecutive ones as a *fingerprint*. The choice depends only on the words of
+the stretch, so every occurrence of a benchmark window has that window's fingerprint at the same
+offset. Only fingerprints are joined. Each hit is extended to a whole window, which is compared word
+for word.
 """
 
 from collections.abc import Callable, Sequence
@@ -94,8 +95,8 @@ def _unpacked(stamp: Column) -> tuple[Column, Column]:
 def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """Each window's ``phrase``, with its fingerprint and that fingerprint's ``offset`` in it.
 
-    A shorter item is winnowed over a ``stretch`` of its first 1, 2, 4, 8... words, so documents need
-    fingerprints for a few stretches only.
+    A shorter item is winnowed over a ``stretch`` of its first 1, 2, 4, 8... words, so documents
+    need fingerprints for a few stretches only.
     """
     if window < 1:
         raise ValueError("A window needs a word.")

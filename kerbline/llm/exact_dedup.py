@@ -1,8 +1,8 @@
 """Exact deduplication by sorting the content.
 
 Sampled splitters cut the normalised texts into ranges. Each task sorts its range, spilling to disk
-as needed, which puts equal texts side by side, and a group ends where a text's bytes differ from its
-neighbour's. No hash ever decides that two texts are equal.
+as needed, which puts equal texts side by side, and a group ends where a text's bytes differ from
+its neighbour's. No hash ever decides that two texts are equal.
 """
 
 from collections.abc import Callable

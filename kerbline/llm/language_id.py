@@ -1,9 +1,9 @@
 """Language identification by error-correcting output codes.
 
-Each language has a codeword, and each bit of the code has a logistic classifier over hashed character
-n-grams. A text gets the language whose codeword its bits contradict least, so a wrong bit is outvoted.
-Decoding is loss-weighted (Escalera, Pujol and Radeva, 2010): a bit counts for a language as far as it
-proved right on examples of that language that were kept out of training.
+Each language has a codeword, and each bit of the code has a logistic classifier over hashed
+character n-grams. A text gets the language whose codeword its bits contradict least, so a wrong bit
+is outvoted. Decoding is loss-weighted (Escalera, Pujol and Radeva, 2010): a bit counts for a
+language as far as it proved right on examples of that language that were kept out of training.
 """
 
 from collections.abc import Iterator, Sequence
@@ -70,10 +70,10 @@ def identify_languages(
 ) -> DataFrame:
     """Add ``lang_pred``, its probability ``score`` and ``ambiguous``, from each whole text alone.
 
-    A text is ambiguous if the best language leads the next by less than ``min_lead`` in probability;
-    an exact tie goes to the first by name. One that is null or has no letter is ``und``, with score
-    0, and ambiguous; so is every text if the model knows no language. Every row stays, repeated
-    or not, and columns of the three names are replaced.
+    A text is ambiguous if the best language leads the next by less than ``min_lead`` in
+    probability; an exact tie goes to the first by name. One that is null or has no letter is
+    ``und``, with score 0, and ambiguous; so is every text if the model knows no language. Every row
+    stays, repeated or not, and columns of the three names are replaced.
     """
     verdict = _verdict(documents, model, min_lead)
     return documents.withColumns({n: verdict[n] for n in ("lang_pred", "score", "ambiguous")})

@@ -31,10 +31,10 @@ _PLACE_BITS = 33
 def pack_best_fit(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Add to rows with a ``length`` their ``sequence_id`` and their ``offset`` in that sequence.
 
-    Each sequence holds at most ``capacity`` tokens, without gaps from offset 0. Every row is a piece
-    of its own, repeated or not, and which of equally long pieces goes where is not specified. A row
-    whose length is null, not positive or over the capacity gets two nulls. Columns of the two names
-    are replaced, others are carried along, and no rows give no rows.
+    Each sequence holds at most ``capacity`` tokens, without gaps from offset 0. Every row is a
+    piece of its own, repeated or not, and which of equally long pieces goes where is not specified.
+    A row whose length is null, not positive or over the capacity gets two nulls. Columns of the two
+    names are replaced, others are carried along, and no rows give no rows.
     """
     rows = pieces.drop("sequence_id", "offset").select(
         F.monotonically_increasing_id().alias("id"),
@@ -78,7 +78,7 @@ def _place_all(items: DataFrame, capacity: int) -> DataFrame:
 
 
 def _band_floor(longest: int, capacity: int) -> int:
-    """Pieces up to this length wait for a later step. Bands widen as a misfit comes to cost less."""
+    """Pieces up to this length wait for a later step. Bands widen as a misfit costs less."""
     per_sequence = capacity // longest
     return capacity // (per_sequence + 1 + per_sequence**2 // 10)
 

@@ -38,8 +38,10 @@ def train_tagger(labelled: DataFrame, max_rows: int = 5000, excerpt_chars: int =
     return fit_tagger([(text, [Span(*span) for span in spans]) for text, spans in sample])
 
 
-def bootstrap_tagger(documents: DataFrame, max_rows: int = 1000, excerpt_chars: int = 400) -> Tagger:
-    """Learn from invented values planted in at most ``max_rows`` excerpts of unlabelled documents."""
+def bootstrap_tagger(
+    documents: DataFrame, max_rows: int = 1000, excerpt_chars: int = 400
+) -> Tagger:
+    """Learn from invented values planted in at most ``max_rows`` excerpts of unlabelled texts."""
     columns = [excerpt("text", excerpt_chars)]
     sample = training_sample(documents, "doc_id", columns, max_rows)
     prose = [text for (text,) in sample if text]
@@ -47,12 +49,12 @@ def bootstrap_tagger(documents: DataFrame, max_rows: int = 1000, excerpt_chars:
 
 
 def find_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
-    """Add ``spans``: each one's ``kind``, ``start``, ``end`` and whether it was found ``by_pattern``.
+    """Add ``spans``: each one's ``kind``, ``start``, ``end`` and whether found ``by_pattern``.
 
-    All pattern matches stay. The tagger reads every whole text and adds its spans that are plausible
-    and touch no match, such as spelt-out addresses and national phone numbers. Spans are in code
-    points, ordered by start and then kind. A null or empty text has none. Every row stays, whatever
-    its other columns, and a column named ``spans`` is replaced.
+    All pattern matches stay. The tagger reads every whole text and adds its spans that are
+    plausible and touch no match, such as spelt-out addresses and national phone numbers. Spans are
+    in code points, ordered by start and then kind. A null or empty text has none. Every row stays,
+    whatever its other columns, and a column named ``spans`` is replaced.
     """
 
     @F.arrow_udf(_SPANS)

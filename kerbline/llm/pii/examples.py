@@ -63,7 +63,7 @@ Example = tuple[str, list[Span]]
 
 
 def planted_examples(prose: Sequence[str], count: int, seed: int = 0) -> list[Example]:
-    """``count`` short stretches of the prose, each with one or two invented values, and its spans."""
+    """``count`` short stretches of prose with one or two invented values, and their spans."""
     random = Random(seed)
     texts = [text.split(" ") for text in prose if not pattern_spans(text)] or [["text"]]
     vocabulary = re.findall("[a-z]{3,12}", " ".join(prose)) or ["name"]

@@ -1,8 +1,9 @@
 """A character-level bidirectional LSTM with a CRF on top (Lample et al., 2016), in numpy.
 
 Each character is tagged with a kind of personal data, or with 0. A text is read in overlapping
-windows, many at a time. A character is scored by the window that sees it with context on both sides,
-and the windows' taggings are reconciled by one Viterbi search, so a span may cross their seams.
+windows, many at a time. A character is scored by the window that sees it with context on both
+sides, and the windows' taggings are reconciled by one Viterbi search, so a span may cross their
+seams.
 """
 
 from collections.abc import Iterator, Sequence

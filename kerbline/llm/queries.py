@@ -65,7 +65,7 @@ def repeated_word_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's spans of personal data. The counts and the digest cover the pattern matches."""
+    """Each document's spans of personal data. Counts and digest cover the pattern matches."""
     documents = read_corpus_table(spark, data_dir, "documents")
     matched = F.filter("spans", lambda span: span.by_pattern)
 
@@ -98,7 +98,7 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in a 10-word window of the benchmark, and of which items."""
+    """How many words of each document lie in 10-word benchmark windows, and of which items."""
     documents = read_corpus_table(spark, data_dir, "documents")
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")

@@ -1,13 +1,13 @@
 """Near-duplicate detection by SimHash, with meet-in-the-middle ball hashing.
 
-Two fingerprints within ``radius`` bits of each other have a *variant* in common that lies within half
-the radius of both. So each distinct fingerprint emits its whole half-radius ball, the variants are
-shuffled, and fingerprints that meet at a variant are verified and linked. At each variant they are
-linked to one of their number only, which connects the same groups as all pairs would.
-
-A ball of radius 2 has 2081 variants. They are shuffled in packed form: a variant's bucket is the XOR
-of its bit groups, which takes few values over a ball, and one row stands for all the variants of a
-fingerprint that fall in one bucket. The bucket's task unpacks and sorts them.
+Two fingerprints within ``radius`` bits of each other have a *variant* in common that lies within
+half the radius of both. So each distinct fingerprint emits its whole half-radius ball, the variants
+are shuffled, and fingerprints that meet at a variant are verified and linked. At each variant they
+are linked to one of their number only, which connects the same groups as all pairs would.
+
+A ball of radius 2 has 2081 variants. They are shuffled in packed form: a variant's bucket is the
+XOR of its bit groups, which takes few values over a ball, and one row stands for all the variants
+of a fingerprint that fall in one bucket. The bucket's task unpacks and sorts them.
 """
 
 from collections import defaultdict
@@ -36,7 +36,7 @@ _VOTES_AT_ONCE = 1 << 15
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
-    """Per row: ``doc_id``, its 64-bit ``fingerprint``, and the least id it reaches, ``component_id``.
+    """Per row: ``doc_id``, its 64-bit ``fingerprint`` and ``component_id``, the least id linked.
 
     Words lie between ASCII white space, with A-Z in lower case. A text shorter than a shingle is
     one shingle; a null or blank one has fingerprint 0 and links like any other. Rows are linked by

@@ -1,10 +1,11 @@
 """Removal of repeated word windows, found through difference-cover anchors.
 
-A difference cover modulo ``period`` is a set of remainders such that any two positions reach the set
-after the same shift of less than ``period``. Anchors of ``window - period + 1`` words are hashed at
-those positions only. Two equal windows therefore always hold an equal anchor at the same offset,
-although just 4 of 13 positions are hashed by default. Each shared anchor is then extended to the
-windows around it, and those are compared by 128-bit fingerprints to find the earliest of each.
+A difference cover modulo ``period`` is a set of remainders such that any two positions reach the
+set after the same shift of less than ``period``. Anchors of ``window - period + 1`` words are
+hashed at those positions only. Two equal windows therefore always hold an equal anchor at the same
+offset, although just 4 of 13 positions are hashed by default. Each shared anchor is then extended
+to the windows around it, and those are compared by 128-bit fingerprints to find the earliest of
+each.
 """
 
 from collections.abc import Iterator
@@ -31,8 +32,9 @@ _RESULT = "n_words long, n_removed long, removed array<struct<start:long,end:lon
 def remove_repeated_windows(documents: DataFrame, window: int = 20, period: int = 13) -> DataFrame:
     """Remove each word within ``window`` consecutive words that also start earlier in the corpus.
 
-    Earlier means in a document with a smaller id, or further left in the same one. Words lie between
-    ASCII white space. A longer ``period`` hashes fewer but shorter anchors; the result is the same.
+    Earlier means in a document with a smaller id, or further left in the same one. Words lie
+    between ASCII white space. A longer ``period`` hashes fewer but shorter anchors; the result is
+    the same.
 
     Gives per row ``doc_id``, ``n_words``, ``n_removed``, the ``removed`` word ranges, and the kept
     words joined by spaces as ``text``. A null text has no words. Null ids come last, and different

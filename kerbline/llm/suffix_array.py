@@ -2,9 +2,9 @@
 
 The method is that of Bingmann, Fischer and Osipov, "Inducing Suffix and LCP Arrays in External
 Memory" (2013). A suffix is *small* if it sorts before the next one and *large* otherwise; a small
-one after a large one is a *seed*. Once the seeds are in order, one ascending and one descending sweep
-through a priority queue induce the order of all suffixes, and their common prefixes with it. The
-seeds are ordered by the same procedure on a text at most half as long.
+one after a large one is a *seed*. Once the seeds are in order, one ascending and one descending
+sweep through a priority queue induce the order of all suffixes, and their common prefixes with it.
+The seeds are ordered by the same procedure on a text at most half as long.
 
 Every long array, the queues included, is a mapped file that is worked through in blocks, so the
 memory in use does not grow with the shard.

@@ -1,9 +1,9 @@
 """Removal of long repeated byte strings, found with suffix arrays.
 
 One suffix array over the corpus would be one task, and arrays over arbitrary shards would miss
-repeats between shards. So shards are chosen by content. A *window* is a string of the minimum length,
-and its *anchor* is the least hash of the shorter strings in it. Equal windows have equal anchors.
-Consecutive windows with one anchor form a *segment*, which goes to that anchor's shard.
+repeats between shards. So shards are chosen by content. A *window* is a string of the minimum
+length, and its *anchor* is the least hash of the shorter strings in it. Equal windows have equal
+anchors. Consecutive windows with one anchor form a *segment*, which goes to that anchor's shard.
 
 Segments whose anchor occurs nowhere else are never shipped, and copies of a segment are shipped
 once, with their number. Each shard is then suffix-sorted on disk, and its common-prefix values say
@@ -54,10 +54,10 @@ def remove_repeated_bytes(
 
     Every occurrence goes, overlapping ones too, and no match crosses from one text into another.
 
-    Gives per row ``doc_id``, ``n_bytes``, ``n_removed``, the maximal ``removed`` byte ranges and the
-    ``kept`` bytes, which may be cut inside a character. A null text is empty. Ids may be null or
-    repeat, and each row is an occurrence, so repeated rows remove each other's text. Other columns
-    are ignored, and no rows give no rows.
+    Gives per row ``doc_id``, ``n_bytes``, ``n_removed``, the maximal ``removed`` byte ranges and
+    the ``kept`` bytes, which may be cut inside a character. A null text is empty. Ids may be null
+    or repeat, and each row is an occurrence, so repeated rows remove each other's text. Other
+    columns are ignored, and no rows give no rows.
     """
     if min_length < 1:
         raise ValueError("The minimum length must be positive.")
@@ -75,7 +75,7 @@ def remove_repeated_bytes(
 
 
 class _Segments(NamedTuple):
-    """A segment is ``periodic`` if it holds its anchor twice, so that it may repeat within itself."""
+    """A ``periodic`` segment holds its anchor twice, and so may repeat within itself."""
 
     row: np.ndarray
     start: np.ndarray
@@ -86,7 +86,7 @@ class _Segments(NamedTuple):
 
 @dataclass(frozen=True)
 class _Segmenter:
-    """Cuts texts into segments. A window whose anchor is ``crowded`` takes one of longer strings."""
+    """Cuts texts into segments. A window with a ``crowded`` anchor gets one of longer strings."""
 
     length: int
     crowded: tuple[np.ndarray, ...] = ()

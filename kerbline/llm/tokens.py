@@ -33,8 +33,8 @@ def token_pieces(
     """Each document's ids and ``end_id``, cut into pieces of ``max_tokens`` and a shorter last one.
 
     ``tokenizer_file`` is a JSON file of the tokenizers library; executors get it from this process.
-    Set ``by_word`` if that tokenizer drops white space and never looks across it. Each distinct word
-    is then encoded only once, which is several times faster.
+    Set ``by_word`` if that tokenizer drops white space and never looks across it. Each distinct
+    word is then encoded only once, which is several times faster.
 
     Gives ``doc_id``, ``piece`` from 0, the number of ids before it as ``start``, its ``length`` and
     its ``ids`` as little-endian unsigned 32-bit integers. A null or empty text is just ``end_id``.

@@ -1,7 +1,8 @@
 """Allow and block rules for URLs, carried over to their aliases, with built-in functions only.
 
 A blocked page often lives on under other addresses. Redirects and canonical links join such aliases
-into connected components, and a block spreads through a component unless an explicit allow stops it.
+into connected components, and a block spreads through a component unless an explicit allow stops
+it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -33,8 +34,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     come from canonical links and meta refreshes in the pages' ``html`` and from ``redirects`` (url,
     target), and need not be pages themselves. Scheme, fragment and the host's case do not matter.
 
-    A null URL or one without ``://`` has an empty host and path and no aliases, and is allowed. Null
-    html has no links. A rule's null path is empty, and one without a host or a known action is
+    A null URL or one without ``://`` has an empty host and path and no aliases, and is allowed.
+    Null html has no links. A rule's null path is empty, and one without a host or a known action is
     ignored, as are other columns. Repeated rows each get a result, and any table may be empty.
     """
     url = F.col("url")

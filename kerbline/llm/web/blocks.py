@@ -1,4 +1,4 @@
-"""Cutting a page into leaf blocks, the runs of text between block-level tags, with their features."""
+"""Cutting a page into leaf blocks, the runs of text between block-level tags, with features."""
 
 import re
 from collections import defaultdict

@@ -1,8 +1,8 @@
 """Main-text extraction with a linear-chain conditional random field over a page's leaf blocks.
 
 A block is scored by its ancestors' tags and names and by the shape of its text. The transitions let
-neighbours vouch for each other, so a one-word paragraph inside an article stays and a long one among
-menus goes. Viterbi decoding labels each page as a whole.
+neighbours vouch for each other, so a one-word paragraph inside an article stays and a long one
+among menus goes. Viterbi decoding labels each page as a whole.
 """
 
 from collections import defaultdict
@@ -71,7 +71,8 @@ class _Batch:
 def train_extractor(labelled: DataFrame, max_pages: int = 1000) -> Extractor:
     """Learn from pages with ``main_blocks``, the texts of those ``leaf_blocks`` that are main text.
 
-    At most ``max_pages`` are used, drawn by ``page_id``. Pages with null html or labels are left out.
+    At most ``max_pages`` are used, drawn by ``page_id``. Pages with null html or labels are left
+    out.
     """
     columns = ["html", "main_blocks"]
     usable = labelled.dropna(subset=columns)

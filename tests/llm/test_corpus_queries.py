@@ -68,7 +68,8 @@ def test_each_stage_drops_its_own_kind_of_row(spark, tmp_path, monkeypatch):
     clean = [(1, prose("kala", 1), "aa"), (2, prose("gogo", 2), "oo"), (None, prose("gogo", 3))]
     copies = [(3, prose("kala", 4).upper(), "aa"), *[(4, prose("kala", 4), "aa")] * 2]
     rows = [*clean, *copies, (5, f"{clean[0][1]} kala", "aa"), (6, prose("kala", 6) + f" {leak}")]
-    table(spark, [*rows, *BLANKS, (7, "12 34", "aa")]).write.parquet(f"{tmp_path}/documents.parquet")
+    rows += [*BLANKS, (7, "12 34", "aa")]
+    table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     table(spark, [(1, leak)], BENCHMARK).write.parquet(f"{tmp_path}/benchmark.parquet")
     received = {}
 

@@ -47,7 +47,7 @@ def test_wrong_bit_is_corrected_and_an_untrusted_one_ignored():
 
 def test_whole_text_decides_and_one_without_letters_is_undetermined(spark, model):
     long = "kala mana " * 300 + "gogo rodo zoro " * 50_000
-    rows = [(1, "TAKA, mana!", "oo"), (1, "TAKA, mana!", "oo"), (2, "Нини"), (3, long), (4, "1 + 😀")]
+    rows = [*[(1, "TAKA, mana!", "oo")] * 2, (2, "Нини"), (3, long), (4, "1 + 😀")]
     found = identify_languages(table(spark, rows + BLANKS), model)
     found = values(found, "doc_id", "lang_pred", "ambiguous", "score")
     assert model.languages == ["aa", "oo", "ru"]

@@ -26,7 +26,8 @@ LAYOUTS = {
     "classes": f"""<div class="page has-sidebar"><div id=cookieNotice>{OTHER}</div>
         <div class="top-menu">{LINKS}</div><div id=content><div class="post-body">{ARTICLE}
         <div class="ad-slot">{OTHER}</div></div><div id=comments><h3>2 replies</h3>
-        <div class=content><p>{OTHER}</p></div></div></div><div class=sidebar><p>{OTHER}</p></div>""",
+        <div class=content><p>{OTHER}</p></div></div></div>
+        <div class=sidebar><p>{OTHER}</p></div>""",
     "comments within": f"""<article>{ARTICLE}<section class=comments><article><p>{OTHER}</p>
         </article><p>{OTHER}</p></section></article><div><p>{OTHER}</p></div>""",
     "headline in a header": "<article><header>" + ARTICLE.replace("</h1>", "</h1></header>"),

@@ -48,7 +48,8 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, monkeypatch, name, by_word
         for piece, start in enumerate(range(0, len(ids), 16)):
             part = ids[start : start + 16]
             expected.append((doc_id, piece, start, len(part), struct.pack(f"<{len(part)}I", *part)))
-    assert values(tokens.token_pieces(table(spark, rows), path, 7, 16, by_word)) == in_order(expected)
+    pieces = tokens.token_pieces(table(spark, rows), path, 7, 16, by_word)
+    assert values(pieces) == in_order(expected)
 
 
 @pytest.mark.parametrize(

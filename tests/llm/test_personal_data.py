@@ -135,7 +135,8 @@ def test_tagger_adds_to_the_pattern_matches_of_whole_texts(spark, tagger):
 
 def test_tagger_learns_from_labelled_rows_and_tags_nothing_without(spark):
     schema = "doc_id long, text string, spans array<struct<kind:string,start:int,end:int>>"
-    rows = [(n, f"{'so ' * n}ring x{100 + n} now", [("phone", 3 * n + 5, 3 * n + 9)]) for n in range(40)]
+    texts = [f"{'so ' * n}ring x{100 + n} now" for n in range(40)]
+    rows = [(n, text, [("phone", 3 * n + 5, 3 * n + 9)]) for n, text in enumerate(texts)]
     odd = [(None, None, []), (1, "ring", None), (2, "so", [("name", 0, 2), None, ("ip", 1, None)])]
     labelled = spark.createDataFrame(rows + odd, schema)
     asked = ["so so ring x177 now"]
