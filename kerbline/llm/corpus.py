@@ -12,6 +12,7 @@ from kerbline.workspace import new_folder
 # Names a document even where ids repeat or are null: its id, nulls last, and a hash of its text.
 KEY = ("doc", "version")
 KEY_FIELDS = "doc long, version int"
+MAX_STRATA = 256
 
 _LAST_ID = 2**63 - 1
 _DRAWS = 2**40
@@ -75,15 +76,22 @@ def training_sample(
 ) -> list[Row]:
     """At most ``limit`` rows of ``columns`` for each value of ``per``, to fit a model on.
 
-    Rows are drawn by a hash of their ``identity`` column, so the choice does not depend on the
-    partitioning. Only about twice the limit is shuffled, however large a group is.
+    Rows are drawn by a hash of their ``identity`` and values, so the choice does not depend on the
+    partitioning and copies count once. Only about twice the limit is shuffled, however large a
+    group is. More than ``MAX_STRATA`` groups are refused, since the sample would have no bound.
     """
+    example = F.struct(*columns)
     drawn = rows.select(
         (F.lit("all") if per is None else per).alias("stratum"),
-        F.pmod(F.xxhash64(identity), F.lit(_DRAWS)).alias("draw"),
-        F.struct(*columns).alias("example"),
+        F.pmod(F.xxhash64(identity, example), F.lit(_DRAWS)).alias("draw"),
+        example.alias("example"),
     )
-    sized = lookup_join(drawn, count_by(drawn, "stratum", name="rows"), ["stratum"])
-    likely = sized.where(F.col("draw") / _DRAWS * F.col("rows") < 2 * limit + 20)
+    sizes = count_by(drawn, "stratum").head(MAX_STRATA + 1)
+    if len(sizes) > MAX_STRATA:
+        raise ValueError(f"Cannot learn more than {MAX_STRATA} different labels.")
+    if not sizes:
+        return []
+    size = F.create_map(*(F.lit(value) for pair in sizes for value in pair))[F.col("stratum")]
+    likely = drawn.where(F.col("draw") / _DRAWS * size < 2 * limit + 20).distinct()
     chosen = top_k_per_group(likely, ["stratum"], "draw", ["example"], limit)
     return [row.example for row in sorted(chosen.collect(), key=lambda r: (r.rank, r.stratum))]

@@ -55,7 +55,7 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of documents; rows that lack either are left out.
 
-    The sample is bounded: ``rows_per_language`` documents, drawn by id, and an excerpt of
+    The sample is bounded: ``rows_per_language`` documents, drawn by hash, and an excerpt of
     ``excerpt_chars`` from anywhere in each. Without usable rows the model knows no language.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))

@@ -23,8 +23,9 @@ _ARROW_SPANS = pa.list_(
 def train_tagger(labelled: DataFrame, max_rows: int = 5000, excerpt_chars: int = 2000) -> Tagger:
     """Learn from documents with ``spans``, an array of ``kind``, ``start`` and ``end``.
 
-    The sample is bounded: ``max_rows`` documents, drawn by id, and of each ``excerpt_chars`` around
-    its first span. Rows with a null text or null spans, and spans of other kinds, are left out.
+    The sample is bounded: ``max_rows`` documents, drawn by hash, and of each ``excerpt_chars``
+    around its first span. Rows with a null text or null spans, and spans of other kinds, are left
+    out.
     """
     first = F.coalesce(F.array_min(F.col("spans.start")), F.lit(0))
     origin = F.greatest(first - excerpt_chars // 2, F.lit(0)).cast("int")

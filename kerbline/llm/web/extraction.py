@@ -71,7 +71,7 @@ class _Batch:
 def train_extractor(labelled: DataFrame, max_pages: int = 1000) -> Extractor:
     """Learn from pages with ``main_blocks``, the texts of those ``leaf_blocks`` that are main text.
 
-    At most ``max_pages`` are used, drawn by ``page_id``. Pages with null html or labels are left
+    At most ``max_pages`` are used, drawn by hash. Pages with null html or labels are left
     out.
     """
     columns = ["html", "main_blocks"]
