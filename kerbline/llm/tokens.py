@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from kerbline.llm.arrays import bounds_of, byte_strings, chunks, ranges, split_words
 from kerbline.llm.corpus import or_empty
 
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 4 << 20
 _ENCODED_AT_ONCE_BYTES = 1 << 16
 _REMEMBERED_BYTES = 64 << 20
 _ID = np.dtype("<u4")
@@ -78,6 +78,8 @@ class _Encoder:
         new_words = distinct.take(new)
         self._ids = pa.concat_arrays([self._ids, self._encode_each(new_words)])
         self._words = pa.concat_arrays([self._words, new_words])
+        # The allocator would otherwise hold on to every outgrown copy.
+        pa.default_memory_pool().release_unused()
         return self._ids.take(entry)
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
