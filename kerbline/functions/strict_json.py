@@ -1,10 +1,14 @@
 """JSON parsing that refuses what ``from_json`` would quietly repair."""
 
+import json
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = uuid.uuid4().hex
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
@@ -15,12 +19,24 @@ _NUMBER_THAT_SPARK_REWRITES = r'"\s*+:\s*+(?:-0|-?[0-9]++[.eE])'
 def parse_json(text: Column, data_type: DataType) -> Column:
     """The text as one JSON object or array of ``data_type``, or null if it is anything else.
 
-    ``from_json`` alone ignores whatever follows the first value and takes an object for an array
-    of one. Parsing the text as the first of two array elements rules out both.
+    ``from_json`` alone ignores whatever follows the first value and takes an object for an array of
+    one. Parsing the text as the first of two array elements rules out both. The second holds a
+    random seal, so that the text cannot close that array itself. Objects must start with a text
+    field.
     """
-    pair = F.concat(F.lit("["), text, F.lit(",null]"))
+    pair = F.concat(F.lit("["), text, F.lit(f",{json.dumps(_sealed(data_type))}]"))
     parsed = F.from_json(pair, ArrayType(data_type), _STANDARD_JSON)
-    return F.get(F.flatten(F.filter(F.array(parsed), lambda values: F.size(values) == 2)), 0)
+
+    def is_intact(values: Column) -> Column:
+        return F.to_json(F.get(values, 1)).contains(_SEAL)
+
+    return F.get(F.flatten(F.filter(F.array(parsed), is_intact)), 0)
+
+
+def _sealed(data_type: DataType) -> list | dict:
+    if isinstance(data_type, ArrayType):
+        return [_sealed(data_type.elementType)]
+    return {data_type.names[0] if isinstance(data_type, StructType) else "seal": _SEAL}
 
 
 def parse_object_array(text: Column, object_type: DataType) -> Column:
