@@ -3,6 +3,9 @@
 Executors make the requests, several pages at a time. The feed's end shows only when a page comes
 back empty, so pages are asked for in waves that double in size. Each wave is landed as Parquet
 straight away; later actions, and the loss of an executor, then cause no second download.
+
+A short answer proves nothing, since servers cap their answers without saying so. A task goes on
+asking from where the answer stopped, until its page is full or an answer is empty.
 """
 
 import datetime
@@ -18,7 +21,6 @@ from functools import partial
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructType
 
@@ -83,8 +85,21 @@ class PagedFeed:
         for batch in page_numbers:
             for page in batch["id"].to_pylist():
                 offset = page * self.page_size
-                records = _to_arrow(self._request_records(after, offset), record_type)
-                yield records.append_column("page_offset", pa.repeat(offset, len(records)))
+                records = _to_arrow(self._fill_page(after, offset), record_type)
+                numbers = pa.array(range(offset + 1, offset + 1 + len(records)), pa.int64())
+                placed = records.append_column("page_offset", pa.repeat(offset, len(records)))
+                yield placed.append_column("record_no", numbers)
+
+    def _fill_page(self, after: datetime.date | None, offset: int) -> list[dict]:
+        records = []
+        while len(records) < self.page_size:
+            at = offset + len(records)
+            # An empty answer ends the fetch, so it is believed only the second time.
+            answer = self._request_records(after, at) or self._request_records(after, at)
+            if not answer:
+                break
+            records += answer
+        return records[: self.page_size]
 
     def _request_records(self, after: datetime.date | None, offset: int) -> list[dict]:
         failure = None
@@ -100,12 +115,13 @@ class PagedFeed:
 
 
 def fetch_feed(spark: SparkSession, feed: PagedFeed, after: datetime.date | None) -> DataFrame:
-    """All records dated after ``after``, each with the ``page_offset`` that it came from."""
+    """All records dated after ``after``, with their ``page_offset`` and ``record_no`` from 1."""
     landing = new_folder(spark, "feed-pages")
-    schema = extended(feed.schema, page_offset=LongType())
+    schema = extended(feed.schema, page_offset=LongType(), record_no=LongType())
     reader = spark.read.schema(schema).option("recursiveFileLookup", True)
     pages, sizes = range(min(feed.max_connections, spark.sparkContext.defaultParallelism)), []
-    while 0 not in sizes:
+    # One page beyond the first that is not full confirms the end.
+    while all(size == feed.page_size for size in sizes[:-1]):
         folder = f"{landing}/from-page-{pages.start}"
         wave = spark.range(pages.start, pages.stop, 1, min(len(pages), feed.max_connections))
         wave.mapInArrow(partial(feed.read_pages, after), schema).write.parquet(folder)
@@ -113,11 +129,11 @@ def fetch_feed(spark: SparkSession, feed: PagedFeed, after: datetime.date | None
         sizes += [counts.get(page * feed.page_size, 0) for page in pages]
         next_size = min(2 * len(pages), _MAX_PAGES_PER_TASK * feed.max_connections)
         pages = range(pages.stop, pages.stop + next_size)
-    filled = sizes[: sizes.index(0)]
-    # A server that caps the limit skips records between its pages without any error.
-    if any(size != feed.page_size for size in filled[:-1]):
-        raise IncompleteFetch(f"The feed does not keep to pages of {feed.page_size} records.")
-    return reader.parquet(landing).where(F.col("page_offset") < len(filled) * feed.page_size)
+    last = next(page for page, size in enumerate(sizes) if size < feed.page_size)
+    if any(sizes[last + 1 :]):
+        end = last * feed.page_size + sizes[last]
+        raise IncompleteFetch(f"The feed gave no records at offset {end}, but some after it.")
+    return reader.parquet(landing)
 
 
 def _parse_page(body: str | bytes) -> list[dict]:
