@@ -12,6 +12,7 @@ from kerbline.operators.amendments import CONTRIBUTION, before_and_after, contri
 from kerbline.operators.filters import require_present
 from kerbline.operators.skew import task_count
 from kerbline.schema import COUNTS, DELIVERY_ORDER, typed_struct
+from kerbline.sinks import storage
 from kerbline.sinks.keyed_table import KeyedTable
 from kerbline.sinks.parquet_table import ParquetTable
 from kerbline.workspace import checkpointed
@@ -56,6 +57,7 @@ class MonthlySummary:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
         self.summary = ParquetTable(spark, f"{folder}/summary", _SUMMARY, partition="month_start")
         self._current = KeyedTable(
             spark, f"{folder}/collisions", CONTRIBUTION, ["collision_id"], version=DELIVERY_ORDER
@@ -64,37 +66,43 @@ class MonthlySummary:
     def refresh(self, feed: DataFrame) -> None:
         """Take in raw feed records. After the first call, only the months they touch are replaced.
 
-        The contributions are stored last, so a refresh that stops midway is redone in full.
+        Only the arriving collisions are looked up. The new totals of their months are written
+        aside, storing the contributions commits the batch, and then those totals are published. A
+        refresh that stops before the commit has changed nothing; after it, the next one finishes.
         """
         batch_id = self._current.last_batch() + 1
+        self._publish(batch_id - 1)
+        arrived = contributions(feed)
+        versions = before_and_after(self._current.look_up(arrived), arrived).where("changed")
+        versions = checkpointed(versions)
+        self._totals_after(batch_id).overwrite(self._corrected_months(versions, batch_id))
+        self._current.merge(versions.select("after.*"), batch_id)
+        self._publish(batch_id)
+
+    def _corrected_months(self, versions: DataFrame, batch_id: int) -> DataFrame:
+        """All groups of the months that the versions touch, emptied ones included."""
+        dated = require_present(corrections(versions), "crash_date")
+        changes = dated.withColumn("month_start", F.trunc("crash_date", "month"))
+        stored = self.summary.read().where(self.summary.in_partitions(_months(changes)))
+        before = stored.withColumn("previous_collisions", F.col("collisions"))
+        previous = or_zero(F.sum("previous_collisions" if batch_id else "collisions"))
+        groups = before.unionByName(changes, allowMissingColumns=True).groupBy(_GROUP)
+        return groups.agg(*sums(*TOTALS), previous.alias("previous_collisions"))
+
+    def _totals_after(self, batch_id: int) -> ParquetTable:
+        return ParquetTable(self._spark, f"{self._folder}/batches/{batch_id}", _SUMMARY)
+
+    def _publish(self, batch_id: int) -> None:
+        table = self._totals_after(batch_id)
+        marker = f"{table.path}/_PUBLISHED"
+        if batch_id < 0 or storage.exists(self._spark, marker):
+            return
+        totals = table.read()
+        one_file_per_month = totals.repartition(task_count(self._spark), "month_start")
         self.summary.recover()
-        versions = checkpointed(before_and_after(self._current.read(), contributions(feed)))
-        totals = _monthly_totals(versions.select("after.*"))
-        if batch_id == 0:
-            first = totals.withColumn("previous_collisions", F.col("collisions"))
-            self.summary.overwrite(_one_file_per_month(first))
-        else:
-            touched = _with_month(corrections(versions)).select("month_start").distinct()
-            months = [month for (month,) in touched.collect()]
-            self._replace(totals.where(self.summary.in_partitions(months)), months)
-        self._current.merge(versions.where("changed").select("after.*"), batch_id)
+        self.summary.replace_partitions(one_file_per_month.where("collisions > 0"), _months(totals))
+        storage.write_text(self._spark, marker, "")
 
-    def _replace(self, totals: DataFrame, months: list[datetime.date]) -> None:
-        before = self.summary.read().select(*_GROUP, F.col("collisions").alias("before"))
-        compared = totals.join(before, _GROUP, "left")
-        rows = compared.withColumn("previous_collisions", or_zero("before"))
-        self.summary.replace_partitions(_one_file_per_month(rows), months)
 
-
-def _with_month(rows: DataFrame) -> DataFrame:
-    dated = require_present(rows, "crash_date")
-    return dated.withColumn("month_start", F.trunc("crash_date", "month"))
-
-
-def _monthly_totals(current: DataFrame) -> DataFrame:
-    groups = _with_month(current).groupBy(_GROUP)
-    return groups.agg(F.count("*").alias("collisions"), *sums("injured", "killed"))
-
-
-def _one_file_per_month(totals: DataFrame) -> DataFrame:
-    return totals.repartition(task_count(totals.sparkSession), "month_start")
+def _months(rows: DataFrame) -> list[datetime.date]:
+    return [month for (month,) in rows.select("month_start").distinct().collect()]

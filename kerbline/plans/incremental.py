@@ -9,19 +9,20 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.parsing import date_literal, parse_feed_date
 from kerbline.operators.curation import curate_export, curate_feed
 from kerbline.operators.duplicates import subtract_rows
 from kerbline.operators.filters import newer_than
-from kerbline.operators.versions import latest_deliveries, without_usable_id
-from kerbline.schema import DELIVERY_ORDER
+from kerbline.operators.pruning import with_keys_of
+from kerbline.operators.versions import latest_deliveries, with_usable_id, without_usable_id
+from kerbline.schema import DELIVERY_ORDER, FEED_TABLE
 from kerbline.sinks.database import DatabaseTable
 from kerbline.sinks.files import write_parquet
 from kerbline.sinks.load_state import Batch, LoadState, Position
-from kerbline.sinks.parquet_table import ParquetTable
+from kerbline.sinks.parquet_table import ParquetTable, warehouse_table
 from kerbline.workspace import concurrently
 
 log = logging.getLogger(__name__)
@@ -32,10 +33,17 @@ FeedSource = Callable[[datetime.date | None], DataFrame]
 
 def measure_batch(fetched: DataFrame, start: Position) -> Batch:
     """Count raw records and find their greatest date in one pass, before any is dropped."""
-    totals = fetched.agg(F.count("*"), F.max(parse_feed_date("crash_date"))).first()
-    batch = Batch(start, *totals)
-    log.info("Fetched %d records dated after %s.", batch.records, start.mark)
-    return batch
+    return _batch(start, *fetched.agg(*_batch_measures()).first())
+
+
+def _batch_measures() -> list[Column]:
+    greatest_date = F.max(parse_feed_date("crash_date")).cast("string")
+    return [F.count("*").alias("records"), greatest_date.alias("date")]
+
+
+def _batch(start: Position, records: int, date: str | None) -> Batch:
+    log.info("Fetched %d records dated after %s.", records, start.mark)
+    return Batch(start, records, date and datetime.date.fromisoformat(date))
 
 
 def load_daily(
@@ -47,10 +55,11 @@ def load_daily(
     loaded are never seen; ``NewCollisionLoad`` can look back for those.
     """
     start = state.read()
-    fetched = newer_than(source(start.mark), start.mark)
-    batch = measure_batch(fetched, start)
+    measures = Observation()
+    fetched = newer_than(source(start.mark), start.mark).observe(measures, *_batch_measures())
+    curated = write_parquet(curate_feed(fetched), staging)
+    batch = _batch(start, **measures.get)
     if batch.records:
-        curated = write_parquet(curate_feed(fetched), staging)
         target.recover()
         target.append(_not_yet_stored(curated, target.read(), start.mark))
         log.info("The mark is now %s.", state.commit(batch).mark)
@@ -78,6 +87,16 @@ class NewCollisionLoad:
     state: LoadState
     lookback_days: int = 0
 
+    @classmethod
+    def below(cls, spark: SparkSession, folder: str, lookback_days: int = 0) -> "NewCollisionLoad":
+        """The load that keeps its ``table``, ``rejects`` and ``state`` below one folder."""
+        return cls(
+            warehouse_table(spark, f"{folder}/table", traced=True),
+            ParquetTable(spark, f"{folder}/rejects", FEED_TABLE),
+            LoadState(spark, f"{folder}/state"),
+            lookback_days,
+        )
+
     def run(self, feed: DataFrame) -> Batch:
         """Load from landed deliveries and commit the mark."""
         batch = self.append(feed)
@@ -89,8 +108,9 @@ class NewCollisionLoad:
         start = self.state.read()
         fetched = newer_than(feed, start.mark, self.lookback_days)
         self.target.recover()
-        # Made distinct first, since history can hold one id any number of times.
-        stored_ids = self.target.read().select("collision_id").distinct()
+        ids = self.target.read().select("collision_id")
+        # Made distinct, since history can hold one id any number of times.
+        stored_ids = with_keys_of(ids, with_usable_id(fetched), ["collision_id"]).distinct()
         new = latest_deliveries(fetched).join(stored_ids, "collision_id", "left_anti")
         curated = curate_feed(new, keep=DELIVERY_ORDER)
         batch, *_ = concurrently(

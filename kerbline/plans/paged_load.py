@@ -44,13 +44,11 @@ def load_pulls(responses: DataFrame, target: ParquetTable, ledger: str) -> DataF
     index = checkpointed(index_pulls(responses))
     pulls, is_complete = summarize_pulls(index), F.col("status") == COMPLETE
     loaded = ParquetTable(responses.sparkSession, f"{ledger}/loaded", pulls.schema)
-    loaded_ids = loaded.read().select("pull_id")
 
-    taken = index.where(is_complete & F.col("taken"))
-    pages = lookup_join(taken, loaded_ids, ["pull_id"], "left_anti")
+    pages = loaded.absent(index.where(is_complete & F.col("taken")), ["pull_id"])
     chosen = lookup_join(responses, pages.select("response_id"), ["response_id"], "left_semi")
-    records = page_records(chosen, keep=["pull_id", "page_offset"])
-    target.append_absent(curate_feed(records, keep=PAGE_PLACE), PAGE_PLACE)
+    records = curate_feed(page_records(chosen, keep=["pull_id", "page_offset"]), keep=PAGE_PLACE)
+    target.append(target.absent(records, PAGE_PLACE, leading_keys=pages))
 
     loaded.append_absent(pulls.where(is_complete), ["pull_id"])
     return write_parquet(pulls.where(~is_complete), f"{ledger}/incomplete")

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from kerbline.operators.columns import conform
 from kerbline.operators.curation import curate_feed
+from kerbline.operators.pruning import with_keys_of
 from kerbline.operators.skew import lookup_join
-from kerbline.operators.versions import latest_deliveries, without_usable_id
+from kerbline.operators.versions import latest_deliveries, with_usable_id, without_usable_id
 from kerbline.schema import DELIVERY_ORDER
 from kerbline.sinks.parquet_table import ParquetTable
 from kerbline.workspace import concurrently, staged
@@ -16,11 +17,11 @@ def merge_feed(feed: DataFrame, target: ParquetTable, rejects: ParquetTable) ->
     """Let each collision's latest delivery replace all stored rows of its id, or insert it.
 
     ``target`` is a traced warehouse table. A delivery that is no newer than the stored one is
-    ignored, so merging again rewrites nothing. Only the years that gain or lose a row are
-    rewritten, and they are returned. Records without a usable id go to ``rejects``.
+    ignored, so merging again rewrites nothing. Only the files that lose a row are rewritten, and
+    the years that change are returned. Records without a usable id go to ``rejects``.
     """
     target.recover()
-    stored = target.read()
+    stored = with_keys_of(target.read_with_files(), with_usable_id(feed), ["collision_id"])
     changes, _ = concurrently(
         feed.sparkSession,
         [
@@ -28,28 +29,24 @@ def merge_feed(feed: DataFrame, target: ParquetTable, rejects: ParquetTable) ->
             lambda: rejects.append_absent(without_usable_id(feed), ["delivery_id"]),
         ],
     )
-    touched = changes.select(F.explode("years")).distinct()
-    years = [year for (year,) in touched.collect()]
-    kept = lookup_join(
-        stored.where(target.in_partitions(years)),
-        changes.select("collision_id"),
-        ["collision_id"],
-        "left_anti",
-    )
-    target.replace_partitions(kept.unionByName(conform(changes, target.schema)), years)
-    return years
+    gaining = {year for (year,) in changes.select("year").distinct().collect()}
+    if not gaining:
+        return []
+    year_of_file = dict(changes.select(F.inline("homes")).distinct().collect())
+    files, ids = sorted(year_of_file), changes.select("collision_id")
+    kept = lookup_join(target.read_files(files), ids, ["collision_id"], "left_anti")
+    target.replace_files(kept.unionByName(conform(changes, target.schema)), files)
+    return list(gaining.union(year_of_file.values()))
 
 
 def _newer_than_stored(latest: DataFrame, stored: DataFrame) -> DataFrame:
-    """The curated deliveries that change the table, with the ``years`` that each one touches."""
+    """The curated deliveries that change the table, with the ``homes`` of the rows they replace."""
     version = F.struct(*DELIVERY_ORDER)
-    # Boxed in a struct, because ``collect_set`` would skip a null year.
     known = stored.groupBy("collision_id").agg(
         F.max(version).alias("stored_version"),
-        F.collect_set(F.struct("year"))["year"].alias("years"),
+        F.collect_set(F.struct("file", "year")).alias("homes"),
     )
     newer = latest.join(known, "collision_id", "left").where(
         F.isnull("stored_version") | (version > F.col("stored_version"))
     )
-    curated = curate_feed(newer, keep=[*DELIVERY_ORDER, "years"])
-    return curated.withColumn("years", F.concat(F.coalesce("years", F.array()), F.array("year")))
+    return curate_feed(newer, keep=[*DELIVERY_ORDER, "homes"])

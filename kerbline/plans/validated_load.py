@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from kerbline.functions import parsing
 from kerbline.operators.curation import curate_feed
-from kerbline.schema import COUNTS, POINT, WAREHOUSE_WIDTHS
-from kerbline.sinks.files import write_parquet
+from kerbline.operators.pruning import with_keys_of
+from kerbline.schema import COUNTS, DELIVERY_ORDER, POINT, WAREHOUSE_WIDTHS
 from kerbline.sinks.parquet_table import ParquetTable
-from kerbline.workspace import concurrently
+from kerbline.workspace import concurrently, staged
 
 _REQUIRED = ("collision_id", "crash_date", "crash_time")
 _READERS = {
@@ -50,22 +50,27 @@ def _problem(field: str, problem: str, found: Column) -> Column:
 
 
 def load_validated(feed: DataFrame, target: ParquetTable, quarantine: str) -> DataFrame:
-    """Fill ``target`` with the sound records, and return the others as stored in ``quarantine``.
+    """Append the sound records to the traced ``target``, and return the others as quarantined.
 
-    Each quarantined record is kept once, raw, with its ``problems``. A rerun replaces both outputs.
+    Each is kept in the ``quarantine`` folder raw, with its ``problems``. Neither output takes a
+    delivery that it holds already, so a rerun adds nothing.
     """
-    checked = with_problems(feed)
+    checked = staged(with_problems(feed))
     is_sound = F.size("problems") == 0
+    held_back = ParquetTable(feed.sparkSession, quarantine, checked.schema)
 
-    def load() -> int:
-        target.overwrite(curate_feed(checked.where(is_sound)))
-        return target.read().count()
+    def store(table: ParquetTable, rows: DataFrame) -> DataFrame:
+        table.append_absent(rows, ["delivery_id"])
+        return with_keys_of(table.read(), rows, ["delivery_id"])
 
-    received, loaded, quarantined = concurrently(
+    stored, quarantined = concurrently(
         feed.sparkSession,
-        [feed.count, load, lambda: write_parquet(checked.where(~is_sound), quarantine)],
+        [
+            lambda: store(target, curate_feed(checked.where(is_sound), keep=DELIVERY_ORDER)),
+            lambda: store(held_back, checked.where(~is_sound)),
+        ],
     )
-    held = quarantined.count()
+    received, loaded, held = checked.count(), stored.count(), quarantined.count()
     if loaded + held != received:
         raise RowsUnaccountedFor(f"Received {received}, loaded {loaded}, quarantined {held}.")
     return quarantined

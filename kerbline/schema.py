@@ -133,7 +133,7 @@ WAREHOUSE_WIDTHS = {
     **dict.fromkeys((*STREETS, *FACTOR_SLOTS, *VEHICLE_SLOTS), 255),
 }
 
-# The warehouse row with columns that trace it to its delivery and run, or to its download.
+# The warehouse row with columns that trace it to its delivery and run, its download or its file.
 TRACED_WAREHOUSE = extended(
     WAREHOUSE,
     delivery_id=LongType(),
@@ -142,11 +142,15 @@ TRACED_WAREHOUSE = extended(
     pull_id=LongType(),
     page_offset=LongType(),
     record_no=IntegerType(),
+    file_id=LongType(),
+    first_line_no=LongType(),
 )
 # Of two deliveries of one collision, the one that is greater in these columns is the newer.
 DELIVERY_ORDER = ("delivered_at", "delivery_id")
 # A record's place in a paged download.
 PAGE_PLACE = ("pull_id", "page_offset", "record_no")
+# The place of a line, and of a record, in the export files.
+LINE_PLACE, RECORD_PLACE = ("file_id", "line_no"), ("file_id", "first_line_no")
 
 # The export's header has spaces in all names but the id's.
 EXPORT_HEADER = tuple(
@@ -180,4 +184,11 @@ FEED_PAGES = typed_struct(
     body=StringType(),
 )
 
+SCENE_NOTES = struct_of(
+    ("note_id", "collision_id", *POINT, *STREETS),
+    note_id=LongType(),
+    collision_id=LongType(),
+    **dict.fromkeys(POINT, DoubleType()),
+)
+
 LOAD_STATE = typed_struct(version_id=LongType(), saved_at=TimestampNTZType(), body=StringType())

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from kerbline.operators.pruning import with_keys_of
 from kerbline.operators.skew import lookup_join
 from kerbline.operators.versions import newest
 from kerbline.schema import extended
@@ -17,6 +18,8 @@ from kerbline.sinks.parquet_table import empty_frame
 _BATCH_FOLDER = re.compile(r"([0-9]+)-(snapshot|changes)")
 _MAX_CHANGE_FOLDERS = 64
 _SNAPSHOT_BYTES_PER_CHANGE_BYTE = 4
+# Files are sorted by key, so a lookup reads one page of so many rows from each.
+_ROWS_PER_PAGE = 1000
 
 
 @dataclass(frozen=True)
@@ -43,17 +46,23 @@ class KeyedTable:
         return int(_BATCH_FOLDER.fullmatch(folders[-1])[1]) if folders else -1
 
     def read(self, before_batch: int | None = None) -> DataFrame:
-        """The rows, now or as they were before a batch."""
+        """The rows, now or as they were before a batch. Only those that changed are shuffled."""
         folders = self._live_folders(before_batch)
-        rows = self._read_folders(folders)
-        return (self._resolve(rows) if len(folders) > 1 else rows).select(self.schema.names)
+        snapshot, changes = self._read_folders(folders[:1]), self._read_folders(folders[1:])
+        if len(folders) < 2:
+            return snapshot.select(self.schema.names)
+        key = F.struct(*self.keys).alias("_key")
+        changed_keys = changes.select(key).distinct()
+        untouched = lookup_join(snapshot.select("*", key), changed_keys, ["_key"], "left_anti")
+        contested = self._resolve(with_keys_of(snapshot, changes, self.keys).union(changes))
+        return untouched.drop("_key").unionByName(contested).select(self.schema.names)
 
     def look_up(self, wanted: DataFrame, before_batch: int | None = None) -> DataFrame:
-        """``read`` for the keys in ``wanted``. If they are few, the table is not shuffled."""
-        key = F.struct(*self.keys).alias("_key")
-        stored = self.unresolved(before_batch).select("*", key)
-        found = lookup_join(stored, wanted.select(key).distinct(), ["_key"], "left_semi")
-        return self._resolve(found.drop("_key")).select(self.schema.names)
+        """``read`` for the keys in ``wanted``. If they are few, little of the table is read."""
+        if not self._live_folders(before_batch):
+            return empty_frame(self.spark, self.schema)
+        found = with_keys_of(self.unresolved(before_batch), wanted, self.keys)
+        return self._resolve(found).select(self.schema.names)
 
     def unresolved(self, before_batch: int | None = None) -> DataFrame:
         """A plain scan: the rows with their ``batch_id``, among some that they have replaced."""
@@ -71,7 +80,8 @@ class KeyedTable:
             kind, rows = "snapshot", self._read_folders(folders).union(rows)
         else:
             kind = "changes"
-        writer = self._resolve(rows).write.mode("overwrite")
+        writer = self._resolve(rows).sortWithinPartitions(*self.keys).write.mode("overwrite")
+        writer = writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
         marking = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         marking.parquet(f"{self.path}/{batch_id:012d}-{kind}")
 

@@ -2,8 +2,9 @@
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from posixpath import dirname
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbline.operators.columns import conform
+from kerbline.operators.pruning import with_keys_of
+from kerbline.operators.skew import lookup_join
 from kerbline.schema import TRACED_WAREHOUSE, WAREHOUSE
 from kerbline.sinks import storage
 from kerbline.sinks.files import overwriting
@@ -24,10 +27,10 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 class _Replacement(NamedTuple):
-    """A replacement under way: its folder, and the values of the old partitions still in place."""
+    """A replacement under way: its folder, and the old files that it takes out."""
 
     folder: str
-    outgoing: list
+    outgoing: list[str]
 
 
 @dataclass(frozen=True)
@@ -43,14 +46,25 @@ class ParquetTable:
     partition: str | None = None
 
     def read(self) -> DataFrame:
-        """The current rows. An interrupted ``replace_partitions`` is seen as if it had finished."""
+        """The current rows. An interrupted ``replace_files`` is seen as if it had finished."""
+        return self.read_with_files().drop("file")
+
+    def read_with_files(self) -> DataFrame:
+        """``read`` with each row's ``file``, named by its partition's folder and itself."""
         if not storage.exists(self.spark, self.path):
-            return empty_frame(self.spark, self.schema)
+            return empty_frame(self.spark, self.schema).withColumn("file", F.lit(""))
         stored, pending = self._read_folder(self.path), self._pending()
         if pending is None:
             return stored
         incoming = self._read_folder(f"{pending.folder}/new")
-        return stored.where(~self.in_partitions(pending.outgoing)).union(incoming)
+        return stored.where(~F.col("file").isin(pending.outgoing)).union(incoming)
+
+    def read_files(self, files: Sequence[str]) -> DataFrame:
+        """The rows of some files of a partitioned table."""
+        if not files:
+            return empty_frame(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{file}" for file in files)).select(self.schema.names)
 
     def in_partitions(self, values: Sequence) -> Column:
         """The condition that selects the partitions with these values, which may include None."""
@@ -68,26 +82,41 @@ class ParquetTable:
 
     def append_absent(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key, unique to each row, is not stored yet. Safe to repeat."""
+        self.append(self.absent(rows, keys))
+
+    def absent(
+        self, rows: DataFrame, keys: Sequence[str], leading_keys: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows whose key is not stored. Only stored rows that share a first key are compared.
+
+        ``leading_keys`` may supply the rows' first keys where that is cheaper than the rows are.
+        """
         self.recover()
-        self.append(rows.join(self.read(), list(keys), "left_anti"))
+        if not storage.exists(self.spark, self.path):
+            return rows
+        batch = rows if leading_keys is None else leading_keys
+        stored = with_keys_of(self.read().select(*keys), batch, keys[:1])
+        return lookup_join(rows, stored, keys, "left_anti")
 
     def replace_partitions(self, rows: DataFrame, values: Sequence) -> None:
-        """Make ``rows``, which may be read from this table, the content of some partitions.
+        """Make ``rows``, which may be read from this table, the content of some partitions."""
+        folders = set(map(self._folder_of, values))
+        if folders:
+            self.replace_files(rows, self._files_in(self.path, folders.__contains__))
+
+    def replace_files(self, rows: DataFrame, files: Sequence[str]) -> None:
+        """Put ``rows``, which may be read from this partitioned table, in place of some files.
 
-        Spark's dynamic overwrite cannot empty a partition, and deletes each one before it moves the
-        new one in, so a stop in between loses rows. Here the new partitions are written in full and
+        Spark's dynamic overwrite takes whole partitions, and deletes each one before it moves the
+        new one in, so a stop in between loses rows. Here the new files are written in full and
         noted first. From then on the replacement counts as done, and ``recover`` completes it if
-        this call could not. The old partitions are kept below ``_history``, which readers skip.
+        this call could not. The old files are kept below ``_history``, which readers skip.
         """
-        if not values:
-            return
         if self._pending() is not None:
-            raise RuntimeError("Call recover() before reading the rows to replace partitions with.")
+            raise RuntimeError("Call recover() before reading the rows to replace files with.")
         name = uuid.uuid4().hex
         self._write_folder(rows, f"{self._history}/{name}/new")
-        stored = storage.child_names(self.spark, self.path)
-        note = {"name": name, "outgoing": [v for v in values if self._folder_of(v) in stored]}
-        storage.write_text(self.spark, self._note, json.dumps(note, default=str))
+        storage.write_text(self.spark, self._note, json.dumps({"name": name, "outgoing": files}))
         self.recover()
 
     def recover(self) -> None:
@@ -95,11 +124,13 @@ class ParquetTable:
         pending = self._pending()
         if pending is None:
             return
-        for name in map(self._folder_of, pending.outgoing):
-            storage.move_into(self.spark, f"{self.path}/{name}", f"{pending.folder}/old")
-        for name in storage.child_names(self.spark, f"{pending.folder}/new"):
-            if name.startswith(f"{self.partition}="):
-                storage.move_into(self.spark, f"{pending.folder}/new/{name}", self.path)
+        old, new = f"{pending.folder}/old", f"{pending.folder}/new"
+        incoming = self._files_in(new, lambda name: name.startswith(f"{self.partition}="))
+        moves = (self.path, old, pending.outgoing), (new, self.path, incoming)
+        for source, target, files in moves:
+            for file in files:
+                if storage.exists(self.spark, f"{source}/{file}"):
+                    storage.move_into(self.spark, f"{source}/{file}", f"{target}/{dirname(file)}")
         storage.write_text(self.spark, self._note, "")
 
     @property
@@ -119,16 +150,21 @@ class ParquetTable:
         if not text.endswith("}"):
             return None
         note = json.loads(text)
-        folder = f"{self._history}/{note['name']}"
-        moved = storage.child_names(self.spark, f"{folder}/old")
-        outgoing = [value for value in note["outgoing"] if self._folder_of(value) not in moved]
-        return _Replacement(folder, outgoing)
+        return _Replacement(f"{self._history}/{note['name']}", note["outgoing"])
+
+    def _files_in(self, root: str, is_wanted: Callable[[str], bool]) -> list[str]:
+        return [
+            f"{folder}/{name}"
+            for folder in filter(is_wanted, storage.child_names(self.spark, root))
+            for name in storage.child_names(self.spark, f"{root}/{folder}")
+        ]
 
     def _write_folder(self, rows: DataFrame, path: str) -> None:
         overwriting(conform(rows, self.schema)).parquet(path, partitionBy=self.partition)
 
     def _read_folder(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path).select(self.schema.names)
+        file = F.substring_index("_metadata.file_path", "/", -2).alias("file")
+        return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names, file)
 
 
 def warehouse_table(spark: SparkSession, path: str, traced: bool = False) -> ParquetTable:

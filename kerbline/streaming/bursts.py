@@ -6,6 +6,7 @@ bursts that its reports border on, and works out only those again.
 
 To find them by equality, time is cut into *slots* as long as the largest gap. Reports in one slot
 always share a burst, and a report can only join a burst in its own slot or the next on either side.
+Reports and bursts are stored in the order of their slots, so a batch reads only those near its own.
 """
 
 from collections.abc import Sequence
@@ -20,6 +21,7 @@ from kerbline.operators.columns import union_batches
 from kerbline.operators.curation import type_feed
 from kerbline.operators.filters import require_present
 from kerbline.operators.ordered import ordered_groups
+from kerbline.operators.pruning import covering_ranges, overlaps, with_keys_of
 from kerbline.operators.ranking import count_by
 from kerbline.operators.sessions import label_sessions
 from kerbline.operators.skew import lookup_join
@@ -37,7 +39,8 @@ _BURST = typed_struct(
     collisions=LongType(),
     reports=LongType(),
 )
-_SLOT = ["street", "slot"]
+_STORED_BURST = extended(_BURST, first_slot=LongType(), last_slot=LongType())
+_SLOT = ["slot", "street"]
 
 
 class StreetBursts(FeedStream):
@@ -51,7 +54,8 @@ class StreetBursts(FeedStream):
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 30):
         super().__init__(spark, folder)
         self.gap_minutes = gap_minutes
-        self.bursts = KeyedTable(spark, f"{folder}/bursts", _BURST, ["street", "started_at"])
+        keys = ["first_slot", "street", "started_at"]
+        self.bursts = KeyedTable(spark, f"{folder}/bursts", _STORED_BURST, keys)
 
     def writers(self, deliveries: DataFrame) -> Sequence[DataStreamWriter]:
         used = ("on_street_name", "crash_timestamp", "collision_id")
@@ -63,21 +67,28 @@ class StreetBursts(FeedStream):
         """Store one batch of reports and update the bursts that they touch."""
         folder = f"{self.folder}/reports"
         counted = count_by(reports, *reports.columns, name="reports")
-        arrived = write_parquet(counted, f"{folder}/batch_id={batch_id}")
+        slotted = counted.withColumn("slot", self._slot("at")).sortWithinPartitions("slot")
+        arrived = write_parquet(slotted, f"{folder}/batch_id={batch_id}")
         stored = ParquetTable(self.spark, folder, extended(arrived.schema, batch_id=LongType()))
-        earlier = self._in_slots(stored.read().where(F.col("batch_id") < batch_id))
+        earlier = stored.read().where(F.col("batch_id") < batch_id)
 
-        # Bursts only grow, so an outdated row lies within a current one and reopens nothing more.
-        known = self._covered_slots(self.bursts.unresolved(before_batch=batch_id), margin=1)
-        bordering = known.join(self._in_slots(arrived).select(_SLOT).distinct(), _SLOT, "left_semi")
-        reopened = checkpointed(bordering.drop("slot").distinct())
-        their_slots = self._covered_slots(reopened, margin=0).select(_SLOT)
-        their_reports = lookup_join(earlier, their_slots, _SLOT, "left_semi")
+        reopened = checkpointed(self.bordering(arrived, batch_id))
+        their_reports = with_keys_of(earlier, _covered_slots(reopened, margin=0), _SLOT)
         affected = checkpointed(arrived.union(their_reports.select(arrived.columns)))
-        self.bursts.merge(self._regroup(affected, reopened), batch_id)
+        slots = {"first_slot": self._slot("started_at"), "last_slot": self._slot("ended_at")}
+        self.bursts.merge(self._regroup(affected, reopened).withColumns(slots), batch_id)
+
+    def bordering(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The bursts from before a batch that lie in or next to a ``slot`` of its reports."""
+        near = [(low - 1, high + 1) for low, high in covering_ranges(arrived, "slot")]
+        # Bursts only grow, so an outdated row lies within a current one and reopens nothing more.
+        known = self.bursts.unresolved(batch_id).where(overlaps(near, "first_slot", "last_slot"))
+        slots = arrived.select(_SLOT).distinct()
+        touched = lookup_join(_covered_slots(known, margin=1), slots, _SLOT, "left_semi")
+        return touched.drop("slot").distinct()
 
     def read(self) -> DataFrame:
-        return self.bursts.read().where(F.col("collisions") > 1)
+        return self.bursts.read().where(F.col("collisions") > 1).select(_BURST.names)
 
     def _regroup(self, reports: DataFrame, reopened: DataFrame) -> DataFrame:
         by_street = ordered_groups(reports, ["street"], ["at", "collision_id"])
@@ -98,9 +109,7 @@ class StreetBursts(FeedStream):
         seconds = (F.col(time) - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("bigint")
         return F.floor(seconds / (60 * self.gap_minutes))
 
-    def _in_slots(self, reports: DataFrame) -> DataFrame:
-        return reports.withColumn("slot", self._slot("at"))
 
-    def _covered_slots(self, bursts: DataFrame, margin: int) -> DataFrame:
-        slots = F.sequence(self._slot("started_at") - margin, self._slot("ended_at") + margin)
-        return bursts.select("street", "started_at", "ended_at", F.explode(slots).alias("slot"))
+def _covered_slots(bursts: DataFrame, margin: int) -> DataFrame:
+    slot = F.explode(F.sequence(F.col("first_slot") - margin, F.col("last_slot") + margin))
+    return bursts.select("street", "started_at", "first_slot", "last_slot", slot.alias("slot"))

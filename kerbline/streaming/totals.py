@@ -43,7 +43,7 @@ class CorrectedDailyTotals(FeedStream):
         """Correct the totals for one batch of contributions."""
         stored = self.current.look_up(arrived, before_batch=batch_id)
         versions = checkpointed(before_and_after(stored, arrived).where("changed"))
-        earlier = self.totals.read(before_batch=batch_id)
+        earlier = self.totals.look_up(corrections(versions), before_batch=batch_id)
         groups = earlier.unionByName(corrections(versions)).groupBy(*self._GROUP)
         concurrently(
             self.spark,
