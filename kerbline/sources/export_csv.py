@@ -6,12 +6,14 @@ turn the postal code ``00447`` into a number and the time ``4:05`` into a timest
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbline.operators.ordered import group_sum, max_before, ordered_groups, sum_before
-from kerbline.schema import EXPORT_FIELDS, struct_of
+from kerbline.operators.ordered import max_before, ordered_groups, sum_before
+from kerbline.operators.skew import lookup_join
+from kerbline.schema import EXPORT_FIELDS, EXPORT_LINES, RECORD_PLACE, struct_of
+from kerbline.workspace import staged
 
 # Quotes are escaped by doubling, backslashes are plain text, and spaces belong to the value.
 CSV_DIALECT = {
@@ -24,18 +26,43 @@ CSV_DIALECT = {
 
 _OPEN_FIELD = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_OPEN_FIELD}"?+)?+[^,]*+'
-_ENDS_IN_OPEN_FIELD = rf"^(?:{_FIELD},)*+{_OPEN_FIELD}\z"
+_PROPER_FIELD = rf'(?:{_OPEN_FIELD}"|[^",]*+)'
+_PROPERLY_QUOTED = rf"^(?:{_PROPER_FIELD},)*+(?:{_PROPER_FIELD}|{_OPEN_FIELD})\z"
 _PARSER_MAX_FIELDS = 20_000
 
 
 def read_export(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """The 29 text fields of headered export files.
+    """The 29 text fields of headered export files, as ``scan_lines`` gives them.
 
-    With ``multiline``, a line break inside quotes stays part of its field, but each file is then
-    read by a single task. ``repair_records`` does the same for files of any size.
+    With ``multiline``, a line break inside quotes stays part of its field, as in
+    ``repair_records``.
     """
-    options = {**CSV_DIALECT, "header": True, "multiLine": multiline}
-    return spark.read.schema(struct_of(EXPORT_FIELDS)).options(**options).csv(path)
+    lines = read_lines(spark, path)
+    return repair_records(lines) if multiline else scan_lines(lines)
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line's ``file_id``, ``line_no`` from 1 and ``line_text``. LF, CRLF or CR ends a line.
+
+    A file such as ``17.csv`` has that number for its id, and any other a hash of its name. A large
+    file is read in parts by many tasks; only the parts' line counts are shuffled.
+    """
+    name = F.col("_metadata.file_name")
+    number = F.regexp_extract(name, r"^(0|-?[1-9][0-9]*)\.csv\z", 1).try_cast("bigint")
+    part = ["file_id", "part_start"]
+    read = staged(
+        spark.read.text(path).select(
+            F.coalesce(number, F.xxhash64(name)).alias("file_id"),
+            F.col("_metadata.file_block_start").alias("part_start"),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    parts = read.groupBy(part).agg(F.max("position").alias("last"), F.count("*").alias("lines"))
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy("part_start"))
+    shifts = parts.select(*part, (lines_so_far - F.col("last")).alias("shift"))
+    numbered = lookup_join(read, shifts, part)
+    return numbered.withColumn("line_no", F.expr("position + shift")).select(EXPORT_LINES.names)
 
 
 def read_published_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -55,31 +82,70 @@ def scan_lines(lines: DataFrame) -> DataFrame:
 
 
 def repair_records(lines: DataFrame) -> DataFrame:
-    """The 29 fields of each record, joining the lines that a quoted line break has parted.
+    """The 29 fields of each record, joining the lines that a quoted line break has parted."""
+    return gather_records(place_lines(lines)).drop("sound")
+
+
+def place_lines(lines: DataFrame) -> DataFrame:
+    """The lines after the headers, with their record's ``first_line_no`` and ``line_count``.
 
-    A record starts wherever the file's earlier lines hold an even number of quotes. A stray quote,
-    or one that never closes, can thus make one record of the rest of a file. Those lines count
-    towards ``line_count``, but they are no field's text and are not gathered into one.
+    A record starts wherever the file's earlier lines hold an even number of quotes; an empty line
+    there is in no record. A record is ``well_quoted`` if its quotes only enclose whole fields.
     """
-    line_no, line, before = F.col("line_no"), F.col("line_text"), F.col("odd_before")
+    line_no, line = F.col("line_no"), F.col("line_text")
     is_odd = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2
-    starts_record = before % 2 == 0
-    start = F.struct(line_no, ((is_odd == 1) & line.rlike(_ENDS_IN_OPEN_FIELD)).alias("runs_on"))
-    placed = (
+    starts_record = F.col("odd_before") % 2 == 0
+    scanned = (
         ordered_groups(lines.where(line_no > 1), ["file_id"], ["line_no"])
-        .scan(odd_before=sum_before(is_odd), odd_in_file=group_sum(is_odd))
-        .scan(start=max_before(F.when(starts_record, start)))
-        .rows
+        .scan(odd_before=sum_before(is_odd))
+        .scan(start=max_before(F.when(starts_record, line_no)))
     )
-    first_line_no = F.when(starts_record, line_no).otherwise(F.col("start.line_no"))
-    is_text = starts_record | (F.col("start.runs_on") & (before < F.col("odd_in_file")))
-    parts = F.sort_array(F.collect_list(F.when(is_text, F.struct(line_no, line))))
-    records = placed.groupBy("file_id", first_line_no.alias("first_line_no")).agg(
-        F.count("*").cast("int").alias("line_count"),
-        F.array_join(parts["line_text"], "\n").alias("text"),
+    first_line_no = F.when(~starts_record, F.col("start")).when(line != "", line_no)
+    reopened = F.when(starts_record, line).otherwise(F.concat(F.lit('"'), line))
+    placed = staged(
+        scanned.rows.select(
+            *EXPORT_LINES.names,
+            first_line_no.alias("first_line_no"),
+            is_odd.alias("odd"),
+            reopened.rlike(_PROPERLY_QUOTED).alias("proper"),
+        )
+    )
+    long_records = (
+        placed.where((F.col("odd") == 1) | (line_no != F.col("first_line_no")))
+        .groupBy(*RECORD_PLACE)
+        .agg(
+            F.count("*").cast("int").alias("line_count"),
+            (F.bool_and("proper") & (F.sum("odd") % 2 == 0)).alias("well_quoted"),
+        )
+    )
+    return lookup_join(placed, long_records, RECORD_PLACE, "left").select(
+        *EXPORT_LINES.names,
+        "first_line_no",
+        F.coalesce("line_count", F.lit(1)).alias("line_count"),
+        F.coalesce("well_quoted", "proper").alias("well_quoted"),
     )
-    keep = ["file_id", "first_line_no", "line_count"]
-    return _split_fields(records.where(F.col("text") != ""), "text", keep).drop("malformed")
+
+
+def gather_records(placed: DataFrame) -> DataFrame:
+    """From ``place_lines``: each record's 29 fields, and whether it is ``sound`` with just those.
+
+    A stray quote can make one record of the rest of a file. Such lines are no field's text, so a
+    record that is not well quoted is read from its first line, and ``stray_lines`` has the others.
+    """
+    keep = [*RECORD_PLACE, "line_count", "well_quoted"]
+    is_joined = F.col("well_quoted") & (F.col("line_count") > 1)
+    parts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
+    joined = placed.where(is_joined).groupBy(keep).agg(F.array_join(parts["line_text"], "\n"))
+    single = placed.where(~is_joined & (F.col("line_no") == F.col("first_line_no")))
+    records = _split_fields(single.select(*keep, "line_text").union(joined), "line_text", keep)
+    sound = F.col("well_quoted") & ~F.col("malformed")
+    return records.withColumn("sound", sound).drop("well_quoted", "malformed")
+
+
+def stray_lines(placed: DataFrame) -> DataFrame:
+    """From ``place_lines``: the lines whose text ``gather_records`` puts into no field."""
+    is_stray = ~F.col("well_quoted") & (F.col("line_no") != F.col("first_line_no"))
+    return placed.where(is_stray).select(*EXPORT_LINES.names, "first_line_no")
 
 
 def _split_fields(records: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:

@@ -2,6 +2,7 @@ import itertools
 
 import pytest
 
+from kerbline.plans.export_ingest import ExportIngest
 from kerbline.quality.repairs import recover_broken_records
 from kerbline.schema import EXPORT_FIELDS, EXPORT_HEADER, EXPORT_LINES, struct_of
 from kerbline.sinks.files import write_csv
@@ -84,6 +85,47 @@ def test_repair_joins_lines_and_accounts_for_an_unclosed_quote(spark):
     ]
 
 
+def test_two_cut_off_lines_far_apart_gather_nothing_and_lose_no_line(spark):
+    between = ["a,b"] * 500 + ['a,"(1.5, 2.5)"'] * 500
+    for texts in (between, between[:500]):
+        placed = export_csv.place_lines(lines(spark, 'x,"cut', *texts, 'y,"cut again', "z"))
+        records = values(export_csv.gather_records(placed), "line_count", "crash_time")
+        assert records == [(1, None), (len(texts) + 2, "cut")]
+        assert values(export_csv.stray_lines(placed), "line_no") == list(range(3, len(texts) + 4))
+
+
+def test_file_read_in_many_parts_keeps_its_line_numbers(spark, tmp_path):
+    texts = [f"é{n}" * (n % 4) for n in range(1, 600)]
+    ends = itertools.cycle(["\r", "\r\n", "\n", "\n"])
+    (tmp_path / "17.csv").write_bytes("".join(map("".join, zip(texts, ends))).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        found = values(export_csv.read_lines(spark, str(tmp_path)))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found == [(17, n, text) for n, text in enumerate(texts, 1)]
+
+
+def test_ingest_accounts_for_every_line_and_adds_nothing_twice(spark, tmp_path):
+    texts = [HEADER, *BROKEN, "", "," * 28, "," * 23 + "word,,,,,", '"a"b' + "," * 28, "short"]
+    (tmp_path / "1.csv").write_text("\n".join([*texts, 'open,"never closed', ""]) + "\n")
+    job = ExportIngest.into(spark, *(str(tmp_path / name) for name in ("lines", "table", "held")))
+    for _ in range(2):
+        account = job.run(str(tmp_path / "1.csv"))
+    assert [row[1:] for row in values(account, "line_no", "first_line_no", "status")] == [
+        (None, "header"),
+        *[(2, "loaded")] * 2,
+        (None, "blank"),
+        (5, "no_id"),
+        (6, "loaded"),
+        *((n, "malformed") for n in (7, 8, 9, 9)),
+    ]
+    stored = values(job.target.read(), "collision_id", "off_street_name")
+    assert stored == [(None, None), (17, 'CAR PARK\nlevel "3"')]
+    assert values(job.quarantine.read(), "line_no") == [5, 7, 8, 9, 10]
+    assert job.lines.read().count() == 10
+
+
 def test_second_half_of_a_broken_record_can_be_realigned(spark):
     scanned = export_csv.scan_lines(lines(spark, *BROKEN, "pending,4:05,,,,,,,,,0,0,0,0,0,0,0,0"))
     shown = ("collision_id", "number_of_persons_injured", "vehicle_type_code_2")
