@@ -1,46 +1,69 @@
-"""Suggesting the leading factor of a collision from its time, place, vehicles and harm."""
+"""Suggesting the leading factor of a collision from its time, place and vehicles."""
+
+from collections.abc import Iterator
 
-from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.aggregates import sums
 from kerbline.functions.labels import is_stated_factor
-from kerbline.models.features import CIRCUMSTANCES, HARM, describer, encoder
+from kerbline.models.features import CIRCUMSTANCES, describer
 from kerbline.operators.filters import require_present
-from kerbline.operators.ranking import count_by, top_k
+from kerbline.operators.ranking import count_by
+from kerbline.operators.skew import lookup_join
 from kerbline.schema import FACTOR_SLOTS
 from kerbline.workspace import checkpointed
 
-_FEATURES = {**CIRCUMSTANCES, **HARM}
+# The first feature is the same for all rows. The others, most telling first, split the cells.
+_SPLITS = ("site_kind", "pile_up", "after_dark", "first_vehicle")
+_FEATURES = {"everywhere": "true", **{name: CIRCUMSTANCES[name] for name in _SPLITS}}
 
 
-def infer_factors(history: DataFrame, collisions: DataFrame, max_factors: int = 500) -> DataFrame:
+def infer_factors(history: DataFrame, collisions: DataFrame, prior_rows: int = 100) -> DataFrame:
     """Add to ``collisions`` their ``stated_factor``, if any, and their ``likely_factor``.
 
-    A naive Bayes model is learnt in one pass from those in ``history`` that state a factor.
-    It answers with one of their ``max_factors`` commonest, so that free text cannot swell it. The
-    answer is null only if there was nothing to learn from.
+    That is the likeliest factor among the like collisions in ``history`` that state one. The shares
+    in a cell of like collisions are pulled towards those of the next coarser cell, as if it had
+    ``prior_rows`` more. Any factor can be the answer, however many there are, and the answer is
+    null only if there was nothing to learn from.
+    """
+    describe, asked = describer(_FEATURES).transform, _with_stated_factor(collisions)
+    known = describe(require_present(_with_stated_factor(history), "stated_factor"))
+    counts = checkpointed(count_by(known, *_FEATURES, "stated_factor", name="rows"))
+    answered = describe(asked).withColumn("likely_factor", F.lit(None).cast("string"))
+    for cell, answers in _likeliest_by_cell(counts, prior_rows):
+        finer = F.coalesce("best.stated_factor", "likely_factor")
+        answered = lookup_join(answered, answers, cell, "left")
+        answered = answered.withColumn("likely_factor", finer).drop("best")
+    return answered.select(*asked.columns, "likely_factor")
+
+
+def _likeliest_by_cell(counts: DataFrame, prior_rows: int) -> Iterator[tuple[list[str], DataFrame]]:
+    """From coarse to fine, the features of the cells and each cell's ``best`` share and factor.
+
+    Factors that a cell has not seen keep their order from the coarser cell. Only the best of them
+    can win, so the tables hold just the pairs of cell and factor that occur.
     """
-    describe, encode = describer(_FEATURES), encoder(_FEATURES)
-    known = require_present(_with_stated_factor(history), "stated_factor")
-    examples = checkpointed(
-        count_by(describe.transform(known), *_FEATURES, "stated_factor", name="weight")
+    first, *splits = _FEATURES
+    cell, option = [first], F.struct("share", "stated_factor")
+    shares = counts.groupBy(first, "stated_factor").agg(
+        (F.sum("rows") / F.lit(counts.agg(F.sum("rows")).first()[0])).alias("share")
     )
-    frequency = examples.groupBy("stated_factor").agg(*sums("weight"))
-    commonest = top_k(frequency, "weight", ["stated_factor"], max_factors).orderBy("rank")
-    factors = [row.stated_factor for row in commonest.collect()]
-
-    asked = _with_stated_factor(collisions)
-    if not factors:
-        return asked.withColumn("likely_factor", F.lit(None).cast("string"))
-    answers = F.lit(factors)
-    labelled = examples.withColumn("label", F.array_position(answers, F.col("stated_factor")) - 1)
-    classifier = NaiveBayes(smoothing=0.1, weightCol="weight")
-    model = classifier.fit(encode.transform(labelled.where(F.col("label") >= 0)))
-    predicted = model.transform(encode.transform(describe.transform(asked)))
-    likely = F.get(answers, F.col("prediction").cast("int"))
-    return predicted.select(*asked.columns, likely.alias("likely_factor"))
+    answers = shares.groupBy(first).agg(F.max(option).alias("best"))
+    yield cell, answers
+    for split in splits:
+        coarser, cell = cell, [*cell, split]
+        seen = counts.groupBy(*cell, "stated_factor").agg(*sums("rows"))
+        sizes = counts.groupBy(cell).agg((F.sum("rows") + prior_rows).alias("size"))
+        sized = lookup_join(seen, lookup_join(sizes, answers, coarser), cell)
+        share = (F.col("rows") + prior_rows * F.col("share")) / F.col("size")
+        pulled = lookup_join(sized, shares, [*coarser, "stated_factor"]).withColumn("share", share)
+        diluted = prior_rows * F.col("best.share") / F.col("size")
+        inherited = F.col("best").withField("share", diluted)
+        best = F.max(F.greatest(option, inherited)).alias("best")
+        answers = checkpointed(pulled.groupBy(cell).agg(best))
+        shares = pulled.select(*cell, "stated_factor", "share")
+        yield cell, answers
 
 
 def _with_stated_factor(collisions: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.ml.feature import FeatureHasher, SQLTransformer
 
-from kerbline.schema import FACTOR_SLOTS, PERSONS_INJURED, STREETS, VEHICLE_SLOTS
+from kerbline.schema import FACTOR_SLOTS, STREETS, VEHICLE_SLOTS
 
 _STREETS_GIVEN = ", ".join(f"isnotnull({street})" for street in STREETS)
 _STREET_TYPE = "upper(substring_index(trim(on_street_name), ' ', -1))"
@@ -22,7 +22,6 @@ OTHER_VEHICLES = {
     "third_vehicle": f"upper(trim({VEHICLE_SLOTS[2]}))",
 }
 LEADING_FACTOR = {"leading_factor": f"upper(trim({FACTOR_SLOTS[0]}))"}
-HARM = {"anyone_injured": f"{PERSONS_INJURED} > 0"}
 
 
 def describer(features: Mapping[str, str]) -> SQLTransformer:

@@ -15,7 +15,7 @@ def reporting_nowcast(feed: DataFrame, horizon_days: int = 60) -> DataFrame:
     """For each of the last ``horizon_days`` days: collisions ``reported`` so far, and ``expected``.
 
     Without this, the end of every chart dips. ``completeness`` is the share of their collisions
-    that older days had by the same age, out of those first delivered within the horizon. Where it
+    that older days had by the same age, out of all that they have by now, however late. Where it
     is zero or unknown, there is no estimate. Ages count from the day of the last delivery.
     """
     (last_day,) = feed.agg(F.max("delivered_at").cast("date")).first()
@@ -25,8 +25,9 @@ def reporting_nowcast(feed: DataFrame, horizon_days: int = 60) -> DataFrame:
     first_reports = oldest(narrow, ["collision_id"], DELIVERY_ORDER).select(
         F.datediff(today, date).alias("age"), F.datediff("delivered_at", date).alias("delay")
     )
-    in_horizon = first_reports.where(F.col("delay").between(0, horizon_days))
-    counts = checkpointed(count_by(in_horizon, "age", "delay"))
+    # Delays from the horizon on share one last bucket, which every completeness leaves out.
+    delay = F.least(F.greatest("delay", F.lit(0)), F.lit(horizon_days)).alias("delay")
+    counts = checkpointed(count_by(first_reports.where(F.col("age") >= 0), "age", delay))
 
     by_age = counts.groupBy("age").agg(F.sum("collisions").alias("reported"))
     settled = counts.where(F.col("age") >= horizon_days)

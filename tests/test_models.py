@@ -77,6 +77,20 @@ def test_inference_from_one_factor_or_none(spark, factor, expected):
     assert values(inferred, "stated_factor", "likely_factor") == [(None, expected)]
 
 
+def test_rarest_of_many_factors_can_be_the_answer(spark):
+    common = [{LEADING: f"Factor {n}", "on_street_name": "ELM ROAD"} for n in range(600)] * 4
+    tunnel = {"on_street_name": "HARBOUR TUNNEL"}
+    history = collisions(spark, *common, *[{LEADING: "Fumes", **tunnel}] * 3)
+    inferred = factor_inference.infer_factors(history, collisions(spark, tunnel))
+    assert values(inferred, "likely_factor") == ["Fumes"]
+
+
+def test_report_later_than_the_horizon_lowers_completeness(spark):
+    deliveries = (moment(date) for date in ("2023-05-02", "2023-07-30"))
+    found = nowcast.reporting_nowcast(feed(spark, *({"delivered_at": at} for at in deliveries)))
+    assert max(values(found, "completeness")) == 0.5
+
+
 def test_odds_ratios_maximise_the_penalised_likelihood(spark, folder, known):
     rows = known[known.crash_timestamp.notna() & known[PERSONS_KILLED].notna()]
     terms = pd.DataFrame(
