@@ -28,13 +28,14 @@ def one_edit_patterns(text: Column | str) -> Column:
 
     A pattern is the text with a gap at one position, either in place of a character or between
     two. Two texts share one exactly if an insertion, deletion or replacement turns one into the
-    other, so near matches are found by grouping instead of by comparing pairs.
+    other, so near matches are found by grouping instead of by comparing pairs. The ``rest`` is
+    given as a digest, which keeps the patterns of a long text linear in size.
     """
     text = as_column(text)
     length = F.length(text)
 
     def pattern(gap: Column, rest: Column) -> Column:
-        return F.struct(gap.alias("gap"), rest.alias("rest"))
+        return F.struct(gap.alias("gap"), F.unhex(F.sha2(rest, 256)).alias("rest"))
 
     over_a_character = F.transform(
         F.sequence(F.lit(1), length), lambda gap: pattern(gap, F.overlay(text, F.lit(""), gap, 1))

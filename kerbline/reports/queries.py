@@ -19,7 +19,8 @@ from kerbline.reports import (
     vehicles,
 )
 from kerbline.sinks.files import write_parquet
-from kerbline.sources.tables import all_collisions, identified_collisions
+from kerbline.reports.street_matching import match_notes
+from kerbline.sources.tables import all_collisions, identified_collisions, read_table
 from kerbline.workspace import new_folder
 
 
@@ -168,6 +169,12 @@ def street_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return street_names.resolve_street_names(identified_collisions(spark, data_dir))
 
 
+def scene_note_streets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The street of the export that each name typed into a scene note means."""
+    notes = read_table(spark, data_dir, "scene_notes")
+    return match_notes(notes, identified_collisions(spark, data_dir))
+
+
 def approx_heavy_streets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streets that hold a notable share of each year's collisions, estimated."""
     return estimates.heavy_streets(identified_collisions(spark, data_dir))

@@ -2,15 +2,19 @@
 
 Three steps run over the distinct spellings, each more cautious than the one before:
 
-1. *Standardise* by rule: tidy the text, drop an address's house number, spell out the street type.
+1. *Standardise* by rule: tidy the text, drop full stops, ordinal endings and an address's house
+   number, and spell out the direction and the street type.
 2. *Complete* a name that has no street type if it is the start of a single name that has one.
-3. *Correct* a name that is one edit from a far commoner one, is reported in the same places and
-   is never named as crossing it. Many real streets are one letter apart, so similar spelling alone
-   is not enough.
+3. *Correct* a name that is one edit from another.
 
-Text that no step recognises, such as a remark, stays a name of its own.
+Many real streets are one letter or one word apart, so similar spelling alone is not enough. The
+other name must also be commoner, be reported in the same places and never be named as crossing it.
+
+Text that no step recognises stays a name of its own. So does a remark, known by its punctuation.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,11 +56,12 @@ STREET_TYPES = {
 _WHOLE_WORDS = frozenset({"CAUSE", "EXPRESS", "HIGH", "PARK", "SKY", "TURN"})
 
 _HOUSE_NUMBER = r"^[0-9]+(?:-[0-9]+)?[A-Z]? "
-# Longer text is a remark and not a name.
-_LONGEST_NAME = 60
-# What a correction takes: the name's length, how much commoner the other is, and the map's grain.
-_SHORTEST_TO_CORRECT = 8
-_TIMES_COMMONER = 5
+_DIRECTIONS = {"N": "NORTH", "E": "EAST", "S": "SOUTH", "W": "WEST"}
+_ORDINAL_ENDING = r"(?<=[0-9])(?:ST|ND|RD|TH)(?= )"
+_REMARK_SIGN = r'[,;:!?"\\№\n]'
+# How much commoner the name meant has to be, and the grain of the map on which places are compared.
+_TIMES_COMMONER_TO_COMPLETE = 2
+_TIMES_COMMONER_TO_CORRECT = 5
 _CELLS_PER_DEGREE = 200
 
 
@@ -67,14 +72,8 @@ def resolve_street_names(collisions: DataFrame) -> DataFrame:
     or ``corrected``. ``mentions`` counts the text, and ``street_mentions`` all texts of its street,
     which makes for a complete ranking.
     """
-    placed = collisions.withColumns(grid_cell(_CELLS_PER_DEGREE))
-    mentions = placed.unpivot(list(CELL), list(STREETS), "field", "written")
-    named = mentions.where(F.trim("written") != "")
-    sightings = checkpointed(
-        count_by(named, "field", "written", *CELL, name="mentions").withColumn(
-            "name", standard_name("written", is_address=F.col("field") == "off_street_name")
-        )
-    )
+    counts = count_by(street_mentions(collisions), "field", "written", *CELL, name="mentions")
+    sightings = checkpointed(with_standard_name(counts))
     streets = checkpointed(_match_names(sightings, _crossings(collisions)))
     totals = streets.groupBy("street").agg(F.sum("mentions").alias("street_mentions"))
     resolved = lookup_join(streets.drop("mentions"), totals, ["street"])
@@ -90,6 +89,19 @@ def resolve_street_names(collisions: DataFrame) -> DataFrame:
     )
 
 
+def with_street(rows: DataFrame, evidence: DataFrame) -> DataFrame:
+    """Add the ``street`` that the on-street means, or else the address; null if neither names one.
+
+    Names are resolved among the collisions in ``evidence``, which must include all of ``rows``.
+    """
+    names = checkpointed(resolve_street_names(evidence).where(~_is_remark("written")))
+    fields, found = ("on_street_name", "off_street_name"), rows
+    for field in fields:
+        streets = names.where(F.col("field") == field).select("written", "street")
+        found = lookup_join(found, streets.toDF(field, f"_{field}"), [field], "left")
+    return found.select(*rows.columns, F.coalesce(*(f"_{name}" for name in fields)).alias("street"))
+
+
 def resolved_street_ranking(collisions: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` streets with the most collisions, once their spellings and addresses are merged.
 
@@ -108,17 +120,40 @@ def resolved_street_ranking(collisions: DataFrame, k: int = 100) -> DataFrame:
     return top_k(totals, "collisions", ["street"], k)
 
 
+def street_mentions(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """A row for each street ``field`` that is not blank, with the text ``written`` and map cell."""
+    placed = rows.withColumns(grid_cell(_CELLS_PER_DEGREE))
+    mentions = placed.unpivot([*keep, *CELL], list(STREETS), "field", "written")
+    return mentions.where(F.trim("written") != "")
+
+
+def with_standard_name(mentions: DataFrame) -> DataFrame:
+    """Add the standard ``name`` of what is ``written`` in each ``field``."""
+    is_address = F.col("field") == "off_street_name"
+    return mentions.withColumn("name", standard_name("written", is_address))
+
+
+def is_whole_name(name: str) -> Column:
+    """Whether a standard name ends in a street type and is no remark."""
+    return _has_street_type(name) & ~_is_remark(name)
+
+
 def standard_name(written: Column | str, is_address: Column) -> Column:
-    """The tidied name with its street type in full, and without an address's house number.
+    """The tidied name with direction and street type in full, and without a house number.
 
-    A number that only a street type follows is the street's own, as in ``3 AVENUE``.
+    A number or letter that only a street type follows is the street's own, as in ``3 AVENUE`` and
+    ``E STREET``.
     """
     spellings = _type_spellings()
     full_types = F.str_to_map(F.lit(",".join(map(":".join, spellings.items()))))
-    house_number = rf"{_HOUSE_NUMBER}(?!(?:{'|'.join(spellings)})\z)"
+    not_only_a_type = rf"(?!(?:{'|'.join(spellings)})\z)"
 
     def without_number(text: Column) -> Column:
-        return F.when(is_address, F.regexp_replace(text, house_number, "")).otherwise(text)
+        street = F.regexp_replace(text, _HOUSE_NUMBER + not_only_a_type, "")
+        name = F.regexp_replace(F.when(is_address, street).otherwise(text), _ORDINAL_ENDING, "")
+        for letter, direction in _DIRECTIONS.items():
+            name = F.regexp_replace(name, f"^{letter} {not_only_a_type}", f"{direction} ")
+        return name
 
     def with_full_type(text: Column) -> Column:
         last_word = F.substring_index(text, " ", -1)
@@ -126,7 +161,8 @@ def standard_name(written: Column | str, is_address: Column) -> Column:
         spelt_out = F.when(stem != "", F.concat(stem, F.try_element_at(full_types, last_word)))
         return F.coalesce(spelt_out, text)
 
-    return F.transform(F.transform(F.array(tidy(written)), without_number), with_full_type)[0]
+    tidied = tidy(F.regexp_replace(written, r"(?<=\p{L})\.", " "))
+    return F.transform(F.transform(F.array(tidied), without_number), with_full_type)[0]
 
 
 def _type_spellings() -> dict[str, str]:
@@ -142,66 +178,79 @@ def _type_spellings() -> dict[str, str]:
 def _match_names(sightings: DataFrame, crossings: DataFrame) -> DataFrame:
     """Each standard ``name`` with its ``street``, and its ``completed`` and ``corrected`` forms."""
     names = checkpointed(sightings.groupBy("name").agg(*sums("mentions")))
-    lookalikes = _misspellings(names, sightings)
-    misspelt = checkpointed(lookalikes.join(crossings, ["name", "meant"], "left_anti"))
+    places = checkpointed(require_present(sightings, *CELL).select("name", *CELL).distinct())
+    crossings = checkpointed(crossings.distinct())
+
+    def confirmed(candidates: DataFrame, enough_places: Column) -> DataFrame:
+        compared = _compare_places(checkpointed(candidates), places).where(enough_places)
+        return compared.select("name", "meant").join(crossings, ["name", "meant"], "left_anti")
+
+    # A cut-off name is rarely a street of its own, so it is enough that no places contradict.
+    cells, shared = F.col("cells"), F.col("shared")
+    completions = confirmed(_completions(names), 2 * shared >= cells)
+    misspelt = checkpointed(confirmed(_lookalikes(names), (shared == cells) & (cells > 0)))
     # No name is corrected to one that is a misspelling itself.
     corrections = misspelt.join(misspelt.select(F.col("name").alias("meant")), "meant", "left_anti")
     return (
-        names.join(_completions(names), "name", "left")
+        names.join(completions.toDF("name", "completed"), "name", "left")
         .withColumn("whole", F.coalesce("completed", "name"))
         .join(corrections.select("name", "meant").toDF("whole", "corrected"), "whole", "left")
         .withColumn("street", F.coalesce("corrected", "whole"))
     )
 
 
+def _is_remark(text: str) -> Column:
+    return F.col(text).rlike(_REMARK_SIGN)
+
+
 def _has_street_type(name: str) -> Column:
-    ends_in_type = F.substring_index(name, " ", -1).isin(*STREET_TYPES)
-    return ends_in_type & (F.length(name) <= _LONGEST_NAME)
+    return F.substring_index(name, " ", -1).isin(*STREET_TYPES)
 
 
 def _completions(names: DataFrame) -> DataFrame:
-    """Names without a type that are half or more of exactly one typed name, ``completed``."""
+    """Each ``name`` without a type that is half or more of just one typed name, ``meant``."""
     length = F.length("name")
-    cuts = F.sequence(F.ceil(length / 2).cast("int"), length - 1)
-    starts = names.where(_has_street_type("name")).select(
-        F.explode(F.transform(cuts, lambda cut: F.left("name", cut))).alias("start"), "name"
-    )
-    unambiguous = (
-        starts.groupBy("start")
-        .agg(F.when(F.count("*") == 1, F.min("name")).alias("completed"))
-        .toDF("name", "completed")
+    cut = F.explode(F.sequence(F.ceil(length / 2).cast("int"), length - 1))
+    whole = (
+        names.where(is_whole_name("name"))
+        .withColumn("cut", cut)
+        .groupBy(F.left("name", "cut").alias("start"))
+        .agg(F.when(F.count("*") == 1, F.min(F.struct("name", "mentions"))).alias("whole"))
+        .withColumnRenamed("start", "name")
     )
-    return unambiguous.where(~_has_street_type("name"))
-
+    is_commoner = F.col("whole.mentions") >= _TIMES_COMMONER_TO_COMPLETE * F.col("mentions")
+    cut_off = names.where(~_has_street_type("name")).join(whole, "name").where(is_commoner)
+    return cut_off.select("name", F.col("whole.name").alias("meant"))
 
-def _misspellings(names: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Each misspelt ``name`` with the name ``meant``.
 
-    The candidate is the commonest name one edit away with the same digits. It is accepted if it has
-    been reported in every map cell in which the rare name has, and in at least one.
-    """
-    name, length = F.col("name"), F.length("name")
-    patterns = names.where(length.between(_SHORTEST_TO_CORRECT, _LONGEST_NAME)).select(
+def _lookalikes(names: DataFrame) -> DataFrame:
+    """Each ``name`` with the commonest one ``meant`` that is one edit away with the same digits."""
+    name = F.col("name")
+    patterns = names.where(~_is_remark("name")).select(
         "name", "mentions", F.inline(one_edit_patterns(name))
     )
     # The names of one pattern differ in a single character, so the alphabet bounds their number.
-    alike = Window.partitionBy("gap", "rest", F.regexp_replace(name, "[^0-9]+", ""))
-    candidates = (
+    # A lone letter tells streets apart just as a number does: AVENUE A is not AVENUE B.
+    marks = F.regexp_replace(name, r"(?<![^ ])(\p{L})(?![^ ])|[^0-9]", "$1")
+    alike = Window.partitionBy("gap", "rest", marks)
+    return (
         patterns.withColumn("best", F.max(F.struct("mentions", "name")).over(alike))
-        .where(F.col("best.mentions") >= _TIMES_COMMONER * F.col("mentions"))
+        .where(F.col("best.mentions") >= _TIMES_COMMONER_TO_CORRECT * F.col("mentions"))
         .groupBy("name")
         .agg(F.max("best")["name"].alias("meant"))
     )
-    places = sightings.where(F.isnotnull("cell_y")).select("name", *CELL).distinct()
-    shared = places.toDF("meant", *CELL).withColumn("shared", F.lit(True))
-    return (
+
+
+def _compare_places(candidates: DataFrame, places: DataFrame) -> DataFrame:
+    """For each pair, the name's map ``cells``, and how many are ``shared`` by the one meant."""
+    theirs = places.toDF("meant", *CELL).withColumn("shared", F.lit(True))
+    counts = (
         lookup_join(places, candidates, ["name"])
-        .join(shared, ["meant", *CELL], "left")
-        .groupBy("name", "meant")
-        .agg((F.count("shared") == F.count("*")).alias("same_places"))
-        .where("same_places")
-        .select("name", "meant")
+        .join(theirs, ["meant", *CELL], "left")
+        .groupBy("name")
+        .agg(F.count("*").alias("cells"), F.count("shared").alias("shared"))
     )
+    return candidates.join(counts, "name", "left").fillna(0)
 
 
 def _crossings(collisions: DataFrame) -> DataFrame:

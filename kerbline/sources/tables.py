@@ -15,6 +15,7 @@ SCHEMAS = {
     "export_lines": schema.EXPORT_LINES,
     "feed_pages": schema.FEED_PAGES,
     "load_state": schema.LOAD_STATE,
+    "scene_notes": schema.SCENE_NOTES,
 }
 
 

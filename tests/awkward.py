@@ -56,6 +56,7 @@ POINTS = [
     (89.9996, 120.0),
 ]
 BAD_BODIES = [None, "", "{}", "[1]", "[null]", "[] x", "[{}", "[{'a': 1}]", "[[]]", "<html>"]
+BAD_BODIES += ['[{"collision_id":"1"}],null]', "[],[]]"]
 
 
 class Maker:
@@ -179,6 +180,9 @@ class Maker:
         for version_id, body in enumerate(bodies, 10):
             yield {"version_id": version_id, "saved_at": moment("2023-06-01"), "body": body}
 
+    def scene_notes(self):
+        return [{"note_id": n, **row} for n, row in enumerate(self.crash_export())]
+
 
 def write_awkward_tables(folder, seed=0):
     maker = Maker(seed)

@@ -4,13 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbline.reports import street_names
-from kerbline.schema import STREETS
-from kerbline.sources.tables import identified_collisions
-from tests.helpers import collisions, values
+from kerbline.reports.street_matching import match_notes
+from kerbline.schema import SCENE_NOTES, STREETS
+from kerbline.sources.tables import identified_collisions, read_table
+from tests.helpers import collisions, frame, values
 
 HERE = {"latitude": 33.2501, "longitude": -41.5001}
 ELSEWHERE = {"latitude": 33.3001, "longitude": -41.6001}
 COMMON = ["MARROWBY AVENUE", "GREAT TOLLEN PARKWAY", "WEST 42 STREET", "OAKEN ROAD", "OAKEN LANE"]
+LONG = "ADMIRAL HORATIA WINTERBOURNE OF THE NORTHERN ISLANDS MEMORIAL BOULEVARD"
+COMMON += [LONG, "ELM WAY", "AVENUE A", "E STREET"]
 # Field, text and place of each variant, with the street and method that it should get.
 VARIANTS = [
     ("on", " marrowby  avenue ", HERE, "MARROWBY AVENUE", "standardised"),
@@ -23,6 +26,14 @@ VARIANTS = [
     ("on", "GREAT TOLL", {}, "GREAT TOLLEN PARKWAY", "completed"),
     ("on", "HARROWBY AVENUE", ELSEWHERE, "HARROWBY AVENUE", "unchanged"),
     ("on", "WEST 43 STREET", HERE, "WEST 43 STREET", "unchanged"),
+    *(
+        ("cross", text, {}, "WEST 42 STREET", "standardised")
+        for text in ("W 42 ST", "WEST 42 ST.", "WEST 42ND STREET", "w. 42nd st")
+    ),
+    ("on", LONG.replace("HORATIA", "HORACIA"), HERE, LONG, "corrected"),
+    ("on", "ELN WAY", HERE, "ELM WAY", "corrected"),
+    ("on", "AVENUE B", HERE, "AVENUE B", "unchanged"),
+    ("on", "MARROWBY", ELSEWHERE, "MARROWBY", "unchanged"),
     ("on", "OAKEN", HERE, "OAKEN", "unchanged"),
     ("off", "3 AVE", {}, "3 AVENUE", "standardised"),
     ("off", "120 3 AVENUE", {}, "3 AVENUE", "standardised"),
@@ -49,6 +60,29 @@ def test_street_that_crosses_its_lookalike_is_not_a_misspelling(spark):
     assert set(values(street_names.resolve_street_names(rows), "method")) == {"unchanged"}
 
 
+@pytest.mark.parametrize(("alone", "longer", "crossing"), [(50, 1, 0), (1, 50, 1)])
+def test_street_without_a_type_is_not_completed_to_another(spark, alone, longer, crossing):
+    street, terrace = ({STREETS[0]: name, **HERE} for name in ("BROADWAY", "BROADWAY TERRACE"))
+    corner = {**terrace, "cross_street_name": "BROADWAY"}
+    rows = collisions(spark, *[street] * alone, *[terrace] * longer, *[corner] * crossing)
+    assert set(values(street_names.resolve_street_names(rows), "method")) == {"unchanged"}
+
+
+def test_planted_cut_off_names_are_mostly_completed_and_seldom_wrongly(spark, data_root):
+    clean = identified_collisions(spark, str(data_root / "sf0.01"))
+    # One row in twenty is added again with its street deliberately cut off before the type.
+    without_type = F.regexp_replace(F.trim(STREETS[0]), " [^ ]+$", "")
+    sample = clean.sample(0.05, seed=1)
+    cut = sample.withColumns({"meant": F.col(STREETS[0]), STREETS[0]: without_type})
+    resolved = street_names.resolve_street_names(clean.union(cut.drop("meant")))
+    street_of = dict(values(resolved.where(F.col("field") == STREETS[0]), "written", "street"))
+    planted = values(cut.where(F.isnotnull("meant")), STREETS[0], "meant")
+    missed = [street_of[text] for text, meant in planted if street_of[text] != street_of[meant]]
+    merged = [street for street in missed if street.split()[-1] in street_names.STREET_TYPES]
+    assert len(missed) / len(planted) < 0.25
+    assert len(merged) / len(planted) < 0.005
+
+
 def test_ranking_counts_spellings_and_addresses_together(reports):
     top = street_names.resolved_street_ranking(reports, k=2)
     assert values(top, "rank", "street", "collisions", "spellings") == [
@@ -78,3 +112,31 @@ def test_most_planted_typing_errors_are_undone_and_no_streets_are_merged(spark,
     undone = sum(street_of[written] == street_of[meant] for written, meant in planted)
     assert undone / len(planted) > 0.8
     assert all("#" in name for name in values(resolved.where("method = 'corrected'"), "written"))
+
+
+def test_note_is_matched_by_spelling_and_then_by_place(spark):
+    streets = {"MARROWBY AVENUE": HERE, "HARROWBY AVENUE": ELSEWHERE, "PEÑA LANE": HERE}
+    known = collisions(spark, *({STREETS[0]: name, **place} for name, place in streets.items()))
+    cases = [
+        ("pena ln.", {}, "PEÑA LANE", "exact"),
+        ("MRAROWBY AVENU3", {}, "MARROWBY AVENUE", "corrected"),
+        ("ARROWBY AVE", HERE, "MARROWBY AVENUE", "corrected"),
+        ("ARROWBY AVE", ELSEWHERE, "HARROWBY AVENUE", "corrected"),
+        ("Harrowby Avenue", HERE, "HARROWBY AVENUE", "exact"),
+        ("HARROWB", {}, "HARROWBY AVENUE", "completed"),
+        ("by the gate; " * 300, HERE, None, None),
+    ]
+    rows = ({"note_id": n, STREETS[0]: case[0], **case[1]} for n, case in enumerate(cases))
+    found = match_notes(frame(spark, rows, SCENE_NOTES), known)
+    expected = [(n, *case[2:]) for n, case in enumerate(cases)]
+    assert values(found, "note_id", "street", "method") == expected
+
+
+def test_notes_are_matched_to_the_street_of_their_collision(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    notes, known = read_table(spark, folder, "scene_notes"), identified_collisions(spark, folder)
+    names = (street_names.standard_name(field, F.lit(field == STREETS[2])) for field in STREETS)
+    reported = known.select("collision_id", F.array_compact(F.array(*names)).alias("streets"))
+    found = match_notes(notes.drop("collision_id"), known).join(notes, "note_id")
+    pairs = values(found.join(reported, "collision_id"), "street", "streets")
+    assert sum(street in streets for street, streets in pairs) / len(pairs) > 0.97
