@@ -4,14 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions import labels
-from kerbline.functions.geo import CELL, grid_cell, is_valid_point
+from kerbline.functions.aggregates import or_zero
+from kerbline.functions.geo import CELL
 from kerbline.functions.parsing import parse_count, parse_export_date
 from kerbline.functions.text import tidy
 from kerbline.operators.columns import cast_columns
-from kerbline.operators.filters import identified
+from kerbline.operators.filters import identified, require_present
 from kerbline.operators.ranking import commonest, count_by
 from kerbline.operators.skew import lookup_join
-from kerbline.schema import COUNTS, EXPORT_FIELDS, POINT
+from kerbline.schema import CORNER, COUNTS, EXPORT_FIELDS, POINT
 from kerbline.workspace import checkpointed
 
 # Line breaks occur in the address, so a record's second line starts with the rest of that field.
@@ -41,36 +42,46 @@ def recover_broken_records(export: DataFrame) -> DataFrame:
     return identified(typed).select("collision_id", *typed.drop("collision_id").columns)
 
 
-def repair_coordinates(collisions: DataFrame, times_busier: int = 10) -> DataFrame:
-    """Each collision's best known point, so that maps can show those that lack a usable one.
+def repair_coordinates(collisions: DataFrame) -> DataFrame:
+    """Each collision's id, its point from ``with_repaired_points`` and the ``basis`` of that."""
+    repaired = with_repaired_points(collisions.select("collision_id", *POINT, *CORNER))
+    return repaired.select("collision_id", *POINT, F.col("point_basis").alias("basis"))
 
-    The ``basis`` is ``swapped`` if exchanging the coordinates moves the point to a square degree
-    that is ``times_busier``, and ``reported`` for other valid points. Failing that, it is
-    ``corner`` for the commonest reported point of the same two streets, or else ``none``.
+
+def with_repaired_points(collisions: DataFrame, times_busier: int = 10) -> DataFrame:
+    """Give each collision its best known point, so that maps can show those without a usable one.
+
+    A zero is a missing coordinate. ``point_basis`` is ``swapped`` if exchanging the two moves the
+    point to a square degree that is ``times_busier``, or from beyond a pole to any occupied one. It
+    is ``reported`` for other points on the globe. Failing that, it is ``corner`` for the commonest
+    reported point of the same two streets, or else ``none``.
     """
-    on, cross = tidy("on_street_name"), tidy("cross_street_name")
-    placed = collisions.withColumns(grid_cell(1)).select(
-        "collision_id",
-        *CELL,
-        F.when(is_valid_point(), F.struct(*POINT)).alias("point"),
-        F.when((on != "") & (cross != ""), F.sort_array(F.array(on, cross))).alias("corner"),
+    latitude, longitude = map(F.abs, POINT)
+    is_pair = (latitude > 0) & (latitude <= 180) & (longitude > 0) & (longitude <= 180)
+    on_globe = is_pair & (latitude <= 90)
+    on, cross = map(tidy, CORNER)
+    placed = collisions.withColumns(
+        {
+            **{cell: F.floor(F.when(is_pair, F.col(name))) for cell, name in zip(CELL, POINT)},
+            "corner": F.when((on != "") & (cross != ""), F.sort_array(F.array(on, cross))),
+        }
     )
-    squares = checkpointed(count_by(placed, *CELL))
-    mirrored = squares.toDF(*reversed(CELL), "opposite").join(squares, list(CELL))
-    wrong_side = mirrored.where(F.col("opposite") >= times_busier * F.col("collisions"))
+    squares = checkpointed(count_by(placed.where(on_globe), *CELL))
+    mirrored = squares.toDF(*reversed(CELL), "opposite").join(squares, list(CELL), "left")
+    wrong_side = mirrored.where(F.col("opposite") >= times_busier * or_zero("collisions"))
     checked = lookup_join(placed, wrong_side.drop("collisions"), CELL, "left")
 
-    is_swapped = F.isnotnull("opposite")
-    reported = checked.where(F.isnotnull("point") & ~is_swapped & F.isnotnull("corner"))
+    is_swapped = F.isnotnull("opposite") & (longitude <= 90)
+    point = F.when(on_globe & ~is_swapped, F.struct(*POINT))
+    reported = require_present(checked.withColumn("point", point), "point", "corner")
     corners = commonest(reported, ["corner"], "point").select("corner", "winner")
-    swapped = F.struct(*(F.col("point")[old].alias(new) for old, new in zip(POINT[::-1], POINT)))
-    options = {"swapped": F.when(is_swapped, swapped), "reported": "point", "corner": "winner"}
-    bases = (F.when(F.isnotnull(point), basis) for basis, point in options.items())
-    return (
-        lookup_join(checked, corners, ["corner"], "left")
-        .withColumn("best", F.coalesce(*options.values()))
-        .select("collision_id", "best.*", F.coalesce(*bases, F.lit("none")).alias("basis"))
-    )
+    swapped = F.struct(*(F.col(old).alias(new) for old, new in zip(POINT[::-1], POINT)))
+    options = {"swapped": F.when(is_swapped, swapped), "reported": point, "corner": "winner"}
+    best = F.coalesce(*options.values())
+    bases = (F.when(F.isnotnull(option), basis) for basis, option in options.items())
+    repairs = {"point_basis": F.coalesce(*bases, F.lit("none")), **{n: best[n] for n in POINT}}
+    repaired = lookup_join(checked, corners, ["corner"], "left").withColumns(repairs)
+    return repaired.select(*collisions.columns, "point_basis")
 
 
 def borough_mismatches(
@@ -79,14 +90,17 @@ def borough_mismatches(
     """Collisions whose borough contradicts the one that nearly all of their postal area names.
 
     Only five-digit areas in which at least ``min_votes`` collisions name a borough are checked.
+    Boroughs are compared tidied, so case and padding contradict nothing.
     """
-    named = collisions.where(labels.is_postal_area() & labels.is_reported_borough())
-    areas = commonest(named, ["zip_code"], "borough").where(
+    placeholders = ("", labels.MISPLACED_BOROUGH, labels.UNKNOWN_BOROUGH.upper())
+    named = collisions.select("collision_id", "zip_code", "borough", tidy("borough").alias("name"))
+    named = named.where(labels.is_postal_area() & ~F.col("name").isin(*placeholders))
+    areas = commonest(named, ["zip_code"], "name").where(
         (F.col("votes") >= min_votes) & (F.col("share") >= min_share)
     )
     return (
-        lookup_join(named.select("collision_id", "zip_code", "borough"), areas, ["zip_code"])
-        .where(F.col("borough") != F.col("winner"))
+        lookup_join(named, areas, ["zip_code"])
+        .where(F.col("name") != F.col("winner"))
         .withColumnsRenamed({"winner": "expected_borough", "share": "vote_share"})
         .select("collision_id", "zip_code", "borough", "expected_borough", "vote_share")
     )

@@ -3,12 +3,14 @@
 WITH squares AS (
     SELECT floor(latitude) AS y, floor(longitude) AS x, count(*) AS n
     FROM identified_export
-    WHERE valid_point
+    WHERE valid_point AND latitude <> 0 AND longitude <> 0
     GROUP BY ALL
 ), checked AS (
     SELECT collision_id, latitude, longitude,
            CASE WHEN tidy_on <> '' AND tidy_cross <> '' THEN list_sort([tidy_on, tidy_cross]) END AS corner,
-           CASE WHEN valid_point AND opposite.n >= 10 * own.n THEN 'swapped'
+           CASE WHEN latitude = 0 OR longitude = 0 THEN NULL
+                WHEN abs(longitude) <= 90 AND abs(latitude) <= 180
+                     AND opposite.n >= 10 * coalesce(own.n, 0) THEN 'swapped'
                 WHEN valid_point THEN 'reported' END AS own_basis
     FROM identified_export
     LEFT JOIN squares AS own ON own.y = floor(latitude) AND own.x = floor(longitude)

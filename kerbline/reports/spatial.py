@@ -37,21 +37,28 @@ def grid_density(collisions: DataFrame, cells_per_degree: int = 200) -> DataFram
 
 
 def borough_backfill(collisions: DataFrame, cells_per_degree: int = 200) -> DataFrame:
-    """Each collision's borough: as ``reported``, ``inferred`` from its map cell, or ``none``.
+    """Each collision's id, its borough from ``with_filled_boroughs``, and the grounds for that."""
+    narrow = collisions.select("collision_id", "borough", *POINT)
+    filled = with_filled_boroughs(narrow, cells_per_degree)
+    basis = F.col("borough_basis").alias("basis")
+    return filled.select("collision_id", "borough", basis, "vote_share")
 
-    The collisions of a cell that name a borough vote. ``vote_share`` is the winner's part.
+
+def with_filled_boroughs(collisions: DataFrame, cells_per_degree: int = 200) -> DataFrame:
+    """Fill in boroughs. ``borough_basis`` is ``reported``, ``inferred`` from the cell, or ``none``.
+
+    The collisions of a map cell that name a borough vote. ``vote_share`` is the winner's part.
     """
     placed = collisions.withColumns(grid_cell(cells_per_degree))
-    placed = placed.select("collision_id", "borough", *CELL)
     reported = labels.is_reported_borough()
     winners = commonest(placed.where(reported), CELL, "borough")
     basis = F.when(reported, "reported").when(F.isnotnull("winner"), "inferred").otherwise("none")
     borough = F.when(reported, F.col("borough")).otherwise(F.col("winner"))
-    return lookup_join(placed, winners, CELL, "left").select(
-        "collision_id",
-        F.coalesce(borough, F.lit(labels.UNKNOWN_BOROUGH)).alias("borough"),
-        basis.alias("basis"),
-        F.when(basis == "inferred", F.col("share")).alias("vote_share"),
+    added = {"borough_basis": basis, "vote_share": F.when(basis == "inferred", F.col("share"))}
+    return (
+        lookup_join(placed, winners, CELL, "left")
+        .withColumns({"borough": F.coalesce(borough, F.lit(labels.UNKNOWN_BOROUGH)), **added})
+        .select(*collisions.columns, *added)
     )
 
 
