@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.text import fingerprint
 from kerbline.operators.ranking import count_by
-from kerbline.operators.skew import task_count
+from kerbline.operators.skew import lookup_join, task_count
 
 _COPIES_PER_CHUNK = 5_000
 
@@ -35,11 +35,14 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str] = ("collision_id",)) ->
     """
     # Adding zero makes -0.0 and 0.0 the same value, as they are to ``distinct_rows``.
     content = [F.col(name) + 0.0 if kind == "double" else name for name, kind in rows.dtypes]
+    key = F.struct(*keys).alias("_key")
+    repeated = count_by(rows, *keys, name="copies").where(F.col("copies") > 1).select(key)
+    # Most keys are unique, and their rows need no fingerprint.
+    suspects = lookup_join(rows.select("*", key), repeated, ["_key"], "left_semi")
     return (
-        count_by(rows, *keys, fingerprint(content), name="copies")
+        count_by(suspects, *keys, fingerprint(content), name="copies")
         .groupBy(*keys)
         .agg(F.sum("copies").alias("occurrences"), F.count("*").alias("versions"))
-        .where(F.col("occurrences") > 1)
     )
 
 

@@ -27,6 +27,14 @@ ANALYSES = {
     "speeding_fatalities": (factors.speeding_fatalities, "accidents"),
     "factor_rankings": (factors.factor_rankings, "mentions"),
 }
+_NOT_ANALYSED = (
+    "crash_date",
+    "crash_time",
+    "crash_timestamp",
+    "zip_code",
+    "location",
+    "off_street_name",
+)
 
 
 def clean_and_publish(records: DataFrame, table: str, output: str) -> DataFrame:
@@ -63,7 +71,7 @@ def run_analyses(records: DataFrame, output: str) -> DataFrame:
     The CSV is parsed once, and each analysis then reads only its own columns. The summary that is
     returned gives each stored ``analysis`` with its ``result_rows`` and ``total``.
     """
-    collisions = staged(type_export(records.select(*EXPORT_FIELDS)))
+    collisions = staged(type_export(records.select(*EXPORT_FIELDS)).drop(*_NOT_ANALYSED))
     results = {name: analyse(collisions) for name, (analyse, _) in ANALYSES.items()}
     stored = _store_all(results, output)
     return union_batches(

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from kerbline.functions import labels
 from kerbline.functions.aggregates import or_zero
-from kerbline.operators.columns import melt_slots, union_batches
-from kerbline.operators.filters import exclude_values, identified
+from kerbline.operators.columns import melt_slots
+from kerbline.operators.filters import exclude_values
 from kerbline.operators.ranking import count_by, top_k, top_k_per_group
 from kerbline.schema import FACTOR_SLOTS, PERSONS_KILLED
 from kerbline.workspace import checkpointed
@@ -27,13 +27,20 @@ def _most_mentioned(collisions: DataFrame, placeholders: list[str], k: int) -> D
     return top_k(count_by(mentions, "factor", name="mentions"), "mentions", ["factor"], k)
 
 
-def factor_rankings(collisions: DataFrame) -> DataFrame:
+def factor_rankings(collisions: DataFrame, raw_k: int = 5, cleaned_k: int = 10) -> DataFrame:
     """``top_factors`` of all rows (``raw``) and ``factor_frequency`` of those with an id."""
-    rankings = {"raw": top_factors(collisions), "cleaned": factor_frequency(identified(collisions))}
-    return union_batches(
-        rows.select(F.lit(ranking).alias("ranking"), "rank", "factor", "mentions")
-        for ranking, rows in rankings.items()
+    slots = melt_slots(collisions, keep=["collision_id"], factor=FACTOR_SLOTS)
+    not_empty = F.col("factor") != ""
+    counts = (
+        exclude_values(slots, "factor", [labels.UNSPECIFIED_FACTOR])
+        .groupBy("factor")
+        .agg(F.count_if(not_empty).alias("raw"), F.count("collision_id").alias("cleaned"))
+        .unpivot("factor", ["raw", "cleaned"], "ranking", "mentions")
+        .where(F.col("mentions") > 0)
     )
+    ranks = top_k_per_group(counts, ["ranking"], "mentions", ["factor"], max(raw_k, cleaned_k))
+    k = F.when(F.col("ranking") == "raw", raw_k).otherwise(cleaned_k)
+    return ranks.where(F.col("rank") <= k).select("ranking", "rank", "factor", "mentions")
 
 
 def factor_impact(collisions: DataFrame, factor: str) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.aggregates import TOTALS, casualty_totals, sums
-from kerbline.functions.labels import any_positive
+from kerbline.functions.geo import is_located
+from kerbline.functions.labels import MISPLACED_BOROUGH, any_positive
 from kerbline.functions.text import tidy
 from kerbline.operators.columns import computed_once, union_batches
 from kerbline.operators.filters import dated, in_named_borough, located, require_present
@@ -18,10 +19,8 @@ _INTERSECTION = ("street_a", "street_b")
 
 def top_points(collisions: DataFrame, k: int = 10, drop_origin: bool = True) -> DataFrame:
     """The ``k`` points with the most collisions, by default without the placeholder (0, 0)."""
-    counts = count_by(require_present(collisions, *POINT), *POINT)
-    # With one row to spare for (0, 0), both variants have the same shuffle and Spark can share it.
-    leaders = counts.orderBy(F.desc("collisions"), *POINT).limit(k + 1)
-    return top_k(located(leaders) if drop_origin else leaders, "collisions", POINT, k)
+    placed = located(collisions) if drop_origin else require_present(collisions, *POINT)
+    return top_k(count_by(placed, *POINT), "collisions", POINT, k)
 
 
 def borough_counts(collisions: DataFrame, named_only: bool = True) -> DataFrame:
@@ -42,16 +41,34 @@ def top_streets(collisions: DataFrame, k: int = 10) -> DataFrame:
 
 
 def hotspot_report(collisions: DataFrame, k: int = 10) -> DataFrame:
-    """The rankings above as sections of one table. The ``_raw`` sections keep the placeholders."""
-    sections = {
-        "points_raw": top_points(collisions, k, drop_origin=False),
-        "points": top_points(collisions, k),
-        "boroughs_raw": borough_counts(collisions, named_only=False),
-        "boroughs": borough_counts(collisions),
-        "intersections": top_corners(collisions, k),
-        "streets": top_streets(collisions, k),
-    }
-    report = union_batches(rows.withColumn("section", F.lit(s)) for s, rows in sections.items())
+    """The rankings above as sections of one table. The ``_raw`` sections keep the placeholders.
+
+    Each two sections come from one count, so no column is read twice.
+    """
+    points = count_by(require_present(collisions, *POINT), *POINT)
+    # One row to spare, for (0, 0).
+    points = points.orderBy(F.desc("collisions"), *POINT).limit(k + 1)
+    points = _in_sections(points, points_raw=F.lit(True), points=is_located())
+
+    is_named = F.col("borough") != MISPLACED_BOROUGH
+    boroughs = count_by(collisions, "borough")
+    boroughs = _in_sections(boroughs, boroughs_raw=F.lit(True), boroughs=is_named)
+    by_count = Window.partitionBy("section").orderBy(F.desc("collisions"), "borough")
+
+    on, cross = CORNER
+    corners = count_by(require_present(collisions, on), on, cross)
+    streets = (
+        _in_sections(corners, intersections=F.isnotnull(cross), streets=F.lit(True))
+        .groupBy("section", on, F.when(F.col("section") != "streets", F.col(cross)).alias(cross))
+        .agg(*sums("collisions"))
+    )
+    report = union_batches(
+        [
+            top_k_per_group(points, ["section"], "collisions", POINT, k),
+            boroughs.withColumn("rank", F.row_number().over(by_count)),
+            top_k_per_group(streets, ["section"], "collisions", CORNER, k),
+        ]
+    )
     return report.select(
         "section",
         "rank",
@@ -62,6 +79,12 @@ def hotspot_report(collisions: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def _in_sections(counts: DataFrame, **conditions: Column) -> DataFrame:
+    """Each row once for every ``section`` whose condition it meets."""
+    sections = F.array(*(F.when(holds, name) for name, holds in conditions.items()))
+    return counts.withColumn("section", F.explode(F.array_compact(sections)))
+
+
 def intersection_ranking(collisions: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` worst intersections, whatever the case, padding and order of their two names.
 

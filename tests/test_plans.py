@@ -37,6 +37,7 @@ def test_row_by_row_work_does_not_shuffle(plan_of, name):
     [
         "cohort_casualties",
         "export_column_profile",
+        "factor_rankings",
         "grid_density",
         "outcome_counts",
         "surplus_duplicates",
@@ -48,6 +49,11 @@ def test_report_scans_its_table_once(plan_of, name):
     assert plan_of(name).count("FileScan") == 1
 
 
+def test_hotspot_report_reads_each_column_once(plan_of):
+    scans = re.findall(r"ReadSchema: struct<(.*)>", plan_of("hotspot_report"))
+    assert sorted(len(scan.split(",")) for scan in scans) == [1, 2, 2]
+
+
 def test_typing_does_not_widen_the_scan(plan_of):
     plan = plan_of("fatalities_by_borough")
     (read,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
