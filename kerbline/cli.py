@@ -4,6 +4,7 @@ A job that fails raises, so the process ends with a non-zero status that a sched
 """
 
 import argparse
+import datetime
 import inspect
 import json
 import logging
@@ -18,6 +19,9 @@ from kerbline.models import injury_risk
 from kerbline.models import queries as models
 from kerbline.plans import dashboard, export_jobs, incremental, paged_load, upsert, validated_load
 from kerbline.plans import queries as plans
+from kerbline.plans.export_ingest import ExportIngest
+from kerbline.plans.feed_landing import FeedLanding
+from kerbline.plans.master_table import publish_master
 from kerbline.quality import queries as quality
 from kerbline.reports import queries as reports
 from kerbline.schema import EXPORT_LINES, EXPORT_TABLE, FEED_PAGES, FEED_TABLE, WAREHOUSE
@@ -31,6 +35,7 @@ from kerbline.sources.feed_pages import read_records
 from kerbline.sources.paged_feed import HttpFeed, PagedFeed, fetch_feed
 from kerbline.streaming import alerts, bursts, loads, totals
 from kerbline.streaming import queries as streaming
+from kerbline.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +57,9 @@ STREAMS = {
     "escalations": alerts.CasualtyEscalations,
 }
 _LOCATIONS = {
-    "source": "the input: a file or folder, or for daily-load also the feed's http(s) address",
+    "source": "the input: a file or folder, or for a job that fetches the feed's http(s) address",
+    "landing": "folder of the raw deliveries fetched from the feed",
+    "lines": "folder for the numbered lines of the files",
     "staging": "folder that each run overwrites with its curated batch",
     "target": "the warehouse table's folder, or for daily-load also a JDBC URL",
     "state": "folder of the load state, which holds the mark",
@@ -78,13 +85,25 @@ def daily_load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def lookback_load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the collisions not stored yet, looking behind the mark for late ones."""
-    load = incremental.NewCollisionLoad(
-        warehouse_table(spark, args.target, traced=True),
-        ParquetTable(spark, args.rejects, FEED_TABLE),
-        LoadState(spark, args.state),
-        args.days,
-    )
-    load.run(_deliveries(spark, args))
+    _new_collision_load(spark, args).run(_deliveries(spark, args))
+
+
+def land_feed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fetch from the live feed, land the records as deliveries and load them with a look-back."""
+    landing = FeedLanding(args.landing, _new_collision_load(spark, args))
+    landing.run(PagedFeed(HttpFeed(args.source)), args.at)
+
+
+def ingest_export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the sound records of CSV export files to the warehouse, and quarantine the others."""
+    ExportIngest.into(spark, args.lines, args.target, args.rejects).run(args.source)
+
+
+def master(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish one repaired row per collision, from the Parquet export and the landed feed."""
+    export = spark.read.schema(EXPORT_TABLE).parquet(args.source)
+    feed = ParquetTable(spark, args.landing, FEED_TABLE).read()
+    publish_master(export, feed, args.table, args.output)
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -100,7 +119,7 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> None:
         warehouse_table(spark, args.target, traced=True),
         ParquetTable(spark, args.rejects, FEED_TABLE),
     )
-    log.info("Rewrote the years %s.", years)
+    log.info("Changed the years %s.", years)
 
 
 def load_pages(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -112,8 +131,8 @@ def load_pages(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def validate(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fill a table with the feed records that fit it, and quarantine the others."""
-    target = warehouse_table(spark, args.target)
+    """Append the feed records that fit the warehouse, and quarantine the others."""
+    target = warehouse_table(spark, args.target, traced=True)
     quarantined = validated_load.load_validated(_deliveries(spark, args), target, args.rejects)
     log.info("Quarantined %d records.", quarantined.count())
 
@@ -159,8 +178,19 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
     write_parquet(QUERIES[args.name](spark, args.source), args.output)
 
 
+def _new_collision_load(
+    spark: SparkSession, args: argparse.Namespace
+) -> incremental.NewCollisionLoad:
+    return incremental.NewCollisionLoad(
+        warehouse_table(spark, args.target, traced=True),
+        ParquetTable(spark, args.rejects, FEED_TABLE),
+        LoadState(spark, args.state),
+        args.days,
+    )
+
+
 def _deliveries(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return spark.read.schema(FEED_TABLE).parquet(args.source)
+    return spark.read.schema(FEED_TABLE).parquet(args.source).select(FEED_TABLE.names)
 
 
 def _warehouse_rows(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -179,9 +209,15 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.format == "parquet":
         return spark.read.schema(EXPORT_TABLE).parquet(args.source)
     if args.format == "csv":
-        return export_csv.read_export(spark, args.source, args.multiline)
-    lines = spark.read.schema(EXPORT_LINES).parquet(args.source)
-    return export_csv.repair_records(lines) if args.multiline else export_csv.scan_lines(lines)
+        lines = export_csv.read_lines(spark, args.source)
+    else:
+        lines = spark.read.schema(EXPORT_LINES).parquet(args.source)
+    if not args.multiline:
+        return export_csv.scan_lines(lines)
+    placed, folder = export_csv.place_lines(lines), args.rejects or new_folder(spark, "stray-lines")
+    if stray := write_parquet(export_csv.stray_lines(placed), folder).count():
+        log.warning("%d lines follow a stray quote and were not read. See %s.", stray, folder)
+    return export_csv.gather_records(placed)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -201,20 +237,29 @@ def build_parser() -> argparse.ArgumentParser:
         command = add(job, *locations)
         command.add_argument("--format", choices=("csv", "lines", "parquet"), default="csv")
         command.add_argument("--multiline", action="store_true", help="join quoted line breaks")
+        command.add_argument("--rejects", help="folder for the lines that --multiline cannot join")
         return command
 
     daily = add(daily_load, "staging", "target", "state")
     daily.add_argument("--format", choices=("parquet", "json"), default="parquet")
     daily.add_argument("--table", default="collisions", help="the table at a JDBC target")
     daily.add_argument("--jdbc-options", help="JSON file of JDBC options, such as credentials")
-    lookback = add(lookback_load, "target", "state", "rejects")
-    lookback.add_argument("--days", type=int, default=30, help="how far to look back")
+    landing = add(land_feed, "landing", "target", "state", "rejects")
+    landing.add_argument(
+        "--at",
+        type=datetime.datetime.fromisoformat,
+        default=datetime.date.today().isoformat(),
+        help="the time that names the run, by default last midnight; repeat it to restart the run",
+    )
+    for command in (landing, add(lookback_load, "target", "state", "rejects")):
+        command.add_argument("--days", type=int, default=30, help="how far to look back")
+    add(ingest_export, "lines", "target", "rejects")
     add_with_export(backfill, "target", "state")
     add(merge, "target", "rejects")
     add(load_pages, "target", "ledger")
     add(validate, "target", "rejects")
-    cleaning = add_with_export(clean_export, "output")
-    cleaning.add_argument("--table", required=True, help="the catalog table, as database.table")
+    for command in (add_with_export(clean_export, "output"), add(master, "landing", "output")):
+        command.add_argument("--table", required=True, help="the catalog table, as database.table")
     add_with_export(analyse, "output")
     add(refresh_summary, "output")
     add(stream, "output").add_argument("name", choices=STREAMS)

@@ -10,6 +10,8 @@ from kerbline.functions.aggregates import casualty_totals, sums
 from kerbline.functions.parsing import date_literal
 from kerbline.operators import curation
 from kerbline.plans import dashboard, export_jobs, incremental, paged_load, upsert, validated_load
+from kerbline.plans.incremental import NewCollisionLoad
+from kerbline.plans.master_table import publish_master
 from kerbline.reports.vehicles import vehicle_slots
 from kerbline.schema import (
     EXPORT_TABLE,
@@ -52,10 +54,10 @@ def load_restart_recovery(
     """
     folder = new_folder(spark, "restarted-load")
     feed = read_table(spark, data_dir, "crash_feed")
-    load = _new_collision_load(spark, folder)
+    load = NewCollisionLoad.below(spark, folder)
     load.run(feed.where(_delivered_before(first_run_on)))
     load.append(feed)
-    restarted = _new_collision_load(spark, folder)
+    restarted = NewCollisionLoad.below(spark, folder)
     restarted.run(feed)
     final_mark = date_literal(restarted.state.read().mark).alias("final_mark")
     stored = restarted.target.read()
@@ -67,7 +69,7 @@ def lookback_load(spark: SparkSession, data_dir: str, lookback_days: int = 30) -
 
     ``recovered`` marks those that a strict mark would have lost.
     """
-    load = _new_collision_load(spark, new_folder(spark, "lookback-load"), lookback_days)
+    load = NewCollisionLoad.below(spark, new_folder(spark, "lookback-load"), lookback_days)
     export = read_table(spark, data_dir, "crash_export")
     start = incremental.backfill(export, load.target, load.state)
     load.run(read_table(spark, data_dir, "crash_feed"))
@@ -111,7 +113,7 @@ def warehouse_load_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "validated-load")
     quarantined = validated_load.load_validated(
         read_table(spark, data_dir, "crash_feed"),
-        warehouse_table(spark, f"{folder}/table"),
+        warehouse_table(spark, f"{folder}/table", traced=True),
         f"{folder}/quarantine",
     )
     return quarantined.select("delivery_id", F.inline("problems"))
@@ -165,6 +167,30 @@ def export_clean_publish(
     return published.toDF(*(name.lower() for name in published.columns))
 
 
+def collision_master_publish(
+    spark: SparkSession, data_dir: str, table: str = "kerbline_scratch.collision_master"
+) -> DataFrame:
+    """The leading columns of the published table with one repaired row per collision."""
+    export, feed = (read_table(spark, data_dir, name) for name in ("crash_export", "crash_feed"))
+    return publish_master(export, feed, table, new_folder(spark, "master")).select(
+        "collision_id",
+        "origin",
+        "crash_date",
+        "crash_timestamp",
+        "latitude",
+        "longitude",
+        "point_basis",
+        "borough",
+        "borough_basis",
+        "on_street_name",
+        "off_street_name",
+        "street",
+        PERSONS_INJURED,
+        PERSONS_KILLED,
+        "severity_category",
+    )
+
+
 def collision_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of the seven results that the analysis job stores from the CSV lines."""
     records = scan_lines(read_table(spark, data_dir, "export_lines"))
@@ -204,14 +230,3 @@ def dashboard_incremental_refresh(
 
 def _delivered_before(day: str) -> Column:
     return F.col("delivered_at") < F.lit(day).cast("timestamp_ntz")
-
-
-def _new_collision_load(
-    spark: SparkSession, folder: str, lookback_days: int = 0
-) -> incremental.NewCollisionLoad:
-    return incremental.NewCollisionLoad(
-        warehouse_table(spark, f"{folder}/table", traced=True),
-        ParquetTable(spark, f"{folder}/rejects", FEED_TABLE),
-        LoadState(spark, f"{folder}/state"),
-        lookback_days,
-    )

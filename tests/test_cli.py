@@ -25,12 +25,13 @@ def test_all_loads_can_share_one_table(spark, run, tmp_path):
         f"daily-load {feed} --staging {{out}}/staging {table} {state}",
         f"lookback-load {feed} {table} {state} {rejects} --days 9999",
         f"load-pages --source {{data}}/feed_pages.parquet {table} --ledger {{out}}/ledger",
+        f"validate {feed} {table} --rejects {{out}}/quarantine",
         f"merge {feed} {table} {rejects}",
     ):
         run(line)
         stored = spark.read.parquet(str(tmp_path / "table"))
         sizes.append(len(set(values(stored, "collision_id"))))
-    assert sizes[0] < sizes[1] < sizes[2] < sizes[3] <= sizes[4]
+    assert sizes[0] < sizes[1] < sizes[2] < sizes[3] <= sizes[4] <= sizes[5]
     traced = warehouse_table(spark, str(tmp_path / "table"), traced=True).read()
     assert not traced.where("pull_id IS NOT NULL").isEmpty()
 
@@ -62,6 +63,10 @@ def test_daily_load_from_json_into_a_database(spark, run, tmp_path):
         ("analyse --source {out}/export.csv --output {out}/a", "a/outcome_counts"),
         ("clean-export --source {out}/export.csv --table cli.rows --output {out}", "catalog/rows"),
         ("validate --source {data}/crash_feed.parquet --target {out}/t --rejects {out}/r", "r"),
+        (
+            "ingest-export --source {out}/*.csv --lines {out}/l --target {out}/t --rejects {out}/r",
+            "t",
+        ),
         ("refresh-summary --source {data}/crash_feed.parquet --output {out}", "summary"),
         ("stream curated-load --source {data}/crash_feed* --output {out}", "collisions"),
         (
@@ -78,6 +83,16 @@ def test_job_stores_its_result(spark, run, tmp_path, line, result):
     assert not spark.read.parquet(str(tmp_path / result)).isEmpty()
 
 
+def test_lines_that_cannot_be_joined_are_kept_and_reported(spark, run, tmp_path, caplog):
+    (tmp_path / "export.csv").write_text('header\na,12" pipe\nb\nc\n')
+    run(
+        "backfill --source {out}/export.csv --multiline --rejects {out}/stray"
+        " --target {out}/table --state {out}/state"
+    )
+    assert values(spark.read.parquet(str(tmp_path / "stray")), "line_text") == ["b", "c"]
+    assert "2 lines follow a stray quote" in caplog.text
+
+
 def test_failure_is_raised(run):
     with pytest.raises(AnalysisException):
         run("daily-load --source {out}/absent --staging {out}/s --target {out}/t --state {out}/m")

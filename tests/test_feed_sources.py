@@ -1,17 +1,23 @@
 import io
 import json
 import urllib.parse
+from dataclasses import replace
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PythonException
 
+from kerbline import cli
 from kerbline.operators.curation import curate_feed
+from kerbline.plans.feed_landing import FeedLanding
+from kerbline.plans.incremental import NewCollisionLoad
 from kerbline.quality.pulls import summarize_pulls
+from kerbline.sinks.load_state import LoadState
 from kerbline.sources import feed_pages
 from kerbline.sources.paged_feed import HttpFeed, IncompleteFetch, PagedFeed, fetch_feed
+from kerbline.streaming.loads import CuratedLoad
 from tests.awkward import BAD_BODIES
-from tests.helpers import day, responses, values
+from tests.helpers import day, moment, responses, stop, values
 
 
 def test_only_arrays_of_objects_are_good(spark):
@@ -112,9 +118,51 @@ def test_page_that_keeps_failing_fails_the_fetch(spark):
         fetch_feed(spark, made_up_feed(25, [None, None], attempts=2), None)
 
 
-def test_server_that_caps_its_pages_fails_the_fetch(spark):
-    with pytest.raises(IncompleteFetch):
-        fetch_feed(spark, made_up_feed(25, largest_page=7), None)
+@pytest.mark.parametrize(("size", "page_size", "cap"), [(25, 10, 7), (5000, 50_000, 1000)])
+def test_server_that_caps_its_answers_is_read_whole(spark, size, page_size, cap):
+    feed = replace(made_up_feed(size, largest_page=cap), page_size=page_size)
+    fetched = values(fetch_feed(spark, feed, None), "record_no", "collision_id")
+    assert fetched == [(n + 1, str(n)) for n in range(size)]
+
+
+def test_one_spurious_empty_answer_does_not_end_the_fetch(spark):
+    assert fetch_feed(spark, made_up_feed(35, ["[]"]), None).count() == 35
+
+
+@pytest.mark.parametrize("max_connections", [1, 2, 8])
+def test_records_after_an_empty_page_fail_the_fetch(spark, max_connections):
+    feed = made_up_feed(35, max_connections=max_connections)
+    gapped = replace(feed, request=lambda *asked: "[]" if asked[2] == 10 else feed.request(*asked))
+    with pytest.raises(IncompleteFetch, match="offset 10"):
+        fetch_feed(spark, gapped, None)
+
+
+def test_landing_job_lands_and_loads_each_run_once(spark, tmp_path):
+    def serving(*records):
+        listed = [{"collision_id": n, "crash_date": date} for n, date in records]
+        return PagedFeed(lambda after, limit, offset: json.dumps(listed[offset : offset + 1]))
+
+    job = FeedLanding(f"{tmp_path}/landing", NewCollisionLoad.below(spark, str(tmp_path), 30))
+    job.run(serving(("1", "2023-05-31"), ("x", "2023-05-01")), moment("2023-06-01"))
+    assert job.cutoff() == day("2023-05-01")
+    with pytest.raises(PythonException):
+        job.run(made_up_feed(25, [None], attempts=1), moment("2023-06-02"))
+    assert (job.deliveries().count(), job.cutoff()) == (2, day("2023-05-01"))
+
+    with stop(LoadState, "commit"):
+        job.run(serving(("01", "2023-05-31"), ("2", "2023-05-20")), moment("2023-06-02"))
+    job.run(serving(("3", "2023-06-01")), moment("2023-06-02"))
+    landed = values(job.deliveries(), "delivery_id", "collision_id")
+    assert [collision for _, collision in landed] == ["1", "x", "01", "2"]
+    assert values(job.load.target.read(), "collision_id") == [1, 2]
+    assert values(job.load.rejects.read(), "collision_id") == ["x"]
+
+    stream = CuratedLoad(spark, f"{tmp_path}/stream")
+    stream.run(job.landing)
+    assert stream.read().count() == 4
+    folders = (f"--{name}={tmp_path}/other-{name}" for name in ("target", "state", "rejects"))
+    cli.main(["lookback-load", "--source", job.landing, *folders])
+    assert values(spark.read.parquet(f"{tmp_path}/other-target"), "collision_id") == [1, 2]
 
 
 def test_http_request_carries_date_order_limit_and_offset(monkeypatch):

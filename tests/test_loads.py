@@ -5,6 +5,7 @@ import pytest
 from kerbline.operators.curation import curate_export
 from kerbline.plans import export_jobs, incremental, paged_load, upsert, validated_load
 from kerbline.plans.dashboard import MonthlySummary
+from kerbline.plans.master_table import ADDED_COLUMNS, publish_master
 from kerbline.schema import EXPORT_FIELDS, FEED_TABLE, struct_of
 from kerbline.sinks import storage
 from kerbline.sinks.keyed_table import KeyedTable
@@ -95,6 +96,16 @@ def test_merge_rewrites_only_the_years_that_change(spark, tmp_path, target, reje
     assert files_in(tmp_path / "table/year=2020") == untouched
 
 
+def test_one_amendment_rewrites_one_file_of_its_year(spark, tmp_path, target, rejects):
+    for n in (1, 3, 5):
+        target.append(curate_export(export(spark, {"collision_id": n}, {"collision_id": n + 1})))
+    before = files_in(tmp_path / "table/year=2021")
+    amendment = feed(spark, {"collision_id": "3", "crash_date": "2021-01-01"})
+    upsert.merge_feed(amendment, target, rejects)
+    assert len(before - files_in(tmp_path / "table/year=2021")) == 1
+    assert values(target.read(), "collision_id") == [1, 2, 3, 4, 5, 6]
+
+
 def test_merge_that_stops_midway_can_be_rerun(spark, target, rejects):
     target.overwrite(curate_export(export(spark, {}, {"crash_date": "01/01/2019"})))
     records = feed(spark, {"collision_id": "2", "borough": "NEW"})
@@ -119,6 +130,33 @@ def test_pull_is_loaded_once_and_only_when_complete(spark, tmp_path):
     assert values(target.read(), "pull_id", "collision_id") == [(1, 1), (2, 2), (2, 3)]
 
 
+def test_pull_that_stops_before_its_note_doubles_nothing(spark, tmp_path, target):
+    stored = responses(spark, (1, 0, '[{"collision_id": "1"}]'), (1, 10, "[]"))
+    with stop(ParquetTable, "append_absent"):
+        paged_load.load_pulls(stored, target, str(tmp_path))
+    paged_load.load_pulls(stored, target, str(tmp_path))
+    assert values(target.read(), "collision_id") == [1]
+
+
+def test_master_table_has_the_best_row_of_each_collision(spark, tmp_path):
+    corner = {"on_street_name": "ELM RD", "cross_street_name": "OAK LANE"}
+    full = {"collision_id": 1, "latitude": 33.25, "longitude": -41.5, "borough": "NORTH", **corner}
+    address = {"collision_id": 3, "on_street_name": "gate; left", "off_street_name": "4 Elm Rd"}
+    sparse = {"collision_id": 1, "borough": "ZZZ"}
+    old = {**full, "collision_id": 2, "borough": "OLD"}
+    history = export(spark, full, full, sparse, old, address, {"collision_id": None})
+    records = feed(spark, {"collision_id": "x"}, corner)
+    for _ in range(2):
+        table = publish_master(history, records, "published.master", str(tmp_path))
+    assert values(table, "collision_id", "latitude", "borough", *ADDED_COLUMNS) == [
+        (1, 33.25, "NORTH", "export", "reported", "reported", "ELM ROAD"),
+        (2, 33.25, "NORTH", "feed", "corner", "inferred", "ELM ROAD"),
+        (3, None, "Unknown", "export", "none", "none", "ELM ROAD"),
+    ]
+    for source in ("export", "feed"):
+        assert spark.read.parquet(f"{tmp_path}/rejects/{source}").count() == 1
+
+
 def test_bad_responses_are_kept_beside_the_landed_records(spark, tmp_path):
     stored = responses(spark, (1, 0, "[{}]"), (1, 10, "[{"))
     landed = paged_load.land_records(stored, str(tmp_path / "landing"), str(tmp_path / "bad"))
@@ -135,8 +173,19 @@ def test_failing_record_is_quarantined_once_with_all_its_problems(spark, tmp_pat
     ]
 
 
+def test_validation_keeps_earlier_rows_and_adds_nothing_twice(spark, tmp_path, target):
+    target.overwrite(curate_export(export(spark, {"collision_id": 99})))
+    quarantine, failing = str(tmp_path / "quarantine"), {"crash_time": None}
+    for first in (1, 3, 3):
+        batch = feed(spark, {}, failing, first_delivery=first)
+        held = validated_load.load_validated(batch, target, quarantine)
+    assert values(held, "delivery_id") == [4]
+    assert values(target.read(), "collision_id") == [1, 3, 99]
+    assert values(spark.read.parquet(quarantine), "delivery_id") == [2, 4]
+
+
 def test_validation_notices_rows_that_went_missing(spark, tmp_path, target, monkeypatch):
-    monkeypatch.setattr(ParquetTable, "overwrite", lambda self, rows: None)
+    monkeypatch.setattr(ParquetTable, "append", lambda self, rows: None)
     with pytest.raises(validated_load.RowsUnaccountedFor):
         validated_load.load_validated(feed(spark, {}), target, str(tmp_path / "quarantine"))
 
@@ -155,10 +204,13 @@ def test_refresh_replaces_only_touched_months_and_can_be_repeated(spark, tmp_pat
     assert files_in(tmp_path / "summary/month_start=2023-02-01") == untouched
 
 
-def test_refresh_that_stops_midway_counts_nothing_twice(spark, tmp_path):
+@pytest.mark.parametrize(
+    "step", [(KeyedTable, "merge"), (storage, "move_into", 1), (storage, "write_text", 2)]
+)
+def test_refresh_that_stops_midway_counts_nothing_twice(spark, tmp_path, step):
     monthly = MonthlySummary(spark, str(tmp_path))
     monthly.refresh(feed(spark, {}))
-    with stop(KeyedTable, "merge"):
+    with stop(*step):
         monthly.refresh(feed(spark, {}, first_delivery=2))
     monthly.refresh(feed(spark, {}, first_delivery=2))
     assert values(monthly.summary.read(), "collisions") == [2]
