@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.aggregates import sums
@@ -14,9 +14,8 @@ from kerbline.operators.skew import lookup_join
 from kerbline.schema import FACTOR_SLOTS
 from kerbline.workspace import checkpointed
 
-# The first feature is the same for all rows. The others, most telling first, split the cells.
+# Each feature, most telling first, splits the cells of the one before.
 _SPLITS = ("site_kind", "pile_up", "after_dark", "first_vehicle")
-_FEATURES = {"everywhere": "true", **{name: CIRCUMSTANCES[name] for name in _SPLITS}}
 
 
 def infer_factors(history: DataFrame, collisions: DataFrame, prior_rows: int = 100) -> DataFrame:
@@ -27,45 +26,54 @@ def infer_factors(history: DataFrame, collisions: DataFrame, prior_rows: int = 1
     ``prior_rows`` more. Any factor can be the answer, however many there are, and the answer is
     null only if there was nothing to learn from.
     """
-    describe, asked = describer(_FEATURES).transform, _with_stated_factor(collisions)
+    describe = describer({name: CIRCUMSTANCES[name] for name in _SPLITS}).transform
     known = describe(require_present(_with_stated_factor(history), "stated_factor"))
-    counts = checkpointed(count_by(known, *_FEATURES, "stated_factor", name="rows"))
-    answered = describe(asked).withColumn("likely_factor", F.lit(None).cast("string"))
-    for cell, answers in _likeliest_by_cell(counts, prior_rows):
-        finer = F.coalesce("best.stated_factor", "likely_factor")
+    counts = checkpointed(count_by(known, *_SPLITS, "stated_factor", name="rows"))
+    total = counts.agg(F.sum("rows")).first()[0]
+    shares = counts.groupBy("stated_factor").agg((F.sum("rows") / F.lit(total)).alias("share"))
+    share, factor = shares.agg(F.max(_option())).first()[0] or (None, None)
+    overall = F.struct(
+        F.lit(share).cast("double").alias("share"),
+        F.lit(factor).cast("string").alias("stated_factor"),
+    )
+    asked = _with_stated_factor(collisions)
+    answered = describe(asked).withColumn("answer", overall)
+    for cell, answers in _likeliest_by_cell(counts, shares, overall, prior_rows):
         answered = lookup_join(answered, answers, cell, "left")
-        answered = answered.withColumn("likely_factor", finer).drop("best")
-    return answered.select(*asked.columns, "likely_factor")
+        answered = answered.withColumn("answer", F.coalesce("best", "answer")).drop("best")
+    return answered.select(*asked.columns, F.col("answer.stated_factor").alias("likely_factor"))
 
 
-def _likeliest_by_cell(counts: DataFrame, prior_rows: int) -> Iterator[tuple[list[str], DataFrame]]:
+def _likeliest_by_cell(
+    counts: DataFrame, shares: DataFrame, overall: Column, prior_rows: int
+) -> Iterator[tuple[list[str], DataFrame]]:
     """From coarse to fine, the features of the cells and each cell's ``best`` share and factor.
 
     Factors that a cell has not seen keep their order from the coarser cell. Only the best of them
     can win, so the tables hold just the pairs of cell and factor that occur.
     """
-    first, *splits = _FEATURES
-    cell, option = [first], F.struct("share", "stated_factor")
-    shares = counts.groupBy(first, "stated_factor").agg(
-        (F.sum("rows") / F.lit(counts.agg(F.sum("rows")).first()[0])).alias("share")
-    )
-    answers = shares.groupBy(first).agg(F.max(option).alias("best"))
-    yield cell, answers
-    for split in splits:
+    cell, answers = [], None
+    for split in _SPLITS:
         coarser, cell = cell, [*cell, split]
-        seen = counts.groupBy(*cell, "stated_factor").agg(*sums("rows"))
         sizes = counts.groupBy(cell).agg((F.sum("rows") + prior_rows).alias("size"))
-        sized = lookup_join(seen, lookup_join(sizes, answers, coarser), cell)
+        if coarser:
+            sizes = lookup_join(sizes, answers, coarser)
+        else:
+            sizes = sizes.withColumn("best", overall)
+        seen = lookup_join(counts.groupBy(*cell, "stated_factor").agg(*sums("rows")), sizes, cell)
         share = (F.col("rows") + prior_rows * F.col("share")) / F.col("size")
-        pulled = lookup_join(sized, shares, [*coarser, "stated_factor"]).withColumn("share", share)
+        pulled = lookup_join(seen, shares, [*coarser, "stated_factor"]).withColumn("share", share)
         diluted = prior_rows * F.col("best.share") / F.col("size")
-        inherited = F.col("best").withField("share", diluted)
-        best = F.max(F.greatest(option, inherited)).alias("best")
-        answers = checkpointed(pulled.groupBy(cell).agg(best))
+        best = F.max(F.greatest(_option(), F.col("best").withField("share", diluted)))
+        answers = checkpointed(pulled.groupBy(cell).agg(best.alias("best")))
         shares = pulled.select(*cell, "stated_factor", "share")
         yield cell, answers
 
 
+def _option() -> Column:
+    return F.struct("share", "stated_factor")
+
+
 def _with_stated_factor(collisions: DataFrame) -> DataFrame:
     leading = F.col(FACTOR_SLOTS[0])
     return collisions.withColumn("stated_factor", F.when(is_stated_factor(leading), leading))
