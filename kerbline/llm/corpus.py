@@ -1,11 +1,12 @@
 """DataFrame steps that the corpus operators share."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from kerbline.operators.ranking import count_by, top_k_per_group
+from kerbline.operators.ranking import count_by
 from kerbline.operators.skew import lookup_join
 from kerbline.workspace import new_folder
 
@@ -77,7 +78,7 @@ def training_sample(
     """At most ``limit`` rows of ``columns`` for each value of ``per``, to fit a model on.
 
     Rows are drawn by a hash of their ``identity`` and values, so the choice does not depend on the
-    partitioning and copies count once. Only about twice the limit is shuffled, however large a
+    partitioning and copies count once. Only about twice the limit is gathered, however large a
     group is. More than ``MAX_STRATA`` groups are refused, since the sample would have no bound.
     """
     example = F.struct(*columns)
@@ -92,6 +93,12 @@ def training_sample(
     if not sizes:
         return []
     size = F.create_map(*(F.lit(value) for pair in sizes for value in pair))[F.col("stratum")]
-    likely = drawn.where(F.col("draw") / _DRAWS * size < 2 * limit + 20).distinct()
-    chosen = top_k_per_group(likely, ["stratum"], "draw", ["example"], limit)
-    return [row.example for row in sorted(chosen.collect(), key=lambda r: (r.rank, r.stratum))]
+    # A row's place among the draws of its group is known closely enough without sorting them.
+    place, spare = F.col("draw") / _DRAWS * size, 2 * limit + 20
+    likely = drawn.where(place < spare).distinct().orderBy(place).limit(spare * len(sizes))
+    sample, taken = [], Counter()
+    for row in likely.collect():
+        taken[row.stratum] += 1
+        if taken[row.stratum] <= limit:
+            sample.append(row.example)
+    return sample
