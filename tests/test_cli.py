@@ -78,7 +78,7 @@ def test_daily_load_from_json_into_a_database(spark, run, tmp_path):
     ids=lambda text: text.split()[0],
 )
 def test_job_stores_its_result(spark, run, tmp_path, line, result):
-    (tmp_path / "export.csv").write_text(",".join(EXPORT_HEADER) + "\n" + "," * 23 + "17\n")
+    (tmp_path / "export.csv").write_text(",".join(EXPORT_HEADER) + "\n" + "," * 23 + "17,,,,,\n")
     run(line)
     assert not spark.read.parquet(str(tmp_path / result)).isEmpty()
 
