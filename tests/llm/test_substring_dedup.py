@@ -1,5 +1,6 @@
 import pytest
 
+from kerbline.llm import substring_dedup
 from kerbline.llm.substring_dedup import difference_cover, remove_repeated_windows
 from tests.helpers import values
 from tests.llm.corpora import BLANKS, in_order, patchwork, table
@@ -28,7 +29,8 @@ def test_cover_holds_every_difference(period):
 
 
 @pytest.mark.parametrize(("window", "period"), [(20, 13), (5, 3), (1, 13)])
-def test_removal_matches_a_scan_of_every_window(spark, window, period):
+def test_removal_matches_a_scan_of_every_window(spark, monkeypatch, window, period):
+    monkeypatch.setattr(substring_dedup, "_CHUNK_BYTES", 1000)
     rows = patchwork(120, 60)
     longest = max(rows, key=lambda row: len(row[1]))
     rows += [*BLANKS, longest, (None, longest[1]), (700, "x y z " * 50_000)]

@@ -58,7 +58,8 @@ def test_sorting_takes_less_memory_than_the_shard_has_bytes():
 
 
 @pytest.mark.parametrize("length", [200, 23])
-def test_removal_matches_a_count_of_every_window(spark, length):
+def test_removal_matches_a_count_of_every_window(spark, monkeypatch, length):
+    monkeypatch.setattr(suffix_dedup, "_CHUNK_BYTES", 2000)
     rows = patchwork(120, 150, seed=length)
     rows += [*BLANKS, rows[0], (None, rows[1][1][50:]), (rows[2][0], "another text " * 3)]
     rows += [(700, "a" * 300_000), (701, "b" * length), (702, "c" * (length + 1))]
