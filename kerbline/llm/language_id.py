@@ -170,10 +170,11 @@ def _fit(texts: Sequence[str], labels: Sequence[str]) -> LanguageModel:
     squares = np.full_like(weights, 1e-3)
     for _ in range(_EPOCHS):
         for (grams, values), language in examples(training):
-            errors = (np.tanh(values @ weights[grams] / 2) - code[language]) / 2
-            gradient = np.outer(values, errors)
-            squares[grams] += gradient**2
-            weights[grams] -= _LEARNING_RATE * gradient / np.sqrt(squares[grams])
+            used = weights.take(grams, axis=0)
+            errors = (np.tanh(values @ used / 2) - code[language]) / 2
+            gradient = np.outer(values, errors.astype(np.float32))
+            squares[grams] = summed = squares.take(grams, axis=0) + gradient**2
+            weights[grams] = used - _LEARNING_RATE * gradient / np.sqrt(summed)
 
     right = np.ones_like(code)
     for (grams, values), language in examples(weighing):
