@@ -6,8 +6,8 @@ one after a large one is a *seed*. Once the seeds are in order, one ascending an
 sweep through a priority queue induce the order of all suffixes, and their common prefixes with it.
 The seeds are ordered by the same procedure on a text at most half as long.
 
-Every long array, the queues included, is a mapped file that is worked through in blocks, so the
-memory in use does not grow with the shard.
+All arrays are worked through in blocks. Beyond a set size each one, the queues included, is a
+mapped file, so the memory in use has a bound whatever the size of the shard.
 """
 
 import os
@@ -29,8 +29,8 @@ _LEAST_LOOKAHEAD = 2048
 class Scratch:
     """A task's spill space. Its files have no names and vanish with the task."""
 
-    block: int = 1 << 16
-    largest_in_memory: int = 8 << 20
+    block: int = 1 << 15
+    largest_in_memory: int = 48 << 20
 
     def file(self) -> IO[bytes]:
         """A new file beside those that Spark itself spills on this executor."""
