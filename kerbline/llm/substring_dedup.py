@@ -4,7 +4,7 @@ A difference cover modulo ``period`` is a set of remainders such that any two po
 set after the same shift of less than ``period``. Anchors of ``window - period + 1`` words are
 hashed at those positions only. Two equal windows therefore always hold an equal anchor at the same
 offset, although just 4 of 13 positions are hashed by default. Each shared anchor is then extended
-to the windows around it, and those are compared by 128-bit fingerprints to find the earliest of
+to the windows around it, and those are compared by 96-bit fingerprints to find the earliest of
 each.
 """
 
@@ -49,7 +49,7 @@ def remove_repeated_windows(documents: DataFrame, window: int = 20, period: int
     anchors = shared_places(texts.mapInArrow(find_anchors, PLACE_FIELDS))
     suspects = texts.join(_starts_by_document(anchors), list(KEY))
     extend = partial(_windows_around_anchors, window=window, period=period)
-    windows = suspects.mapInArrow(extend, f"{PLACE_FIELDS}, check long")
+    windows = suspects.mapInArrow(extend, f"{PLACE_FIELDS}, check int").drop("shared")
     earliest_first = Window.partitionBy("route", "check").orderBy(*KEY, "start")
     repeats = windows.withColumn("later", F.col("later") | (F.rank().over(earliest_first) > 1))
     marked = texts.join(_starts_by_document(repeats.where("later")), list(KEY), "left")
@@ -98,7 +98,8 @@ def _windows_around_anchors(
         row = owners(bounds, places)
         route, check = (_sequence_hashes(half, places, window) for half in _word_hashes(words))
         columns = routed_places(chunk, row, places - bounds[row], route, check)
-        yield pa.record_batch({**columns, "check": check.view(np.int64)})
+        # A window already known to repeat needs no check, and zeros shuffle for next to nothing.
+        yield pa.record_batch({**columns, "check": check.astype(np.int32) * ~columns["later"]})
 
 
 def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
