@@ -130,7 +130,7 @@ class _Segmenter:
 def _spread_crowded_anchors(texts: DataFrame, segmenter: _Segmenter) -> _Segmenter:
     """Note the anchors under which so many different segments fall that they would swamp a shard.
 
-    They are found in a sample, and at most four per task qualify. They only move work between
+    They are found in a sample, and fewer qualify than there are tasks. They only move work between
     shards: the result is the same for any choice.
     """
     tasks = task_count(texts.sparkSession)
@@ -139,7 +139,7 @@ def _spread_crowded_anchors(texts: DataFrame, segmenter: _Segmenter) -> _Segment
     for _ in segmenter.grams[1:]:
         segments = settled(sample.mapInArrow(partial(_contents, segmenter.segments), _CONTENTS))
         distinct = segments.select("anchor", "digest").distinct()
-        limit = max(_LEAST_CROWD, segments.count() / (4 * tasks))
+        limit = max(_LEAST_CROWD, segments.count() / tasks)
         crowded = distinct.groupBy("anchor").count().where(F.col("count") > limit).collect()
         if not crowded:
             break

@@ -69,7 +69,8 @@ def test_removal_matches_a_count_of_every_window(spark, monkeypatch, length):
 
 
 @pytest.mark.usefixtures("as_if_huge")
-def test_phrase_in_every_document_is_spread_without_changing_the_result(spark):
+def test_phrase_in_every_document_is_spread_without_changing_the_result(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "task_count", lambda _: 32)
     draw = random.Random(0)
     phrase = draw.randbytes(98).hex()
     rows = [(n, draw.randbytes(40).hex() + phrase + draw.randbytes(40).hex()) for n in range(400)]
