@@ -157,4 +157,6 @@ def _collisions(bucket: pa.Table, masks: dict[int, np.ndarray]) -> pa.Table:
     starts, stops = equal_runs(variants)
     nearest = sources[starts].repeat(stops - starts)
     pairs = np.sort(np.stack([nearest, sources])[:, nearest != sources].view(np.int64), axis=0)
-    return pa.table({"a": pairs[0], "b": pairs[1]})
+    # Close fingerprints meet at over a hundred variants.
+    links = pa.table({"a": pairs[0], "b": pairs[1]})
+    return links.group_by(["a", "b"], use_threads=False).aggregate([])
