@@ -64,26 +64,29 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(ascii_lower(text), _SEPARATORS), "")
 
 
-def _gram_words(stretch: Column) -> Column:
-    """The k of the k-grams by which shared stretches of this many words are found."""
-    return F.shiftright(stretch + 1, 1)
-
-
-def _slide(items: Column, width: Column, summarise: Callable[[Column, Column], Column]) -> Column:
-    """``summarise`` of each run of ``width`` consecutive items and its position, from 0."""
+def _slide(items: Column, width: int, summarise: Callable[..., Column]) -> Column:
+    """``summarise`` of the position, from 0, and the items of each run of ``width`` items."""
     last = F.size(items) - width
     runs = F.transform(
-        F.sequence(F.lit(0), last), lambda at: summarise(F.slice(items, at + 1, width), at)
+        F.sequence(F.lit(0), last),
+        lambda at: summarise(at, *(items[at + step] for step in range(width))),
     )
     return F.when(last >= 0, runs).otherwise(F.array())
 
 
-def _stamps(words: Column, stretch: Column) -> Column:
-    return _slide(
-        words,
-        _gram_words(stretch),
-        lambda gram, at: F.shiftleft(F.xxhash64(stretch, gram), _POSITION_BITS) + at,
-    )
+def _stamps(words: Column, stretch: int) -> Column:
+    """The stamps of the k-grams by which shared stretches are found; k is half a stretch."""
+
+    def stamp(at: Column, *gram: Column) -> Column:
+        return F.shiftleft(F.xxhash64(F.lit(stretch), *gram), _POSITION_BITS) + at
+
+    return _slide(words, (stretch + 1) // 2, stamp)
+
+
+def _winnow(stamps: Column, stretch: int) -> Column:
+    """The least stamp within each stretch."""
+    grams = stretch // 2 + 1
+    return _slide(stamps, grams, lambda _, *run: F.least(*run)) if grams > 1 else stamps
 
 
 def _unpacked(stamp: Column) -> tuple[Column, Column]:
@@ -101,19 +104,21 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     if window < 1:
         raise ValueError("A window needs a word.")
     items = benchmark.select("item_id", _words(or_empty("text")).alias("words"))
-    length = F.least(F.size("words"), F.lit(window))
-    each = F.explode_outer(_slide(F.col("words"), length, lambda words, _: words))
+    whole = _slide(F.col("words"), window, lambda _, *words: F.array(*words))
+    each = F.explode(F.when(F.size("words") < window, F.array("words")).otherwise(whole))
     windows = items.select("item_id", each.alias("words")).where(F.size("words") > 0)
-    stretches = [window, *(1 << bit for bit in range(window.bit_length()))]
-    stretch = F.array_max(F.filter(F.lit(stretches), lambda words: words <= F.size("words")))
-    windows = windows.withColumn("stretch", stretch)
-    least = F.array_min(_stamps(F.slice("words", 1, F.col("stretch")), F.col("stretch")))
+    stretches = sorted({window, *(1 << bit for bit in range(window.bit_length()))}, reverse=True)
+
+    def for_longest_stretch(value: Callable[[int], Column]) -> Column:
+        return F.coalesce(*(F.when(F.size("words") >= n, value(n)) for n in stretches))
+
+    least = for_longest_stretch(lambda n: F.array_min(_stamps(F.slice("words", 1, n), n)))
     fingerprint, offset = _unpacked(least)
     phrase = F.array_join("words", " ")
     return settled(
         windows.select(
             "item_id",
-            "stretch",
+            for_longest_stretch(F.lit).alias("stretch"),
             fingerprint.alias("fingerprint"),
             offset.alias("offset"),
             F.size("words").alias("length"),
@@ -126,13 +131,8 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
 def _fingerprints(documents: DataFrame, stretches: Sequence[int], window: int) -> DataFrame:
     """A row per fingerprint, with the words ``around`` it; one with nulls if a text has none."""
     texts = keyed(documents).select("doc_id", *KEY, _words(F.col("text")).alias("words"))
-    stamped = texts.withColumns(
-        {f"stamps_{n}": _stamps(F.col("words"), F.lit(n)) for n in stretches}
-    )
-    minima = [
-        _slide(F.col(f"stamps_{n}"), n - _gram_words(F.lit(n)) + 1, lambda run, _: F.array_min(run))
-        for n in stretches
-    ]
+    stamped = texts.withColumns({f"stamps_{n}": _stamps(F.col("words"), n) for n in stretches})
+    minima = (_winnow(F.col(f"stamps_{n}"), n) for n in stretches)
     winnowed = stamped.withColumn("chosen", F.array_distinct(F.concat(*minima)))
     fingerprint, at = _unpacked(F.col("stamp"))
     origin = F.greatest(at - window + 1, F.lit(0))
