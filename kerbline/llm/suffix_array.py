@@ -22,7 +22,6 @@ from numpy.typing import DTypeLike
 from kerbline.llm.arrays import equal_runs, ranges
 
 _EMPTY = -1
-_LEAST_LOOKAHEAD = 2048
 
 
 @dataclass(frozen=True)
@@ -129,7 +128,7 @@ class _Text:
             # The last seed reaches the end of the text, and so equals no other.
             sizes = np.where(chain < last, self.seeds[np.minimum(chain + 1, last)] - starts + 1, 0)
             limit = np.where(sizes[1:] == sizes[:-1], sizes[1:], 0)
-            differs = (limit == 0) | (self._common_prefix(starts[:-1], starts[1:], limit) < limit)
+            differs = (limit == 0) | (self.common_prefix(starts[:-1], starts[1:], limit) < limit)
             names[seed] = distinct + differs.cumsum() - 1
             distinct, previous = distinct + int(differs.sum()), seed[-1]
         return names, distinct
@@ -152,11 +151,12 @@ class _Text:
         for block in self.scratch.blocks(len(self.seeds) - 1):
             before, here = seeds.positions[block], seeds.positions[1:][block]
             known = self.seeds[reduced.positions[1:][block] + reduced.lcps[1:][block]] - here
-            rest = self._common_prefix(before + known, here + known, self.cap - known)
+            rest = self.common_prefix(before + known, here + known, self.cap - known)
             seeds.lcps[1:][block] = np.minimum(known + rest, self.cap)
         return seeds
 
-    def _common_prefix(self, a: np.ndarray, b: np.ndarray, limit: np.ndarray) -> np.ndarray:
+    def common_prefix(self, a: np.ndarray, b: np.ndarray, limit: np.ndarray | int) -> np.ndarray:
+        """How many symbols each pair of suffixes shares, up to a limit."""
         limit = np.minimum(limit, len(self.symbols) - np.maximum(a, b))
         lengths, alive, step = np.zeros_like(limit), (limit > 0).nonzero()[0], 0
         while len(alive):
@@ -204,11 +204,11 @@ class _SuffixQueue:
     """A disk-backed priority queue of (position, common prefix) tuples, by key and then by arrival.
 
     The number of tuples that each key will get is known, so each has a stretch of the file. Pushes
-    append to their stretches, and pops read the file once from front to back.
+    append to their stretches, and pops read the file once from front to back, a block at a time.
     """
 
     def __init__(self, text: _Text, counts: np.ndarray, descending: bool, with_lcps: bool):
-        self._block = text.scratch.block
+        self._text, self._counts, self._descending = text, counts, descending
         self._start, self._tail = text.numbers(len(counts)), text.numbers(len(counts))
         order = slice(None, None, -1 if descending else 1)
         np.cumsum(counts[order][:-1], dtype=counts.dtype, out=self._start[order][1:])
@@ -233,15 +233,53 @@ class _SuffixQueue:
 
     def drain(self) -> Iterator[Suffixes]:
         """Pop all tuples, each time as many as no later push can overtake."""
-        head, lookahead = 0, self._block
+        head = 0
         while head < len(self.positions):
-            ahead = self.positions[head : head + lookahead]
+            ahead = self.positions[head : head + self._text.scratch.block]
+            if ahead.min() == _EMPTY:
+                self._anticipate(head, ahead)
             hole = int(ahead.argmin())
             ready = slice(head, head + (hole if ahead[hole] == _EMPTY else len(ahead)))
             yield Suffixes(self.positions[ready], None if self.lcps is None else self.lcps[ready])
-            lookahead = min(self._block, max(_LEAST_LOOKAHEAD, 4 * (ready.stop - head)))
             head = ready.stop
 
+    def _anticipate(self, head: int, ahead: np.ndarray) -> None:
+        """Fill in the tuples that a block is going to push into itself, so that it pops whole.
+
+        Over a large alphabet, a pop would otherwise stop at an empty slot every few hundred tuples.
+        """
+        positions, inducers = self._descendants(ahead, head + len(ahead))
+        tails = self._tail.take(self._text.keys.take(positions)).astype(np.int64) - head
+        order = tails.argsort(kind="stable")
+        starts, stops = equal_runs(tails.take(order))
+        free = ranges(tails.take(order.take(starts)), stops - starts)
+        slots = np.arange(len(ahead) + len(positions))
+        taken = slots[len(ahead) :]
+        # A key's tuples arrive in their inducers' order; each pass settles another generation.
+        while not np.array_equal(taken.take(order), free):
+            taken[order] = free
+            order = (tails * len(ahead) + slots.take(inducers)).argsort()
+        ahead[taken] = positions
+        if self.lcps is not None:
+            before = ahead.take(taken - 1)
+            self.lcps[head + taken] = self._text.common_prefix(before, positions, self._text.cap)
+
+    def _descendants(self, ahead: np.ndarray, stop: int) -> tuple[np.ndarray, np.ndarray]:
+        """The suffixes that a block induces, at any remove, under keys that end by slot ``stop``.
+
+        Each comes with its inducer's index, counted through the block and then through these.
+        """
+        positions, first, generations = ahead, 0, []
+        while len(positions):
+            keys = self._text.keys.take(positions - 1, mode="clip")
+            index = (((keys & 1) == self._descending) & (positions > 0)).nonzero()[0]
+            keys = keys.take(index)
+            index = index.compress(self._start.take(keys) + self._counts.take(keys) <= stop)
+            generations.append((positions.take(index) - 1, first + index))
+            positions, first = generations[-1][0], first + len(positions)
+        positions, inducers = zip(*generations)
+        return np.concatenate(positions), np.concatenate(inducers)
+
     def popped_in_reverse(self) -> Suffixes:
         """All tuples from last to first, once the queue is drained."""
         return Suffixes(self.positions[::-1], None if self.lcps is None else self.lcps[:0:-1])
