@@ -36,14 +36,17 @@ from kerbline.llm.arrays import (
     span_lists,
 )
 from kerbline.llm.corpus import KEY, KEY_FIELDS, keyed, settled
-from kerbline.llm.suffix_array import Scratch, Suffixes, sort_suffixes
+from kerbline.llm.suffix_array import Scratch
+from kerbline.llm.suffix_search import EVERY_PHASE, REPEAT_FIELDS, SYMBOL_BYTES, search_shard
 from kerbline.operators.skew import salted_join, task_count
 
 _CHUNK_BYTES = 1 << 20
 _HASHED_AT_ONCE = 1 << 15
 _SAMPLED_DOCUMENTS_PER_TASK = 16
 _LEAST_CROWD = 32
-_CONTENTS = f"{KEY_FIELDS}, start int, anchor long, digest binary, content binary"
+_LOW_HALF = np.uint64(2**32 - 1)
+_PLACES = f"{PLACE_FIELDS}, size int, anchor long, phase byte"
+_CONTENTS = f"{KEY_FIELDS}, start int, anchor long, phase byte, digest binary, content binary"
 _RESULT = "n_bytes long, n_removed long, removed array<struct<start:long,end:long>>, kept binary"
 
 
@@ -64,24 +67,25 @@ def remove_repeated_bytes(
     texts = keyed(documents)
     segmenter = _spread_crowded_anchors(texts, _Segmenter(min_length))
     segments = _segments_with_shared_anchors(texts, segmenter)
-    distinct = segments.groupBy("anchor", "digest", "content").agg(F.count("*").alias("copies"))
+    copies = F.count("*").alias("copies")
+    distinct = segments.groupBy("anchor", "digest", "phase", "content").agg(copies)
     shards = distinct.repartition(task_count(documents.sparkSession), "anchor")
-    search = partial(_search_shard, length=min_length, scratch=scratch)
-    repeats = settled(shards.mapInArrow(search, "anchor long, digest binary, low int, high int"))
-    located = salted_join(segments.drop("content"), repeats, ["anchor", "digest"])
+    search = partial(search_shard, length=min_length, scratch=scratch, chunk_bytes=_CHUNK_BYTES)
+    repeats = settled(shards.mapInArrow(search, REPEAT_FIELDS))
+    located = salted_join(segments.drop("phase", "content"), repeats, ["anchor", "digest"])
     span = F.struct((F.col("start") + F.col("low")).alias("start"), F.col("high") - F.col("low"))
     spans = settled(located.groupBy(*KEY).agg(F.collect_set(span).alias("listed")))
     return texts.join(spans, list(KEY), "left").mapInArrow(_cut, f"doc_id long, {_RESULT}")
 
 
 class _Segments(NamedTuple):
-    """A ``periodic`` segment holds its anchor twice, and so may repeat within itself."""
+    """A segment of ``EVERY_PHASE`` holds its anchor twice, and so may repeat within itself."""
 
     row: np.ndarray
     start: np.ndarray
     size: np.ndarray
     anchor: np.ndarray
-    periodic: np.ndarray
+    phase: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -100,10 +104,11 @@ class _Segmenter:
         """All segments of a chunk of documents."""
         data, bounds = concatenated_bytes(chunk["text"])
         anchors = np.empty(max(0, len(data) - self.length + 1), np.uint64)
-        leading = np.empty(len(anchors), bool)
+        places = np.empty(len(anchors), np.int64)
         for at in range(0, len(anchors), _HASHED_AT_ONCE):
             stop = at + _HASHED_AT_ONCE
-            anchors[at:stop], leading[at:stop] = self._anchors(data[at : stop + self.length - 1])
+            anchors[at:stop], within = self._anchors(data[at : stop + self.length - 1])
+            np.add(within, at, out=places[at:stop])
         edges = np.union1d(equal_runs(anchors)[0], bounds)
         row = owners(bounds, edges[:-1])
         stops = np.minimum(edges[1:], bounds[row + 1] - self.length + 1)
@@ -111,20 +116,21 @@ class _Segmenter:
         parts = np.maximum(0, -((edges[:-1] - stops) // self.length))
         starts = edges[:-1].repeat(parts) + ranges(np.zeros_like(parts), parts) * self.length
         sizes = np.minimum(stops.repeat(parts) - starts, self.length) + self.length - 1
-        row, leads = row.repeat(parts), np.flatnonzero(leading)
-        periodic = leads.searchsorted(starts) < leads.searchsorted(starts + sizes - self.length)
-        return _Segments(row, starts - bounds[row], sizes, anchors[starts].view(np.int64), periodic)
+        row, periodic = row.repeat(parts), places[starts] != places[starts + sizes - self.length]
+        phase = np.where(periodic, EVERY_PHASE, (places[starts] - starts) % SYMBOL_BYTES)
+        anchor = anchors[starts].view(np.int64)
+        return _Segments(row, starts - bounds[row], sizes, anchor, phase.astype(np.int8))
 
     def _anchors(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        anchors, leading = _least_hashes(data, self.grams[0], self.length)
+        anchors, places = _least_hashes(data, self.grams[0], self.length)
         for crowded, gram in zip(self.crowded, self.grams[1:]):
             starts, stops = equal_runs(anchors)
             moved = np.isin(anchors[starts].view(np.int64), crowded)
             if not moved.any():
                 break
-            for current, longer in zip((anchors, leading), _least_hashes(data, gram, self.length)):
+            for current, longer in zip((anchors, places), _least_hashes(data, gram, self.length)):
                 np.copyto(current, longer, where=moved.repeat(stops - starts))
-        return anchors, leading
+        return anchors, places
 
 
 def _spread_crowded_anchors(texts: DataFrame, segmenter: _Segmenter) -> _Segmenter:
@@ -149,18 +155,19 @@ def _spread_crowded_anchors(texts: DataFrame, segmenter: _Segmenter) -> _Segment
 
 
 def _segments_with_shared_anchors(texts: DataFrame, segmenter: _Segmenter) -> DataFrame:
-    places = texts.mapInArrow(partial(_places, segmenter), f"{PLACE_FIELDS}, size int, anchor long")
-    listed = F.collect_set(F.struct("start", "size", "anchor")).alias("listed")
+    places = texts.mapInArrow(partial(_places, segmenter), _PLACES)
+    listed = F.collect_set(F.struct("start", "size", "anchor", "phase")).alias("listed")
     wanted = settled(shared_places(places).groupBy(*KEY).agg(listed))
     return settled(texts.join(wanted, list(KEY)).mapInArrow(partial(_contents, _listed), _CONTENTS))
 
 
 def _places(segmenter: _Segmenter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "text", _CHUNK_BYTES):
-        row, start, size, anchor, periodic = segmenter.segments(chunk)
+        row, start, size, anchor, phase = segmenter.segments(chunk)
         columns = routed_places(chunk, row, start, anchor.view(np.uint64))
-        columns["shared"] |= periodic
-        yield pa.record_batch({**columns, "size": size.astype(np.int32), "anchor": anchor})
+        columns["shared"] |= phase == EVERY_PHASE
+        columns |= {"size": size.astype(np.int32), "anchor": anchor, "phase": phase}
+        yield pa.record_batch(columns)
 
 
 def _contents(
@@ -168,7 +175,7 @@ def _contents(
 ) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "text", _CHUNK_BYTES):
         texts = chunk["text"].cast(pa.binary()).to_pylist()
-        row, start, size, anchor, *_ = segments_of(chunk)
+        row, start, size, anchor, phase = segments_of(chunk)
         cuts = zip(row.tolist(), start.tolist(), (start + size).tolist())
         contents = [texts[text][low:high] for text, low, high in cuts]
         yield pa.record_batch(
@@ -176,6 +183,7 @@ def _contents(
                 **{name: chunk[name].take(row) for name in KEY},
                 "start": start.astype(np.int32),
                 "anchor": anchor,
+                "phase": phase,
                 "digest": pa.array(map(xxhash.xxh3_128_digest, contents), pa.binary()),
                 "content": pa.array(contents, pa.binary()),
             }
@@ -183,75 +191,23 @@ def _contents(
 
 
 def _least_hashes(data: np.ndarray, gram: int, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per window, the least hash of its ``gram``-byte strings, and whether the first one has it."""
+    """Per window, the hash and place of its first ``gram``-byte string with the least hash.
+
+    Hashes are compared by their upper halves, which leaves the lower ones for the places.
+    """
     width = min(8, 1 << (gram.bit_length() - 1))
     packed = np.ndarray(len(data) - width + 1, f"<u{width}", data, strides=(1,))
     values = packed.astype(np.uint64)
     while width < gram:
         step = min(width, gram - width)
         values, width = mix(mix(values[:-step])) + values[step:], width + step
-    values = hashes = mix(values)
+    hashes = mix(values)
+    values = hashes & ~_LOW_HALF | np.arange(len(hashes), dtype=np.uint64)
     while width < length:
         step = min(width - gram + 1, length - width)
         values, width = np.minimum(values[:-step], values[step:]), width + step
-    return values, values == hashes[: len(values)]
-
-
-def _search_shard(
-    batches: Iterator[pa.RecordBatch], length: int, scratch: Scratch
-) -> Iterator[pa.RecordBatch]:
-    """For each segment of a shard, its byte ranges that repeated windows cover."""
-    with scratch.file() as text_file, scratch.file() as weight_file, scratch.file() as name_file:
-        names = pa.schema({"anchor": pa.int64(), "digest": pa.binary(), "size": pa.int64()})
-        with pa.ipc.new_stream(name_file, names) as writer:
-            for chunk in chunks(batches, "content", _CHUNK_BYTES):
-                data, bounds = concatenated_bytes(chunk["content"])
-                # A window counts once or twice; bytes where no window starts count nothing.
-                copies = np.minimum(chunk["copies"].to_numpy(), 2).astype(np.uint8)
-                weights = copies.repeat(np.diff(bounds))
-                weights[ranges(bounds[1:] - length + 1, np.full(len(copies), length - 1))] = 0
-                text_file.write(data)
-                weight_file.write(weights)
-                columns = [chunk["anchor"], chunk["digest"], np.diff(bounds)]
-                writer.write(pa.record_batch(columns, schema=names))
-        if not text_file.tell():
-            return
-        text, weights = (np.asarray(np.memmap(f, np.uint8, "r")) for f in (text_file, weight_file))
-        suffixes = sort_suffixes(text, 256, length, scratch)
-        repeated = _repeated_windows(suffixes, weights, length, scratch)
-        name_file.seek(0)
-        for segments in pa.ipc.open_stream(name_file):
-            bounds = bounds_of(segments["size"].to_numpy())
-            windows, repeated = np.flatnonzero(repeated[: bounds[-1]]), repeated[bounds[-1] :]
-            starts, stops = merge_ranges(windows, windows + length, bounds)
-            row = owners(bounds, starts)
-            yield pa.record_batch(
-                {
-                    "anchor": segments["anchor"].take(row),
-                    "digest": segments["digest"].take(row),
-                    "low": (starts - bounds[row]).astype(np.int32),
-                    "high": (stops - bounds[row]).astype(np.int32),
-                }
-            )
-
-
-def _repeated_windows(
-    suffixes: Suffixes, weights: np.ndarray, length: int, scratch: Scratch
-) -> np.ndarray:
-    """Mark the windows that count twice or equal the next or previous window in suffix order."""
-    repeated = scratch.zeros(len(weights), bool)
-    # Suffixes with the same first ``length`` bytes form a numbered group.
-    groups_before, last_window, last_group = 0, 0, -1
-    for block in scratch.blocks(len(weights)):
-        repeated[block] |= weights[block] > 1
-        group = groups_before + np.cumsum(suffixes.lcps[block] < length)
-        is_window = weights.take(suffixes.positions[block]) > 0
-        windows = np.append(last_window, suffixes.positions[block].compress(is_window))
-        groups = np.append(last_group, group.compress(is_window))
-        twins = np.flatnonzero(groups[1:] == groups[:-1])
-        repeated[windows[twins]] = repeated[windows[twins + 1]] = True
-        groups_before, last_window, last_group = group[-1], windows[-1], groups[-1]
-    return repeated
+    places = (values & _LOW_HALF).view(np.int64)
+    return hashes.take(places), places
 
 
 def _listed(chunk: pa.RecordBatch) -> list[np.ndarray]:

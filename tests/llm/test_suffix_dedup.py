@@ -5,6 +5,7 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,6 +14,7 @@ from kerbline.llm import suffix_dedup
 from kerbline.llm.corpus import keyed
 from kerbline.llm.suffix_array import Scratch, sort_suffixes
 from kerbline.llm.suffix_dedup import remove_repeated_bytes
+from kerbline.llm.suffix_search import search_shard
 from tests.helpers import values
 from tests.llm.corpora import BLANKS, in_order, patchwork, table
 
@@ -57,6 +59,30 @@ def test_sorting_takes_less_memory_than_the_shard_has_bytes():
     assert peak < len(text) / 2
 
 
+@settings(deadline=None, max_examples=300, database=None)
+@given(
+    phrases=st.lists(st.text("ab\0é", min_size=1, max_size=30), min_size=4, max_size=4),
+    picks=st.lists(st.lists(st.integers(0, 3), max_size=6), min_size=1, max_size=4),
+    length=st.integers(1, 26),
+    block=st.sampled_from([5, 1000]),
+)
+def test_a_shard_finds_equal_windows_at_any_offsets(phrases, picks, length, block):
+    texts = ["".join(phrases[pick] for pick in each) for each in picks]
+    numbers = np.arange(len(texts))
+    chunk = pa.record_batch({"doc": numbers, "version": numbers, "text": texts})
+    (cut,) = suffix_dedup._contents(suffix_dedup._Segmenter(length).segments, [chunk])
+    # Copies are left unmerged, and each segment's number takes the place of its anchor.
+    columns = {name: cut[name] for name in ("digest", "phase", "content")}
+    columns |= {"anchor": np.arange(len(cut)), "copies": np.ones(len(cut), int)}
+    segments, found = cut.to_pylist(), set()
+    for repeats in search_shard([pa.record_batch(columns)], length, Scratch(block), 100):
+        for repeat in repeats.to_pylist():
+            doc, start = (segments[repeat["anchor"]][name] for name in ("doc", "start"))
+            found |= {(doc, start + at) for at in range(repeat["low"], repeat["high"])}
+    expected = by_hand(list(enumerate(texts)), length)
+    assert found == {(row[0], at) for row in expected for span in row[3] for at in range(*span)}
+
+
 @pytest.mark.parametrize("length", [200, 23])
 def test_removal_matches_a_count_of_every_window(spark, monkeypatch, length):
     monkeypatch.setattr(suffix_dedup, "_CHUNK_BYTES", 2000)
