@@ -1,6 +1,7 @@
 """Every query against its SQL statement: on the supplied, on awkward and on empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 
 import pytest
 
@@ -53,8 +54,15 @@ def checks(request, spark, folders):
     """The selected checks, run a few at a time because each leaves most cores idle."""
     selected = (item.callspec.params for item in request.session.items if item.cls is request.cls)
     cases = [(params["name"], params["tables"]) for params in selected]
+    # Runs of one query take turns, since they may publish the same catalog table.
+    turns = {name: Lock() for name, _ in cases}
+
+    def check_in_turn(name, kind):
+        with turns[name]:
+            check(spark, name, folders[kind])
+
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {(name, kind): pool.submit(check, spark, name, folders[kind]) for name, kind in cases}
+    yield {case: pool.submit(check_in_turn, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
