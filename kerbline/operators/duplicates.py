@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.text import fingerprint
 from kerbline.operators.ranking import count_by
 from kerbline.operators.skew import lookup_join, task_count
+from kerbline.workspace import checkpointed
 
 _COPIES_PER_CHUNK = 5_000
 
@@ -35,15 +36,32 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str] = ("collision_id",)) ->
     """
     # Adding zero makes -0.0 and 0.0 the same value, as they are to ``distinct_rows``.
     content = [F.col(name) + 0.0 if kind == "double" else name for name, kind in rows.dtypes]
+    suspects = _with_repeated_keys(rows, keys)
+    return _per_key(count_by(suspects, *keys, fingerprint(content), name="_copies"), keys)
+
+
+def duplicate_audits(
+    rows: DataFrame, keys: Sequence[str] = ("collision_id",)
+) -> dict[str, DataFrame]:
+    """``surplus_duplicates`` and ``duplicate_keys`` by name, both from one grouping of the rows."""
+    suspects = _with_repeated_keys(rows, keys)
+    versions = checkpointed(count_by(suspects, *rows.columns, name="_copies"))
+    return {
+        "surplus_duplicates": _repeat(versions.withColumn("_copies", F.col("_copies") - 1)),
+        "duplicate_keys": _per_key(versions, keys),
+    }
+
+
+def _with_repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The only rows that can be duplicates. Most keys are unique, so they are few."""
     key = F.struct(*keys).alias("_key")
     repeated = count_by(rows, *keys, name="copies").where(F.col("copies") > 1).select(key)
-    # Most keys are unique, and their rows need no fingerprint.
-    suspects = lookup_join(rows.select("*", key), repeated, ["_key"], "left_semi")
-    return (
-        count_by(suspects, *keys, fingerprint(content), name="copies")
-        .groupBy(*keys)
-        .agg(F.sum("copies").alias("occurrences"), F.count("*").alias("versions"))
-    )
+    return lookup_join(rows.select("*", key), repeated, ["_key"], "left_semi")
+
+
+def _per_key(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    occurrences = F.sum("_copies").alias("occurrences")
+    return versions.groupBy(*keys).agg(occurrences, F.count("*").alias("versions"))
 
 
 def _repeat(counted: DataFrame) -> DataFrame:

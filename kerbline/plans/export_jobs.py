@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.aggregates import or_zero
 from kerbline.operators.columns import sanitize_names, union_batches
 from kerbline.operators.curation import type_export
-from kerbline.operators.duplicates import duplicate_keys, surplus_duplicates
+from kerbline.operators.duplicates import duplicate_audits
 from kerbline.operators.filters import identified
 from kerbline.quality.export_audits import null_audit
 from kerbline.reports import casualties, factors, hotspots, temporal, vehicles
@@ -45,22 +45,8 @@ def clean_and_publish(records: DataFrame, table: str, output: str) -> DataFrame:
     Audits and profiles go to ``output/reports``. A rerun replaces everything.
     """
     raw = staged(records.select(*EXPORT_FIELDS))
-    kept = type_export(identified(raw))
-    published = sanitize_names(kept.toDF(*EXPORT_HEADER, "CRASH TIMESTAMP"))
-    reports = {
-        "surplus_duplicates": surplus_duplicates(raw),
-        "duplicate_keys": duplicate_keys(raw),
-        "null_audit": null_audit(raw),
-        "time_profiles": temporal.time_profiles(kept),
-        "factor_frequency": factors.factor_frequency(kept),
-    }
-    stored, *_ = concurrently(
-        records.sparkSession,
-        [
-            lambda: write_catalog_table(published, table, folder=f"{output}/catalog"),
-            lambda: write_csv(published, f"{output}/csv"),
-            lambda: _store_all(reports, f"{output}/reports"),
-        ],
+    stored, _ = concurrently(
+        records.sparkSession, [partial(_publish, raw, table, output), partial(_audit, raw, output)]
     )
     return stored
 
@@ -84,6 +70,30 @@ def run_analyses(records: DataFrame, output: str) -> DataFrame:
     )
 
 
+def _publish(raw: DataFrame, table: str, output: str) -> DataFrame:
+    """Type the records once, into the catalog table, and derive the CSV and profiles from that."""
+    typed = type_export(identified(raw))
+    published = sanitize_names(typed.toDF(*EXPORT_HEADER, "CRASH TIMESTAMP"))
+    stored = write_catalog_table(published, table, folder=f"{output}/catalog")
+    kept = stored.toDF(*typed.columns)
+    profiles = {
+        "time_profiles": temporal.time_profiles(kept),
+        "factor_frequency": factors.factor_frequency(kept),
+    }
+    concurrently(
+        raw.sparkSession,
+        [
+            lambda: write_csv(stored, f"{output}/csv"),
+            lambda: _store_all(profiles, f"{output}/reports"),
+        ],
+    )
+    return stored
+
+
+def _audit(raw: DataFrame, output: str) -> None:
+    _store_all({**duplicate_audits(raw), "null_audit": null_audit(raw)}, f"{output}/reports")
+
+
 def _store_all(results: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     spark = next(iter(results.values())).sparkSession
     writes = [partial(write_parquet, rows, f"{folder}/{name}") for name, rows in results.items()]
