@@ -9,7 +9,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.parsing import date_literal, parse_feed_date
@@ -33,15 +33,10 @@ FeedSource = Callable[[datetime.date | None], DataFrame]
 
 def measure_batch(fetched: DataFrame, start: Position) -> Batch:
     """Count raw records and find their greatest date in one pass, before any is dropped."""
-    return _batch(start, *fetched.agg(*_batch_measures()).first())
-
-
-def _batch_measures() -> list[Column]:
-    greatest_date = F.max(parse_feed_date("crash_date")).cast("string")
-    return [F.count("*").alias("records"), greatest_date.alias("date")]
-
-
-def _batch(start: Position, records: int, date: str | None) -> Batch:
+    # Not an Observation: using one stops Spark 4.1 from serialising the session, and with it any
+    # freshly fitted model that holds a training summary.
+    totals = fetched.agg(F.count("*"), F.max(parse_feed_date("crash_date")).cast("string"))
+    records, date = totals.first()
     log.info("Fetched %d records dated after %s.", records, start.mark)
     return Batch(start, records, date and datetime.date.fromisoformat(date))
 
@@ -55,10 +50,9 @@ def load_daily(
     loaded are never seen; ``NewCollisionLoad`` can look back for those.
     """
     start = state.read()
-    measures = Observation()
-    fetched = newer_than(source(start.mark), start.mark).observe(measures, *_batch_measures())
+    fetched = newer_than(source(start.mark), start.mark)
+    batch = measure_batch(fetched, start)
     curated = write_parquet(curate_feed(fetched), staging)
-    batch = _batch(start, **measures.get)
     if batch.records:
         target.recover()
         target.append(_not_yet_stored(curated, target.read(), start.mark))

@@ -77,3 +77,8 @@ class TestEveryQuery:
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_paths_for_large_inputs_give_the_same_rows(spark, folders, name):
     check(spark, name, folders["awkward"])
+
+
+def test_a_model_can_be_fitted_in_a_session_that_ran_a_load(spark, folders):
+    check(spark, "daily_incremental_load", folders["supplied"])
+    check(spark, "injury_risk_model", folders["supplied"])
