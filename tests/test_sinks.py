@@ -1,9 +1,12 @@
 import json
+import uuid
 from dataclasses import replace
+from unittest import mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
@@ -107,6 +110,27 @@ def test_catalog_table_is_created_with_its_database_and_replaced(spark):
     assert values(spark.table("new_database.rows"), "a") == [3]
 
 
+@pytest.mark.parametrize(
+    ("columns", "declared"),
+    [
+        ("borough VARCHAR(300), zip_code CHAR(5)", "`borough` varchar(300), `zip_code` char(5)"),
+        ("borough STRING, year INT", None),
+    ],
+)
+def test_upload_table_gets_the_text_widths_of_its_target(spark, batch, columns, declared):
+    # A catalog table stands in for the target; Spark describes its columns in the same way.
+    name = f"target_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet")
+    with (
+        mock.patch.object(DataFrameReader, "jdbc", return_value=spark.table(name)),
+        mock.patch.object(DataFrameWriter, "jdbc") as write,
+        mock.patch.object(DatabaseTable, "_execute"),
+    ):
+        DatabaseTable(spark, "jdbc:unused", name).append(batch)
+    _, _, mode, options = write.call_args_list[0].args
+    assert (mode, options.get("createTableColumnTypes")) == ("errorifexists", declared)
+
+
 @pytest.fixture
 def database(spark):
     with embedded_table(spark) as table:
