@@ -4,13 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.operators.curation import curate_feed
+from kerbline.operators.pruning import with_keys_of
 from kerbline.operators.skew import lookup_join
-from kerbline.quality.pulls import summarize_pulls
+from kerbline.quality.pulls import PULL_SUMMARY, summarize_pulls
 from kerbline.schema import FEED_TEXT_FIELDS, LOCATION, PAGE_PLACE
 from kerbline.sinks.files import write_parquet
 from kerbline.sinks.parquet_table import ParquetTable
-from kerbline.sources.feed_pages import COMPLETE, bad_responses, index_pulls, page_records
-from kerbline.workspace import checkpointed, concurrently
+from kerbline.sources.feed_pages import (
+    COMPLETE,
+    bad_responses,
+    index_pulls,
+    numbered_records,
+    page_records,
+    parse_bodies,
+)
+from kerbline.workspace import checkpointed, concurrently, staged
 
 
 def land_records(responses: DataFrame, landing: str, rejects: str) -> DataFrame:
@@ -39,16 +47,26 @@ def load_pulls(responses: DataFrame, target: ParquetTable, ledger: str) -> DataF
 
     ``target`` is a traced warehouse table. The ``ledger`` folder holds the pulls that are
     ``loaded``, noted after their append, and the report of those still ``incomplete``. If a run
-    stops before the note, the next one adds only the records that are missing.
+    stops before the note, the next one adds only the records that are missing. A run parses each
+    body once, and those of loaded pulls not at all.
     """
-    index = checkpointed(index_pulls(responses))
+    loaded = ParquetTable(responses.sparkSession, f"{ledger}/loaded", PULL_SUMMARY)
+    parsed = staged(parse_bodies(_of_open_pulls(responses, loaded)))
+    index = checkpointed(index_pulls(parsed, F.array_size("objects.collision_id")))
     pulls, is_complete = summarize_pulls(index), F.col("status") == COMPLETE
-    loaded = ParquetTable(responses.sparkSession, f"{ledger}/loaded", pulls.schema)
 
-    pages = loaded.absent(index.where(is_complete & F.col("taken")), ["pull_id"])
-    chosen = lookup_join(responses, pages.select("response_id"), ["response_id"], "left_semi")
-    records = curate_feed(page_records(chosen, keep=["pull_id", "page_offset"]), keep=PAGE_PLACE)
+    pages = index.where(is_complete & F.col("taken"))
+    chosen = lookup_join(parsed, pages.select("response_id"), ["response_id"], "left_semi")
+    records = curate_feed(numbered_records(chosen, ["pull_id", "page_offset"]), keep=PAGE_PLACE)
     target.append(target.absent(records, PAGE_PLACE, leading_keys=pages))
 
     loaded.append_absent(pulls.where(is_complete), ["pull_id"])
     return write_parquet(pulls.where(~is_complete), f"{ledger}/incomplete")
+
+
+def _of_open_pulls(responses: DataFrame, loaded: ParquetTable) -> DataFrame:
+    """Bodies are joined to the few pulls still open and not to the ledger, so they stay put."""
+    if loaded.read().isEmpty():
+        return responses
+    open_pulls = loaded.absent(responses.select("pull_id").distinct(), ["pull_id"])
+    return with_keys_of(responses, open_pulls, ["pull_id"])

@@ -2,15 +2,18 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType
+from pyspark.sql.types import LongType, MapType, StringType
 
 from kerbline.functions.aggregates import or_zero, sums
 from kerbline.operators.ranking import count_by
 from kerbline.operators.skew import lookup_join
-from kerbline.schema import FEED_RECORD
+from kerbline.schema import FEED_RECORD, struct_of
 from kerbline.sources.feed_pages import good_objects
 from kerbline.workspace import checkpointed
 
+_NUMBERS = ("pull_id", "responses", "bad_responses", "pages", "records")
+PULL_SUMMARY = struct_of((*_NUMBERS, "status"), **dict.fromkeys(_NUMBERS, LongType()))
+
 
 def summarize_pulls(index: DataFrame) -> DataFrame:
     """From ``index_pulls``: each pull's responses, the pages and records taken, and its status."""
@@ -21,7 +24,7 @@ def summarize_pulls(index: DataFrame) -> DataFrame:
             F.count_if("taken").alias("pages"),
             or_zero(F.sum(F.when(F.col("taken"), F.col("records")))).alias("records"),
         )
-        .select("pull_id", "responses", "bad_responses", "pages", "records", "status")
+        .select(PULL_SUMMARY.names)
     )
 
 

@@ -39,10 +39,22 @@ def record_count() -> Column:
     return F.array_size(good_objects(struct_of(["collision_id"])))
 
 
+def parse_bodies(responses: DataFrame) -> DataFrame:
+    """Replace each ``body`` by its raw feed records as ``objects``, null unless it is good."""
+    objects = good_objects(FEED_RECORD, quote_numbers(F.col("body")))
+    return responses.withColumn("objects", objects).drop("body")
+
+
 def page_records(responses: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One raw feed record per object of each good response, after ``keep`` and ``record_no``."""
-    records = good_objects(FEED_RECORD, quote_numbers(F.col("body")))
-    numbered = responses.select(*keep, F.posexplode(records).alias("position", "record"))
+    return numbered_records(parse_bodies(responses), keep)
+
+
+def numbered_records(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``page_records`` for responses that have been through ``parse_bodies``."""
+    # An inner explode would add a filter on the array's size, and with it a second parse.
+    each = F.posexplode_outer("objects").alias("position", "record")
+    numbered = parsed.select(*keep, each).where(F.isnotnull("position"))
     return numbered.select(*keep, (F.col("position") + 1).alias("record_no"), "record.*")
 
 
@@ -51,15 +63,16 @@ def bad_responses(responses: DataFrame) -> DataFrame:
     return responses.where(record_count().isNull())
 
 
-def index_pulls(responses: DataFrame) -> DataFrame:
+def index_pulls(responses: DataFrame, records: Column | None = None) -> DataFrame:
     """One row per pull and offset asked for, telling which response is the page and if it counts.
 
     The page is the newest good response; ``response_id`` and ``records`` are null without one. It
     is ``taken`` unless an earlier page was empty, which ends the pull. ``status`` is the whole
     pull's: ``unfinished`` without an empty page, ``gap`` unless the pages taken follow on from
-    offset 0, otherwise ``complete``. Bodies are not shuffled.
+    offset 0, otherwise ``complete``. Bodies are not shuffled, and not read at all if ``records``
+    gives each response's ``record_count``.
     """
-    counted = responses.withColumn("records", record_count())
+    counted = responses.withColumn("records", record_count() if records is None else records)
     is_page = F.isnotnull("records")
     page = F.struct("fetched_at", "response_id", "page_limit", "records")
     offsets = checkpointed(
