@@ -1,7 +1,9 @@
 """Streams that keep tables of the feed's records."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,8 +17,6 @@ from kerbline.schema import DELIVERY_ORDER, FEED_TABLE, FEED_TEXT_FIELDS, WAREHO
 from kerbline.sinks.keyed_table import KeyedTable
 from kerbline.streaming.runner import FeedStream
 
-_SALTS = 1024
-
 
 class CuratedLoad(FeedStream):
     """Appends every delivery that has an id to a year-partitioned warehouse table, exactly once."""
@@ -33,14 +33,9 @@ class DropRedeliveries(FeedStream):
     """Appends each distinct raw record that has an id when it is first seen. Amendments pass."""
 
     def writers(self, deliveries: DataFrame) -> Sequence[DataStreamWriter]:
-        records = identified(deliveries).select(
-            *FEED_TEXT_FIELDS,
-            fingerprint(FEED_TEXT_FIELDS).alias("content"),
-            F.pmod(F.hash("delivery_id"), F.lit(_SALTS)).alias("salt"),
-        )
-        # A stream drops duplicates only after its shuffle. The salted pass spreads a flood of
-        # copies over many tasks, and lets few of them through to the second.
-        first_seen = records.dropDuplicates(["content", "salt"]).dropDuplicates(["content"])
+        content = fingerprint(FEED_TEXT_FIELDS).alias("content")
+        records = identified(deliveries).select(*FEED_TEXT_FIELDS, content)
+        first_seen = _without_nearby_copies(records, "content").dropDuplicates(["content"])
         return [self._append(first_seen.select(*FEED_TEXT_FIELDS), "records")]
 
     def read(self) -> DataFrame:
@@ -63,3 +58,16 @@ class LatestUpsert(FeedStream):
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+
+def _without_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per key from each Arrow batch, without state or a shuffle.
+
+    A stream drops duplicates only after its shuffle, where a flood of copies would reach one task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return rows.mapInArrow(first_of_each, rows.schema)

@@ -1,19 +1,22 @@
 """What a one-record batch costs must not grow with the history that it is added to."""
 
 from typing import NamedTuple
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from kerbline.operators.amendments import contributions
 from kerbline.operators.curation import type_feed
-from kerbline.plans import upsert
+from kerbline.plans import paged_load, upsert
 from kerbline.plans.dashboard import MonthlySummary
 from kerbline.plans.incremental import NewCollisionLoad
 from kerbline.sinks.keyed_table import KeyedTable
+from kerbline.sinks.parquet_table import warehouse_table
 from kerbline.streaming.bursts import StreetBursts
+from kerbline.streaming.loads import DropRedeliveries
 from kerbline.streaming.totals import CorrectedDailyTotals
-from tests.helpers import feed
+from tests.helpers import feed, responses, values
 
 HISTORY = 30_000
 
@@ -92,3 +95,22 @@ def test_one_amendment_reads_a_page_per_file_and_writes_its_groups(spark, tmp_pa
     amendment = feed(spark, {"collision_id": "12345", "borough": "NEW"}, first_delivery=2)
     moved = rows_moved_by(spark, lambda: apply(amendment, 1))
     assert moved.read < HISTORY / 3 and moved.shuffled < 100 and moved.written == 3
+
+
+def test_bodies_of_loaded_pulls_are_not_parsed_again(spark, tmp_path):
+    target = warehouse_table(spark, str(tmp_path / "table"), traced=True)
+    old, new = ([(n, 0, f'[{{"collision_id": "{n}"}}]'), (n, 10, "[]")] for n in (1, 2))
+    paged_load.load_pulls(responses(spark, *old), target, str(tmp_path))
+    with mock.patch.object(paged_load, "parse_bodies", wraps=paged_load.parse_bodies) as parse:
+        paged_load.load_pulls(responses(spark, *old, *new), target, str(tmp_path))
+    assert [values(call.args[0], "pull_id") for call in parse.call_args_list] == [[2, 2]]
+    assert values(target.read(), "collision_id") == [1, 2]
+
+
+def test_flood_of_one_record_is_thinned_before_the_shuffle(spark, tmp_path):
+    copies = F.explode(F.sequence(F.lit(1), F.lit(HISTORY)).cast("array<long>"))
+    feed(spark, {}, {}).withColumn("delivery_id", copies).write.parquet(f"{tmp_path}/landing")
+    job = DropRedeliveries(spark, f"{tmp_path}/job")
+    moved = rows_moved_by(spark, lambda: job.run(f"{tmp_path}/landing", state_partitions=2))
+    assert moved.shuffled < 100
+    assert values(job.read(), "collision_id") == ["1", "2"]
