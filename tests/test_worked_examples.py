@@ -1,14 +1,16 @@
 """Reports and audits on a few made-up rows, against answers worked out by hand."""
 
+import calendar
+
 import pytest
 
 from kerbline.plans.dashboard import dashboard_cube
-from kerbline.quality import history, lateness, repairs
+from kerbline.quality import export_audits, history, lateness, pulls, repairs
 from kerbline.reports import casualties, factors, hotspots, spatial, temporal, vehicles
 from kerbline.schema import CORNER, EXPORT_VEHICLE_SLOTS, FACTOR_SLOTS, POINT
 from kerbline.schema import PERSONS_INJURED as INJURED
 from kerbline.schema import PERSONS_KILLED as KILLED
-from tests.helpers import collisions, day, feed, moment, values
+from tests.helpers import collisions, day, export, feed, moment, responses, values
 
 NO_ID = {"collision_id": None}
 
@@ -29,6 +31,10 @@ def caused_by(*names):
     return dict(zip(FACTOR_SLOTS, names))
 
 
+def delivered(arrival, date, **fields):
+    return {"delivered_at": moment(f"2023-{arrival}"), "crash_date": f"2023-{date}", **fields}
+
+
 def test_hotspot_sections_break_ties_and_keep_or_drop_placeholders(spark):
     rows = collisions(
         spark,
@@ -247,10 +253,184 @@ def test_amendments_fill_alter_and_clear_a_field(spark):
 
 def test_look_back_must_reach_past_a_late_collisions_date(spark):
     nights = [("05-11", "05-10"), ("05-12", "05-10"), ("05-12", "05-07"), ("05-12", "05-11")]
-    records = ({"delivered_at": moment(f"2023-{a}"), "crash_date": f"2023-{b}"} for a, b in nights)
+    records = (delivered(*night) for night in nights)
     assert values(lateness.lookback_tradeoff(feed(spark, *records), (0, 1, 3, 4))) == [
         (0, 2, 2, 0.5),
         (1, 3, 1, 0.75),
         (3, 3, 1, 0.75),
         (4, 4, 0, 1.0),
     ]
+
+
+def test_season_is_the_daily_level_over_a_centred_trend(spark):
+    # One collision a day for 13 months, and three a day in the middle one.
+    months = [*((2021, month) for month in range(1, 13)), (2022, 1), (2021, 7), (2021, 7)]
+    rows = (
+        {"borough": "A", "crash_date": f"{month:02}/01/{year}"}
+        for year, month in months
+        for _ in range(calendar.monthrange(year, month)[1])
+    )
+    index = temporal.seasonal_index(collisions(spark, *rows))
+    assert values(index, "month", "years", "seasonal_index") == [
+        (7, 1, pytest.approx(3 / (14 / 12))) if month == 7 else (month, 0, None)
+        for month in range(1, 13)
+    ]
+
+
+def test_road_users_go_by_their_own_counts_and_ignore_negative_ones(spark):
+    rows = collisions(
+        spark,
+        {KILLED: "9", "number_of_cyclist_killed": "3", "number_of_cyclist_injured": "-1"},
+        {"number_of_pedestrians_killed": "1", "number_of_pedestrians_injured": "2"},
+        {"number_of_motorist_killed": "5", "crash_date": None},
+    )
+    assert values(casualties.road_user_casualty_trend(rows)) == [
+        (2021, "Unknown", "cyclist", 1, 0, 3, 0.75),
+        (2021, "Unknown", "motorist", 0, 0, 0, 0.0),
+        (2021, "Unknown", "pedestrian", 1, 2, 1, 0.25),
+    ]
+
+
+def test_share_of_a_leading_factor_counts_the_unlisted_mentions(spark):
+    rows = collisions(
+        spark,
+        {"crash_time": "5:59", **caused_by("Ice", "Ice", "Fog", "Fog", "Sun")},
+        {"crash_time": "24:00", **caused_by("Ice", "", "Unspecified")},
+    )
+    assert values(factors.top_factors_by_borough_and_time(rows, k=1)) == [
+        ("Unknown", "Late Night", 1, "Fog", 2, 0.4),
+        ("Unknown", "Night", 1, "Ice", 1, 1.0),
+    ]
+
+
+def test_lift_pairs_a_vehicle_with_the_factor_of_its_own_slot(spark):
+    types = involving("Van", "Van", "Bus", "UNKNOWN", "Bus")
+    rows = collisions(spark, types | caused_by("Ice", "Fog", "Fog", "Ice", "Unspecified"))
+    assert values(vehicles.vehicle_factor_lift(rows)) == [
+        ("Bus", "Fog", 1, 1.0, pytest.approx(1.5)),
+        ("Van", "Fog", 1, 0.5, pytest.approx(0.75)),
+        ("Van", "Ice", 1, 0.5, pytest.approx(1.5)),
+    ]
+
+
+def test_collision_counts_once_for_each_unordered_pair_of_types(spark):
+    rows = collisions(
+        spark,
+        {KILLED: "1", **involving("Van", "Bus", "Van", "UNKNOWN")},
+        {INJURED: "1", KILLED: None, **involving("Bus", "Van")},
+    )
+    assert values(vehicles.vehicle_pair_severity(rows)) == [
+        ("Bus", "Van", 2, 1, 0, 0.5),
+        ("Van", "Van", 1, 1, 0, 1.0),
+    ]
+
+
+def test_combination_at_exactly_the_least_support_is_frequent(spark):
+    harmful = [*[caused_by("Ice") | involving("Van", "Van")] * 2, involving("Bus"), {}]
+    rows = collisions(spark, *({INJURED: "1", **row} for row in harmful), involving("Bus"))
+    assert values(vehicles.harmful_combinations(rows, one_in=2)) == [
+        ("factor=Ice", 1, 2, 0.5),
+        ("factor=Ice | vehicle=Van", 2, 2, 0.5),
+        ("vehicle=Van", 1, 2, 0.5),
+    ]
+
+
+def test_year_off_the_list_ends_a_streak(spark):
+    worst = {2016: "A", 2017: "A", 2018: "B", 2019: "BA", 2021: "A"}
+    rows = (
+        {"crash_date": f"01/01/{year}", **on(street, "Z")}
+        for year, streets in worst.items()
+        for street in streets
+    )
+    assert values(hotspots.persistent_hotspots(collisions(spark, *rows), k=1)) == [
+        ("A", "Z", 4, 2016, 2021, 1, 2),
+        ("B", "Z", 1, 2018, 2018, 1, 1),
+    ]
+
+
+def test_tied_cell_fills_in_the_lowest_borough_and_the_origin_has_no_vote(spark):
+    cell = ({"borough": name, **at(1.001, 1.001)} for name in ("B", "A", "0"))
+    origin = ({"borough": name, **at(0.0, 0.0)} for name in ("C", None))
+    assert values(spatial.borough_backfill(collisions(spark, *cell, *origin)))[2:] == [
+        (3, "A", "inferred", 0.5),
+        (4, "C", "reported", None),
+        (5, "Unknown", "none", None),
+    ]
+
+
+def test_row_without_an_id_is_audited_for_nothing_else(spark):
+    timeless = {"crash_date": None, "crash_time": None}
+    audit = export_audits.null_audit(export(spark, timeless, timeless | NO_ID, {"crash_date": ""}))
+    assert values(audit, "collision_id", "missing_field") == [
+        (None, "collision_id"),
+        (1, "crash_date"),
+        (1, "crash_time"),
+    ]
+
+
+def test_profile_counts_bytes_and_takes_blanks_for_values(spark):
+    rows = export(spark, *({"borough": name} for name in ("éé", "abc", "", " ", None)))
+    profile = export_audits.column_profile(rows).where("column_name IN ('borough', 'zip_code')")
+    assert values(profile) == [("borough", 1, 2, 4, 4, "", 1), ("zip_code", 5, 0, 0, None, None, 0)]
+
+
+def test_persons_counts_are_compared_only_where_all_four_are_usable(spark):
+    pairs = [("1", "1"), ("3", "1"), ("0", "2"), ("5", "-1"), ("x", "1")]
+    rows = collisions(spark, *({INJURED: a, "number_of_cyclist_injured": b} for a, b in pairs))
+    assert values(export_audits.casualty_count_consistency(rows)) == [
+        (2021, "injured", 2, 1, 1, 1, 4, 8),
+        (2021, "killed", 0, 5, 0, 0, 0, 0),
+    ]
+
+
+def test_record_without_an_id_moves_the_mark_and_one_on_the_mark_is_late(spark):
+    first_night = [delivered("05-11", "05-10", **NO_ID), delivered("05-11", "02-30")]
+    records = feed(spark, *first_night, delivered("05-13", "05-10"), delivered("05-13", "05-11"))
+    assert values(lateness.delivery_day_ledger(records)) == [
+        (day("2023-05-11"), None, day("2023-05-10"), 2, 1, 1, 0, 0),
+        (day("2023-05-13"), day("2023-05-10"), day("2023-05-11"), 2, 0, 1, 1, 1),
+    ]
+
+
+def test_collision_is_missed_only_if_every_delivery_of_it_is_late(spark):
+    records = feed(
+        spark,
+        delivered("05-11", "05-10"),
+        delivered("05-12", "05-08", collision_id="7"),
+        delivered("05-13", "05-10", collision_id="07"),
+        delivered("05-12", "05-09", collision_id="8"),
+        delivered("05-14", "05-11", collision_id="8"),
+    )
+    missed = lateness.missed_collisions(records)
+    assert values(missed) == [(7, 2, day("2023-05-08"), day("2023-05-10"), 3)]
+
+
+def test_return_to_earlier_content_opens_a_version_and_a_repeat_does_not(spark):
+    records = feed(spark, *({"collision_id": "1", INJURED: n} for n in ("1", "1", "01", "1")))
+    versions = history.version_history(records)
+    assert values(versions, "version_no", "delivery_id", "deliveries", "injured", "valid_to") == [
+        (1, 1, 2, 1, moment("2023-05-03T00:03")),
+        (2, 3, 1, 1, moment("2023-05-03T00:04")),
+        (3, 4, 1, 1, None),
+    ]
+
+
+def test_latest_delivery_need_only_match_one_export_row_by_value(spark):
+    exported = export(spark, {}, {}, {}, {"collision_id": 1, "borough": "N"})
+    same = {"crash_date": "2021-03-04", "crash_time": "09:05", INJURED: " 00"}
+    records = feed(spark, same, same, {**same, "collision_id": "2", "borough": ""}, same)
+    assert values(history.reconcile(exported, records)) == [
+        (1, 2, 1, "same"),
+        (2, 1, 2, "changed"),
+        (3, 1, 0, "export_only"),
+        (4, 0, 1, "feed_only"),
+    ]
+
+
+def test_key_counts_once_per_record_whatever_its_value(spark):
+    body = '[{"borough": null, "borough": "N", "Borough": 1}, {}]'
+    drift = pulls.schema_drift(responses(spark, (1, 0, body), (1, 10, '[{"cut": "off')))
+    assert values(drift, "field", "records", "share", "known") == [
+        ("Borough", 1, 0.5, False),
+        ("borough", 1, 0.5, True),
+    ]
