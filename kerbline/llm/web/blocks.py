@@ -5,6 +5,15 @@ from collections import defaultdict
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from kerbline.llm.web.regions import (
+    CONTENT_REGIONS,
+    Attributes,
+    Part,
+    Setting,
+    named_regions,
+    settings_of,
+)
+
 # Elements of the HTML standard, by how they bear on the text.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _NOT_SHOWN = frozenset(
@@ -27,29 +36,8 @@ _ENDED_BY = {
     "option": ("option",),
 }
 
-# The parts of a page, with the tags and the class, id or role words that commonly name them. An
-# element with names of several parts is taken for the first.
-REGIONS = {
-    "comments": ((), "comment comments reply replies respond discussion reviews"),
-    "advert": ((), "ad ads advert adverts advertisement sponsor sponsored promo banner"),
-    "notice": (("dialog",), "notice cookie cookies consent alert modal popup disclaimer dialog"),
-    "sidebar": (("aside",), "sidebar aside widget related recommended share social complementary"),
-    "menu": (("nav", "menu"), "nav navbar navigation menu breadcrumb breadcrumbs pagination skip"),
-    "footer": (("footer",), "footer foot copyright legal contentinfo"),
-    "form": (("form", "button", "label", "select", "textarea"), "form search login newsletter"),
-    "header": (("header",), "header masthead topbar logo"),
-    "article": (("article",), "article post entry story"),
-    "main": (("main",), "main content"),
-}
-CONTENT_REGIONS = ("article", "main")
-
-_REGION_OF_TAG = {tag: name for name, (tags, _) in REGIONS.items() for tag in tags}
-_REGION_OF_WORD = {word: name for name, (_, words) in REGIONS.items() for word in words.split()}
 _ASIDES = frozenset({"in comments", "in sidebar"})
-_NAMING_ATTRIBUTES = ("class", "id", "role")
-# Classes such as has-sidebar or tag-social describe an element without naming what it is.
-_MODIFIER = re.compile(r"(?<![A-Za-z])(?:has|no|with|tag|category)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_TITLES = frozenset({"in header", "under h1"})
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert very long numbers. Eight digits already lie beyond Unicode.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -68,37 +56,58 @@ class _Element(NamedTuple):
     tag: str = "body"
     block: int = 0
     ancestors: frozenset[str] = frozenset()
-    region: str = "none"
-    outer_region: str = "none"
+    part: int = 0
     shown: bool = True
 
 
+class _Leaf(NamedTuple):
+    """A block as it is read, before the whole page has shown what its ancestors' names mean."""
+
+    text: str
+    element: _Element
+    shape: list[str]
+
+    def placed_in(self, setting: Setting) -> Block:
+        """What a block looks like means something else in each region."""
+        own = ["any", self.element.tag, f"within {setting.outer}", *self.shape]
+        around = [*self.element.ancestors, *(f"in {name}" for name in setting.regions)]
+        return Block(self.text, [*around, *(f"{setting.inner}: {name}" for name in own)])
+
+
 def leaf_blocks(html: str) -> list[Block]:
     """The page's visible blocks in order. Markup may be broken or cut off anywhere."""
     reader = _BlockReader()
     # The end tag keeps the parser from holding back text that might be a reference cut short.
     reader.feed(_LONG_REFERENCE.sub(r"&#\1", html).removeprefix("\ufeff") + "</html>")
     reader.end_block()
-    # Teasers and comments are marked up as articles too, but say nothing of where the text is.
-    own = [block for block in reader.blocks if _ASIDES.isdisjoint(block.features)]
+    settings = settings_of(reader.parts)
+    blocks = [leaf.placed_in(settings[leaf.element.part]) for leaf in reader.leaves]
+    own = [block for block in blocks if _may_be_the_body(block.features)]
     for inside in (f"in {name}" for name in CONTENT_REGIONS):
         if any(inside in block.features for block in own):
-            for block in reader.blocks:
+            for block in blocks:
                 if inside not in block.features:
                     block.features.append(f"not {inside}")
-    return reader.blocks
+    return blocks
+
+
+def _may_be_the_body(features: list[str]) -> bool:
+    """Teasers, comments and titles are named as articles too, but do not show where the text is."""
+    is_title = not _TITLES.isdisjoint(features) and "under article" not in features
+    return _ASIDES.isdisjoint(features) and not is_title
 
 
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.blocks: list[Block] = []
+        self.leaves: list[_Leaf] = []
+        self.parts = [Part()]
         self._open = [_Element()]
         self._depths: dict[str, list[int]] = defaultdict(list)
-        self._parts: list[str] = []
+        self._texts: list[str] = []
         self._linked_chars = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def handle_starttag(self, tag: str, attrs: Attributes) -> None:
         if tag in _BLOCK_LEVEL:
             self.end_block()
             for ended in ("p", *_ENDED_BY.get(tag, ())):
@@ -108,18 +117,21 @@ class _BlockReader(HTMLParser):
             self.handle_data(" ")
         if tag in _VOID or tag in ("html", "head", "body"):
             return
-        _, block, ancestors, region, outer_region, shown = self._open[-1]
-        named = _region(tag, attrs)
-        # An inline element is a block of its own only if it is named as something extraneous.
-        if tag in _BLOCK_LEVEL or named not in (None, *CONTENT_REGIONS):
+        _, block, ancestors, part, shown = self._open[-1]
+        # In a listing, a class such as "comment" only colours the text.
+        colours = tag == "span" and (self._depths["pre"] or self._depths["code"])
+        named = [] if colours else named_regions(tag, attrs)
+        # An inline element is a block of its own only if it is named as furniture.
+        if tag in _BLOCK_LEVEL or (named and named[0] not in CONTENT_REGIONS):
             self.end_block()
             block = len(self._open)
             ancestors |= {f"under {tag}" if tag in _BLOCK_LEVEL else "inline"}
-            if named not in (None, region):
-                ancestors, region, outer_region = ancestors | {f"in {named}"}, named, region
+            if named:
+                self.parts.append(Part(part, tag, named))
+                part = len(self.parts) - 1
         shown = shown and tag not in _NOT_SHOWN and not _is_hidden(attrs)
         self._depths[tag].append(len(self._open))
-        self._open.append(_Element(tag, block, ancestors, region, outer_region, shown))
+        self._open.append(_Element(tag, block, ancestors, part, shown))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCK_LEVEL:
@@ -131,7 +143,7 @@ class _BlockReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if self._open[-1].shown:
-            self._parts.append(data)
+            self._texts.append(data)
             self._linked_chars += len(data.strip()) if self._depths["a"] else 0
 
     def parse_marked_section(self, i: int, report: bool = True) -> int:
@@ -140,21 +152,18 @@ class _BlockReader(HTMLParser):
 
     def end_block(self) -> None:
         """Make a block of the text read since the last one."""
-        if not self._parts:
+        if not self._texts:
             return
-        words = "".join(self._parts).split()
+        words = "".join(self._texts).split()
         if words:
             text, element = " ".join(words), self._open[self._open[-1].block]
-            own = [
-                "any",
-                element.tag,
-                f"within {element.outer_region}",
-                *_text_features(text, len(words), self._linked_chars),
-            ]
-            # What a block looks like means something else in each region.
-            features = [*element.ancestors, *(f"{element.region}: {name}" for name in own)]
-            self.blocks.append(Block(text, features))
-        self._parts, self._linked_chars = [], 0
+            shape = _text_features(text, len(words), self._linked_chars)
+            self.leaves.append(_Leaf(text, element, shape))
+            if element.tag == "h1":
+                self.parts[element.part].has_headline = True
+            elif 2 * self._linked_chars < len(text):
+                self.parts[element.part].prose += len(text)
+        self._texts, self._linked_chars = [], 0
 
     def _spans_blocks(self, tag: str) -> bool:
         """Whether a block that cannot be left unclosed has opened since the inline tag."""
@@ -168,16 +177,7 @@ class _BlockReader(HTMLParser):
             self._depths[self._open.pop().tag].pop()
 
 
-def _region(tag: str, attrs: list[tuple[str, str | None]]) -> str | None:
-    names = " ".join(value for key, value in attrs if value and key in _NAMING_ATTRIBUTES)
-    if not names:
-        return _REGION_OF_TAG.get(tag)
-    words = _NAME_WORD.findall(_MODIFIER.sub("", names))
-    named = {_REGION_OF_TAG.get(tag), *(_REGION_OF_WORD.get(word.lower()) for word in words)}
-    return next((name for name in REGIONS if name in named), None)
-
-
-def _is_hidden(attrs: list[tuple[str, str | None]]) -> bool:
+def _is_hidden(attrs: Attributes) -> bool:
     return any(
         key == "hidden" or (key == "style" and _HIDING_STYLE.search(value or ""))
         for key, value in attrs

@@ -6,7 +6,7 @@ The features of a block do not depend on its words, so filler teaches as much as
 import string
 from random import Random
 
-from kerbline.llm.web.blocks import REGIONS
+from kerbline.llm.web.regions import REGIONS
 
 LabelledPage = tuple[str, list[str]]
 
@@ -26,6 +26,7 @@ _ARTICLE_BLOCKS = (
     "<table><tbody><tr><td>{}</td></tr></tbody></table>",
     "<hr>{}<hr>",
 )
+_UNNAMED_BOXES = (*["<div>{}</div>"] * 3, "<table><tr><td>{}</td></tr></table>")
 _BEFORE = ("notice", "header", "menu", "form", "advert", "sidebar")
 _WITHIN = ("advert", "sidebar", "form", "notice", "menu")
 _AFTER = ("sidebar", "comments", "advert", "form", "menu", "footer", "notice")
@@ -47,11 +48,15 @@ class _Composer:
         body = self._article(marked=bool(named))
         for name in named:
             extras = self._some(("footer", "comments", "sidebar"), 0.2)
+            if name != named[0] and self._chance(0.3):
+                extras = f"<div>{self._prose()}</div>{extras}"
             body = self._wrapped(name, body + extras)
         before, after = self._some(_BEFORE, 0.45), self._some(_AFTER, 0.45)
         if self._chance(0.4):
-            before += f"<div>{self._links()}</div>"
-            after += f"<div>{self._links()}</div><div>© {self._words(2, 12)}</div>"
+            box = self._random.choice(_UNNAMED_BOXES).format
+            before, body = before + box(self._links()), box(body)
+            after += box(self._links()) if self._chance(0.6) else ""
+            after += box(f"© {self._words(2, 12)}")
         if "article" in named and self._chance(0.4):
             before, after = (f"<div>{self._prose()}</div>{side}" for side in (before, after))
         frame = self._random.choices(("{}", "<div>{}</div>", "<form>{}</form>"), (10, 10, 1))[0]
@@ -77,7 +82,8 @@ class _Composer:
     def _filling(self, region: str) -> str:
         if region in ("comments", "sidebar") and self._chance(0.5):
             inner = self._random.choice(("article", "main", region))
-            return "".join(self._wrapped(inner, self._prose()) for _ in range(2))
+            title = f"<h1>{self._words(1, 9)}</h1>" if self._chance(0.3) else ""
+            return "".join(self._wrapped(inner, title + self._prose()) for _ in range(2))
         if region != "form" and self._chance(0.1):
             return self._wrapped("main", self._prose())
         if self._chance(0.7 if region == "menu" else 0.2):

@@ -31,7 +31,30 @@ LAYOUTS = {
     "comments within": f"""<article>{ARTICLE}<section class=comments><article><p>{OTHER}</p>
         </article><p>{OTHER}</p></section></article><div><p>{OTHER}</p></div>""",
     "headline in a header": "<article><header>" + ARTICLE.replace("</h1>", "</h1></header>"),
+    "header beside the body": "<main><div class=ArticleHeader>"
+    + ARTICLE.replace("</h1>", "</h1></div><div class=ArticleBody>"),
+    "header before unnamed text": "<main><div class=post-header>"
+    + ARTICLE.replace("</h1>", "</h1></div>"),
+    "title before unnamed text": ARTICLE.replace("<h1>", "<h1 class=post-title>"),
     "unnamed": f"<div>{LINKS}</div><div>{ARTICLE}</div><div>{LINKS}</div><div>&copy; A Site</div>",
+    "table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<tr><td colspan=2>&copy; A Site</table>",
+    "frame named after its sidebar": f"""<header><h1>Site</h1></header><div class=sidebar-right>
+        <article>{ARTICLE}</article><div class=sidebar><p>{OTHER}</p></div></div>""",
+    "frame named after its menu": f"<div class=menu-closed><nav>{LINKS}</nav><main>{ARTICLE}",
+    "article open to comments": f"""<article class="post comments-open">{ARTICLE}</article>
+        <div id=comments><p>{OTHER}</p></div>""",
+    "all widgets": f"""<div class=widget><div class=post>{ARTICLE}</div></div>
+        <div class=widget><h2>About</h2><p>{OTHER}</p></div>""",
+    "all in a form": f"<form><div id=nav>{LINKS}</div><div>{ARTICLE}</div><p id=footer>{OTHER}",
+    "comments with headlines": f"<div>{ARTICLE}</div><div class=comments>"
+    + f"<article><h1>Re</h1><p>{OTHER}</p></article>" * 40,
+    "names run together": f"""<div id=mainmenu>{LINKS}</div><div id=maincontent>{ARTICLE}
+        <ol class=commentlist><li>{OTHER}</ol></div><div id=rightsidebar><p>{OTHER}</p></div>""",
+    "labels": f'<article>{ARTICLE}<section aria-label="Reader comments"><p>{OTHER}</p></section>',
+    "microdata": f"<div itemprop=articleBody>{ARTICLE}</div><div itemprop=comment>{OTHER}</div>",
+    "heading as link target": "<article>" + ARTICLE.replace("<h1>", "<h1 id=cookie-recipes>"),
+    "coloured listing": "<article>"
+    + ARTICLE.replace("<p>Yes.</p>", "<pre><span class=comment>Yes.</span></pre>"),
 }
 
 
@@ -51,8 +74,9 @@ def extractor():
         ("\ufeff<![odd]>a<table><tr><td>b<td>c</table><a href='cut", ["a", "b", "c"]),
         ("&#" + "9" * 5000 + "; &#" + "0" * 5000 + "65;", ["\ufffd A"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
+        ("<div class=menu><main>" * 10_000 + "<h1>a</h1>b", ["a", "b"]),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_leaf_blocks(page, blocks):
     assert [block.text for block in leaf_blocks(page)] == blocks
