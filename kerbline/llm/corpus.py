@@ -16,6 +16,7 @@ KEY_FIELDS = "doc long, version int"
 MAX_STRATA = 256
 
 _LAST_ID = 2**63 - 1
+_STAND_IN_IDS = 2**56
 _DRAWS = 2**40
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -39,9 +40,15 @@ def excerpt(text: str, chars: int) -> Column:
 
 
 def key_columns() -> list[Column]:
-    """The ``KEY`` of a row of documents."""
-    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
-    return [doc.alias("doc"), F.hash(or_empty("text")).alias("version")]
+    """The ``KEY`` of a row of documents.
+
+    32 bits tell apart the few texts under one id, but any number of rows may have no id. Those get
+    one of the highest numbers, picked by a second hash.
+    """
+    text = or_empty("text")
+    stand_in = _LAST_ID - F.pmod(F.xxhash64(text), F.lit(_STAND_IN_IDS))
+    doc = F.coalesce(F.col("doc_id").cast("long"), stand_in)
+    return [doc.alias("doc"), F.hash(text).alias("version")]
 
 
 def keyed(documents: DataFrame) -> DataFrame:
