@@ -19,6 +19,8 @@ _FORMS = {
         "W.##@W#.W.D",
         "W_W##@W-W.D",
         "W [at] W [dot] D",
+        "W (at) W (dot) D",
+        "W {at} W {dot} D",
         "W.W(at)W.D",
         "W##[at]W[.]D",
         "W at W dot D",
@@ -32,8 +34,12 @@ _FORMS = {
         "(###) ###-####",
         "###-###-####",
         "###.###.####",
+        "### ### ####",
         "0## #### ####",
+        "(0##) #### ####",
         "0# ## ## ## ##",
+        "0##/########",
+        "00## ## ########",
     ),
     None: (
         "####-##-##",
@@ -49,6 +55,8 @@ _FORMS = {
         "####-####",
         "########",
         "## ### # ####",
+        "ISBN 978-#-##-######-#",
+        "10.####/#########",
         'W = "' + "%" * 32 + '"',
         "https://W.D/W/####",
         "W.W.D",

@@ -17,8 +17,13 @@ _NUMERIC = {
     CARD: re.compile(r"[0-9](?:[ -]?[0-9])+"),
     PHONE: re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
-_SPELT_OUT = re.compile(r" ?[\[(](at|dot|\.)[\])] ?| (at|dot) ", re.IGNORECASE)
+_SPELT_OUT = re.compile(r" ?[\[({](at|dot|\.)[\])}] ?| (at|dot) ", re.IGNORECASE)
 _GROUPED_DIGITS = re.compile(r"[+(]?[0-9]+(?:[ ()./-]{1,3}[0-9]+)*")
+# Ordinary text in the shape of a value: a number in thousands, or "dot" before no usual domain.
+_LOOKALIKE = re.compile(
+    r"[1-9][0-9]{0,2}(?:[ .][0-9]{3})+|.* dot (?!(?:com|org|net|edu|gov|info)$)[a-z]{3,}",
+    re.IGNORECASE,
+)
 
 
 class Span(NamedTuple):
@@ -48,6 +53,8 @@ def is_plausible(text: str, span: Span) -> bool:
     if text[span.start - 1 : span.start].isalnum() or text[span.end : span.end + 1].isalnum():
         return False
     written = text[span.start : span.end]
+    if _LOOKALIKE.fullmatch(written):
+        return False
     plain = _SPELT_OUT.sub(lambda sign: "@" if "at" in sign[0].lower() else ".", written)
     if Span(span.kind, 0, len(plain)) in pattern_spans(plain):
         return True

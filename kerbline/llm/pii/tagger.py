@@ -130,7 +130,7 @@ class Tagger(NamedTuple):
         )
 
 
-def fit_tagger(examples: Sequence[tuple[str, Sequence[Span]]], steps: int = 500) -> Tagger:
+def fit_tagger(examples: Sequence[tuple[str, Sequence[Span]]], steps: int = 1500) -> Tagger:
     """Train on texts with their spans, the same way on every run. Without any it tags nothing."""
     random = np.random.default_rng(0)
     tagger = _untrained(random)

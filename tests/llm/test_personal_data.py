@@ -71,7 +71,9 @@ def test_patterns_cope_with_long_runs(unit):
     ("kind", "value", "plausible"),
     [
         ("email", "ann at mail dot org", True),
+        ("email", "ann {at} mail {dot} museum", True),
         ("email", "look at that", False),
+        ("email", "look at that dot there", False),
         ("ip", "10[.]0[.]0[.]1", True),
         ("ip", "10.0.0.256", False),
         ("ip", "2001:db8::7:1", True),
@@ -79,6 +81,7 @@ def test_patterns_cope_with_long_runs(unit):
         ("card", "4242424242424243", False),
         ("phone", "(555) 010-0199", True),
         ("phone", "5550100199", False),
+        ("phone", "12 345 678 901 234", False),
     ],
 )
 def test_tagged_span_must_be_a_possible_value(kind, value, plausible):
