@@ -167,9 +167,10 @@ def test_rows_of_a_repeated_task_never_reach_the_table(
 ):
     write, uploads = DatabaseTable._write, []
 
-    def write_twice_at_first(self, rows, name, mode):
+    def write_twice_at_first(self, rows, name, mode, **options):
         uploads.extend([name] if mode == "append" else [])
-        write(self, rows.union(rows) if len(uploads) <= doubled_uploads else rows, name, mode)
+        sent = rows.union(rows) if len(uploads) <= doubled_uploads else rows
+        write(self, sent, name, mode, **options)
 
     monkeypatch.setattr(DatabaseTable, "_write", write_twice_at_first)
     if doubled_uploads == 1:
