@@ -5,7 +5,7 @@ sample shows that it fills more than five. The number of slices follows from
 ``spark.sql.shuffle.partitions``, so the sample and the list of hot keys do not grow with the data.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +15,16 @@ from kerbline.workspace import checkpointed
 # Session settings with their defaults.
 BROADCAST_BYTES = ("spark.kerbline.broadcastBytes", str(32 * 1024 * 1024))
 MIN_SLICE_ROWS = ("spark.kerbline.minSliceRows", "2000")
+PORTION_ROWS = ("spark.kerbline.portionRows", "200000")
 
 _SAMPLES_PER_SLICE = 32
 _SLICES_PER_TASK = 4
 _HOT_SLICES = 5
 _FIXED_FIELD_BYTES = 16
+# Up to this many partitions, Spark streams a shuffle to disk without buffering it.
+_STREAMED_PARTITIONS = 200
+_KEYS_PER_FILTER_WORD = 4
+_MAX_FILTER_WORDS = 1 << 20
 
 
 def task_count(spark: SparkSession) -> int:
@@ -56,6 +61,56 @@ def hot_keys(
     )
 
 
+def aggregate_in_portions(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``groupBy(keys).agg(aggregates)`` for wide rows in groups that are mostly small.
+
+    Combining such rows before the shuffle saves nothing, and makes each task hold its whole input
+    split. So they are dealt out first, about ``PORTION_ROWS`` to a task, and only the rows of hot
+    keys are combined where they are. For over 200 portions, raise the session's shuffle partitions.
+    """
+    spark = rows.sparkSession
+    portions = -(-rows.count() // int(spark.conf.get(*PORTION_ROWS)))
+    if portions <= 1:
+        return rows.groupBy(*keys).agg(*aggregates)
+    most = max(_STREAMED_PARTITIONS, task_count(spark))
+    tasks = min(max(portions, spark.sparkContext.defaultParallelism), most)
+    hot = hot_keys(rows, keys)
+    hot_hashes = [] if hot is None else [row["key_hash"] for row in hot.collect()]
+    hashed = rows.withColumn("_key_hash", key_hash(keys))
+    is_hot = F.col("_key_hash").isin(hot_hashes)
+
+    def aggregated(part: DataFrame) -> DataFrame:
+        return part.groupBy("_key_hash", *keys).agg(*aggregates).drop("_key_hash")
+
+    ordinary = aggregated(hashed.where(~is_hot).repartition(tasks, "_key_hash"))
+    return ordinary.union(aggregated(hashed.where(is_hot))) if hot_hashes else ordinary
+
+
+def key_sieve(
+    table: DataFrame, keys: Sequence[str]
+) -> Callable[[DataFrame], tuple[DataFrame, DataFrame]]:
+    """A function that splits rows in place into those whose keys may be in ``table``, and others.
+
+    It broadcasts a Bloom filter of bounded size, in which each key sets three bits of one word. A
+    few rows land in the first part in vain, more of them beyond some ten million keys, but no
+    match is ever missed. The keys must have the table's types. The table is read twice.
+    """
+    size = min(table.count() // _KEYS_PER_FILTER_WORD + 1, _MAX_FILTER_WORDS)
+    digest, one = key_hash(keys), F.lit(1).cast("bigint")
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    word = F.pmod(F.shiftright(digest, 18), F.lit(size))
+    words = checkpointed(table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+
+    def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        marked = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+        return tuple(marked.where(test).drop(*words.columns) for test in (may_match, ~may_match))
+
+    return split
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -65,11 +120,25 @@ def lookup_join(
     by ``salted_join`` if not. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     table = checkpointed(table)
-    if _size_in_bytes(table) <= int(rows.sparkSession.conf.get(*BROADCAST_BYTES)):
+    if _can_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, how)
 
 
+def fallback_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], is_needed: Column
+) -> DataFrame:
+    """A left ``lookup_join`` for values that matter only where ``is_needed`` is true.
+
+    The other rows are never shuffled, and may get nulls even though the table has their key.
+    """
+    table = checkpointed(table)
+    if _can_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), "left")
+    joined = salted_join(rows.where(is_needed), table, keys, "left")
+    return joined.unionByName(rows.where(~is_needed.eqNullSafe(True)), allowMissingColumns=True)
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -96,6 +165,10 @@ def salted_join(
     return joined.drop("_salt")
 
 
+def _can_broadcast(table: DataFrame) -> bool:
+    return _size_in_bytes(table) <= int(table.sparkSession.conf.get(*BROADCAST_BYTES))
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     row_bytes = F.lit(_FIXED_FIELD_BYTES * len(table.columns)).cast("bigint")
     for name, data_type in table.dtypes:

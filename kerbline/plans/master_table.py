@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 
 from kerbline.operators.columns import union_batches
 from kerbline.operators.curation import curate_export, curate_feed
+from kerbline.operators.filters import identified
 from kerbline.operators.ranking import count_by
+from kerbline.operators.skew import aggregate_in_portions, key_sieve
 from kerbline.operators.versions import with_usable_id, without_usable_id
 from kerbline.quality.repairs import with_repaired_points
 from kerbline.reports.spatial import with_filled_boroughs
 from kerbline.reports.street_names import with_street
 from kerbline.schema import DELIVERY_ORDER, WAREHOUSE
 from kerbline.sinks.files import write_catalog_table, write_parquet
-from kerbline.workspace import concurrently, staged
+from kerbline.workspace import checkpointed, concurrently, staged
 
 ADDED_COLUMNS = ("origin", "point_basis", "borough_basis", "street")
 
@@ -40,22 +42,35 @@ def publish_master(export: DataFrame, feed: DataFrame, table: str, output: str)
             lambda: write_parquet(without_usable_id(feed), f"{output}/rejects/feed"),
         ],
     )
-    repaired = with_filled_boroughs(staged(with_repaired_points(merged)))
-    master = staged(with_street(repaired, evidence=merged).select(*WAREHOUSE.names, *ADDED_COLUMNS))
-    if not count_by(master, "collision_id").where(F.col("collisions") > 1).isEmpty():
+    # The repairs are lookups in stored tables, which cost less to repeat than the rows do to copy.
+    repaired = with_filled_boroughs(with_repaired_points(merged))
+    master = with_street(repaired, evidence=merged).select(*WAREHOUSE.names, *ADDED_COLUMNS)
+    if not _repeated_ids(master).isEmpty():
         raise RepeatedIds(f"The rows for {table} are not unique by collision_id.")
     return write_catalog_table(master, table, f"{output}/catalog", partition_by=["year"])
 
 
 def one_row_per_collision(export: DataFrame, feed: DataFrame) -> DataFrame:
-    """Each id's warehouse row and ``origin``: its latest delivery, or its fullest export row."""
-    origins = {
-        "export": curate_export(export),
-        "feed": curate_feed(with_usable_id(feed), keep=DELIVERY_ORDER),
-    }
-    rows = union_batches(part.withColumn("origin", F.lit(name)) for name, part in origins.items())
+    """Each id's warehouse row and ``origin``: its latest delivery, or its fullest export row.
+
+    Most ids occur once, and their rows are not shuffled.
+    """
+    sources = identified(export), with_usable_id(feed)
+    ids = union_batches(source.select("collision_id") for source in sources)
+    split = key_sieve(checkpointed(_repeated_ids(ids)), ["collision_id"])
+    rivals, unrivalled = (_curated(*parts) for parts in zip(*map(split, sources)))
     filled = reduce(add, (F.isnotnull(name).cast("int") for name in WAREHOUSE.names))
     # Export rows have no delivery, and null sorts first. The values themselves settle any tie.
     merit = F.struct(*DELIVERY_ORDER, filled.alias("filled"), *WAREHOUSE.names, "origin")
-    best = rows.groupBy("collision_id").agg(F.max(merit).alias("best"))
-    return best.select("best.*").select(*WAREHOUSE.names, "origin")
+    best = aggregate_in_portions(rivals, ["collision_id"], F.max(merit).alias("best"))
+    kept = best.select("best.*"), unrivalled
+    return union_batches(rows.select(*WAREHOUSE.names, "origin") for rows in kept)
+
+
+def _curated(export: DataFrame, feed: DataFrame) -> DataFrame:
+    origins = {"export": curate_export(export), "feed": curate_feed(feed, keep=DELIVERY_ORDER)}
+    return union_batches(part.withColumn("origin", F.lit(name)) for name, part in origins.items())
+
+
+def _repeated_ids(rows: DataFrame) -> DataFrame:
+    return count_by(rows, "collision_id").where(F.col("collisions") > 1).select("collision_id")

@@ -11,7 +11,7 @@ from kerbline.functions.text import tidy
 from kerbline.operators.columns import cast_columns
 from kerbline.operators.filters import identified, require_present
 from kerbline.operators.ranking import commonest, count_by
-from kerbline.operators.skew import lookup_join
+from kerbline.operators.skew import fallback_join, lookup_join
 from kerbline.schema import CORNER, COUNTS, EXPORT_FIELDS, POINT
 from kerbline.workspace import checkpointed
 
@@ -80,7 +80,8 @@ def with_repaired_points(collisions: DataFrame, times_busier: int = 10) -> DataF
     best = F.coalesce(*options.values())
     bases = (F.when(F.isnotnull(option), basis) for basis, option in options.items())
     repairs = {"point_basis": F.coalesce(*bases, F.lit("none")), **{n: best[n] for n in POINT}}
-    repaired = lookup_join(checked, corners, ["corner"], "left").withColumns(repairs)
+    needs_corner = ~is_swapped & F.isnull(point) & F.isnotnull("corner")
+    repaired = fallback_join(checked, corners, ["corner"], needs_corner).withColumns(repairs)
     return repaired.select(*collisions.columns, "point_basis")
 
 

@@ -95,11 +95,16 @@ def with_street(rows: DataFrame, evidence: DataFrame) -> DataFrame:
     Names are resolved among the collisions in ``evidence``, which must include all of ``rows``.
     """
     names = checkpointed(resolve_street_names(evidence).where(~_is_remark("written")))
-    fields, found = ("on_street_name", "off_street_name"), rows
-    for field in fields:
-        streets = names.where(F.col("field") == field).select("written", "street")
-        found = lookup_join(found, streets.toDF(field, f"_{field}"), [field], "left")
-    return found.select(*rows.columns, F.coalesce(*(f"_{name}" for name in fields)).alias("street"))
+    on_streets = names.where(F.col("field") == "on_street_name").select("written", "street")
+    found = lookup_join(rows, on_streets.toDF("on_street_name", "_on"), ["on_street_name"], "left")
+    # House numbers make the addresses too many to broadcast, so they go by their standard names.
+    addresses = with_standard_name(names.where(F.col("field") == "off_street_name"))
+    off_streets = addresses.select("name", "street").distinct().toDF("_name", "_off")
+    needs_address = F.isnull("_on") & (F.trim("off_street_name") != "")
+    name = standard_name("off_street_name", is_address=F.lit(True))
+    named = found.withColumn("_name", F.when(needs_address & ~_is_remark("off_street_name"), name))
+    found = lookup_join(named, off_streets, ["_name"], "left")
+    return found.select(*rows.columns, F.coalesce("_on", "_off").alias("street"))
 
 
 def resolved_street_ranking(collisions: DataFrame, k: int = 100) -> DataFrame:

@@ -1,18 +1,26 @@
 """One-shot writers. Each replaces what was there, so a job that uses them can be rerun."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from kerbline.sources.export_csv import CSV_DIALECT
 
 # CSV with quoted line breaks cannot be split, so its files are kept small enough for one task.
 _CSV_ROWS_PER_FILE = 500_000
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES_PER_TASK = 64
+_writes_by_session, _writes_lock = Counter(), Lock()
+
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Overwrite a folder with Parquet, and return the rows as stored."""
-    overwriting(rows, partition_by).parquet(path)
+    with unsorted_partitions(rows.sparkSession):
+        overwriting(rows, partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
@@ -37,7 +45,8 @@ def write_catalog_table(
         create = "CREATE DATABASE IF NOT EXISTS IDENTIFIER({database})" + location
         spark.sql(create, database=database, folder=folder)
     options = {} if folder is None else {"path": f"{folder}/{table}"}
-    overwriting(rows, partition_by).format("parquet").options(**options).saveAsTable(name)
+    with unsorted_partitions(spark):
+        overwriting(rows, partition_by).format("parquet").options(**options).saveAsTable(name)
     return spark.table(name)
 
 
@@ -45,3 +54,28 @@ def overwriting(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameW
     """A writer that replaces its whole target, whatever the session's partition overwrite mode."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     return writer.partitionBy(*partition_by) if partition_by else writer
+
+
+@contextmanager
+def unsorted_partitions(spark: SparkSession) -> Iterator[None]:
+    """Let the partitioned writes in the block stream their rows to one open file per partition.
+
+    By default a task first sorts all its rows, uncompressed, and spills them to disk. Now only a
+    task that meets very many partitions does. Spark has this as a session setting alone, so it
+    stays set until the last of any concurrent writes ends. A value set by the caller is respected.
+    """
+    session = spark._jsparkSession
+    with _writes_lock:
+        is_ours = session in _writes_by_session or spark.conf.get(_OPEN_FILES_SETTING, None) is None
+        if is_ours:
+            spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES_PER_TASK)
+            _writes_by_session[session] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _writes_lock:
+                _writes_by_session[session] -= 1
+                if not _writes_by_session[session]:
+                    del _writes_by_session[session]
+                    spark.conf.unset(_OPEN_FILES_SETTING)
