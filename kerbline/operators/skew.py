@@ -118,11 +118,17 @@ def lookup_join(
 
     The table is computed once and measured. It is broadcast if it proves small enough, and joined
     by ``salted_join`` if not. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    The last two shuffle only the rows that ``key_sieve`` cannot rule out.
     """
     table = checkpointed(table)
     if _can_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how)
+    is_filter = how in ("left_semi", "left_anti")
+    if not is_filter or rows.select(*keys).dtypes != table.select(*keys).dtypes:
+        return salted_join(rows, table, keys, how)
+    possible, unmatched = key_sieve(table, keys)(rows)
+    joined = salted_join(possible, table, keys, how)
+    return joined.unionByName(unmatched) if how == "left_anti" else joined
 
 
 def fallback_join(

@@ -33,8 +33,9 @@ def merge_feed(feed: DataFrame, target: ParquetTable, rejects: ParquetTable) ->
     if not gaining:
         return []
     year_of_file = dict(changes.select(F.inline("homes")).distinct().collect())
-    files, ids = sorted(year_of_file), changes.select("collision_id")
-    kept = lookup_join(target.read_files(files), ids, ["collision_id"], "left_anti")
+    files = sorted(year_of_file)
+    replaced = changes.where(F.isnotnull("homes")).select("collision_id")
+    kept = lookup_join(target.read_files(files), replaced, ["collision_id"], "left_anti")
     target.replace_files(kept.unionByName(conform(changes, target.schema)), files)
     return list(gaining.union(year_of_file.values()))
 

@@ -16,7 +16,7 @@ from kerbline.operators.pruning import with_keys_of
 from kerbline.operators.skew import lookup_join
 from kerbline.schema import TRACED_WAREHOUSE, WAREHOUSE
 from kerbline.sinks import storage
-from kerbline.sinks.files import overwriting
+from kerbline.sinks.files import overwriting, unsorted_partitions
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -160,7 +160,8 @@ class ParquetTable:
         ]
 
     def _write_folder(self, rows: DataFrame, path: str) -> None:
-        overwriting(conform(rows, self.schema)).parquet(path, partitionBy=self.partition)
+        with unsorted_partitions(rows.sparkSession):
+            overwriting(conform(rows, self.schema)).parquet(path, partitionBy=self.partition)
 
     def _read_folder(self, path: str) -> DataFrame:
         file = F.substring_index("_metadata.file_path", "/", -2).alias("file")

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbline.operators import skew
+from kerbline.operators.curation import curate_export
+from kerbline.plans import incremental, upsert
 from kerbline.plans.master_table import publish_master
 from kerbline.quality.repairs import with_repaired_points
 from kerbline.sinks.files import unsorted_partitions, write_catalog_table
@@ -114,3 +116,18 @@ def test_writes_leave_the_session_as_they_found_it(spark):
     with unsorted_partitions(session):
         assert session.conf.get(setting) == "3"
     assert session.conf.get(setting) == "3"
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_merge_too_large_to_broadcast_does_not_shuffle_the_rows_that_stay(spark, tmp_path):
+    load = incremental.NewCollisionLoad.below(spark, str(tmp_path))
+    load.target.overwrite(curate_export(multiplied(export(spark, {}))))
+    records = feed(spark, {"borough": "NEW"}, {"collision_id": "-1", "borough": "NEW"})
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        costs = costs_of(spark, lambda: upsert.merge_feed(records, load.target, load.rejects))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert costs.shuffled_bytes < HISTORY_BYTES / 10
+    totals = load.target.read().groupBy("borough").count()
+    assert values(totals) == [(None, HISTORY - 1), ("NEW", 2)]
