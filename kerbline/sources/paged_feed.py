@@ -80,26 +80,28 @@ class PagedFeed:
     def read_pages(
         self, after: datetime.date | None, page_numbers: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        """Within a task, turn page numbers into those pages' records."""
+        """Within a task, turn page numbers into those pages' records, one answer at a time."""
         record_type = pa.struct(to_arrow_schema(self.schema))
         for batch in page_numbers:
             for page in batch["id"].to_pylist():
-                offset = page * self.page_size
-                records = _to_arrow(self._fill_page(after, offset), record_type)
-                numbers = pa.array(range(offset + 1, offset + 1 + len(records)), pa.int64())
-                placed = records.append_column("page_offset", pa.repeat(offset, len(records)))
-                yield placed.append_column("record_no", numbers)
-
-    def _fill_page(self, after: datetime.date | None, offset: int) -> list[dict]:
-        records = []
-        while len(records) < self.page_size:
-            at = offset + len(records)
-            # An empty answer ends the fetch, so it is believed only the second time.
-            answer = self._request_records(after, at) or self._request_records(after, at)
-            if not answer:
-                break
-            records += answer
-        return records[: self.page_size]
+                yield from self._read_page(after, page * self.page_size, record_type)
+
+    def _read_page(
+        self, after: datetime.date | None, offset: int, record_type: pa.StructType
+    ) -> Iterator[pa.RecordBatch]:
+        at, end = offset, offset + self.page_size
+        while at < end:
+            records = _to_arrow(self._answer(after, at)[: end - at], record_type)
+            if not records.num_rows:
+                return
+            numbers = pa.array(range(at + 1, at + 1 + len(records)), pa.int64())
+            placed = records.append_column("page_offset", pa.repeat(offset, len(records)))
+            yield placed.append_column("record_no", numbers)
+            at += len(records)
+
+    def _answer(self, after: datetime.date | None, offset: int) -> list[dict]:
+        # An empty answer ends the fetch, so it is believed only the second time.
+        return self._request_records(after, offset) or self._request_records(after, offset)
 
     def _request_records(self, after: datetime.date | None, offset: int) -> list[dict]:
         failure = None

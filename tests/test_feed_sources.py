@@ -3,6 +3,7 @@ import json
 import urllib.parse
 from dataclasses import replace
 
+import pyarrow as pa
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PythonException
@@ -125,6 +126,16 @@ def test_server_that_caps_its_answers_is_read_whole(spark, size, page_size, cap)
     assert fetched == [(n + 1, str(n)) for n in range(size)]
 
 
+def test_capped_answers_are_passed_on_as_they_arrive():
+    pages = [pa.record_batch({"id": [1, 2]})]
+    batches = made_up_feed(25, largest_page=7).read_pages(None, pages)
+    assert [batch["record_no"].to_pylist() for batch in batches] == [
+        [*range(11, 18)],
+        [*range(18, 21)],
+        [*range(21, 26)],
+    ]
+
+
 def test_one_spurious_empty_answer_does_not_end_the_fetch(spark):
     assert fetch_feed(spark, made_up_feed(35, ["[]"]), None).count() == 35
 
