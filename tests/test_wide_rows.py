@@ -131,3 +131,19 @@ def test_merge_too_large_to_broadcast_does_not_shuffle_the_rows_that_stay(spark,
     assert costs.shuffled_bytes < HISTORY_BYTES / 10
     totals = load.target.read().groupBy("borough").count()
     assert values(totals) == [(None, HISTORY - 1), ("NEW", 2)]
+
+
+def test_backfill_streams_its_rows_to_their_years(spark, tmp_path):
+    load = incremental.NewCollisionLoad.below(spark, str(tmp_path))
+    dates = ["01/01/2019", "01/01/2020", None] * 4
+    history = export(spark, *({"crash_date": date} for date in dates))
+    costs = costs_of(spark, lambda: incremental.backfill(history, load.target, load.state))
+    assert costs.memory_of_writers == 0
+    assert values(load.target.read().groupBy("year").count()) == [(None, 4), (2019, 4), (2020, 4)]
+
+
+def test_backfill_keeps_all_rows_of_more_years_than_a_task_keeps_open(spark, tmp_path):
+    load, years = incremental.NewCollisionLoad.below(spark, str(tmp_path)), [*range(1950, 2020)] * 2
+    history = export(spark, *({"crash_date": f"01/01/{year}"} for year in years))
+    incremental.backfill(history.coalesce(1), load.target, load.state)
+    assert values(load.target.read(), "year") == sorted(years)
