@@ -147,3 +147,10 @@ def test_backfill_keeps_all_rows_of_more_years_than_a_task_keeps_open(spark, tmp
     history = export(spark, *({"crash_date": f"01/01/{year}"} for year in years))
     incremental.backfill(history.coalesce(1), load.target, load.state)
     assert values(load.target.read(), "year") == sorted(years)
+
+
+def test_append_streams_its_rows_to_their_years(spark, tmp_path):
+    target = incremental.NewCollisionLoad.below(spark, str(tmp_path)).target
+    rows = curate_export(export(spark, {}, {"crash_date": None}, {}, {"crash_date": None}))
+    assert costs_of(spark, lambda: target.append(rows)) == (0, 4, 0)
+    assert values(target.read(), "year") == [None, None, 2021, 2021]
