@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.text import fingerprint
 from kerbline.operators.ranking import count_by
-from kerbline.operators.skew import lookup_join, task_count
+from kerbline.operators.skew import aggregate_in_portions, lookup_join, task_count
 from kerbline.workspace import checkpointed
 
 _COPIES_PER_CHUNK = 5_000
@@ -20,13 +20,13 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
 
 def surplus_duplicates(rows: DataFrame) -> DataFrame:
     """What ``distinct_rows`` removes: a row that occurs n times comes out n - 1 times."""
-    return _repeat(rows.groupBy(rows.columns).agg((F.count("*") - 1).alias("_copies")))
+    return _repeat(aggregate_in_portions(rows, rows.columns, (F.count("*") - 1).alias("_copies")))
 
 
 def subtract_rows(rows: DataFrame, taken: DataFrame) -> DataFrame:
     """``rows`` less one copy per row of ``taken``: ``exceptAll`` that copes with a hot row."""
     signed = rows.withColumn("_sign", F.lit(1)).unionByName(taken.withColumn("_sign", F.lit(-1)))
-    return _repeat(signed.groupBy(rows.columns).agg(F.sum("_sign").alias("_copies")))
+    return _repeat(aggregate_in_portions(signed, rows.columns, F.sum("_sign").alias("_copies")))
 
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str] = ("collision_id",)) -> DataFrame:

@@ -5,14 +5,14 @@ from typing import NamedTuple
 import pytest
 from pyspark.sql import functions as F
 
-from kerbline.operators import skew
+from kerbline.operators import duplicates, skew
 from kerbline.operators.curation import curate_export
 from kerbline.plans import incremental, upsert
 from kerbline.plans.master_table import publish_master
 from kerbline.quality.repairs import with_repaired_points
 from kerbline.sinks.files import unsorted_partitions, write_catalog_table
 from kerbline.workspace import staged
-from tests.helpers import collisions, export, feed, values
+from tests.helpers import collisions, export, feed, physical_plan, values
 
 HISTORY = 20_000
 # Made-up text of 512 characters that differs from row to row and hardly compresses.
@@ -154,3 +154,29 @@ def test_append_streams_its_rows_to_their_years(spark, tmp_path):
     rows = curate_export(export(spark, {}, {"crash_date": None}, {}, {"crash_date": None}))
     assert costs_of(spark, lambda: target.append(rows)) == (0, 4, 0)
     assert values(target.read(), "year") == [None, None, 2021, 2021]
+
+
+@pytest.fixture
+def lookalikes(spark):
+    """Rows that are equal, that only hash alike, and one that makes up half of all."""
+    odd = [(None, "a", 0.0), ("a", None, 0.0), ("a", None, -0.0), ("a", "", 0.0), (None,) * 3] * 2
+    rows = [*odd, *((str(n % 300), "", 1.0) for n in range(500)), *[("hot", None, None)] * 500]
+    return spark.createDataFrame(rows, "a string, b string, x double")
+
+
+def is_dealt_out_before_grouping(rows):
+    before_first_shuffle = physical_plan(rows).rpartition("Exchange")[2]
+    return "Aggregate" not in before_first_shuffle
+
+
+@pytest.mark.usefixtures("small_portions")
+def test_no_task_holds_its_whole_split_to_find_surplus_rows(spark):
+    assert is_dealt_out_before_grouping(duplicates.surplus_duplicates(spark.range(2000)))
+
+
+@pytest.mark.usefixtures("as_if_huge", "small_portions")
+def test_surplus_rows_found_in_portions_are_exact(lookalikes):
+    once = lookalikes.distinct()
+    expected = values(lookalikes.exceptAll(once))
+    assert values(duplicates.surplus_duplicates(lookalikes)) == expected
+    assert values(duplicates.subtract_rows(lookalikes, once)) == expected
