@@ -15,7 +15,7 @@ _COPIES_PER_CHUNK = 5_000
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
     """Each row once."""
-    return rows.distinct()
+    return aggregate_in_portions(rows, rows.columns, F.count("*").alias("_copies")).drop("_copies")
 
 
 def surplus_duplicates(rows: DataFrame) -> DataFrame:

@@ -180,3 +180,15 @@ def test_surplus_rows_found_in_portions_are_exact(lookalikes):
     expected = values(lookalikes.exceptAll(once))
     assert values(duplicates.surplus_duplicates(lookalikes)) == expected
     assert values(duplicates.subtract_rows(lookalikes, once)) == expected
+
+
+@pytest.mark.usefixtures("small_portions")
+def test_more_rows_are_made_distinct_by_more_tasks(spark):
+    found = duplicates.distinct_rows(spark.range(15_000))
+    assert is_dealt_out_before_grouping(found)
+    assert found.rdd.getNumPartitions() >= 150
+
+
+@pytest.mark.usefixtures("as_if_huge", "small_portions")
+def test_distinct_rows_found_in_portions_are_exact(lookalikes):
+    assert values(duplicates.distinct_rows(lookalikes)) == values(lookalikes.distinct())
