@@ -69,7 +69,9 @@ def with_repaired_points(collisions: DataFrame, times_busier: int = 10) -> DataF
     squares = checkpointed(count_by(placed.where(on_globe), *CELL))
     mirrored = squares.toDF(*reversed(CELL), "opposite").join(squares, list(CELL), "left")
     wrong_side = mirrored.where(F.col("opposite") >= times_busier * or_zero("collisions"))
-    checked = lookup_join(placed, wrong_side.drop("collisions"), CELL, "left")
+    # The globe has few enough square degrees to broadcast, however many collisions there are.
+    swaps = F.broadcast(checkpointed(wrong_side.drop("collisions")))
+    checked = placed.join(swaps, list(CELL), "left")
 
     is_swapped = F.isnotnull("opposite") & (longitude <= 90)
     point = F.when(on_globe & ~is_swapped, F.struct(*POINT))
