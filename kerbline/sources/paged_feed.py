@@ -10,6 +10,7 @@ asking from where the answer stopped, until its page is full or an answer is emp
 
 import datetime
 import json
+import re
 import sys
 import time
 import urllib.parse
@@ -17,6 +18,7 @@ import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -32,6 +34,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PAGE_SIZE = 50_000
 _MAX_PAGES_PER_TASK = 16
+_RECORDS_PER_BATCH = 1000
+_ARRAY_START = re.compile(r"[ \t\n\r]*\[[ \t\n\r]*(?P<end>\][ \t\n\r]*\Z)?")
+_AFTER_RECORD = re.compile(r"[ \t\n\r]*(?:,[ \t\n\r]*|(?P<end>\][ \t\n\r]*\Z))")
 
 # Takes a date, a limit and an offset, and gives that slice of the records dated after the date as
 # a JSON array, always in the same order. It raises if the request fails.
@@ -91,25 +96,31 @@ class PagedFeed:
     ) -> Iterator[pa.RecordBatch]:
         at, end = offset, offset + self.page_size
         while at < end:
-            records = _to_arrow(self._answer(after, at)[: end - at], record_type)
-            if not records.num_rows:
+            answer = self._answer(after, at, _all_text(record_type))
+            if not answer:
                 return
+            records = pa.Table.from_struct_array(answer[: end - at].cast(record_type))
             numbers = pa.array(range(at + 1, at + 1 + len(records)), pa.int64())
             placed = records.append_column("page_offset", pa.repeat(offset, len(records)))
-            yield placed.append_column("record_no", numbers)
+            yield from placed.append_column("record_no", numbers).to_batches()
             at += len(records)
 
-    def _answer(self, after: datetime.date | None, offset: int) -> list[dict]:
+    def _answer(
+        self, after: datetime.date | None, offset: int, as_sent: pa.StructType
+    ) -> pa.ChunkedArray:
+        ask = partial(self._request_records, after, offset, as_sent)
         # An empty answer ends the fetch, so it is believed only the second time.
-        return self._request_records(after, offset) or self._request_records(after, offset)
+        return ask() or ask()
 
-    def _request_records(self, after: datetime.date | None, offset: int) -> list[dict]:
+    def _request_records(
+        self, after: datetime.date | None, offset: int, as_sent: pa.StructType
+    ) -> pa.ChunkedArray:
         failure = None
         for attempt in range(self.attempts):
             if attempt:
                 time.sleep(self.pause_seconds * 2 ** (attempt - 1))
             try:
-                return _parse_page(self.request(after, self.page_size, offset))
+                return _parse_page(_as_text(self.request(after, self.page_size, offset)), as_sent)
             except Exception as error:
                 failure = error
         message = f"The page at offset {offset} failed {self.attempts} times: {failure!r}"
@@ -138,20 +149,39 @@ def fetch_feed(spark: SparkSession, feed: PagedFeed, after: datetime.date | None
     return reader.parquet(landing)
 
 
-def _parse_page(body: str | bytes) -> list[dict]:
-    records = json.loads(body, parse_int=str, parse_float=str)
-    if not isinstance(records, list) or not all(isinstance(row, dict) for row in records):
+def _as_text(body: str | bytes) -> str:
+    if isinstance(body, str):
+        return body
+    return body.decode(json.detect_encoding(body), "surrogatepass")
+
+
+def _parse_page(body: str, as_sent: pa.StructType) -> pa.ChunkedArray:
+    """The whole answer, so that nothing is passed on from one that turns out to be broken.
+
+    Python objects take several times the room of Arrow's, so only a batch of them exists at once.
+    """
+    records, batches = _objects_in(body), []
+    while batch := list(islice(records, _RECORDS_PER_BATCH)):
+        batches.append(_to_arrow(batch, as_sent))
+    return pa.chunked_array(batches, as_sent)
+
+
+def _objects_in(body: str) -> Iterator[dict]:
+    decoder = json.JSONDecoder(parse_int=str, parse_float=str)
+    gap = _ARRAY_START.match(body)
+    while gap and body.startswith("{", gap.end()):
+        record, end = decoder.raw_decode(body, gap.end())
+        yield record
+        gap = _AFTER_RECORD.match(body, end)
+    if not (gap and gap["end"]):
         raise ValueError("The response is not a JSON array of objects.")
-    return records
 
 
-def _to_arrow(records: list[dict], record_type: pa.StructType) -> pa.RecordBatch:
-    as_sent = _all_text(record_type)
+def _to_arrow(records: list[dict], as_sent: pa.StructType) -> pa.StructArray:
     try:
-        rows = pa.array(records, as_sent)
+        return pa.array(records, as_sent)
     except (pa.ArrowInvalid, pa.ArrowTypeError):
-        rows = pa.array([_coerced(record, as_sent) for record in records], as_sent)
-    return pa.RecordBatch.from_struct_array(rows.cast(record_type))
+        return pa.array([_coerced(record, as_sent) for record in records], as_sent)
 
 
 def _all_text(data_type: pa.DataType) -> pa.DataType:

@@ -1,5 +1,6 @@
 import io
 import json
+import tracemalloc
 import urllib.parse
 from dataclasses import replace
 
@@ -136,6 +137,39 @@ def test_capped_answers_are_passed_on_as_they_arrive():
     ]
 
 
+def first_page(feed):
+    return pa.Table.from_batches(feed.read_pages(None, [pa.record_batch({"id": [0]})]))
+
+
+def test_full_page_is_never_held_as_python_objects():
+    body = json.dumps([{"collision_id": n, "borough": f"NORTH {n}"} for n in range(50_000)])
+    feed = PagedFeed(lambda after, limit, offset: body)
+    assert first_page(feed)["collision_id"].to_pylist() == [*map(str, range(50_000))]
+    tracemalloc.start()
+    try:
+        first_page(feed)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < len(body)
+
+
+# Made-up endings that spoil an answer only after thousands of good records.
+@pytest.mark.parametrize("ending", ["", ",", ",]", ",1]", ",[]]", "{}]", "]]", "] x", ',{"a":'])
+def test_answer_that_breaks_late_is_asked_for_again(ending):
+    broken = "[" + ",".join(['{"collision_id": "stale"}'] * 2500) + ending
+    page = first_page(replace(made_up_feed(3000, [broken]), page_size=2200))
+    assert page["collision_id"].to_pylist() == [*map(str, range(2200))]
+    assert page["record_no"].to_pylist() == [*range(1, 2201)]
+
+
+@pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig", "utf-16"])
+def test_answer_may_have_any_json_spacing_and_encoding(encoding):
+    body = '\r\n[ {"borough": "é},{"}\n,\t{"borough": "]"} ]\n'.encode(encoding)
+    page = first_page(PagedFeed(lambda after, limit, offset: " [\n] " if offset else body))
+    assert page["borough"].to_pylist() == ["é},{", "]"]
+
+
 def test_one_spurious_empty_answer_does_not_end_the_fetch(spark):
     assert fetch_feed(spark, made_up_feed(35, ["[]"]), None).count() == 35
 
