@@ -13,7 +13,7 @@ from kerbline.sources.export_csv import CSV_DIALECT
 _CSV_ROWS_PER_FILE = 500_000
 
 _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
-_OPEN_FILES_PER_TASK = 64
+OPEN_FILES_PER_TASK = 64
 _writes_by_session, _writes_lock = Counter(), Lock()
 
 
@@ -68,7 +68,7 @@ def unsorted_partitions(spark: SparkSession) -> Iterator[None]:
     with _writes_lock:
         is_ours = session in _writes_by_session or spark.conf.get(_OPEN_FILES_SETTING, None) is None
         if is_ours:
-            spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES_PER_TASK)
+            spark.conf.set(_OPEN_FILES_SETTING, OPEN_FILES_PER_TASK)
             _writes_by_session[session] += 1
     try:
         yield

@@ -16,7 +16,7 @@ from kerbline.operators.pruning import with_keys_of
 from kerbline.operators.skew import lookup_join
 from kerbline.schema import TRACED_WAREHOUSE, WAREHOUSE
 from kerbline.sinks import storage
-from kerbline.sinks.files import overwriting, unsorted_partitions
+from kerbline.sinks.files import OPEN_FILES_PER_TASK, overwriting, unsorted_partitions
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -72,8 +72,8 @@ class ParquetTable:
         return name.isin([_NULL_PARTITION if value is None else str(value) for value in values])
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self._write_folder(rows, self.path)
+        """Replace the whole table. For a partitioned one, the rows are read more than once."""
+        self._write_folder(self._with_small_partitions_gathered(rows), self.path)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Columns that they lack are null."""
@@ -160,6 +160,23 @@ class ParquetTable:
             for name in storage.child_names(self.spark, f"{root}/{folder}")
         ]
 
+    def _with_small_partitions_gathered(self, rows: DataFrame) -> DataFrame:
+        """The same rows, placed so that a task meets either few partitions or few rows.
+
+        A task that runs out of open files sorts all the rest of its input, and a sprinkling of
+        mistyped years is enough for that. So where there are that many partitions, only the rows of
+        the largest stay in place. The others are shuffled to tasks of Spark's advisory size.
+        """
+        if self.partition is None:
+            return rows
+        rows = conform(rows, self.schema)
+        sizes = rows.groupBy(self.partition).count().orderBy(F.desc("count"), self.partition)
+        largest = [value for value, _ in sizes.take(OPEN_FILES_PER_TASK)]
+        if len(largest) < OPEN_FILES_PER_TASK:
+            return rows
+        stays = self.in_partitions(largest[: OPEN_FILES_PER_TASK // 2])
+        return rows.where(stays).union(rows.where(~stays).hint("rebalance", self.partition))
+
     def _write_folder(self, rows: DataFrame, path: str) -> None:
         with unsorted_partitions(rows.sparkSession):
             overwriting(conform(rows, self.schema)).parquet(path, partitionBy=self.partition)

@@ -10,7 +10,7 @@ from kerbline.operators.curation import curate_export
 from kerbline.plans import incremental, upsert
 from kerbline.plans.master_table import publish_master
 from kerbline.quality.repairs import with_repaired_points
-from kerbline.sinks.files import unsorted_partitions, write_catalog_table
+from kerbline.sinks.files import OPEN_FILES_PER_TASK, unsorted_partitions, write_catalog_table
 from kerbline.workspace import staged
 from tests.helpers import collisions, export, feed, physical_plan, values
 
@@ -149,6 +149,20 @@ def test_backfill_keeps_all_rows_of_more_years_than_a_task_keeps_open(spark, tmp
     assert values(load.target.read(), "year") == sorted(years)
 
 
+@pytest.mark.parametrize("undated", [1, 500])
+def test_stray_years_do_not_make_a_task_sort_the_whole_backfill(spark, tmp_path, undated):
+    load = incremental.NewCollisionLoad.below(spark, str(tmp_path))
+    strays = [*range(1900, 1970)] * 2
+    years = strays + [2020, 2021] * 1000
+    dates = [f"01/01/{year}" for year in years] + [None] * undated
+    history = staged(export(spark, *({"crash_date": date} for date in dates)).coalesce(1))
+    incremental.backfill(history, load.target, load.state)
+    assert values(load.target.read(), "year") == [None] * undated + sorted(years)
+    by_task = load.target.read_with_files().groupBy(F.regexp_extract("file", r"part-(\d+)", 1))
+    for _, files, rows in by_task.agg(F.count_distinct("file"), F.count("*")).collect():
+        assert files < OPEN_FILES_PER_TASK or rows <= len(strays)
+
+
 def test_append_streams_its_rows_to_their_years(spark, tmp_path):
     target = incremental.NewCollisionLoad.below(spark, str(tmp_path)).target
     rows = curate_export(export(spark, {}, {"crash_date": None}, {}, {"crash_date": None}))
